@@ -1,0 +1,89 @@
+"""Parquet in one folder per UTC day, so that a day can be read or replaced on its own."""
+
+import posixpath
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
+
+from thermotide.functions.time import DAY, period_index, utc_day
+from thermotide.schemas import struct_of
+from thermotide.sources.files import Files, no_rows, write_once
+
+DAY_COLUMN = "utc_day"
+MAX_LISTED_DAYS = 1000
+_EPOCH = date(1970, 1, 1)
+
+
+@dataclass(frozen=True)
+class DayTable:
+    """The table at `path`, laid out by the UTC day of `time_column`. It has one writer at a time."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    time_column: str
+
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """All rows, or those of some days, in which case no other day's files are even listed."""
+        files = Files(self.spark, self.path)
+        wanted = [self.path] if days is None else [_folder(self.path, day) for day in days]
+        present = [folder for folder in wanted if files.exists(folder)]
+        if not present:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(struct_of(self.schema, **{DAY_COLUMN: StringType()}))
+        return reader.option("basePath", self.path).parquet(*present).drop(DAY_COLUMN)
+
+    def days_of(self, rows: DataFrame) -> list[date] | None:
+        """The days that some rows fall on, for `read`; None, meaning all, if they are too many."""
+        numbers = rows.select(period_index(self.time_column, DAY)).distinct()
+        found = [number for (number,) in numbers.limit(MAX_LISTED_DAYS + 1).collect()]
+        calendar = range((date.min - _EPOCH).days, (date.max - _EPOCH).days + 1)
+        if len(found) > MAX_LISTED_DAYS or any(number not in calendar for number in found):
+            return None
+        return [_EPOCH + timedelta(days=number) for number in sorted(found)]
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. No rows add no files."""
+        self._write(rows, self.path)
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the table in one step, unless it exists already."""
+        write_once(self.spark, self.path, lambda draft: self._write(rows, draft))
+
+    def replace_days(self, rows: DataFrame, also: Sequence[date] = ()) -> None:
+        """Put `rows` in place of the days they fall on, and of the days `also` even if empty.
+
+        The new days are written in full before any folder moves, so `rows` may be derived from
+        this table. The replaced files are kept under `_changes/<id>/old` for a rollback.
+        """
+
+        def write(draft: str) -> None:
+            self._write(rows, draft)
+            for day in also:
+                Files(self.spark, draft).make_folder(_folder(draft, day))
+
+        write_once(self.spark, f"{self.path}/_changes/{uuid.uuid4().hex}/new", write)
+        self.finish_replacing()
+
+    def finish_replacing(self) -> None:
+        """Swap in the days that are ready. A job calls this first, in case its last run died."""
+        files = Files(self.spark, self.path)
+        for ready in files.matching(f"{self.path}/_changes/*/new/{DAY_COLUMN}=*"):
+            new, day = posixpath.split(ready)
+            live = f"{self.path}/{day}"
+            if files.exists(live):
+                files.move(live, f"{posixpath.dirname(new)}/old/{day}")
+            files.move(ready, live)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        # Rebalancing gathers a thin day into one file and splits a heavy one over many tasks.
+        by_day = rows.select(*self.schema.names, utc_day(self.time_column).alias(DAY_COLUMN))
+        by_day.hint("rebalance", DAY_COLUMN).write.parquet(path, "append", DAY_COLUMN)
+
+
+def _folder(root: str, day: date) -> str:
+    return f"{root}/{DAY_COLUMN}={day.isoformat()}"

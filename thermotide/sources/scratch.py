@@ -1,0 +1,33 @@
+"""Intermediate results, kept where they outlive any executor: under `spark.checkpoint.dir`."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path under the cluster's shared checkpoint folder that nothing has used yet."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="thermotide-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/thermotide/{label}-{uuid.uuid4().hex}"
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new Parquet folder and return them as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once and cut their lineage.
+
+    A written table is preferred to `checkpoint()` because the planner then sees its true size. A
+    checkpoint inherits estimates, which multiply with every join of an iterative job.
+    """
+    return write_table(rows, scratch_folder(rows.sparkSession, label))

@@ -6,12 +6,7 @@ from pyspark.sql.types import StringType
 
 from thermotide.schemas import ENVELOPE, struct_of
 
-_STRICT_JSON = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "unparsed",
-    "allowNonNumericNumbers": "false",
-    "allowSingleQuotes": "false",
-}
+STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 def utf8_text(raw: str) -> Column:
@@ -22,7 +17,8 @@ def utf8_text(raw: str) -> Column:
 def parse_envelope(raw: str) -> Column:
     """A struct of the envelope's `data` and of `unparsed`, which is set if it is ill-typed."""
     schema = struct_of(ENVELOPE, unparsed=StringType())
-    return F.from_json(F.col(raw).cast("string"), schema, _STRICT_JSON)
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "unparsed"}
+    return F.from_json(F.col(raw).cast("string"), schema, options)
 
 
 def encode_envelope(
@@ -49,6 +45,15 @@ def json_elements(raw: str) -> Column:
     A JSON array gives its elements, any other JSON gives itself, and what is not JSON gives a
     single null.
     """
-    document = F.try_parse_json(F.col(raw).cast("string"))
-    is_array = F.col(raw).cast("string").rlike(r"\A\s*\[")
-    return F.coalesce(F.when(is_array, document.try_cast("array<variant>")), F.array(document))
+    text = F.col(raw).cast("string")
+    return F.coalesce(_array_elements(text), F.array(F.try_parse_json(text)))
+
+
+def json_element_texts(raw: str) -> Column:
+    """The same as texts. A payload that is no JSON array is passed on without being parsed."""
+    text = F.col(raw).cast("string")
+    return F.coalesce(F.transform(_array_elements(text), lambda e: F.to_json(e)), F.array(text))
+
+
+def _array_elements(text: Column) -> Column:
+    return F.when(text.rlike(r"\A\s*\["), F.try_parse_json(text).try_cast("array<variant>"))

@@ -1,6 +1,6 @@
 """Time arithmetic on the epoch, so that neither the host's nor the session's zone matters."""
 
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min, timezone.utc)
 
 
+def epoch_seconds(day: date) -> int:
+    """The same instant in seconds since the epoch."""
+    return int(midnight(day).timestamp())
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal; a datetime without a zone is taken as UTC."""
     return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
@@ -50,9 +55,8 @@ def day_start(day: Column | str) -> Column:
 
 def on_days(timestamp: str, first: date, days: int = 1) -> Column:
     """Whether a timestamp falls on `days` UTC days from `first`, as a range that scans can use."""
-    start = instant(midnight(first))
-    column = F.col(timestamp)
-    return (column >= start) & (column < start + F.lit(timedelta(days=days)))
+    start, end = (F.timestamp_seconds(F.lit(epoch_seconds(first) + n * DAY)) for n in (0, days))
+    return (F.col(timestamp) >= start) & (F.col(timestamp) < end)
 
 
 def in_calendar(time_ms: Column) -> Column:

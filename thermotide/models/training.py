@@ -1,0 +1,17 @@
+"""Making MLlib's seeded algorithms repeatable."""
+
+import math
+
+from pyspark.sql import DataFrame
+
+ROWS_PER_PARTITION = 20_000
+
+
+def in_fixed_layout(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Partition and order `count` rows by a unique key alone.
+
+    MLlib draws its random numbers partition by partition, so a seed repeats a model only if the
+    rows lie the same way, whatever files or cluster they came from.
+    """
+    partitions = max(math.ceil(count / ROWS_PER_PARTITION), 2)
+    return rows.repartition(partitions, key).sortWithinPartitions(key)

@@ -67,6 +67,13 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.where("reason IS NOT NULL").select(*MESSAGE.names, "reason")
 
 
+def without_accepted_bytes(validated: DataFrame) -> DataFrame:
+    """Blank the raw key and value of valid messages, which only the quarantine has a use for."""
+    return validated.withColumns(
+        {raw: F.expr(f"IF(reason IS NULL, NULL, {raw})") for raw in ("msg_key", "msg_value")}
+    )
+
+
 def valid_messages(messages: DataFrame) -> DataFrame:
     """The messages that hold a reading, with that reading and its `time_ms`."""
     return accepted(validate(messages))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotide import schemas
+from thermotide.sources.brokers import FileBroker
+from thermotide.sources.store import ReadingsTable
 
 TABLES = {
     "sensor_messages": schemas.MESSAGE,
@@ -20,6 +22,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def recorded_broker(data_dir: str) -> FileBroker:
+    """The data folder's messages, for jobs that take a broker."""
+    return FileBroker(table_path(data_dir, "sensor_messages"))
+
+
+def readings_table(data_dir: str) -> ReadingsTable:
+    """The data folder's store, for jobs that take a table by format and location."""
+    return ReadingsTable("parquet", table_path(data_dir, "sensor_readings"))
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema, which saves the job that would infer it."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))

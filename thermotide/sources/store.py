@@ -74,6 +74,10 @@ class ReadingsTable:
     options: Mapping[str, str] = field(default_factory=dict)
     columns: Mapping[str, str] = field(default_factory=dict)
 
+    def identity(self) -> str:
+        """Text that is the same whenever the same table is meant."""
+        return (self.location or "").rstrip("/") or repr(sorted(self.options.items()))
+
     def read(self, spark: SparkSession, day: date | None = None) -> DataFrame:
         """The five typed columns, of one UTC day if given. A live store is resolved on the way."""
         rows = spark.read.load(self.location, self.format, **self.options)

@@ -1,6 +1,5 @@
 """Run a streaming job over recorded tables, to try it out or to rebuild its output from an archive."""
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
@@ -9,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermotide.sources.brokers import watched_path
+from thermotide.sources.datasets import use_all_cores
+from thermotide.sources.files import Files
 from thermotide.sources.scratch import scratch_folder
 from thermotide.streaming.runtime import wait_for
 
@@ -16,51 +17,53 @@ DEFAULT_SLICES = 3
 
 
 class Feed:
-    """A table that appears in a folder slice by slice, in the order of a numeric `position`.
+    """A table that appears in a folder one whole slice at a time. `slice_of` numbers them from 0."""
 
-    Slices are about equal in size, and rows with the same position stay together.
-    """
-
-    def __init__(self, table: DataFrame, position: Column, slices: int = DEFAULT_SLICES):
+    def __init__(self, table: DataFrame, slice_of: Column, slices: int):
         self.spark = table.sparkSession
         self.slices = slices
-        self.path = watched_path(self.spark, scratch_folder(self.spark, "feed"))
-        shares = [index / slices for index in range(1, slices + 1)]
-        rows, ends = table.agg(F.count("*"), F.percentile_approx(position, shares, 100)).first()
-        self._table = table
-        self._slice = sum(
-            (F.when(position > end, 1).otherwise(0) for end in (ends or [])[:-1]), F.lit(0)
-        )
-        # Enough files for every core to get one, even from a table that is a single split.
-        cores = self.spark.sparkContext.defaultParallelism
-        self._rows_per_file = max(math.ceil(rows / slices / cores), 10_000)
+        folder = scratch_folder(self.spark, "feed")
+        self.path = watched_path(self.spark, f"{folder}/released")
+        self._schema = table.schema
+        self._waiting = f"{folder}/waiting"
+        table.withColumn("slice", slice_of).write.partitionBy("slice").parquet(self._waiting)
 
     def stream(self) -> DataFrame:
-        """The slices as a stream."""
-        return self.spark.readStream.schema(self._table.schema).parquet(self.path)
+        """The released slices as a stream."""
+        reader = self.spark.readStream.schema(self._schema)
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
     def release(self, index: int) -> None:
-        """Make one slice appear."""
-        writer = self._table.where(self._slice == index).write
-        writer.option("maxRecordsPerFile", self._rows_per_file).parquet(self.path, "append")
+        """Make one slice appear, if it has any rows."""
+        files, waiting = Files(self.spark, self.path), f"{self._waiting}/slice={index}"
+        if files.exists(waiting):
+            files.move(waiting, f"{self.path}/{index}")
+
+
+def even_slices(table: DataFrame, position: Column, slices: int) -> Column:
+    """Slice numbers that follow a numeric `position` and split the table about evenly."""
+    shares = [index / slices for index in range(1, slices + 1)]
+    ends = table.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
+    return sum((F.when(position > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
 
 
 def message_feed(messages: DataFrame, slices: int = DEFAULT_SLICES) -> Feed:
     """Recorded messages in arrival order."""
-    return Feed(messages, F.unix_millis("msg_time"), slices)
+    by_arrival = even_slices(messages, F.unix_millis("msg_time"), slices)
+    return Feed(use_all_cores(messages), by_arrival, slices)
 
 
 def sample_feed(samples: DataFrame, slices: int = DEFAULT_SLICES) -> Feed:
     """Recorded samples in the order of their devices' clocks."""
-    return Feed(samples, F.col("time_ms"), slices)
+    return Feed(samples, even_slices(samples, F.col("time_ms"), slices), slices)
 
 
 def replay(start: Callable[[], Iterable[StreamingQuery]], *feeds: Feed) -> None:
     """Release the feeds' slices in turn, and after each have `start` work off what is available.
 
-    The job stops between slices, so it never sees part of one, and continues from its checkpoint.
+    The job stops between slices and continues from its checkpoint.
     """
-    with _state_sized_to_cluster(feeds[0].spark):
+    with _replay_settings(feeds[0].spark):
         for index in range(max(feed.slices for feed in feeds)):
             for feed in feeds:
                 feed.release(index)
@@ -68,14 +71,19 @@ def replay(start: Callable[[], Iterable[StreamingQuery]], *feeds: Feed) -> None:
 
 
 @contextmanager
-def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
-    """Streams cannot coalesce their state, so unless a number was chosen use one part per core."""
-    setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+def _replay_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings that suit a replay, for its duration and only where none was chosen."""
+    suited = {
+        # Unlike a batch job's shuffles, a stream's state is never coalesced.
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        # The next slice evicts old state anyway.
+        "spark.sql.streaming.noDataMicroBatches.enabled": False,
+    }
+    unset = [name for name in suited if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, suited[name])
     try:
         yield
     finally:
-        spark.conf.unset(setting)
+        for name in unset:
+            spark.conf.unset(name)

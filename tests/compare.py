@@ -8,12 +8,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from thermotide.plans.catalog import with_views
 from thermotide.sources.datasets import TABLES, table_path
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             path = Path(table_path(data_dir, name))
             if path.exists():
@@ -22,6 +24,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def view_rows(view: str, data_dir: str) -> list[dict]:
+    """The rows of one of the views that the definitions share."""
+    return run_sql(with_views(f"SELECT * FROM {view}"), data_dir).to_pylist()
+
+
 def plain_rows(table: pa.Table) -> list[tuple]:
     """Rows as tuples, with times and dates as numbers so that no year is out of Python's range."""
     columns = []
@@ -41,7 +48,7 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float) and value is not None]
-    loose = [repr(round(value, 5) + 0.0) if isinstance(value, float) else str(value is None) for value in row]
+    loose = [f"{value + 0.0:.5f}" if isinstance(value, float) else str(value is None) for value in row]
     return exact, loose
 
 

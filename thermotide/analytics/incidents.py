@@ -1,6 +1,6 @@
 """Things that went wrong with a device: outages, jumps, stuck values, overheating and outliers."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotide.functions.time import HOUR, seconds_between, utc_day
@@ -73,45 +73,43 @@ def stuck_sensor_runs(
     Runs are first found within each day. Only a day's first and last run can go on in another
     day, so no more than two rows per day meet again to be joined up.
     """
-    day = Window.partitionBy("device_id", "day").orderBy("run_start")
-    single_readings = measured(readings).select(
-        "device_id",
-        utc_day("reading_time").alias("day"),
-        "temperature",
-        F.col("reading_time").alias("run_start"),
-        F.col("reading_time").alias("run_end"),
-        F.lit(1).alias("readings"),
-    )
     is_long = (F.col("readings") >= min_readings) & (
         seconds_between("run_start", "run_end") >= min_seconds
     )
-    is_inner = F.lag("day").over(day).isNotNull() & F.lead("day").over(day).isNotNull()
-    # An inner run is complete, and its own start sets it apart from all the others.
+    day = Window.partitionBy("device_id", "day")
+    by_time = day.orderBy("reading_time")
     daily_runs = (
-        _joined_runs(single_readings, ["device_id", "day"])
-        .withColumn("apart", F.when(is_inner, F.col("run_start")))
-        .where(F.col("apart").isNull() | is_long)
-    )
-    return (
-        _joined_runs(daily_runs, ["device_id", "apart"])
-        .where(is_long)
-        .select("device_id", "run_start", "run_end", "temperature", "readings")
+        measured(readings)
+        .withColumn("day", utc_day("reading_time"))
+        .withColumn("changed", F.col("temperature") != F.lag("temperature").over(by_time))
+        .withColumn("run", F.count_if("changed").over(by_time))
+        .groupBy("device_id", "day", "run", "temperature")
+        .agg(
+            F.min("reading_time").alias("run_start"),
+            F.max("reading_time").alias("run_end"),
+            F.count("*").alias("readings"),
+        )
     )
 
-
-def _joined_runs(runs: DataFrame, group: list[str]) -> DataFrame:
-    """Merge neighbouring runs of one temperature within each group."""
-    by_time: WindowSpec = Window.partitionBy(*group).orderBy("run_start")
-    changed = F.col("temperature") != F.lag("temperature").over(by_time)
+    # A day's inner runs are complete. They are kept apart, in a group for their day alone.
+    is_inner = (F.col("run") > 0) & (F.col("run") < F.max("run").over(day))
+    by_start = Window.partitionBy("device_id", "inner_day").orderBy("run_start")
+    continues = (F.col("temperature") == F.lag("temperature").over(by_start)) & (
+        F.col("day") > F.lag("day").over(by_start)
+    )
     return (
-        runs.withColumn("changed", changed)
-        .withColumn("run", F.count_if("changed").over(by_time))
-        .groupBy(*group, "run", "temperature")
+        daily_runs.withColumn("inner_day", F.when(is_inner, F.col("day")))
+        .where(F.col("inner_day").isNull() | is_long)
+        .withColumn("changed", ~continues)
+        .withColumn("run", F.count_if("changed").over(by_start))
+        .groupBy("device_id", "inner_day", "run", "temperature")
         .agg(
             F.min("run_start").alias("run_start"),
             F.max("run_end").alias("run_end"),
             F.sum("readings").alias("readings"),
         )
+        .where(is_long)
+        .select("device_id", "run_start", "run_end", "temperature", "readings")
     )
 
 

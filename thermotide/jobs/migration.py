@@ -41,7 +41,7 @@ def migrate_legacy(legacy: DataFrame, store: DayTable, quarantine: KeyedTable) -
     sound = typed.where("outcome IS NULL")
 
     store.finish_replacing()
-    stored = store.read(store.days_of(sound)).select(*READING_KEY, F.lit(True).alias("stored"))
+    stored = store.read_days_of(sound).select(*READING_KEY, F.lit(True).alias("stored"))
     # An instant has one spelling per offset, so a window holds a few thousand rows at most.
     winner = F.max("time_text").over(Window.partitionBy(*READING_KEY))
     outcome = (

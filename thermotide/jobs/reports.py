@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotide.analytics.reports import SqlReports, device_report, sql_reports
-from thermotide.sources.scratch import write_table
+from thermotide.sources.scratch import materialize
 from thermotide.sources.store import ReadingsTable
 
 
@@ -39,12 +39,14 @@ class DeviceReports:
             F.col("day_min_temperature").alias("min_temperature"),
         )
 
-    def write(self, folder: str) -> None:
-        """Write each report to its own table in `folder`, scanning the readings only once."""
-        written = DeviceReports(write_table(self.figures, f"{folder}/figures"), self.day)
-        written.extremes.write.parquet(f"{folder}/extremes")
-        written.counts.write.parquet(f"{folder}/counts")
-        written.day_extremes.write.parquet(f"{folder}/day_extremes")
+    def separately(self) -> dict[str, DataFrame]:
+        """The three reports by name. Using all of them scans the readings only once."""
+        reports = DeviceReports(materialize(self.figures, "device-figures"), self.day)
+        return {
+            "extremes": reports.extremes,
+            "counts": reports.counts,
+            "day_extremes": reports.day_extremes,
+        }
 
 
 def run_device_reports(spark: SparkSession, table: ReadingsTable, day: date) -> DeviceReports:

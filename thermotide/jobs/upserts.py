@@ -50,7 +50,7 @@ def merge_writes(store: DayTable, writes: DataFrame) -> DataFrame:
         raise ValueError("every write needs a device_id, a reading_time and a write_seq")
 
     store.finish_replacing()
-    stored = store.read(store.days_of(winners)).select(*_KEY, _values("stored"))
+    stored = store.read_days_of(winners).select(*_KEY, _values("stored"))
     outcome = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("stored") == F.struct(*READING_VALUES), "unchanged")
@@ -60,9 +60,7 @@ def merge_writes(store: DayTable, writes: DataFrame) -> DataFrame:
     outcomes = materialize(outcomes, "outcomes")
 
     changes = outcomes.where("outcome != 'unchanged'")
-    changed_days = store.days_of(changes)
-    if changed_days != []:
-        store.replace_days(_overlaid(store.read(changed_days), changes))
+    store.replace_days(_overlaid(store.read_days_of(changes), changes))
     return outcomes.select(*_KEY, "outcome")
 
 

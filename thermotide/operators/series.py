@@ -69,11 +69,7 @@ class Series:
         return _over_chunks(chunked, edges, neighbours)
 
     def with_running(
-        self,
-        rows: DataFrame,
-        totals: Mapping[str, Total],
-        backward: bool = False,
-        include_current: bool = True,
+        self, rows: DataFrame, totals: Mapping[str, Total], backward: bool = False
     ) -> DataFrame:
         """Add running totals, each given as `name: (F.sum | F.min | F.max, value)`.
 
@@ -94,7 +90,7 @@ class Series:
             .agg(*(total(name).alias(name) for name, (total, _) in totals.items()))
             .withColumns({_EDGE: F.lit(-1), **running(across, -1)})
         )
-        return _over_chunks(chunked, edges, running(within, 0 if include_current else -1))
+        return _over_chunks(chunked, edges, running(within, 0))
 
 
 def _over_chunks(rows: DataFrame, edges: DataFrame, windows: dict[str, Column]) -> DataFrame:

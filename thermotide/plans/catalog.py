@@ -44,11 +44,14 @@ def all_queries() -> dict[str, Query]:
 def sql_definition(query: Query) -> str | None:
     """One self-contained statement over the data folder's tables, or None if there is none."""
     file = files(query.__module__) / f"{query.__name__}.sql"
-    if not file.is_file():
-        return None
-    statement, views = f"SELECT * FROM (\n{file.read_text()})", []
+    return with_views(file.read_text()) if file.is_file() else None
+
+
+def with_views(statement: str) -> str:
+    """A statement preceded by the definitions of the shared views that it names."""
+    views = []
     for name in reversed(_VIEWS):
-        if re.search(rf"\b{name}\b", "".join([statement, *views])):
+        if re.search(rf"\b{name}\b", " ".join([statement, *views])):
             definition = (files("thermotide.plans") / "views" / f"{name}.sql").read_text()
             views.insert(0, f"{name} AS (\n{definition})")
-    return f"WITH {', '.join(views)}\n{statement}" if views else statement
+    return f"WITH {', '.join(views)}\nSELECT * FROM (\n{statement})" if views else statement

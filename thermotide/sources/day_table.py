@@ -16,6 +16,7 @@ from thermotide.sources.files import Files, no_rows, write_once
 DAY_COLUMN = "utc_day"
 MAX_LISTED_DAYS = 1000
 _EPOCH = date(1970, 1, 1)
+_CALENDAR = range((date.min - _EPOCH).days, (date.max - _EPOCH).days + 1)
 
 
 @dataclass(frozen=True)
@@ -37,14 +38,28 @@ class DayTable:
         reader = self.spark.read.schema(struct_of(self.schema, **{DAY_COLUMN: StringType()}))
         return reader.option("basePath", self.path).parquet(*present).drop(DAY_COLUMN)
 
-    def days_of(self, rows: DataFrame) -> list[date] | None:
-        """The days that some rows fall on, for `read`; None, meaning all, if they are too many."""
-        numbers = rows.select(period_index(self.time_column, DAY)).distinct()
-        found = [number for (number,) in numbers.limit(MAX_LISTED_DAYS + 1).collect()]
-        calendar = range((date.min - _EPOCH).days, (date.max - _EPOCH).days + 1)
-        if len(found) > MAX_LISTED_DAYS or any(number not in calendar for number in found):
-            return None
-        return [_EPOCH + timedelta(days=number) for number in sorted(found)]
+    def read_days_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days that `rows` fall on.
+
+        Up to `MAX_LISTED_DAYS` folders are opened by name; beyond that the table is filtered.
+        """
+        number = period_index(self.time_column, DAY).alias("_day")
+        numbers = rows.select(number).distinct()
+        found = [row[0] for row in numbers.limit(MAX_LISTED_DAYS + 1).collect()]
+        if len(found) <= MAX_LISTED_DAYS and all(day in _CALENDAR for day in found):
+            return self.read([_EPOCH + timedelta(days=day) for day in found])
+        matching = self.read().select("*", number).join(numbers, "_day", "semi")
+        return matching.select(*self.schema.names)
+
+    def check_columns(self) -> None:
+        """Fail if the path already holds a table with other columns; one day is looked at."""
+        files = Files(self.spark, self.path)
+        for folder in files.matching(f"{self.path}/{DAY_COLUMN}=*"):
+            for part in files.matching(f"{folder}/*.parquet"):
+                found = self.spark.read.parquet(part).columns
+                if found != self.schema.names:
+                    raise ValueError(f"{self.path} has the columns {found}, not {self.schema.names}")
+                return
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. No rows add no files."""

@@ -6,7 +6,7 @@ counts on renames being atomic.
 
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +26,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def matching(self, pattern: str) -> list[str]:
-        """The paths that match a glob pattern."""
+    def matching(self, pattern: str) -> Iterator[str]:
+        """The paths that match a glob pattern at the time of the call."""
         found = self._system.globStatus(self._path(pattern)) or []
-        return [status.getPath().toString() for status in found]
+        return (status.getPath().toString() for status in found)
 
     def make_folder(self, path: str) -> None:
         if not self.exists(path):

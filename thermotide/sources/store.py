@@ -42,6 +42,7 @@ def live_store(
     """The store as a stream writes it: each row carries the columns that rank it within its key."""
     ranking = StructType([column for column in _PRECEDENCE_COLUMNS if column.name in precedence])
     versions = DayTable(spark, path, struct_of(READING, ranking), "reading_time")
+    versions.check_columns()
     return KeyedDayTable(versions, READING_KEY, precedence)
 
 

@@ -207,7 +207,7 @@ class UndeliveredSamples(StreamJob):
         fresh = self._merged(batch).withColumn("event_time", F.timestamp_millis("time_ms"))
         with cached(stamped(fresh, batch_id)) as fresh:
             is_earlier = f"batch_id < {batch_id}"
-            earlier = self._sightings.read(self._sightings.days_of(fresh)).where(is_earlier)
+            earlier = self._sightings.read_days_of(fresh).where(is_earlier)
             was_listed = f"any(taken AND {is_earlier}) AND NOT any(delivered AND {is_earlier})"
             samples = self._merged(
                 fresh.unionByName(earlier.join(fresh, self._SAMPLE, "semi")),

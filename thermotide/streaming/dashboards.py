@@ -59,7 +59,7 @@ class LiveDeviceReport(StreamJob):
         with cached(batch):
             self.readings.upsert(batch)
             touched = batch.select("device_id", day).distinct()
-            candidates = versions.read(versions.days_of(batch)).select("*", day)
+            candidates = versions.read_days_of(batch).select("*", day)
             affected = candidates.join(touched, ["device_id", "day"], "semi")
             self._report.upsert(daily_summary(resolve(affected)), batch_id)
 

@@ -55,8 +55,7 @@ class CleanTopic(StreamJob):
             .select("reading_time", *WIRE_FIELDS, "first.*")
         )
         with cached(firsts):
-            seen = self._forwarded.read(self._forwarded.days_of(firsts))
-            seen = seen.where(F.col("batch_id") < batch_id)
+            seen = self._forwarded.read_days_of(firsts).where(F.col("batch_id") < batch_id)
             same = [firsts[name].eqNullSafe(seen[name]) for name in WIRE_FIELDS]
             outgoing = self._outgoing(firsts.join(seen, same, "anti"))
             self._sink.publish(outgoing, label=f"batch-{batch_id}")

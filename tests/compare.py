@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from thermotide.plans.catalog import with_views
 from thermotide.sources.datasets import TABLES, table_path
 
+TOLERANCE = 1e-9
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
@@ -29,18 +31,6 @@ def view_rows(view: str, data_dir: str) -> list[dict]:
     return run_sql(with_views(f"SELECT * FROM {view}"), data_dir).to_pylist()
 
 
-def plain_rows(table: pa.Table) -> list[tuple]:
-    """Rows as tuples, with times and dates as numbers so that no year is out of Python's range."""
-    columns = []
-    for column in table.columns:
-        if pa.types.is_timestamp(column.type):
-            column = column.cast(pa.int64())
-        elif pa.types.is_date(column.type):
-            column = column.cast(pa.int32())
-        columns.append(column.to_pylist())
-    return list(zip(*columns))
-
-
 def rows_of(result: DataFrame) -> list[tuple]:
     """A result's rows as tuples, with times as UTC datetimes whatever the host's zone."""
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
@@ -63,7 +53,7 @@ def _same(actual: object, expected: object, tolerance: float) -> bool:
     return actual == expected
 
 
-def assert_rows(actual: DataFrame | Iterable, expected: Iterable, tolerance: float = 1e-9) -> None:
+def assert_rows(actual: DataFrame | Iterable, expected: Iterable, tolerance: float = TOLERANCE) -> None:
     """The same rows in any order, with floats equal up to `tolerance`."""
     if isinstance(actual, DataFrame):
         actual = rows_of(actual)
@@ -74,6 +64,16 @@ def assert_rows(actual: DataFrame | Iterable, expected: Iterable, tolerance: flo
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, with times as numbers so that any year can be shown."""
+    for index, field in enumerate(table.schema):
+        if pa.types.is_temporal(field.type):
+            number = pa.int64() if pa.types.is_timestamp(field.type) else pa.int32()
+            table = table.set_column(index, field.name, table[index].cast(number))
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The same columns, types and rows as the SQL gives."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
@@ -83,4 +83,9 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
         return [(field.name, field.type.id) for field in table.schema]
 
     assert columns(actual) == columns(expected), f"got {actual.schema}, expected {expected.schema}"
-    assert_rows(plain_rows(actual), plain_rows(expected))
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for got, wanted in zip(actual.columns, expected.columns):
+        if not got.equals(wanted):
+            for row, pair in enumerate(zip(got.to_pylist(), wanted.to_pylist())):
+                assert _same(*pair, TOLERANCE), [t.slice(row, 1).to_pylist() for t in (actual, expected)]

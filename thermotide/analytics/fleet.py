@@ -11,13 +11,13 @@ from thermotide.functions.temperature import (
     is_nominal,
     merged_extremes,
 )
-from thermotide.functions.time import DAY, HOUR, day_start, period_start, utc_day
-from thermotide.operators.joins import join_details
+from thermotide.functions.time import DAY, HOUR, day_start, period_index, period_start, utc_day
+from thermotide.operators.joins import hashed_chunk, join_details
 from thermotide.operators.readings import nominal, temperature_histogram
 from thermotide.schemas import READING
+from thermotide.sources.scratch import materialize
 
 PERCENTILES = (5, 50, 95, 99)
-_DEVICE_CHUNKS = 1024
 
 
 def temperature_rollup(readings: DataFrame) -> DataFrame:
@@ -74,6 +74,7 @@ def hottest_devices_per_day(readings: DataFrame, places: int = 10) -> DataFrame:
         .groupBy(utc_day("reading_time").alias("day"), "device_id")
         .agg(F.max("temperature").alias("max_temperature"))
     )
+    daily = materialize(daily, "daily-maximums")
     ranking = Window.partitionBy("day").orderBy(F.desc("max_temperature"), "device_id")
     leaders = daily.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
     yesterday = daily.selectExpr(
@@ -82,7 +83,7 @@ def hottest_devices_per_day(readings: DataFrame, places: int = 10) -> DataFrame:
     tracked = yesterday.join(leaders, ["day", "device_id"], "semi")
     rivals = yesterday.selectExpr("day", "standing AS rival")
     previous = (
-        join_details(rivals, tracked, ["day"], F.pmod(F.xxhash64("rival"), _DEVICE_CHUNKS))
+        join_details(rivals, tracked, ["day"], hashed_chunk("rival"))
         .groupBy("day", "device_id")
         .agg(F.expr("int(count_if(rival <= standing)) AS previous_place"))
     )
@@ -159,8 +160,8 @@ def sample_per_device(readings: DataFrame, size: int = 100, seed: int = 7) -> Da
     """Up to `size` random readings of each device, with the `weight` that undoes the thinning.
 
     The readings with the smallest seeded hashes of their key are drawn, so the sample does not
-    depend on the table's layout. Each of a device's days puts forward its own best first, which
-    spreads a busy device over many tasks and lets Spark thin the rows before the shuffle.
+    depend on the table's layout. Each of a device's fortnights puts forward its own best first,
+    which spreads a busy device over tasks, and Spark thins the rows before each shuffle.
     """
 
     def best(rows: DataFrame, *group: Column | str) -> DataFrame:
@@ -168,7 +169,8 @@ def sample_per_device(readings: DataFrame, size: int = 100, seed: int = 7) -> Da
         return rows.withColumn("draw", draw).where(F.col("draw") <= size)
 
     ticket = F.xxhash64(F.lit(seed).cast("long"), "device_id", "reading_time")
-    finalists = best(readings.withColumn("ticket", ticket), "device_id", utc_day("reading_time"))
+    fortnight = period_index("reading_time", 14 * DAY)
+    finalists = best(readings.withColumn("ticket", ticket), "device_id", fortnight)
     weight = F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight")
     weights = readings.groupBy("device_id").agg(weight)
     return best(finalists, "device_id").join(weights, "device_id").select(*READING.names, "weight")

@@ -16,7 +16,7 @@ from thermotide.functions.temperature import extremes, is_nominal, merged_extrem
 from thermotide.functions.time import HOUR, period_index, seconds_between, utc_day
 from thermotide.operators import proximity
 from thermotide.operators.graph import connected_components, roots
-from thermotide.operators.joins import join_details, latest_match
+from thermotide.operators.joins import hashed_chunk, join_details, latest_match
 from thermotide.operators.readings import device_series, hourly_means, positions
 from thermotide.sources.scratch import materialize
 
@@ -24,10 +24,6 @@ COORDINATES = ["latitude", "longitude"]
 _CENTIMETRE = 0.01
 
 
-def _device_chunk() -> Column:
-    return F.pmod(F.xxhash64("device_id"), 1024)
-
-
 def _distance_between_points() -> Column:
     return distance_m("here.latitude", "here.longitude", "there.latitude", "there.longitude")
 
@@ -104,7 +100,7 @@ def nearest_devices(readings: DataFrame, count: int = 3, limit_m: float = 2000)
     )
     others = f"slice(filter(shortlist, n -> n.neighbour_id != device_id), 1, {count})"
     return (
-        join_details(devices, shortlists, COORDINATES, _device_chunk())
+        join_details(devices, shortlists, COORDINATES, hashed_chunk("device_id"))
         .selectExpr("device_id", f"posexplode({others}) AS (index, other)")
         .selectExpr("device_id", "index + 1 AS place", "other.neighbour_id", "other.distance_m")
     )
@@ -179,7 +175,7 @@ def device_sites(readings: DataFrame, radius_m: float = 500) -> DataFrame:
     )
     site_of_cube = cubes.select("node", "component").join(sites, "component").drop("component")
     members = devices.select("device_id", "node")
-    return join_details(members, site_of_cube, ["node"], _device_chunk()).drop("node")
+    return join_details(members, site_of_cube, ["node"], hashed_chunk("device_id")).drop("node")
 
 
 def restart_chains(readings: DataFrame, max_pause: int = HOUR) -> DataFrame:
@@ -221,7 +217,7 @@ def restart_chains(readings: DataFrame, max_pause: int = HOUR) -> DataFrame:
     sensors = chains.groupBy("sensor_id").agg(
         F.count("*").alias("sensor_devices"), F.sum("readings").alias("sensor_readings")
     )
-    return join_details(chains, sensors, ["sensor_id"], _device_chunk()).select(
+    return join_details(chains, sensors, ["sensor_id"], hashed_chunk("device_id")).select(
         "device_id", "predecessor_id", "sensor_id", "restarts", "sensor_devices", "sensor_readings"
     )
 

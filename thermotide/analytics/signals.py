@@ -107,20 +107,18 @@ def rolling_temperature_range(readings: DataFrame, length: int = DAY) -> DataFra
         "block", F.expr("IF(own, block, block + 1)")
     )
 
+    def totals(half: str, value: Column, *order: Column) -> dict[str, Column]:
+        block = Window.partitionBy("device_id", "block").orderBy(*order)
+        so_far = block.rowsBetween(Window.unboundedPreceding, 0)
+        aggregates = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
+        return {f"{half}_{name}": total(value).over(so_far) for name, total in aggregates.items()}
+
     # Going backward, a reading comes before the one exactly `length` earlier and so excludes it.
-    block = Window.partitionBy("device_id", "block").rowsBetween(Window.unboundedPreceding, 0)
-    halves = {
-        "start": (F.expr("IF(own, temperature, NULL)"), block.orderBy("second")),
-        "end": (F.expr("IF(own, NULL, temperature)"), block.orderBy(F.desc("second"), F.desc("own"))),
-    }
-    totals = {
-        f"{half}_{total.__name__}": total(value).over(window)
-        for half, (value, window) in halves.items()
-        for total in (F.count, F.sum, F.min, F.max)
-    }
     return (
-        copies.withColumns(totals)
+        copies.withColumn("earlier", F.expr("IF(own, NULL, temperature)"))
+        .withColumns(totals("end", F.col("earlier"), F.desc("second"), F.desc("own")))
         .where("own")
+        .withColumns(totals("start", F.col("temperature"), F.asc("second")))
         .selectExpr(
             "device_id",
             f"timestamp_seconds(block * {length} + second) AS reading_time",

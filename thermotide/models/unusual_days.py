@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotide.models.health import hourly_health
-from thermotide.operators.joins import join_details
+from thermotide.operators.joins import hashed_chunk, join_details
 from thermotide.operators.series import Series
 from thermotide.sources.scratch import materialize
 
@@ -70,5 +70,5 @@ def _with_fleet_rank(scored: DataFrame) -> DataFrame:
     ranks = series.with_running(
         scored.groupBy("score").count(), {"reached": (F.sum, F.col("count"))}, backward=True
     ).selectExpr("score", "reached - count + 1 AS fleet_rank")
-    chunk = F.pmod(F.xxhash64("device_id"), 1024)
-    return join_details(scored, ranks, ["score"], chunk).select(*scored.columns, "fleet_rank")
+    ranked = join_details(scored, ranks, ["score"], hashed_chunk("device_id"))
+    return ranked.select(*scored.columns, "fleet_rank")

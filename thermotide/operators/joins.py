@@ -19,6 +19,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= int(limit)
 
 
+def hashed_chunk(column: str, chunks: int = 1024) -> Column:
+    """A `chunk` for facts that have no time or offset to split them by."""
+    return F.pmod(F.xxhash64(column), chunks)
+
+
 def join_details(
     facts: DataFrame, details: DataFrame, key: Sequence[str], chunk: Column
 ) -> DataFrame:

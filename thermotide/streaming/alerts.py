@@ -33,11 +33,12 @@ class SilenceAlerts(StreamJob):
             "device_id string, last_ms bigint, alerted boolean",
             ["device_id"],
         )
-        self._alerts = ResultTable(
+        self.alerts = ResultTable(
             spark,
             f"{folder}/alerts",
             "device_id string, last_heard_at timestamp, alert_at timestamp, back_at timestamp",
             ["last_heard_at", "device_id"],
+            "last_heard_at",
         )
 
     def start(
@@ -49,7 +50,7 @@ class SilenceAlerts(StreamJob):
         return self._for_each_batch(heard, self._write, interval)
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return self.alerts.read()
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         # No silence fits within a stretch as long as the limit, so only its two ends matter.
@@ -78,7 +79,7 @@ class SilenceAlerts(StreamJob):
                 "timestamp_millis(back_ms) AS back_at",
             )
             latest = timeline.where("back_ms IS NULL").withColumn("alerted", F.col("silent"))
-            self._alerts.upsert(alerts, batch_id)
+            self.alerts.upsert(alerts, batch_id)
             self._devices.update(latest, batch_id)
 
 
@@ -98,12 +99,13 @@ class RecordAlerts(StreamJob):
             "device_id string, max_temperature int, min_temperature int",
             ["device_id"],
         )
-        self._alerts = ResultTable(
+        self.alerts = ResultTable(
             spark,
             f"{folder}/alerts",
             "topic string, partition_id bigint, msg_offset bigint, device_id string,"
-            " kind string, temperature int, previous_record int",
+            " kind string, temperature int, previous_record int, msg_time timestamp",
             PLACE,
+            "msg_time",
         )
 
     def start(
@@ -116,7 +118,7 @@ class RecordAlerts(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return self.alerts.read().drop("msg_time")
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         # Only a value's first arrival can set a record, which leaves at most 131 rows per device.
@@ -151,7 +153,7 @@ class RecordAlerts(StreamJob):
                 F.max(F.greatest("max_temperature", "temperature")).alias("max_temperature"),
                 F.min(F.least("min_temperature", "temperature")).alias("min_temperature"),
             )
-            self._alerts.upsert(alerts, batch_id)
+            self.alerts.upsert(alerts, batch_id)
             self._records.update(records, batch_id)
 
 
@@ -174,11 +176,13 @@ class UndeliveredSamples(StreamJob):
             " taken boolean, delivered boolean, batch_id bigint"
         )
         self._sightings = DayTable(spark, f"{folder}/sightings", sighting, "event_time")
-        self._undelivered = ResultTable(
+        self.undelivered = ResultTable(
             spark,
             f"{folder}/undelivered",
-            "device_id string, time_ms bigint, temperature bigint, delivered boolean",
+            "device_id string, time_ms bigint, temperature bigint, delivered boolean,"
+            " event_time timestamp",
             self._SAMPLE,
+            "event_time",
         )
 
     def start(
@@ -193,7 +197,7 @@ class UndeliveredSamples(StreamJob):
 
     def result(self, overdue_at: datetime | None = None) -> DataFrame:
         """All outstanding samples, or only those whose time had run out at `overdue_at`."""
-        outstanding = self._undelivered.read().where("NOT delivered").drop("delivered")
+        outstanding = self.undelivered.read().where("NOT delivered").drop("delivered", "event_time")
         if overdue_at is None:
             return outstanding
         deadline = F.col("time_ms") + self._tolerance_ms
@@ -201,11 +205,11 @@ class UndeliveredSamples(StreamJob):
 
     def _merged(self, sightings: DataFrame, *extra: str) -> DataFrame:
         facts = [F.max(name).alias(name) for name in ("temperature", "taken", "delivered")]
-        return sightings.groupBy(*self._SAMPLE).agg(*facts, *map(F.expr, extra))
+        merged = sightings.groupBy(*self._SAMPLE).agg(*facts, *map(F.expr, extra))
+        return merged.withColumn("event_time", F.timestamp_millis("time_ms"))
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self._merged(batch).withColumn("event_time", F.timestamp_millis("time_ms"))
-        with cached(stamped(fresh, batch_id)) as fresh:
+        with cached(stamped(self._merged(batch), batch_id)) as fresh:
             is_earlier = f"batch_id < {batch_id}"
             earlier = self._sightings.read_days_of(fresh).where(is_earlier)
             was_listed = f"any(taken AND {is_earlier}) AND NOT any(delivered AND {is_earlier})"
@@ -214,5 +218,5 @@ class UndeliveredSamples(StreamJob):
                 f"{was_listed} AS was_listed",
             )
             changes = samples.where("was_listed OR (taken AND NOT delivered)")
-            self._undelivered.upsert(changes, batch_id)
+            self.undelivered.upsert(changes, batch_id)
             self._sightings.append(fresh)

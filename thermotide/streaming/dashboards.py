@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from thermotide.analytics.reports import daily_summary
 from thermotide.functions.geo import has_usable_coordinates
 from thermotide.functions.temperature import extremes, merged_extremes
-from thermotide.functions.time import DAY, HOUR, utc_day
+from thermotide.functions.time import DAY, HOUR, day_start, utc_day
 from thermotide.operators.messages import (
     REJECT_REASONS,
     delay_ms,
@@ -37,12 +37,13 @@ class LiveDeviceReport(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.readings = live_store(spark, f"{folder}/readings")
-        self._report = ResultTable(
+        self.report = ResultTable(
             spark,
             f"{folder}/report",
             "device_id string, day date, max_temperature int, min_temperature int,"
-            " temperature_count bigint",
+            " temperature_count bigint, day_start timestamp",
             ["device_id", "day"],
+            "day_start",
         )
 
     def start(
@@ -52,7 +53,7 @@ class LiveDeviceReport(StreamJob):
         return self._for_each_batch(arrivals, self._write, interval)
 
     def result(self) -> DataFrame:
-        return self._report.read()
+        return self.report.read().drop("day_start")
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         versions, day = self.readings.versions, utc_day("reading_time").alias("day")
@@ -61,7 +62,8 @@ class LiveDeviceReport(StreamJob):
             touched = batch.select("device_id", day).distinct()
             candidates = versions.read_days_of(batch).select("*", day)
             affected = candidates.join(touched, ["device_id", "day"], "semi")
-            self._report.upsert(daily_summary(resolve(affected)), batch_id)
+            changed = daily_summary(resolve(affected)).withColumn("day_start", day_start("day"))
+            self.report.upsert(changed, batch_id)
 
 
 class LastState(StreamJob):
@@ -74,7 +76,7 @@ class LastState(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_lead: int = DAY):
         super().__init__(spark, folder)
         self._max_lead = max_lead
-        self._devices = ResultTable(
+        self._devices = StateTable(
             spark,
             f"{folder}/devices",
             "device_id string, last_event_at timestamp, last_heard_at timestamp,"
@@ -100,7 +102,7 @@ class LastState(StreamJob):
             )
             .select("*", "measured.temperature", "located.latitude", "located.longitude")
         )
-        return self._for_each_batch(states, self._devices.upsert, interval)
+        return self._for_each_batch(states, self._devices.update, interval)
 
     def result(self) -> DataFrame:
         return self._devices.read()
@@ -127,12 +129,13 @@ class SlidingExtremes(StreamJob):
         self._window = F.window("event_time", f"{length} seconds", f"{slide} seconds")
         self._is_timely = delay_ms().between(-1000 * max_lead, 1000 * max_delay)
         self._watermark = f"{max_delay + max_lead + 1} seconds"
-        self._windows = ResultTable(
+        self.windows = ResultTable(
             spark,
             f"{folder}/windows",
             "device_id string, window_start timestamp, messages bigint,"
             " max_temperature int, min_temperature int",
             ["window_start", "device_id"],
+            "window_start",
         )
 
     def start(
@@ -150,12 +153,12 @@ class SlidingExtremes(StreamJob):
         untimely = valid.where(~self._is_timely).select(*READING.names, *RECEIPT.names)
         side = untimely.writeStream.format("parquet").option("path", f"{self.folder}/untimely")
         return [
-            *self._for_each_batch(windows, self._windows.upsert, interval),
+            *self._for_each_batch(windows, self.windows.upsert, interval),
             start_query(side, f"{self.folder}/untimely_progress", interval),
         ]
 
     def result(self) -> DataFrame:
-        return self._windows.read()
+        return self.windows.read()
 
     def untimely(self) -> DataFrame:
         """The readings that were set aside, with their messages' places and arrival times."""
@@ -246,12 +249,13 @@ class RejectRate(StreamJob):
         super().__init__(spark, folder)
         self._alert_percent = alert_percent
         self._lateness = lateness
-        self._hours = ResultTable(
+        self.hours = ResultTable(
             spark,
             f"{folder}/hours",
             "topic string, hour_start timestamp, messages bigint, corrupt bigint,"
             " key_missing bigint, out_of_range bigint, reject_share double, alert boolean",
             ["topic", "hour_start"],
+            "hour_start",
         )
 
     def start(
@@ -270,7 +274,7 @@ class RejectRate(StreamJob):
             )
             .withColumn("hour_start", F.col("window.start"))
         )
-        return self._for_each_batch(hours, self._hours.upsert, interval)
+        return self._for_each_batch(hours, self.hours.upsert, interval)
 
     def result(self) -> DataFrame:
-        return self._hours.read()
+        return self.hours.read()

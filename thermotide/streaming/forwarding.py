@@ -89,7 +89,9 @@ class TopicArchive(StreamJob):
 
     def messages(self) -> DataFrame:
         """The archived messages, with their `day`."""
-        return self.spark.read.schema(struct_of(MESSAGE, day=DateType())).parquet(self.path)
+        archived = self.spark.read.schema(struct_of(MESSAGE, day=DateType())).parquet(self.path)
+        # A folder's name cannot tell empty text from null, and a topic is never null.
+        return archived.fillna({"topic": ""})
 
     def result(self) -> DataFrame:
         """The manifest: what the archive holds per partition and day."""

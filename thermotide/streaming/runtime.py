@@ -3,13 +3,15 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from thermotide.sources.keyed_table import KeyedTable
+from thermotide.sources.day_table import DayTable
+from thermotide.sources.keyed_table import KeyedDayTable
 
 DEFAULT_INTERVAL = "5 seconds"
 
@@ -39,6 +41,8 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch while several writes use it. Lost parts are recomputed from the source."""
+    # Compressing costs more than it saves for so short a time. The session is the stream's own.
+    batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
     batch.persist()
     try:
         yield batch
@@ -52,17 +56,27 @@ def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
 
 
 class ResultTable:
-    """A stream's output table, in which a key's row from the latest batch counts."""
+    """A stream's output table, in which a key's row from the latest batch counts.
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, key: Sequence[str]):
+    It lies in folders by the day of `time_column`, which the key must determine, so that it can be
+    read and compacted a day at a time however long the stream has run.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: str, key: Sequence[str], time_column: str
+    ):
         schema = StructType.fromDDL(f"{columns}, batch_id bigint")
-        self._table = KeyedTable(spark, path, schema, key, ["batch_id"])
+        self._table = KeyedDayTable(DayTable(spark, path, schema, time_column), key, ["batch_id"])
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         self._table.upsert(stamped(rows, batch_id))
 
-    def read(self) -> DataFrame:
-        return self._table.read().drop("batch_id")
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        return self._table.read(days).drop("batch_id")
+
+    def compact(self, days: Sequence[date]) -> None:
+        """Drop those days' outdated rows and small files. Stop the stream first."""
+        self._table.compact(days)
 
 
 class StreamJob(ABC):

@@ -17,7 +17,9 @@ NAN = math.nan
 
 DEVICES = ["a", "A", "a ", 'q"\\,', "kühl", "kühl", "￮", "\U0001f321", "x" * 310]
 TEMPERATURES = [None, -1, 0, 40, 45, 60, 65, 95, 96, 100, 101, 130, 131, INT_MIN, INT_MAX]
-PLACES = [(1.5, 2.5), (1.5, 2.5001), (0.0, 0.0), (0.0, 2.5), (None, 2.5), (91.0, 2.5), (-90.0, 180.0)]
+PLACES = [
+    (1.5, 2.5), (1.5, 2.5001), (0.0, 0.0), (0.0, 2.5), (None, 2.5), (91.0, 2.5), (-90.0, 180.0)
+]
 STORED_PLACES = [*PLACES, (NAN, NAN), (1.5, math.inf), (-0.0, 2.5), (None, None)]
 STEPS = [1, 1, 1, 899, 900, 900, 3599, 3600, 3601, 7199, 7200, 14400, 14401, 86399, 86400]
 
@@ -96,7 +98,9 @@ def _readings(random: Random) -> list[tuple]:
             time += timedelta(seconds=random.choice(STEPS))
             if random.random() >= stickiness:
                 temperature, place = random.choice(TEMPERATURES), random.choice(STORED_PLACES)
-            rows.append(reading(device, None if random.random() < 0.05 else temperature, time, place))
+            rows.append(
+                reading(device, None if random.random() < 0.05 else temperature, time, place)
+            )
     rows += [reading("busy", random.randint(85, 105), at(seconds=s)) for s in range(-400, 400)]
     rows += [reading("mute", None, at(seconds=s), (None, None)) for s in range(3)]
     rows += [reading("a", 40, at(seconds=s), random.choice(STORED_PLACES)) for s in range(40)]
@@ -114,7 +118,10 @@ def _places(random: Random) -> list[tuple]:
     """Crowds at a pole, on the date line and within a metre, and long chains of every kind."""
     spots = [(90 - random.random() / 50, random.uniform(-180, 180)) for _ in range(25)]
     spots += [(90.0, 10.0), (90.0, -70.0), (19.0, 180.0), (19.0, -180.0)]
-    spots += [(19 + random.random() / 60, random.choice([1, -1]) * random.uniform(179.99, 180)) for _ in range(25)]
+    spots += [
+        (19 + random.random() / 60, random.choice([1, -1]) * random.uniform(179.99, 180))
+        for _ in range(25)
+    ]
     spots += [(-33 + random.random() / 1e5, 18 + random.random() / 1e5) for _ in range(90)]
     spots += [(-33.004495 + random.random() / 1e5, 18 + random.random() / 1e5) for _ in range(90)]
     spots += [(48.0, 11.0)] * 7 + [(40 + 0.004 * step, -3.0) for step in range(60)]
@@ -122,20 +129,30 @@ def _places(random: Random) -> list[tuple]:
     for peer in range(6):
         spot = (19.0, (179.998 + peer / 1000 + 180) % 360 - 180)
         for hour in range(10 * peer, 10 * peer + 80):
-            value = 50 if peer == 2 else round(60 + 3 * peer + 9 * math.sin(hour / 3.82) + random.random() * 4)
+            value = 50 if peer == 2 else round(
+                60 + 3 * peer + 9 * math.sin(hour / 3.82) + random.random() * 4
+            )
             rows.append(reading(f"peer-{peer}", value, at("2018-06-01", 3600 * hour + peer), spot))
     time = at("2018-06-02")
     for life in range(45):
-        rows += [reading(f"life-{life}", 20, time + timedelta(seconds=s), (7.0, 7.0)) for s in (0, 60)]
-        time += timedelta(seconds=60 + (3601 if life == 40 else random.choice([1, 3600, 3600, -60])))
+        rows += [
+            reading(f"life-{life}", 20, time + timedelta(seconds=s), (7.0, 7.0)) for s in (0, 60)
+        ]
+        time += timedelta(
+            seconds=60 + (3601 if life == 40 else random.choice([1, 3600, 3600, -60]))
+        )
     for step in range(40):
         longitude = (178.05 + step / 10 + 180) % 360 - 180
-        rows.append(reading("front", 91 + step % 5, at("2018-06-03", 3600 * step), (-5.05, longitude)))
+        rows.append(
+            reading("front", 91 + step % 5, at("2018-06-03", 3600 * step), (-5.05, longitude))
+        )
     return rows
 
 
 def _messages(random: Random) -> list[tuple]:
-    partitions = [("readings-main", 0), ("readings-main", 1), ("readings-edge", 0), ("readings-bench", 3)]
+    partitions = [
+        ("readings-main", 0), ("readings-main", 1), ("readings-edge", 0), ("readings-bench", 3)
+    ]
     offsets = dict(zip(partitions, [0, 2**32 - 90, 16_300, 5]))
     delays = [0, 400, 60_000, 60_001, -60_000, -300_000, -300_001, 7_200_000, 7_200_001]
     delays += [5_400_000, 5_400_001, -86_400_000, -86_400_001, 3 * 86_400_000]
@@ -166,13 +183,17 @@ def _messages(random: Random) -> list[tuple]:
 
 
 def _writes(random: Random, readings: list[tuple]) -> list[tuple]:
-    targets = random.sample(readings, 60) + [reading("new", 1, at("2019-01-01", s)) for s in range(9)]
+    targets = random.sample(readings, 60) + [
+        reading("new", 1, at("2019-01-01", s)) for s in range(9)
+    ]
     rows, sequence = [], -3
     for _ in range(300):
         sequence += random.choice([1, 1, 1, 70_000])
         row = random.choice([*targets, *[targets[0]] * 30])
         if random.random() < 0.4:
-            row = reading(row[0], random.choice([row[1], None]), row[4], random.choice(STORED_PLACES))
+            row = reading(
+                row[0], random.choice([row[1], None]), row[4], random.choice(STORED_PLACES)
+            )
         rows += [(*row, sequence)] * random.choice([1, 1, 2])
     random.shuffle(rows)
     return rows
@@ -218,7 +239,9 @@ def _samples(random: Random, messages: list[tuple]) -> list[tuple]:
             time_ms = max(data["time"] + random.choice([0, 0, 0, 1]), -2000)
             for _ in range(random.randint(1, 2)):
                 coords = random.choice([*STORED_PLACES, None, (1e-7, 0.1 + 0.2)])
-                rows.append((data["deviceId"], random.choice([*TEMPERATURES, 2**40]), coords, time_ms))
+                rows.append(
+                    (data["deviceId"], random.choice([*TEMPERATURES, 2**40]), coords, time_ms)
+                )
     for time_ms in (None, -(2**63), 2**63 - 1, EARLIEST_MS - 1, LATEST_MS + 1, -1500, -400):
         rows += [(device, 1, None, time_ms) for device in (None, "", "a", "tab\t \0")]
     rows += [("clock", 1, None, millis(at("2017-11-05 04:00", 900 * n))) for n in range(6)]
@@ -230,7 +253,9 @@ def _commits(random: Random, messages: list[tuple]) -> list[tuple]:
     for _, _, topic, partition, offset, time in random.sample(messages, 150):
         group = "archiver" if partition == 3 else random.choice(["store-writer", "archiver"])
         late = random.choice([-1, 5, 5.001, 900])
-        rows.append((group, topic, partition, offset + random.randint(0, 2), time + timedelta(seconds=late)))
+        rows.append(
+            (group, topic, partition, offset + random.randint(0, 2), time + timedelta(seconds=late))
+        )
     rewinds = [("store-writer", "readings-main", 0, offset, at("2018-07-01")) for offset in (9, 30)]
     return rows + rows[:9] + rewinds
 
@@ -238,7 +263,9 @@ def _commits(random: Random, messages: list[tuple]) -> list[tuple]:
 def _inspections(random: Random, readings: list[tuple]) -> list[tuple]:
     checks = [(None, at()), ("a", None), ("unknown", at())]
     for device, *_, time in random.sample(readings, 200):
-        checks.append((device, time + timedelta(seconds=random.choice([-0.5, 0, 3600, 3600.5, 3601]))))
+        checks.append(
+            (device, time + timedelta(seconds=random.choice([-0.5, 0, 3600, 3600.5, 3601])))
+        )
     return [
         (number, *check, random.choice(TEMPERATURES), random.choice([True, False, None]))
         for number, check in enumerate(checks + checks[:9])

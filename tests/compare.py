@@ -38,7 +38,9 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float) and value is not None]
-    loose = [f"{value + 0.0:.5f}" if isinstance(value, float) else str(value is None) for value in row]
+    loose = [
+        f"{value + 0.0:.5f}" if isinstance(value, float) else str(value is None) for value in row
+    ]
     return exact, loose
 
 
@@ -53,13 +55,19 @@ def _same(actual: object, expected: object, tolerance: float) -> bool:
     return actual == expected
 
 
-def assert_rows(actual: DataFrame | Iterable, expected: Iterable, tolerance: float = TOLERANCE) -> None:
+def assert_rows(
+    actual: DataFrame | Iterable, expected: Iterable, tolerance: float = TOLERANCE
+) -> None:
     """The same rows in any order, with floats equal up to `tolerance`."""
     if isinstance(actual, DataFrame):
         actual = rows_of(actual)
-    actual, expected = (sorted(map(_comparable, rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = (
+        sorted(map(_comparable, rows), key=_sort_key) for rows in (actual, expected)
+    )
     for got, wanted in zip(actual, expected):
-        agree = len(got) == len(wanted) and all(_same(*pair, tolerance) for pair in zip(got, wanted))
+        agree = len(got) == len(wanted) and all(
+            _same(*pair, tolerance) for pair in zip(got, wanted)
+        )
         assert agree, f"got {got}, expected {wanted} ({len(actual)} and {len(expected)} rows)"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
@@ -88,4 +96,6 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
     for got, wanted in zip(actual.columns, expected.columns):
         if not got.equals(wanted):
             for row, pair in enumerate(zip(got.to_pylist(), wanted.to_pylist())):
-                assert _same(*pair, TOLERANCE), [t.slice(row, 1).to_pylist() for t in (actual, expected)]
+                assert _same(*pair, TOLERANCE), [
+                    t.slice(row, 1).to_pylist() for t in (actual, expected)
+                ]

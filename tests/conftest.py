@@ -13,7 +13,7 @@ from thermotide.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone with a half-hour offset and daylight saving, on which nothing may depend."""
+    """A session whose zone has a half-hour offset and daylight saving, to expose any use of it."""
     settings = {
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.sql.shuffle.partitions": "3",

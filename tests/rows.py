@@ -25,7 +25,9 @@ def millis(moment: datetime) -> int:
     return (moment - EPOCH) // timedelta(milliseconds=1)
 
 
-def reading(device: str, temperature: int | None, time: datetime, place: tuple = (1.5, 2.5)) -> tuple:
+def reading(
+    device: str, temperature: int | None, time: datetime, place: tuple = (1.5, 2.5)
+) -> tuple:
     return device, temperature, *place, time
 
 

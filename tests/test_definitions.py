@@ -13,9 +13,11 @@ DEFINED = {name: query for name, query in all_queries().items() if sql_definitio
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
-    """The selected queries' results. On tables this small they mostly wait, so several run at once."""
+    """The selected queries' results. On small tables they mostly wait, so several run at once."""
     selected = dict.fromkeys(
-        item.callspec.params["name"] for item in request.session.items if item.module is request.module
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module
     )
 
     def run(name: str):

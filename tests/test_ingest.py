@@ -48,7 +48,9 @@ def deliver(ingest: Ingest, *messages: tuple) -> None:
 
 def numbered(offset: int, partition: int = 0) -> tuple:
     """A valid message whose temperature and second are its offset."""
-    return message(offset, envelope(f"d{partition}", offset, at(seconds=offset)), partition=partition)
+    return message(
+        offset, envelope(f"d{partition}", offset, at(seconds=offset)), partition=partition
+    )
 
 
 def temperatures(ingest: Ingest) -> list[int]:
@@ -129,7 +131,9 @@ def test_no_position_is_recorded_for_a_failed_write(spark, ingest, tmp_path):
     deliver(ingest, numbered(1))
     commits = frame(spark, [], COMMIT), commit_table(spark, f"{tmp_path}/commits")
     with pytest.raises(Exception, match="made up for the test"):
-        wait_for([replace(ingest, table=BrokenTable()).resume("g", *commits, EARLIEST, AVAILABLE_NOW)])
+        wait_for(
+            [replace(ingest, table=BrokenTable()).resume("g", *commits, EARLIEST, AVAILABLE_NOW)]
+        )
     assert commits[1].read().isEmpty()
 
 
@@ -191,7 +195,11 @@ def test_kafka_options(spark):
 
 def test_kafka_columns(spark):
     columns = "key binary, value binary, topic string, partition int, offset bigint"
-    records = frame(spark, [(b"k", b"v", "t", 1, 2, at(), 0)], f"{columns}, timestamp timestamp, timestampType int")
+    records = frame(
+        spark,
+        [(b"k", b"v", "t", 1, 2, at(), 0)],
+        f"{columns}, timestamp timestamp, timestampType int",
+    )
     assert KafkaBroker.from_records(records).schema == MESSAGE
     outgoing = KafkaBroker.to_records(encode_samples(frame(spark, [], SAMPLE), "t"))
     assert outgoing.dtypes == [("key", "binary"), ("value", "binary"), ("topic", "string")]

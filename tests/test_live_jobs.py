@@ -58,7 +58,9 @@ def test_crashes_and_batch_boundaries_change_nothing(
     messages = load_messages(spark, awkward_dir)
     scrambled = F.pmod(F.xxhash64("msg_offset"), SLICES)
     feeds = [message_feed(messages, SLICES) if is_ordered else Feed(messages, scrambled, SLICES)]
-    extra = {alerts.RecordAlerts: [load_readings(spark, awkward_dir)], forwarding.CleanTopic: ["clean"]}
+    extra = {
+        alerts.RecordAlerts: [load_readings(spark, awkward_dir)], forwarding.CleanTopic: ["clean"]
+    }
     if kind is alerts.UndeliveredSamples:
         feeds.append(Feed(load(spark, awkward_dir, "device_samples"), F.floor(F.rand(1) * 3), 3))
         extra[kind] = [feeds[1].stream()]
@@ -118,7 +120,9 @@ def test_a_correction_lowers_the_live_maximum_and_count(spark, tmp_path):
 def test_a_clock_years_ahead_is_set_aside_and_closes_no_window(spark, tmp_path):
     job = dashboards.SlidingExtremes(spark, str(tmp_path))
     times = [at("2035-01-01"), at(), at()]
-    *_, result = step_by_step(spark, job, *(message(n, envelope("a", n, t)) for n, t in enumerate(times)))
+    *_, result = step_by_step(
+        spark, job, *(message(n, envelope("a", n, t)) for n, t in enumerate(times))
+    )
     assert_rows(result, [("a", at(seconds=-900 * n), 2, 2, 1) for n in range(4)])
     assert_rows(job.untimely().select("msg_offset", "reading_time"), [(0, times[0])])
 
@@ -138,7 +142,9 @@ def test_state_is_read_from_its_newest_complete_snapshot(spark, tmp_path, config
     state = StateTable(spark, str(tmp_path), "key string, value int", ["key"])
     changes = [("a", 0, False), ("b", 1, False), ("a", 2, False), ("b", None, True)]
     for batch_id in (0, 1, 2, 2, 3):
-        state.update(frame(spark, [changes[batch_id]], "key string, value int, removed boolean"), batch_id)
+        state.update(
+            frame(spark, [changes[batch_id]], "key string, value int, removed boolean"), batch_id
+        )
     (tmp_path / "from_batch_4").mkdir()
     assert_rows(state.read(), [("a", 2)])
     assert_rows(state.read(before=2), [("a", 0), ("b", 1)])

@@ -69,7 +69,9 @@ def repair(candidate: object) -> object:
     if not isinstance(data, dict):
         return candidate
     location = data.get("location") if isinstance(data.get("location"), dict) else {}
-    numbers = [(data, "temperature"), (data, "time"), (location, "latitude"), (location, "longitude")]
+    numbers = [
+        (data, "temperature"), (data, "time"), (location, "latitude"), (location, "longitude")
+    ]
     for parent, name in numbers:
         value = parent.get(name)
         if isinstance(value, str) and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", value):
@@ -98,7 +100,9 @@ def test_recovery_saves_what_a_plain_repair_saves(spark, data_dir):
     for row in read_rows(data_dir, "sensor_messages"):
         document = document_of(row["msg_value"])
         if judge(document)[0] == "corrupt":
-            for index, candidate in enumerate(document if isinstance(document, list) else [document]):
+            for index, candidate in enumerate(
+                document if isinstance(document, list) else [document]
+            ):
                 reason, reading = judge(repair(candidate))
                 if reason is None:
                     expected.append((*place(row), index, *reading))
@@ -108,7 +112,9 @@ def test_recovery_saves_what_a_plain_repair_saves(spark, data_dir):
 
 def test_split_and_recovery_account_for_every_message(spark, tmp_path):
     bodies = [envelope("a", 1, 0), envelope("a", "2", 0), b"\xff\x00", b"", None]
-    messages = frame(spark, [message(n, body, key=b"\xfe") for n, body in enumerate(bodies)], MESSAGE)
+    messages = frame(
+        spark, [message(n, body, key=b"\xfe") for n, body in enumerate(bodies)], MESSAGE
+    )
     split = quarantine.split_messages(messages, f"{tmp_path}/split")
     assert_rows(split.readings.select("msg_offset", "temperature"), [(0, 1)])
     assert_rows(split.quarantine.select("msg_key", "msg_value"), [(b"\xfe", b) for b in bodies[1:]])
@@ -204,7 +210,9 @@ def test_inferred_table_has_a_column_per_field_and_keeps_corrupt_text(spark, tmp
         b"not \xff json",
         None,
     ]
-    folder = write_data_folder(tmp_path, sensor_messages=[message(*pair) for pair in enumerate(bodies)])
+    folder = write_data_folder(
+        tmp_path, sensor_messages=[message(*pair) for pair in enumerate(bodies)]
+    )
     table = queries.parse_inferred(spark, folder).drop("topic", "partition_id")
     assert table.dtypes == [
         ("msg_offset", "bigint"),

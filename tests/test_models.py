@@ -1,4 +1,4 @@
-"""Fits against brute force, learned models against held-out data, and estimates against the truth."""
+"""Fits against brute force, models against held-out data, and estimates against the truth."""
 
 import math
 from collections import Counter, defaultdict
@@ -64,13 +64,16 @@ def peeled(device: str, values: list[int]) -> tuple:
         variance = sum((value - mean) ** 2 for value in kept) / len(kept)
         inside = [value for value in kept if (value - mean) ** 2 <= 9 * variance]
         if inside == kept:
-            return device, len(kept), len(values) - len(kept), passes, min(kept), max(kept), float(mean)
+            dropped = len(values) - len(kept)
+            return device, len(kept), dropped, passes, min(kept), max(kept), float(mean)
         kept, passes = inside, passes + 1
 
 
 def test_operating_range_equals_peeling_in_fractions(spark, data_dir):
     measured = [r for r in read_rows(data_dir, "sensor_readings") if r["temperature"] is not None]
-    expected = [peeled(d, [r["temperature"] for r in rows]) for d, rows in by_device(measured).items()]
+    expected = [
+        peeled(d, [r["temperature"] for r in rows]) for d, rows in by_device(measured).items()
+    ]
     assert_rows(models.normal_operating_range(spark, data_dir), expected)
 
 
@@ -83,7 +86,9 @@ def test_a_value_at_exactly_three_deviations_stays(spark, max_values_in_task):
         "constant": [7, 7],
     }
     rows = [reading(d, v, at(seconds=n)) for d in values for n, v in enumerate([*values[d], None])]
-    result = operating_range.normal_operating_range(frame(spark, rows, READING), 3, max_values_in_task)
+    result = operating_range.normal_operating_range(
+        frame(spark, rows, READING), 3, max_values_in_task
+    )
     assert_rows(result, [peeled(*item) for item in values.items()])
 
 
@@ -123,7 +128,8 @@ def test_forecast_beats_its_baseline_on_the_held_out_day(spark, medium_dir, tmp_
         week = means.loc[first_hour - 168 : first_hour - 1]
         if len(week) >= 48:
             expected += [
-                (device, at(seconds=3600 * h), means.get(first_hour + h), week.mean()) for h in range(24)
+                (device, at(seconds=3600 * h), means.get(first_hour + h), week.mean())
+                for h in range(24)
             ]
     assert_rows(result.hours.drop("forecast_temperature"), expected)
 
@@ -150,7 +156,9 @@ def test_forecast_does_not_see_its_own_day(spark, awkward_dir):
 def test_clusters_are_tight_settled_and_repeatable(spark, medium_dir, tmp_path):
     profiles = {}
     for device, rows in by_device(nominal_rows(medium_dir)).items():
-        parts = [[r["temperature"] for r in rows if r["reading_time"].hour // 4 == p] for p in range(6)]
+        parts = [
+            [r["temperature"] for r in rows if r["reading_time"].hour // 4 == p] for p in range(6)
+        ]
         if all(parts):
             profiles[device] = [np.mean(part) for part in parts]
     result = rows_of(models.cluster_device_profiles(spark, medium_dir))
@@ -161,7 +169,8 @@ def test_clusters_are_tight_settled_and_repeatable(spark, medium_dir, tmp_path):
     centres = np.array([points[labels == label].mean(axis=0) for label in range(4)])
     to_centres = np.linalg.norm(points[:, None] - centres, axis=2)
     assert np.allclose(distances, to_centres[np.arange(len(points)), labels], rtol=0, atol=1e-9)
-    assert np.allclose(distances, to_centres.min(axis=1)) and np.allclose(means, points.mean(axis=1))
+    assert np.allclose(distances, to_centres.min(axis=1))
+    assert np.allclose(means, points.mean(axis=1))
     assert (distances**2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
 
     reshuffled = load_readings(spark, medium_dir).repartition(5, "reading_time")
@@ -172,21 +181,26 @@ def test_clusters_are_tight_settled_and_repeatable(spark, medium_dir, tmp_path):
 
 @pytest.mark.parametrize("levels, count", [([], 0), ([5, 5, 9], 2), ([5] * 40 + [6, 7, 8, 130], 4)])
 def test_as_many_clusters_as_the_profiles_allow(spark, tmp_path, levels, count):
-    rows = [reading(str(n), v, at(seconds=14_400 * p)) for n, v in enumerate(levels) for p in range(6)]
+    rows = [
+        reading(str(n), v, at(seconds=14_400 * p)) for n, v in enumerate(levels) for p in range(6)
+    ]
     result = rows_of(clusters.cluster_devices(frame(spark, rows, READING), f"{tmp_path}/centres"))
     assert len(result) == len(levels) and {row[1] for row in result} == set(range(count))
 
 
 def test_fault_scores_rank_held_out_verdicts_without_seeing_them(spark, medium_dir, tmp_path):
     cutoff = at("2018-06-04")
-    inspections, readings = load(spark, medium_dir, "device_inspections"), load_readings(spark, medium_dir)
+    inspections = load(spark, medium_dir, "device_inspections")
+    readings = load_readings(spark, medium_dir)
     result = faults.predict_faults(inspections, readings, cutoff, f"{tmp_path}/first")
     scores = rows_of(result.scores)
     due = inspections.where((F.col("inspected_at") >= cutoff) & F.col("device_id").isNotNull())
     assert_rows(due.select("inspection_id", "faulty"), [row[:2] for row in scores])
     assert all(0 <= score <= 1 for *_, score in scores)
 
-    faulty, sound = (np.array([s for _, f, s in scores if f is verdict]) for verdict in (True, False))
+    faulty, sound = (
+        np.array([s for _, f, s in scores if f is verdict]) for verdict in (True, False)
+    )
     area = (np.sign(faulty[:, None] - sound).mean() + 1) / 2
     assert area >= 0.75
     assert_rows(result.quality, [(len(faulty) + len(sound), area)])
@@ -200,7 +214,9 @@ def test_fault_scores_rank_held_out_verdicts_without_seeing_them(spark, medium_d
 def test_fault_features_use_no_later_reading(spark):
     random, visit = Random(1), at(seconds=1800)
     rows = [reading("a", random.randint(0, 140), at(seconds=600 * n)) for n in range(-500, 50)]
-    inspections = frame(spark, [(1, "a", visit, 0, None), (2, "unknown", visit, 0, None)], INSPECTION)
+    inspections = frame(
+        spark, [(1, "a", visit, 0, None), (2, "unknown", visit, 0, None)], INSPECTION
+    )
     with_later, without = (
         rows_of(faults.inspection_features(inspections, frame(spark, known, READING)))
         for known in (rows, [row for row in rows if row[4] <= visit])
@@ -211,7 +227,9 @@ def test_fault_features_use_no_later_reading(spark):
 
 @pytest.mark.parametrize("verdict, score", [(None, 0.5), (False, 0.0), (True, 1.0)])
 def test_fault_scores_with_next_to_nothing_to_learn_from(spark, tmp_path, verdict, score):
-    checks = frame(spark, [(1, "a", at("2018-06-01"), 0, verdict), (2, "a", at(), 0, True)], INSPECTION)
+    checks = frame(
+        spark, [(1, "a", at("2018-06-01"), 0, verdict), (2, "a", at(), 0, True)], INSPECTION
+    )
     result = faults.predict_faults(checks, frame(spark, [], READING), at(), str(tmp_path))
     assert_rows(result.scores, [(2, True, score)])
 
@@ -226,7 +244,9 @@ def test_planted_odd_days_rank_first_and_for_the_right_reason(spark):
                 value += {"level": 25, "shape": -2 * wave, "noise": 9 * (-1) ** step}.get(device, 0)
             if not (is_odd and device == "gaps" and 20 < step % 96 < 70):
                 missing = is_odd and device == "dropouts" and step % 2
-                rows.append(reading(device, None if missing else round(value), at("2018-05-27", 900 * step)))
+                rows.append(
+                    reading(device, None if missing else round(value), at("2018-05-27", 900 * step))
+                )
     rows.append(reading("once", None, at("1970-01-01")))
     scored = unusual_days.score_unusual_days(frame(spark, rows, READING))
     assert scored.count() == 6 * 14 + 1
@@ -239,12 +259,18 @@ def test_planted_odd_days_rank_first_and_for_the_right_reason(spark):
 def test_sample_is_even_weighted_and_independent_of_layout(spark, medium_dir):
     sample = rows_of(reports.sample_readings_per_device(spark, medium_dir))
     devices = by_device(read_rows(medium_dir, "sensor_readings"))
-    stored = {(row["device_id"], row["reading_time"]): row for rows in devices.values() for row in rows}
+    stored = {
+        (row["device_id"], row["reading_time"]): row for rows in devices.values() for row in rows
+    }
     drawn = {(row[0], row[4]) for row in sample}
     assert_rows(sample, [(*stored[k].values(), max(len(devices[k[0]]) / 100, 1.0)) for k in drawn])
-    assert Counter(row[0] for row in sample) == {d: min(len(rows), 100) for d, rows in devices.items()}
+    assert Counter(row[0] for row in sample) == {
+        d: min(len(rows), 100) for d, rows in devices.items()
+    }
 
-    middles = {d: sorted(r["reading_time"] for r in rows)[len(rows) // 2] for d, rows in devices.items()}
+    middles = {
+        d: sorted(r["reading_time"] for r in rows)[len(rows) // 2] for d, rows in devices.items()
+    }
     early = [time < middles[device] for device, time in drawn if len(devices[device]) > 100]
     assert abs(np.mean(early) - 0.5) <= 0.01 + 2 / math.sqrt(len(early))
 
@@ -261,7 +287,9 @@ def by_topic_and_day(data_dir: str) -> dict[tuple, list[dict]]:
 
 
 def test_active_device_estimates_are_close(spark, data_dir):
-    groups, result = by_topic_and_day(data_dir), rows_of(audits.approx_active_devices(spark, data_dir))
+    groups, result = by_topic_and_day(data_dir), rows_of(
+        audits.approx_active_devices(spark, data_dir)
+    )
     assert {row[:2]: row[2] for row in result} == {key: len(rows) for key, rows in groups.items()}
     for topic, day, _, *estimates in result:
         for estimate, days in zip(estimates, (1, 7)):
@@ -281,7 +309,9 @@ def test_sketches_stay_small_and_close_for_a_large_fleet(spark):
 
 
 def test_delay_quantiles_have_nearly_the_right_rank(spark, data_dir):
-    groups, result = by_topic_and_day(data_dir), rows_of(audits.approx_delay_quantiles(spark, data_dir))
+    groups, result = by_topic_and_day(data_dir), rows_of(
+        audits.approx_delay_quantiles(spark, data_dir)
+    )
     assert len(result) == len(groups)
     for topic, day, count, greatest, *estimates in result:
         delays = sorted(millis(row["msg_time"]) - row["time_ms"] for row in groups[topic, day])

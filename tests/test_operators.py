@@ -58,20 +58,28 @@ def test_middle_values_span_bands(spark):
     random = Random(2)
     histogram = [(0, -(2**40), 1), (0, 2**40, 1), (1, 5, 4)]
     for key in range(2, 12):
-        histogram += [(key, v, random.randint(1, 3)) for v in random.sample(range(-(9**6), 9**6), key)]
+        histogram += [
+            (key, v, random.randint(1, 3)) for v in random.sample(range(-(9**6), 9**6), key)
+        ]
     expected = []
     for key in range(12):
         values = sorted(v for k, v, weight in histogram if k == key for _ in range(weight))
-        expected.append((key, len(values), values[(len(values) - 1) // 2], values[len(values) // 2]))
+        expected.append(
+            (key, len(values), values[(len(values) - 1) // 2], values[len(values) // 2])
+        )
     rows = frame(spark, histogram, "key int, value bigint, weight bigint")
     assert_rows(middle_values(rows, ["key"], "value"), expected)
 
 
 @pytest.mark.parametrize("limit, is_broadcast", [(10_000, True), (10, False)])
-def test_details_are_broadcast_only_within_the_limit(spark, configure, series_rows, limit, is_broadcast):
+def test_details_are_broadcast_only_within_the_limit(
+    spark, configure, series_rows, limit, is_broadcast
+):
     configure(BROADCAST_LIMIT_SETTING, limit)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    details = frame(spark, [("hot", 1), ("hot", 2), ("single", 3), ("absent", 4)], "key string, n int")
+    details = frame(
+        spark, [("hot", 1), ("hot", 2), ("single", 3), ("absent", 4)], "key string, n int"
+    )
     joined = join_details(series_rows, details, ["key"], F.shiftright("step", 3))
     assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
     assert_rows(joined, rows_of(series_rows.join(details, "key")))
@@ -81,7 +89,9 @@ def test_details_are_broadcast_only_within_the_limit(spark, configure, series_ro
 def test_as_of_join_finds_the_latest_event_in_reach(spark, lookback):
     random = Random(3)
     events = [(key, second, second) for key in "ab" for second in random.sample(range(-60, 60), 15)]
-    probes = [(n, random.choice(["a", "b", "c", None]), random.randint(-70, 70)) for n in range(200)]
+    probes = [
+        (n, random.choice(["a", "b", "c", None]), random.randint(-70, 70)) for n in range(200)
+    ]
     expected = [
         (n, max(found))
         for n, key, second in probes
@@ -96,7 +106,9 @@ def test_as_of_join_finds_the_latest_event_in_reach(spark, lookback):
     assert_rows(matches, expected)
 
 
-def test_components_of_a_long_path_a_star_and_loners(spark):
+@pytest.mark.parametrize("edges_per_batch", [1, 20, 10_000])
+def test_components_of_a_long_path_a_star_and_loners(spark, configure, edges_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     path = [(n, n + 1) for n in range(299)]
     star = [(n, 300) for n in range(301, 400)]
     edges = frame(spark, [*path, *path, *star, (400, 400)], "a bigint, b bigint")
@@ -131,7 +143,9 @@ def distance(a: tuple, b: tuple) -> float:
 
 def test_candidates_include_the_nearest_points(spark):
     points = crowded_points(4)
-    pairs = proximity.nearest_candidates(frame(spark, points, POINT), wanted=4, limit=30, slack=0.01)
+    pairs = proximity.nearest_candidates(
+        frame(spark, points, POINT), wanted=4, limit=30, slack=0.01
+    )
     found = rows_of(pairs.select("here.name", "there.name"))
     needed = set()
     for point in points:
@@ -144,7 +158,9 @@ def test_candidates_include_the_nearest_points(spark):
 def test_candidates_grow_in_proportion_to_a_crowd(spark):
     random = Random(5)
     crowd = [(n, random.uniform(0, 50), random.uniform(0, 50), 0.0, 1) for n in range(5000)]
-    pairs = proximity.nearest_candidates(frame(spark, crowd, POINT), wanted=4, limit=2000, slack=0.01)
+    pairs = proximity.nearest_candidates(
+        frame(spark, crowd, POINT), wanted=4, limit=2000, slack=0.01
+    )
     assert pairs.count() < 60 * len(crowd)
 
 
@@ -169,14 +185,21 @@ def test_cubes_are_linked_exactly_when_two_points_are(spark, direct_limit):
 
 
 def test_the_greatest_version_wins_whole(spark):
-    rows = [("k", 1, 10, 10), ("k", 2, None, 5), ("k", 2, None, 5), ("k", None, 99, 99), ("j", None, 1, 1)]
+    rows = [
+        ("k", 1, 10, 10),
+        ("k", 2, None, 5),
+        ("k", 2, None, 5),
+        ("k", None, 99, 99),
+        ("j", None, 1, 1),
+    ]
     table = frame(spark, rows, "key string, version int, a int, b int")
     assert_rows(latest_per_key(table, ["key"], ["version"]), [rows[1], rows[4]])
 
 
 def test_conform_binds_by_name_and_fails_early(spark):
-    columns = "extra int, reading_time timestamp, longitude float, latitude float, temperature short"
-    table = frame(spark, [(0, at(), 2.5, 1.5, 7, "a")], f"{columns}, device_id string")
+    columns = "extra int, reading_time timestamp, longitude float, latitude float"
+    row = (0, at(), 2.5, 1.5, 7, "a")
+    table = frame(spark, [row], f"{columns}, temperature short, device_id string")
     assert_rows(conform(table, READING), [("a", 7, 1.5, 2.5, at())])
     with pytest.raises(ValueError, match="latitude"):
         conform(table.drop("latitude"), READING)

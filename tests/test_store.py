@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.compare import assert_rows, rows_of
 from tests.rows import at, envelope, frame, message, reading
@@ -58,7 +59,9 @@ def test_reports_on_a_table_checked_by_hand(spark, tmp_path):
 
 
 def test_another_format_with_its_own_column_names(spark, tmp_path):
-    table = ReadingsTable("orc", str(tmp_path), columns={"device_id": "deviceId", "reading_time": "time"})
+    table = ReadingsTable(
+        "orc", str(tmp_path), columns={"device_id": "deviceId", "reading_time": "time"}
+    )
     twice = [message(n, envelope("a", n, at())) for n in (1, 2)]
     table.upsert(valid_messages(frame(spark, twice, MESSAGE)))
     assert {"deviceId", "time"} < set(spark.read.orc(str(tmp_path)).columns)
@@ -93,7 +96,9 @@ def test_merge_rewrites_only_changed_days_and_repeats_as_nothing(spark, store):
 
 
 @pytest.mark.parametrize("moves_before_failure", [0, 1, 2, 3])
-def test_a_merge_that_died_halfway_can_be_run_again(spark, store, monkeypatch, moves_before_failure):
+def test_a_merge_that_died_halfway_can_be_run_again(
+    spark, store, monkeypatch, moves_before_failure
+):
     added = [reading("b", 1, at(day)) for day in ("2018-06-04", "2018-06-05")]
     writes = frame(spark, [(*row, n) for n, row in enumerate(added)], WRITE)
     moves, move = [], Files.move
@@ -144,12 +149,16 @@ def test_retention_counts_nothing_twice_and_adds_late_readings(spark, store, tmp
     second, third = (day_store(spark, f"{tmp_path}/{name}") for name in ("second", "third"))
     for _ in range(2):
         lifecycle.expire_readings(ReadingsTable("parquet", store.path), cutoff, archive, second)
-        assert_rows(lifecycle.read_archive(spark, archive), [("a", at("2018-06-04"), 1, 1, *[4] * 5)])
+        assert_rows(
+            lifecycle.read_archive(spark, archive), [("a", at("2018-06-04"), 1, 1, *[4] * 5)]
+        )
         assert_rows(second.read(), STORED[1:])
 
     second.append(frame(spark, [reading("a", 9, at("2018-06-04", 60))], READING))
     lifecycle.expire_readings(ReadingsTable("parquet", second.path), cutoff, archive, third)
-    assert_rows(lifecycle.read_archive(spark, archive), [("a", at("2018-06-04"), 2, 2, 13, 4, 9, 4, 9)])
+    assert_rows(
+        lifecycle.read_archive(spark, archive), [("a", at("2018-06-04"), 2, 2, 13, 4, 9, 4, 9)]
+    )
     assert_rows(third.read(), STORED[1:])
 
 
@@ -157,7 +166,9 @@ def test_retention_notices_when_its_counts_do_not_add_up(spark, store, tmp_path)
     source, archive = ReadingsTable("parquet", store.path), f"{tmp_path}/archive"
     lifecycle.expire_readings(source, at("2018-06-05"), archive, day_store(spark, f"{tmp_path}/a"))
     with pytest.raises(RuntimeError, match="of 3 readings"):
-        lifecycle.expire_readings(source, at("2018-06-06"), archive, day_store(spark, f"{tmp_path}/b"))
+        lifecycle.expire_readings(
+            source, at("2018-06-06"), archive, day_store(spark, f"{tmp_path}/b")
+        )
 
 
 def test_a_second_migration_adds_nothing(spark, store, tmp_path):
@@ -214,6 +225,17 @@ def test_write_once_trusts_no_half_written_folder(spark, tmp_path):
     write_once(spark, target, spark.range(3).write.parquet)
     assert spark.read.parquet(target).count() == 2
 
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(FileExistsError):
+        write_once(spark, f"{tmp_path}/empty", spark.range(2).write.parquet)
+
+
+def test_a_store_without_readings_reads_as_no_rows_and_a_missing_one_fails(spark, tmp_path):
+    day_store(spark, f"{tmp_path}/store").create(frame(spark, [], READING))
+    assert_rows(ReadingsTable("parquet", f"{tmp_path}/store").read(spark, DAY), [])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        ReadingsTable("parquet", f"{tmp_path}/mistyped").read(spark)
+
 
 def test_scratch_folders_are_new_and_under_the_shared_setting(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")

@@ -17,7 +17,7 @@ _BLOCK_BITS = 14
 
 
 def _offset_block() -> Column:
-    """Blocks of 16,384 offsets. Offsets are unique in a partition, so that bounds their messages."""
+    """Blocks of 16,384 offsets. A partition uses each once, which bounds a block's messages."""
     return F.shiftright("msg_offset", _BLOCK_BITS)
 
 

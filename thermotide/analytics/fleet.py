@@ -76,7 +76,8 @@ def hottest_devices_per_day(readings: DataFrame, places: int = 10) -> DataFrame:
     )
     daily = materialize(daily, "daily-maximums")
     ranking = Window.partitionBy("day").orderBy(F.desc("max_temperature"), "device_id")
-    leaders = daily.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    ranked = daily.withColumn("place", F.row_number().over(ranking))
+    leaders = ranked.where(F.col("place") <= places)
     yesterday = daily.selectExpr(
         "date_add(day, 1) AS day", "device_id", "struct(-max_temperature, device_id) AS standing"
     )
@@ -108,7 +109,10 @@ def temperature_percentiles(readings: DataFrame) -> DataFrame:
     )
     figures = [
         "sum(weight) AS readings",
-        *(f"min(temperature) FILTER (WHERE rank * 100 >= total * {p}) AS p{p:02}" for p in PERCENTILES),
+        *(
+            f"min(temperature) FILTER (WHERE rank * 100 >= total * {p}) AS p{p:02}"
+            for p in PERCENTILES
+        ),
         "min_by(temperature, struct(-weight, temperature)) AS mode_temperature",
         "max(mean) AS mean_temperature",
         "sqrt(sum(weight * pow(temperature - mean, 2)) / sum(weight)) AS stddev_temperature",

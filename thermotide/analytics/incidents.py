@@ -153,7 +153,9 @@ def robust_outliers(readings: DataFrame, limit: float = 5, min_readings: int = 2
     deviations = histogram.join(medians, "device_id").withColumn(
         "doubled_deviation", F.expr("abs(2L * temperature - doubled_median)")
     )
-    usual = middle_values(deviations, ["device_id", "doubled_median"], "doubled_deviation").selectExpr(
+    usual = middle_values(
+        deviations, ["device_id", "doubled_median"], "doubled_deviation"
+    ).selectExpr(
         "device_id",
         "doubled_median / 2 AS median_temperature",
         "(lower + upper) / 4 AS median_deviation",
@@ -178,7 +180,9 @@ def reading_at_inspection(
     )
     matches = latest_match(probes, events, ["device_id"], lookback)
     # An inspection may fall between two seconds, which can put its match just out of reach.
-    in_reach = F.expr("unix_micros(inspected_at) - unix_micros(match.reading_time)") <= lookback * 10**6
+    in_reach = F.expr(
+        "unix_micros(inspected_at) - unix_micros(match.reading_time)"
+    ) <= lookback * 10**6
     return inspections.join(
         matches, (F.col("inspection_id") == F.col("probe_id")) & in_reach, "left"
     ).selectExpr(

@@ -105,7 +105,9 @@ def infer_fields(messages: DataFrame) -> DataFrame:
     )
     seen = materialize(seen, "fields")
     leaves = seen.where("field_type != 'struct'").selectExpr("path AS ancestor")
-    ancestry = seen.selectExpr("path", "explode(transform(path, (_, i) -> slice(path, 1, i))) ancestor")
+    ancestry = seen.selectExpr(
+        "path", "explode(transform(path, (_, i) -> slice(path, 1, i))) ancestor"
+    )
     return seen.join(ancestry.join(leaves, "ancestor", "semi"), "path", "anti")
 
 
@@ -124,7 +126,7 @@ def beside_envelope(fields: DataFrame) -> DataFrame:
 
 
 def inferred_schema(fields: DataFrame) -> StructType:
-    """Inferred fields as a Spark schema. Fails if they are too many to be the columns of a table."""
+    """Inferred fields as a Spark schema. Fails if they are too many for one table."""
     rows = fields.select("path", "field_type").limit(MAX_COLUMNS + 1).collect()
     if len(rows) > MAX_COLUMNS:
         raise ValueError(f"the payloads have more than {MAX_COLUMNS} distinct fields")
@@ -150,7 +152,9 @@ def parse_records(messages: DataFrame, schema: StructType) -> DataFrame:
     """
     unparsed = _unused("unparsed", {name.lower() for name in schema.names})
     with_marker = StructType(list(schema)).add(unparsed, StringType())
-    parsed = F.from_json("text", with_marker, {**STRICT_JSON, "columnNameOfCorruptRecord": unparsed})
+    parsed = F.from_json(
+        "text", with_marker, {**STRICT_JSON, "columnNameOfCorruptRecord": unparsed}
+    )
 
     # JSON names may differ only in case, which Spark's cannot, so fields are taken by position.
     numbered = _numbered(with_marker)

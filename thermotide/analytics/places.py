@@ -29,7 +29,7 @@ def _distance_between_points() -> Column:
 
 
 def grid_temperature_map(readings: DataFrame) -> DataFrame:
-    """Plausible temperatures per UTC day and map cell, each device weighing the same in the mean."""
+    """Plausible temperatures per UTC day and map cell, each device weighing the same."""
     per_device = (
         readings.where(is_nominal() & has_usable_coordinates())
         .groupBy(utc_day("reading_time").alias("day"), *map_cell(), "device_id")
@@ -54,7 +54,9 @@ def device_travel(readings: DataFrame, max_speed: float = 100) -> DataFrame:
         .with_neighbours(fixes, track)
         .where("latitude != previous_latitude OR longitude != previous_longitude")
         .withColumn("length", length)
-        .withColumn("speed", F.col("length") / seconds_between("previous_reading_time", "reading_time"))
+        .withColumn(
+            "speed", F.col("length") / seconds_between("previous_reading_time", "reading_time")
+        )
         .groupBy("device_id", utc_day("reading_time").alias("day"))
         .agg(
             F.count("*").alias("legs"),
@@ -149,7 +151,7 @@ def peer_correlation(readings: DataFrame, radius_m: float = 500, min_hours: int
 
 
 def device_sites(readings: DataFrame, radius_m: float = 500) -> DataFrame:
-    """Group devices into sites by chains of steps of at most `radius_m`, with each site's extremes."""
+    """Sites of devices joined by steps of at most `radius_m`, with each site's extremes."""
     fixed_at = F.when(has_usable_coordinates(), F.col("reading_time"))
     devices = (
         readings.groupBy("device_id")

@@ -50,7 +50,7 @@ def daily_summary(readings: DataFrame) -> DataFrame:
 
 
 def local_day_report(readings: DataFrame, zone: str) -> DataFrame:
-    """Counts and extremes per device and calendar day of `zone`, and when each extreme first came."""
+    """Counts and extremes per device and calendar day of `zone`, and when each first occurred."""
     # One integer ranks by temperature and then by time, which keeps the aggregate hash-based. A
     # local day lies within a day of the UTC one, so its seconds span less than 2**20.
     second = F.unix_seconds("reading_time") - F.unix_date("local_day").cast("long") * DAY

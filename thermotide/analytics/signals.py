@@ -60,7 +60,7 @@ def resample_to_grid(readings: DataFrame, step: int = 900, max_age: int = 2 * HO
 
 
 def interpolate_missing_temperatures(readings: DataFrame, max_span: int = 4 * HOUR) -> DataFrame:
-    """For each missing or impossible temperature, the value on the line between its good neighbours.
+    """Each missing or impossible temperature, filled in on the line between its good neighbours.
 
     Nothing is filled in where these lie more than `max_span` seconds apart.
     """

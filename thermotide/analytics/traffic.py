@@ -23,7 +23,7 @@ def daily_device_sketches(valid: DataFrame, precision_bits: int = 14) -> DataFra
 
 
 def active_devices(sketches: DataFrame) -> DataFrame:
-    """Estimates of the distinct devices per topic and day, and in the week that ends on that day."""
+    """Estimates of the distinct devices per topic and day, and in the week up to that day."""
     week = Window.partitionBy("topic").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     return sketches.select(
         "topic",

@@ -123,7 +123,9 @@ def publish(spark: SparkSession, args: Arguments) -> None:
     """Encode samples as JSON envelopes and publish them."""
     samples = _sample_stream(spark, args) if args.progress else spark.read.parquet(args.samples)
     delivery = Delivery(args.acks, args.retries, args.linger_ms)
-    stream = publish_samples(samples, _broker(args), args.topic, delivery, args.progress, args.interval)
+    stream = publish_samples(
+        samples, _broker(args), args.topic, delivery, args.progress, args.interval
+    )
     wait_for([stream] if stream else [])
 
 
@@ -222,9 +224,11 @@ def query(spark: SparkSession, args: Arguments) -> None:
 def _add_live_jobs(parser: Parser) -> None:
     jobs = parser.add_subparsers(required=True, metavar="JOB")
 
-    def job(name: str, kind: type[StreamJob], *extra: Callable, argument: Callable | None = None):
+    def job(name: str, kind: type[StreamJob], *extra: Callable, **inputs: Callable) -> Parser:
         def make_job(spark: SparkSession, args: Arguments) -> StreamJob:
-            return kind(spark, args.folder, *([argument(spark, args)] if argument else []))
+            return kind(
+                spark, args.folder, **{key: get(spark, args) for key, get in inputs.items()}
+            )
 
         sub = jobs.add_parser(name, help=kind.__doc__.splitlines()[0])
         for add in (_add_topics, _add_folder, _add_pace, _add_output, *extra):
@@ -239,11 +243,15 @@ def _add_live_jobs(parser: Parser) -> None:
     job("sessions", dashboards.DeviceSessions)
     job("reject-rate", dashboards.RejectRate)
     job("silence", alerts.SilenceAlerts)
-    job("records", alerts.RecordAlerts, _add_table, argument=lambda s, args: _table(args).read(s))
-    job("undelivered", alerts.UndeliveredSamples, _add_samples, argument=_sample_stream)
+    job("records", alerts.RecordAlerts, _add_table, history=lambda s, args: _table(args).read(s))
+    job("undelivered", alerts.UndeliveredSamples, _add_samples, samples=_sample_stream)
     job("archive", forwarding.TopicArchive)
-    clean = job("clean-topic", forwarding.CleanTopic, argument=lambda _, args: args.to_topic)
-    clean.add_argument("--to-topic", required=True)
+    job(
+        "clean-topic",
+        forwarding.CleanTopic,
+        topic=lambda _, args: args.to_topic,
+        sink=lambda _, args: _broker(args) if args.kafka else None,
+    ).add_argument("--to-topic", required=True)
 
 
 def build_parser() -> Parser:

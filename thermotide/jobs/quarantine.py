@@ -88,7 +88,9 @@ def repaired_readings(quarantine: DataFrame) -> DataFrame:
     is_integer = F.col("time_ms_kind").isin("BIGINT", "STRING") & time.rlike(r"\A-?\d+\z")
     repairs = {
         "device_id": F.when(F.col("device_id_kind") == "STRING", F.col("device_id")),
-        "temperature": F.when(is_number("temperature"), F.col("temperature").try_cast("decimal(38)")),
+        "temperature": F.when(
+            is_number("temperature"), F.col("temperature").try_cast("decimal(38)")
+        ),
         "location": F.when(F.col("location_kind").startswith("OBJECT"), F.col("location")),
         "latitude": F.when(is_number("latitude"), F.col("latitude").try_cast("double")),
         "longitude": F.when(is_number("longitude"), F.col("longitude").try_cast("double")),
@@ -97,7 +99,9 @@ def repaired_readings(quarantine: DataFrame) -> DataFrame:
     lost = [F.col(name).isNotNull() & repaired.isNull() for name, repaired in repairs.items()]
     wire = (
         quarantine.where("reason = 'corrupt'")
-        .select(*PLACE, F.posexplode(json_elements("msg_value")).alias("element_index", "candidate"))
+        .select(
+            *PLACE, F.posexplode(json_elements("msg_value")).alias("element_index", "candidate")
+        )
         .withColumns(parts)
         .withColumns({**repairs, "is_corrupt": F.greatest(*lost)})
     )

@@ -1,4 +1,4 @@
-"""Applying a log of writes. A write replaces its key's whole row, and a greater `write_seq` wins."""
+"""Applying a log of writes. Each replaces its key's whole row, and a greater `write_seq` wins."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +33,10 @@ def _overlaid(stored: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def compact_writes(writes: DataFrame, path: str) -> DataFrame:
-    """Write the log's last word on each key in folders by day, with the key's number of `versions`."""
-    table = DayTable(writes.sparkSession, path, struct_of(WRITE, versions=LongType()), "reading_time")
+    """Write each key's last write and its number of `versions`, in folders by day."""
+    table = DayTable(
+        writes.sparkSession, path, struct_of(WRITE, versions=LongType()), "reading_time"
+    )
     table.create(winning_writes(writes, F.count_distinct("write_seq").alias("versions")))
     return table.read()
 
@@ -46,7 +48,9 @@ def merge_writes(store: DayTable, writes: DataFrame) -> DataFrame:
     that really change are rewritten, so repeating a merge writes nothing.
     """
     winners = materialize(winning_writes(writes), "winners")
-    if not winners.where("device_id IS NULL OR reading_time IS NULL OR write_seq IS NULL").isEmpty():
+    if not winners.where(
+        "device_id IS NULL OR reading_time IS NULL OR write_seq IS NULL"
+    ).isEmpty():
         raise ValueError("every write needs a device_id, a reading_time and a write_seq")
 
     store.finish_replacing()
@@ -121,7 +125,9 @@ class DailySummary:
 
     def build(self, readings: DataFrame) -> None:
         """Summarize the whole store."""
-        self._table.upsert(daily_summary(readings).withColumn("write_seq", F.lit(None).cast("long")))
+        self._table.upsert(
+            daily_summary(readings).withColumn("write_seq", F.lit(None).cast("long"))
+        )
 
     def refresh(self, readings: DataFrame, writes: DataFrame) -> None:
         """Redo the device-days that `writes` touch; `readings` must hold all earlier writes."""

@@ -35,7 +35,9 @@ def cluster_devices(
     """Find the centres by k-means, write them to `centres_path`, and assign every device."""
     profiles = materialize(device_profiles(readings), "profiles")
     numbered = F.lit(_fit_centres(profiles, clusters, seed)).cast("array<array<double>>")
-    centres = readings.sparkSession.range(1).select(F.posexplode(numbered).alias("cluster", "centre"))
+    centres = readings.sparkSession.range(1).select(
+        F.posexplode(numbered).alias("cluster", "centre")
+    )
     return assign_clusters(profiles, write_table(centres, centres_path))
 
 

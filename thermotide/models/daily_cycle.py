@@ -37,9 +37,13 @@ def daily_cycle_fit(readings: DataFrame, origin: date, since: date, until: date)
         "count(*) AS readings",
         "bit_or(shiftleft(1, hour)) AS hours",
         # The sum of (day - first) * (last - day), which is positive if a third day lies between.
-        "(min(day) + max(day)) * sum(day) - sum(day * day) - count(*) * min(day) * max(day) AS middle",
+        "(min(day) + max(day)) * sum(day) - sum(day * day) - count(*) * min(day) * max(day)"
+        " AS middle",
         *(f"avg({v}) AS mean_{v}" for v in _VARIABLES),
-        *(f"covar_pop({v}, {w}) AS {v}{w}" for v, w in combinations_with_replacement(_VARIABLES, 2)),
+        *(
+            f"covar_pop({v}, {w}) AS {v}{w}"
+            for v, w in combinations_with_replacement(_VARIABLES, 2)
+        ),
     ]
     without_trend = {
         f"{v}{w}": F.expr(f"{v}{w} - d{v} * d{w} / dd")

@@ -98,7 +98,7 @@ def inspection_features(inspections: DataFrame, readings: DataFrame) -> DataFram
 
 
 def train_fault_model(examples: DataFrame, path: str, seed: int = 7) -> bool:
-    """Fit a random forest to `features` and `faulty` and save it; false if there are no examples."""
+    """Fit a random forest to `features` and `faulty` and save it; false without examples."""
     count = examples.count()
     if not count:
         return False
@@ -135,7 +135,7 @@ def ranking_quality(scores: DataFrame) -> DataFrame:
 def predict_faults(
     inspections: DataFrame, readings: DataFrame, cutoff: datetime, folder: str
 ) -> FaultScores:
-    """Learn from the verdicts before `cutoff`, and score the later inspections with the saved model.
+    """Learn from the verdicts before `cutoff`, and score later inspections with the saved model.
 
     Without a single verdict to learn from, every score is one half.
     """
@@ -146,5 +146,7 @@ def predict_faults(
         scored = score_faults(cases.where(~is_past), f"{folder}/model")
     else:
         scored = cases.where(~is_past).withColumn("fault_score", F.lit(0.5))
-    scores = write_table(scored.select("inspection_id", "faulty", "fault_score"), f"{folder}/scores")
+    scores = write_table(
+        scored.select("inspection_id", "faulty", "fault_score"), f"{folder}/scores"
+    )
     return FaultScores(scores, write_table(ranking_quality(scores), f"{folder}/quality"))

@@ -1,23 +1,28 @@
 """Graph traversals that take a number of passes logarithmic in the length of the longest chain."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from thermotide.functions.shipping import runs_in_tasks
+from thermotide.schemas import struct_of
 from thermotide.sources.scratch import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to `nodes` a `component`: one `node`, the same for all that chains of edges join.
 
-    `edges` has the columns `a` and `b`. Each pass merges every node into the neighbour that a hash
-    ranks first, which shrinks the graph by a constant factor whatever its shape (Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020). The merges are then replayed
-    from the smallest graph back to the largest.
+    `edges` has the columns `a` and `b`. Each pass merges every node into the connected node that a
+    hash ranks first, which shrinks the graph by a constant factor whatever its shape (Bögeholz,
+    Brand and Todor, "In-database connected component analysis", 2020). The merges are then
+    replayed from the smallest graph back to the largest.
     """
     merges = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        merge = materialize(_first_neighbours(edges, seed=len(merges)), "merges")
+        merge = materialize(_merges(edges, seed=len(merges)), "merges")
         merges.append(merge)
         for end in ("a", "b"):
             renamed = merge.toDF(end, "component")
@@ -38,13 +43,50 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(undirected.distinct(), "edges")
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
+def _merges(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the first-ranked of all that it reaches within any one Arrow batch of edges.
+
+    That includes its direct neighbours. Sorting puts edges that touch into the same batch, so a
+    pass usually gets much further than one step.
+    """
+    node = edges.schema["a"].dataType
+    offer = struct_of(node=node, rank=LongType(), leader=node)
+    ends = [
+        f"({end} AS node, to_json(array({end})) AS name, xxhash64({seed}, {end}) AS rank)"
+        for end in "ab"
     ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("to"))
-    return offers.groupBy("node").agg(F.min("to")["node"].alias("component"))
+    return (
+        edges.orderBy("a", "b")
+        .selectExpr(f"array({', '.join(ends)}) AS ends")
+        .mapInArrow(lambda batches: map(_leaders, batches), offer)
+        .groupBy("node")
+        .agg(F.min(F.struct("rank", "leader"))["leader"].alias("component"))
+    )
+
+
+@runs_in_tasks
+def _leaders(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Number a batch's nodes by rank, then hook each edge's greater leader to its smaller one."""
+    nodes, names, ranks = edges["ends"].flatten().flatten()
+    numbers = names.dictionary_encode().indices.to_numpy()
+    mentions = np.unique(numbers, return_index=True)[1]
+    by_rank = np.argsort(ranks.to_numpy()[mentions])
+    a, b = np.argsort(by_rank)[numbers].reshape(-1, 2).T
+
+    leader = np.arange(len(mentions))
+    while (leader[a] != leader[b]).any():
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+
+    own = mentions[by_rank]
+    return pa.record_batch(
+        {
+            "node": nodes.take(own),
+            "rank": ranks.take(own[leader]),
+            "leader": nodes.take(own[leader]),
+        }
+    )
 
 
 def _relabelled(labels: DataFrame, merge: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from thermotide.analytics import broker, delivery, traffic
 from thermotide.operators.messages import valid_messages
 from thermotide.plans.defaults import REPORT_DAY
 from thermotide.sources.datasets import load, load_messages, load_payloads, load_readings
-from thermotide.sources.scratch import materialize
+from thermotide.sources.scratch import scratch_folder, write_table
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def reconcile_topic_with_store(
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and weekly active devices per topic, from written daily sketches."""
     sketches = traffic.daily_device_sketches(_valid(spark, data_dir))
-    return traffic.active_devices(materialize(sketches, "device-sketches"))
+    return traffic.active_devices(write_table(sketches, scratch_folder(spark, "device-sketches")))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

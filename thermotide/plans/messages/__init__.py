@@ -60,7 +60,9 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the topics into readings and a quarantine, and list the quarantine."""
-    split = quarantine.split_messages(load_payloads(spark, data_dir), scratch_folder(spark, "split"))
+    split = quarantine.split_messages(
+        load_payloads(spark, data_dir), scratch_folder(spark, "split")
+    )
     return quarantine.describe_rejects(split.quarantine)
 
 
@@ -85,7 +87,9 @@ def normalize_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_envelopes(spark: SparkSession, data_dir: str, topic: str = MAIN_TOPIC) -> DataFrame:
     """Every sample as a JSON envelope, beside the values that a consumer parses out of it."""
-    return published_samples(messages.encode_samples(load(spark, data_dir, "device_samples"), topic))
+    return published_samples(
+        messages.encode_samples(load(spark, data_dir, "device_samples"), topic)
+    )
 
 
 def publish_readings(spark: SparkSession, data_dir: str, topic: str = MAIN_TOPIC) -> DataFrame:

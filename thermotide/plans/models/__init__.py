@@ -49,7 +49,9 @@ def forecast_hourly_temperature(
 
 def cluster_device_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of devices with a similar daily profile."""
-    return clusters.cluster_devices(load_readings(spark, data_dir), scratch_folder(spark, "centres"))
+    return clusters.cluster_devices(
+        load_readings(spark, data_dir), scratch_folder(spark, "centres")
+    )
 
 
 def predict_sensor_faults(

@@ -26,7 +26,9 @@ def count_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.count_per_device(load_readings(spark, data_dir))
 
 
-def temperature_range_on_day(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+def temperature_range_on_day(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DAY
+) -> DataFrame:
     """The extremes of each device that reported on one day."""
     return reports.temperature_range_on_day(load_readings(spark, data_dir), day)
 

@@ -127,7 +127,9 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for readings that beat their device's records, starting from the store's."""
     history = load_readings(spark, data_dir)
-    return _replayed(alerts.RecordAlerts(spark, scratch_folder(spark, "records"), history), data_dir)
+    return _replayed(
+        alerts.RecordAlerts(spark, scratch_folder(spark, "records"), history), data_dir
+    )
 
 
 def stream_undelivered_samples(spark: SparkSession, data_dir: str) -> DataFrame:

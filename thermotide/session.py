@@ -1,4 +1,4 @@
-"""A Spark session with the recommended settings. The library gives the same results without them."""
+"""A Spark session with the recommended settings. No result depends on them."""
 
 from collections.abc import Mapping
 

@@ -21,7 +21,7 @@ _CALENDAR = range((date.min - _EPOCH).days, (date.max - _EPOCH).days + 1)
 
 @dataclass(frozen=True)
 class DayTable:
-    """The table at `path`, laid out by the UTC day of `time_column`. It has one writer at a time."""
+    """The table at `path`, laid out by the UTC day of `time_column`. One writer at a time."""
 
     spark: SparkSession
     path: str
@@ -58,7 +58,9 @@ class DayTable:
             for part in files.matching(f"{folder}/*.parquet"):
                 found = self.spark.read.parquet(part).columns
                 if found != self.schema.names:
-                    raise ValueError(f"{self.path} has the columns {found}, not {self.schema.names}")
+                    raise ValueError(
+                        f"{self.path} has the columns {found}, not {self.schema.names}"
+                    )
                 return
 
     def append(self, rows: DataFrame) -> None:

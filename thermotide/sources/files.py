@@ -56,6 +56,8 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
         draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
         write(draft)
         files.move(draft, path)
+    elif not any(files.matching(f"{path}/*")):
+        raise FileExistsError(f"{path} is an empty folder; name one that does not exist yet")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
@@ -14,6 +15,7 @@ from thermotide.operators.keys import conform, latest_per_key
 from thermotide.operators.messages import resolve
 from thermotide.schemas import ARRIVAL, MESSAGE, PLACE, READING, READING_KEY, RECEIPT, struct_of
 from thermotide.sources.day_table import DAY_COLUMN, DayTable
+from thermotide.sources.files import no_rows
 from thermotide.sources.keyed_table import KeyedDayTable
 
 # Which of a device's messages in one second gives the reading: the last to reach the broker, or
@@ -81,8 +83,7 @@ class ReadingsTable:
 
     def read(self, spark: SparkSession, day: date | None = None) -> DataFrame:
         """The five typed columns, of one UTC day if given. A live store is resolved on the way."""
-        rows = spark.read.load(self.location, self.format, **self.options)
-        rows = rows.withColumnsRenamed({theirs: ours for ours, theirs in self.columns.items()})
+        rows = self._load(spark)
         if day is not None and DAY_COLUMN in rows.columns:
             rows = rows.where(F.col(DAY_COLUMN).cast("string") == day.isoformat())
         for precedence in (BY_ARRIVAL, BY_MEASUREMENT):
@@ -99,3 +100,13 @@ class ReadingsTable:
         """
         readings = resolve(rows).withColumnsRenamed(dict(self.columns))
         readings.write.save(self.location, self.format, "append", **self.options)
+
+    def _load(self, spark: SparkSession) -> DataFrame:
+        try:
+            rows = spark.read.load(self.location, self.format, **self.options)
+        except AnalysisException as error:
+            # A store in folders by day has no file, and so no schema, until its first reading.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return no_rows(spark, READING)
+        return rows.withColumnsRenamed({theirs: ours for ours, theirs in self.columns.items()})

@@ -1,4 +1,4 @@
-"""Tables that follow the topics live: reports, latest values, windows, sessions and reject rates."""
+"""Tables that follow the topics: reports, latest values, windows, sessions and reject rates."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -162,7 +162,8 @@ class SlidingExtremes(StreamJob):
 
     def untimely(self) -> DataFrame:
         """The readings that were set aside, with their messages' places and arrival times."""
-        return self.spark.read.schema(struct_of(READING, RECEIPT)).parquet(f"{self.folder}/untimely")
+        reader = self.spark.read.schema(struct_of(READING, RECEIPT))
+        return reader.parquet(f"{self.folder}/untimely")
 
 
 class DeviceSessions(StreamJob):

@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, StructType
 from thermotide.functions.time import utc_day
 from thermotide.operators.messages import WIRE_FIELDS, decode_payloads, valid_messages
 from thermotide.schemas import ARRIVAL, MESSAGE, PARTITION, PLACE, struct_of
-from thermotide.sources.brokers import Broker, FileBroker
+from thermotide.sources.brokers import Broker, FileBroker, watched_path
 from thermotide.sources.day_table import DayTable
 from thermotide.streaming.runtime import DEFAULT_INTERVAL, StreamJob, cached, stamped, start_query
 
@@ -26,7 +26,7 @@ class CleanTopic(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, topic: str, sink: Broker | None = None):
         super().__init__(spark, folder)
         self._topic = topic
-        self._sink = sink or FileBroker(f"{folder}/topics")
+        self._sink = sink or FileBroker(watched_path(spark, f"{folder}/topics"))
         values = StructType.fromDDL(
             "device_id string, temperature int, latitude double, longitude double,"
             " time_ms bigint, reading_time timestamp, batch_id bigint"

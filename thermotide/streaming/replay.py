@@ -1,4 +1,4 @@
-"""Run a streaming job over recorded tables, to try it out or to rebuild its output from an archive."""
+"""Run a streaming job over recorded tables, to try it out or to rebuild its output."""
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -17,7 +17,7 @@ DEFAULT_SLICES = 3
 
 
 class Feed:
-    """A table that appears in a folder one whole slice at a time. `slice_of` numbers them from 0."""
+    """A table that appears in a folder one whole slice at a time, as `slice_of` numbers them."""
 
     def __init__(self, table: DataFrame, slice_of: Column, slices: int):
         self.spark = table.sparkSession

@@ -65,7 +65,9 @@ class StateTable:
     def _newest_snapshot(self) -> int | None:
         """The batch that began the newest folder whose first write was completed."""
         markers = Files(self._spark, self._path).matching(f"{self._folder('*')}/_SUCCESS")
-        return max((int(re.search(r"(-?\d+)/_SUCCESS$", path)[1]) for path in markers), default=None)
+        return max(
+            (int(re.search(r"(-?\d+)/_SUCCESS$", path)[1]) for path in markers), default=None
+        )
 
     def _rows(self, snapshot: int | None, before: int | None) -> DataFrame:
         if snapshot is None:

@@ -54,6 +54,17 @@ def test_chunked_running_totals_equal_a_plain_window(series_rows, backward):
     )
 
 
+@pytest.mark.parametrize("chunk", ["0", "step"])
+def test_a_series_with_too_large_or_too_many_chunks_is_cut_anew(series_rows, chunk):
+    series, rows = Series(["key"], ["step"], F.expr(chunk)).balanced(series_rows, limit=40)
+    sizes = rows.groupBy("key", series.chunk).count()
+    assert max(size for *_, size in rows_of(sizes)) <= 40 and sizes.count() <= 40
+    assert_rows(
+        series.with_neighbours(rows, ["value"]),
+        rows_of(series_rows.selectExpr("*", "lag(value) OVER (PARTITION BY key ORDER BY step)")),
+    )
+
+
 def test_middle_values_span_bands(spark):
     random = Random(2)
     histogram = [(0, -(2**40), 1), (0, 2**40, 1), (1, 5, 4)]
@@ -93,9 +104,8 @@ def test_as_of_join_finds_the_latest_event_in_reach(spark, lookback):
         (n, random.choice(["a", "b", "c", None]), random.randint(-70, 70)) for n in range(200)
     ]
     expected = [
-        (n, max(found))
-        for n, key, second in probes
-        if (found := [s for k, s, _ in events if k == key and 0 <= second - s <= lookback])
+        (n, max((s for k, s, _ in events if k == key and 0 <= now - s <= lookback), default=None))
+        for n, key, now in probes
     ]
     matches = latest_match(
         frame(spark, probes, "probe_id int, key string, second bigint"),
@@ -103,7 +113,7 @@ def test_as_of_join_finds_the_latest_event_in_reach(spark, lookback):
         ["key"],
         lookback,
     )
-    assert_rows(matches, expected)
+    assert_rows(matches.select("probe_id", "match"), expected)
 
 
 @pytest.mark.parametrize("edges_per_batch", [1, 20, 10_000])

@@ -14,15 +14,15 @@ from thermotide.schemas import ARRIVAL, READING_KEY, READING_VALUES
 from thermotide.sources.scratch import materialize
 
 
-def arrival_disorder(valid: DataFrame, chunk_seconds: int = HOUR) -> DataFrame:
+def arrival_disorder(valid: DataFrame) -> DataFrame:
     """Per device, how late its messages arrive and how far out of order.
 
-    One task sorts at most the messages that a device sends in `chunk_seconds`.
+    A message's setback is how far its time lies behind the newest that arrived before it.
     """
     arrivals = materialize(valid.select("device_id", "time_ms", *ARRIVAL), "arrivals")
-    series = Series(["device_id"], ARRIVAL, period_index("msg_time", chunk_seconds))
+    series, rows = Series(["device_id"], ARRIVAL, period_index("msg_time", HOUR)).balanced(arrivals)
     disorder = (
-        series.with_running(arrivals, {"newest_ms": (F.max, F.col("time_ms"))})
+        series.with_running(rows, {"newest_ms": (F.max, F.col("time_ms"))})
         .groupBy("device_id")
         .agg(
             F.expr("count(*) AS messages"),

@@ -172,22 +172,19 @@ def reading_at_inspection(
     inspections: DataFrame, readings: DataFrame, lookback: int = HOUR
 ) -> DataFrame:
     """What each inspected device had last reported, and how far that is from the hand probe."""
-    probes = inspections.selectExpr(
-        "inspection_id AS probe_id", "device_id", "unix_seconds(inspected_at) AS second"
-    )
+    probes = inspections.withColumn("second", F.unix_seconds("inspected_at"))
     events = measured(readings).selectExpr(
         "device_id", "unix_seconds(reading_time) AS second", "(reading_time, temperature) AS match"
     )
-    matches = latest_match(probes, events, ["device_id"], lookback)
     # An inspection may fall between two seconds, which can put its match just out of reach.
-    in_reach = F.expr(
-        "unix_micros(inspected_at) - unix_micros(match.reading_time)"
-    ) <= lookback * 10**6
-    return inspections.join(
-        matches, (F.col("inspection_id") == F.col("probe_id")) & in_reach, "left"
-    ).selectExpr(
-        "inspection_id",
-        "match.reading_time",
-        "match.temperature",
-        "bigint(match.temperature) - probe_temperature AS probe_error",
+    age = F.unix_micros("inspected_at") - F.unix_micros("match.reading_time")
+    return (
+        latest_match(probes, events, ["device_id"], lookback)
+        .withColumn("match", F.when(age <= lookback * 10**6, F.col("match")))
+        .selectExpr(
+            "inspection_id",
+            "match.reading_time",
+            "match.temperature",
+            "bigint(match.temperature) - probe_temperature AS probe_error",
+        )
     )

@@ -168,7 +168,7 @@ def device_sites(readings: DataFrame, radius_m: float = 500) -> DataFrame:
     cubes = devices.groupBy("node").agg(
         F.min("device_id").alias("first_id"), F.count("*").alias("devices"), *merged_extremes()
     )
-    cubes = connected_components(cubes, links)
+    cubes = materialize(connected_components(cubes, links), "site-cubes")
     sites = cubes.groupBy("component").agg(
         F.min("first_id").alias("site_id"),
         F.sum("devices").alias("site_devices"),
@@ -195,7 +195,8 @@ def restart_chains(readings: DataFrame, max_pause: int = HOUR) -> DataFrame:
     lives = materialize(lives.agg(F.count("*").alias("readings"), *ends), "lives")
 
     starts = lives.selectExpr(
-        "device_id AS probe_id",
+        "device_id AS node",
+        "readings",
         "first_latitude AS latitude",
         "first_longitude AS longitude",
         "unix_seconds(first_reading_time) - 1 AS second",
@@ -205,9 +206,8 @@ def restart_chains(readings: DataFrame, max_pause: int = HOUR) -> DataFrame:
         F.col("last_longitude").alias("longitude"),
         F.unix_seconds("last_reading_time").alias("second"),
     ).agg(F.min("device_id").alias("match"))
-    parents = latest_match(starts, stops, COORDINATES, max_pause - 1).toDF("node", "parent")
-    forest = lives.selectExpr("device_id AS node", "readings").join(parents, "node", "left")
-    forest = materialize(forest, "predecessors")
+    matched = latest_match(starts, stops, COORDINATES, max_pause - 1)
+    forest = materialize(matched.selectExpr("node", "match AS parent", "readings"), "predecessors")
 
     chains = forest.join(roots(forest), "node").selectExpr(
         "node AS device_id",

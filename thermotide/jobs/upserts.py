@@ -68,16 +68,12 @@ def merge_writes(store: DayTable, writes: DataFrame) -> DataFrame:
     return outcomes.select(*_KEY, "outcome")
 
 
-def change_feed(readings: DataFrame, writes: DataFrame, chunk_bits: int = 16) -> DataFrame:
-    """The writes that changed something, with what they replaced and what replaced them in turn.
-
-    A key that is written very often is handled in chunks of `2 ** chunk_bits` sequence numbers.
-    """
-    versions = Series(_KEY, ["write_seq"], F.shiftright("write_seq", chunk_bits))
+def change_feed(readings: DataFrame, writes: DataFrame) -> DataFrame:
+    """The writes that changed something, with what they replaced and what replaced them."""
     stored = conform(readings, READING).select(*_KEY, _values("stored"))
     overwritten = F.struct(*(F.col(f"previous_{name}").alias(name) for name in READING_VALUES))
     distinct_writes = conform(writes, WRITE).distinct()
-    steps = versions.with_neighbours(distinct_writes, ["write_seq", *READING_VALUES]).select(
+    steps = _beside(distinct_writes, "previous", ["write_seq", *READING_VALUES]).select(
         *_KEY,
         "write_seq",
         _values("new"),
@@ -100,10 +96,17 @@ def change_feed(readings: DataFrame, writes: DataFrame, chunk_bits: int = 16) ->
             " AS position_changed",
         )
     )
-    followed = versions.with_neighbours(materialize(changes, "changes"), ["write_seq"], ["next"])
+    followed = _beside(changes, "next", ["write_seq"])
     return followed.withColumnRenamed("next_write_seq", "superseded_by")
 
 
+def _beside(writes: DataFrame, side: str, columns: list[str]) -> DataFrame:
+    """Each write with some columns of its key's previous or next one, however many the key has."""
+    versions = Series(_KEY, ["write_seq"], F.shiftright("write_seq", 16))
+    versions, rows = versions.balanced(materialize(writes, "writes"))
+    return versions.with_neighbours(rows, columns, [side])
+
+
 def write_change_feed(readings: DataFrame, writes: DataFrame, path: str) -> DataFrame:
     """Write the change feed as a table and return its rows."""
     return write_table(change_feed(readings, writes), path)

@@ -44,33 +44,38 @@ def join_details(
 def latest_match(
     probes: DataFrame, events: DataFrame, key: Sequence[str], lookback: int
 ) -> DataFrame:
-    """As-of join: each probe's latest event of the same key, at most `lookback` seconds earlier.
+    """As-of join: add to each probe the `match` of its key's latest event, or null.
 
-    Both sides have the key and an epoch `second`. Probes have a unique `probe_id`. Events have a
-    `match` column of any type and are unique per key and second. The result has `probe_id` and
-    `match`, for the probes that have one.
+    Both sides have the key and an epoch `second`, and the event may be up to `lookback` seconds
+    earlier. Events have a `match` column of any type and are unique per key and second.
 
     Time is cut into spans as long as the lookback, so a probe need only visit its own span and
-    the one before. Within a span one sort finds all matches, without pairing probes and events.
+    the one before. Probes of one second go as one, which bounds a span's rows, and a single sort
+    then finds all its matches without pairing probes and events.
     """
+    moment = [*key, "second"]
     span = F.floor(F.col("second") / max(lookback, 1))
-    visits = probes.dropna(subset=[*key, "second"]).select(
-        *key, "second", "probe_id", F.explode(F.array(span - 1, span)).alias("span")
+    visits = (
+        probes.select(*moment)
+        .dropna()
+        .distinct()
+        .select(
+            "*", F.explode(F.array(span - 1, span)).alias("span"), F.lit(True).alias("is_probe")
+        )
     )
-    visited = events.select(*key, "second", "match", span.alias("span")).join(
-        visits.select(*key, "span").distinct(), [*key, "span"], "semi"
-    )
-    is_probe = F.col("probe_id").isNotNull()
+    visited = events.select(*moment, "match", span.alias("span"), F.lit(False).alias("is_probe"))
+    visited = visited.join(visits.select(*key, "span").distinct(), [*key, "span"], "semi")
     so_far = (
         Window.partitionBy(*key, "span")
-        .orderBy("second", is_probe)
+        .orderBy("second", "is_probe")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    event = F.last(F.when(~is_probe, F.struct("second", "match")), ignorenulls=True).over(so_far)
-    return (
+    event = F.last(F.expr("IF(is_probe, NULL, (second, match))"), ignorenulls=True).over(so_far)
+    matches = (
         visited.unionByName(visits, allowMissingColumns=True)
         .withColumn("event", event)
-        .where(is_probe & (F.col("second") - F.col("event.second") <= lookback))
-        .groupBy("probe_id")
+        .where(F.col("is_probe") & (F.col("second") - F.col("event.second") <= lookback))
+        .groupBy(*moment)
         .agg(F.max_by("event.match", "event.second").alias("match"))
     )
+    return probes.join(matches, moment, "left").select(*probes.columns, "match")

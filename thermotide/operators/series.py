@@ -6,12 +6,15 @@ chunk needs from the others comes from a summary of one row per chunk, and joins
 extra row at its edge. The rows are thus read twice but shuffled once, and results are exact.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from thermotide.sources.scratch import materialize
+
 _CHUNK = "_chunk"
 _EDGE = "_edge"
 
@@ -30,6 +33,26 @@ class Series:
     order: Sequence[str]
     chunk: Column
 
+    def balanced(self, rows: DataFrame, limit: int = 250_000) -> tuple["Series", DataFrame]:
+        """For chunks without a natural bound: a series, and its rows, whose tasks stay small.
+
+        The chunks are counted. If one has more than `limit` rows, or a key has more than `limit`
+        chunks, the rows are cut anew into ranges of equal size.
+        """
+        load, total = (
+            rows.groupBy(*self.key, self.chunk.alias(_CHUNK))
+            .count()
+            .groupBy(*self.key)
+            .agg(F.expr("greatest(max(count), count(*)) AS load"), F.sum("count").alias("total"))
+            .agg(F.max("load"), F.sum("total"))
+            .first()
+        )
+        if not total or load <= limit:
+            return self, rows
+        ranges = rows.repartitionByRange(math.ceil(2 * total / limit), *self.key, *self.order)
+        numbered = materialize(ranges.withColumn(_CHUNK, F.spark_partition_id()), "ranges")
+        return replace(self, chunk=F.col(_CHUNK)), numbered
+
     def with_neighbours(
         self,
         rows: DataFrame,

@@ -97,9 +97,12 @@ class DayTable:
             files.move(ready, live)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        # Rebalancing gathers a thin day into one file and splits a heavy one over many tasks.
         by_day = rows.select(*self.schema.names, utc_day(self.time_column).alias(DAY_COLUMN))
-        by_day.hint("rebalance", DAY_COLUMN).write.parquet(path, "append", DAY_COLUMN)
+        # Rebalancing gathers a thin day into one file, but only adaptive execution splits a heavy
+        # one over many tasks, and stateful streams run without it.
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            by_day = by_day.hint("rebalance", DAY_COLUMN)
+        by_day.write.parquet(path, "append", DAY_COLUMN)
 
 
 def _folder(root: str, day: date) -> str:

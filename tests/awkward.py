@@ -74,8 +74,8 @@ BROKEN_PAYLOADS = [
 ]
 
 
-def tables() -> dict[str, list[tuple]]:
-    random = Random(11)
+def tables(seed: int = 11) -> dict[str, list[tuple]]:
+    random = Random(seed)
     messages = _messages(random)
     readings = _readings(random)
     return {

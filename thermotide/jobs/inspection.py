@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermotide.analytics import payloads
 from thermotide.analytics.broker import offset_range
+from thermotide.operators.layout import use_all_cores
 from thermotide.operators.messages import decode_payloads
 from thermotide.schemas import PLACE
 from thermotide.sources.brokers import Broker, Topics
-from thermotide.sources.datasets import use_all_cores
 
 
 def as_text(messages: DataFrame) -> DataFrame:
@@ -57,5 +57,5 @@ def inspect_topics(
     end: datetime | None = None,
 ) -> Inspection:
     """Infer one schema from every payload of a snapshot, without sampling."""
-    messages = use_all_cores(read_snapshot(spark, source, topics, start, end))
+    messages = use_all_cores(read_snapshot(spark, source, topics, start, end), "msg_offset")
     return Inspection(messages, payloads.infer_fields(messages))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.functions.time import hour_of_day
-from thermotide.models.training import in_fixed_layout
+from thermotide.operators.layout import in_fixed_layout
 from thermotide.operators.readings import nominal
 from thermotide.sources.scratch import materialize, write_table
 

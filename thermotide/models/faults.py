@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from thermotide.functions.time import HOUR, instant, period_index
 from thermotide.models.health import COUNTERS, hourly_health
-from thermotide.models.training import in_fixed_layout
+from thermotide.operators.layout import in_fixed_layout
 from thermotide.operators.series import Series
 from thermotide.sources.scratch import materialize, write_table
 

@@ -6,6 +6,7 @@ into cubes, so that nearness becomes an equi-join on the cube.
 
 import math
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,15 +134,14 @@ def linked_cubes(points: DataFrame, radius: float, direct_limit: int = 4096) ->
     pairs are split into smaller cubes and examined again.
     """
     side = clique_side(radius)
-    boxes = _boxes(points, side)
-    centres = boxes.selectExpr(
-        "cube AS a", "box AS box_a", *(f"(cube.{axis} + 0.5D) * {side} AS {axis}" for axis in AXES)
-    )
+    boxes = materialize(_boxes(points, side), "boxes")
+    # Points in reach are at most two cubes apart. Half of the steps suffice to meet each pair once.
+    steps = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+    literals = ", ".join(f"({x} AS x, {y} AS y, {z} AS z)" for x, y, z in steps)
     pairs = (
-        _with_cubes_in_reach(centres, radius + side / 2, side)
-        .join(boxes, "cube")
-        .where("a < cube")
-        .selectExpr("a", "cube AS b", "box_a", "box AS box_b")
+        boxes.selectExpr("cube AS a", "box AS box_a", f"explode(array({literals})) AS step")
+        .select("a", "box_a", _cube_at("a.{0} + step.{0}").alias("b"))
+        .join(boxes.toDF("b", "box_b"), "b")
     )
     gap = _length("greatest(box_a.min_{0} - box_b.max_{0}, box_b.min_{0} - box_a.max_{0}, 0)")
     verdict = (

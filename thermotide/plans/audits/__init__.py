@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from thermotide.analytics import broker, delivery, traffic
 from thermotide.operators.messages import valid_messages
 from thermotide.plans.defaults import REPORT_DAY
-from thermotide.sources.datasets import load, load_messages, load_payloads, load_readings
+from thermotide.sources.datasets import (
+    load,
+    load_messages,
+    load_payloads,
+    load_readings,
+    load_samples,
+)
 from thermotide.sources.scratch import scratch_folder, write_table
 
 
@@ -54,7 +60,7 @@ def second_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's samples, followed from producer to topic to store."""
-    samples = load(spark, data_dir, "device_samples")
+    samples = load_samples(spark, data_dir)
     return delivery.delivery_audit(samples, _valid(spark, data_dir), load_readings(spark, data_dir))
 
 

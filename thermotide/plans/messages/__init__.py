@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from thermotide.analytics import payloads
 from thermotide.jobs import inspection, quarantine
 from thermotide.operators import messages
+from thermotide.operators.layout import use_all_cores
 from thermotide.plans.defaults import LOCAL_ZONE, MAIN_TOPIC, PRODUCTION_TOPICS
 from thermotide.schemas import PLACE
 from thermotide.sources.brokers import FileBroker, Topics
-from thermotide.sources.datasets import load, load_messages, load_payloads, recorded_broker
+from thermotide.sources.datasets import load_messages, load_payloads, load_samples, recorded_broker
 from thermotide.sources.scratch import materialize, scratch_folder
 from thermotide.streaming.publish import publish_samples, published_samples
 
@@ -75,7 +76,7 @@ def recover_rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_readings(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Samples made flat, with their time in whole seconds as an instant and as text."""
-    flat = messages.flatten_samples(load(spark, data_dir, "device_samples"))
+    flat = messages.flatten_samples(load_samples(spark, data_dir))
     return messages.normalize_time(flat, zone).drop("time_ms")
 
 
@@ -87,13 +88,12 @@ def normalize_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_envelopes(spark: SparkSession, data_dir: str, topic: str = MAIN_TOPIC) -> DataFrame:
     """Every sample as a JSON envelope, beside the values that a consumer parses out of it."""
-    return published_samples(
-        messages.encode_samples(load(spark, data_dir, "device_samples"), topic)
-    )
+    samples = use_all_cores(load_samples(spark, data_dir))
+    return published_samples(messages.encode_samples(samples, topic))
 
 
 def publish_readings(spark: SparkSession, data_dir: str, topic: str = MAIN_TOPIC) -> DataFrame:
     """Publish the table of samples, and read the messages back."""
     sink = FileBroker(scratch_folder(spark, "topics"))
-    publish_samples(load(spark, data_dir, "device_samples"), sink, topic)
+    publish_samples(use_all_cores(load_samples(spark, data_dir)), sink, topic)
     return published_samples(sink.read(spark))

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from thermotide.plans.defaults import MAIN_TOPIC, PRODUCTION_TOPICS, REPORT_DAY
 from thermotide.schemas import MESSAGE, READING
 from thermotide.sources.brokers import EARLIEST, LATEST, FileBroker, Subscription, Topics
-from thermotide.sources.datasets import load, load_messages, load_readings, recorded_broker
+from thermotide.sources.datasets import (
+    load,
+    load_messages,
+    load_readings,
+    load_samples,
+    recorded_broker,
+)
 from thermotide.sources.scratch import scratch_folder
 from thermotide.sources.store import live_store, quarantine_table, seed_live_store
 from thermotide.streaming import alerts, dashboards, forwarding
@@ -42,7 +48,7 @@ def message_stream_source(
 
 def message_sink(spark: SparkSession, data_dir: str, topic: str = MAIN_TOPIC) -> DataFrame:
     """Publish the samples as a stream, and read the messages back."""
-    feed = sample_feed(load(spark, data_dir, "device_samples"))
+    feed = sample_feed(load_samples(spark, data_dir))
     folder = scratch_folder(spark, "producer")
     sink, progress = FileBroker(f"{folder}/topics"), f"{folder}/progress"
     replay(
@@ -88,7 +94,7 @@ def stream_crash_recovery(spark: SparkSession, data_dir: str, failing_batch: int
 
 def telemetry_end_to_end(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Publish the samples, ingest the messages and report on the table."""
-    feed = sample_feed(load(spark, data_dir, "device_samples"))
+    feed = sample_feed(load_samples(spark, data_dir))
     telemetry = Telemetry(spark, scratch_folder(spark, "telemetry"), MAIN_TOPIC)
     replay(lambda: telemetry.start(feed.stream(), AVAILABLE_NOW), feed)
     return telemetry.reports(day).combined
@@ -134,7 +140,7 @@ def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_undelivered_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples that did not reach the broker within a minute."""
-    samples = sample_feed(load(spark, data_dir, "device_samples"))
+    samples = sample_feed(load_samples(spark, data_dir))
     messages = message_feed(load_messages(spark, data_dir))
     job = alerts.UndeliveredSamples(spark, scratch_folder(spark, "undelivered"), samples.stream())
     replay(lambda: job.start(messages.stream(), AVAILABLE_NOW), samples, messages)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotide import schemas
+from thermotide.operators.layout import use_all_cores
 from thermotide.sources.brokers import FileBroker
 from thermotide.sources.store import ReadingsTable
 
@@ -49,16 +50,9 @@ def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broker's records, for a job that parses them."""
-    return use_all_cores(load_messages(spark, data_dir))
+    return use_all_cores(load_messages(spark, data_dir), "msg_offset")
 
 
-def use_all_cores(messages: DataFrame) -> DataFrame:
-    """Spread freshly read messages if their splits would leave most cores idle.
-
-    Payloads compress so well that a few small files can hold minutes of parsing. A large input
-    has splits enough and is returned as it is, without a shuffle.
-    """
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() * 2 > cores:
-        return messages
-    return messages.repartition(cores, "msg_offset")
+def load_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the producers measured."""
+    return load(spark, data_dir, "device_samples")

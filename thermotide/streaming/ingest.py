@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermotide.analytics.broker import committed_positions
+from thermotide.operators.layout import use_all_cores
 from thermotide.operators.messages import accepted, rejected, validate, without_accepted_bytes
 from thermotide.schemas import COMMIT, PARTITION, PLACE
 from thermotide.sources.brokers import EARLIEST, LATEST, Broker, Subscription, Topics, end_offsets
@@ -46,8 +47,9 @@ class Ingest:
     ) -> StreamingQuery:
         """Start or continue. `after_write` runs between a batch's writes and its checkpoint."""
 
-        def write(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
+        def write(arrivals: DataFrame, batch_id: int) -> None:
+            validated = validate(use_all_cores(arrivals, "msg_offset"))
+            with cached(without_accepted_bytes(validated)) as batch:
                 self.table.upsert(accepted(batch))
                 self.quarantine.upsert(rejected(batch))
                 if after_write is not None:
@@ -55,8 +57,7 @@ class Ingest:
 
         subscription = Subscription(self.topics, starting, positions)
         messages = self.source.stream(self.spark, subscription, self.progress)
-        validated = without_accepted_bytes(validate(messages))
-        return start_query(validated.writeStream.foreachBatch(write), self.progress, interval)
+        return start_query(messages.writeStream.foreachBatch(write), self.progress, interval)
 
     def resume(
         self,

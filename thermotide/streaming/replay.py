@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from thermotide.operators.layout import use_all_cores
 from thermotide.sources.brokers import watched_path
-from thermotide.sources.datasets import use_all_cores
 from thermotide.sources.files import Files
 from thermotide.sources.scratch import scratch_folder
 from thermotide.streaming.runtime import wait_for
@@ -50,7 +50,7 @@ def even_slices(table: DataFrame, position: Column, slices: int) -> Column:
 def message_feed(messages: DataFrame, slices: int = DEFAULT_SLICES) -> Feed:
     """Recorded messages in arrival order."""
     by_arrival = even_slices(messages, F.unix_millis("msg_time"), slices)
-    return Feed(use_all_cores(messages), by_arrival, slices)
+    return Feed(use_all_cores(messages, "msg_offset"), by_arrival, slices)
 
 
 def sample_feed(samples: DataFrame, slices: int = DEFAULT_SLICES) -> Feed:

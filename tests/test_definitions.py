@@ -1,11 +1,12 @@
 """Every query that has a definition in SQL gives exactly that result."""
 
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.concurrency import run_selected
 from thermotide.plans.catalog import all_queries, sql_definition
 
 DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
@@ -13,19 +14,7 @@ DEFINED = {name: query for name, query in all_queries().items() if sql_definitio
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
-    """The selected queries' results. On small tables they mostly wait, so several run at once."""
-    selected = dict.fromkeys(
-        item.callspec.params["name"]
-        for item in request.session.items
-        if item.module is request.module
-    )
-
-    def run(name: str):
-        return DEFINED[name](spark, data_dir).toArrow()
-
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from run_selected(request, lambda name: DEFINED[name](spark, data_dir).toArrow())
 
 
 @pytest.mark.parametrize("name", DEFINED)

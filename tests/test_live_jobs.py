@@ -1,72 +1,71 @@
 """The live jobs give their defined results through crashes, and show the right thing on the way."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tests.compare import assert_matches_sql, assert_rows
+from tests.concurrency import run_selected
 from tests.rows import at, envelope, frame, message, millis
 from thermotide.plans import streams
 from thermotide.plans.catalog import sql_definition
 from thermotide.schemas import MESSAGE, SAMPLE
-from thermotide.sources.datasets import load, load_messages, load_readings
+from thermotide.sources.datasets import load_messages, load_readings, load_samples, table_path
 from thermotide.streaming import alerts, dashboards, forwarding
-from thermotide.streaming.replay import Feed, message_feed, replay, sample_feed
+from thermotide.streaming.replay import message_feed, replay, sample_feed, sliced_feed
 from thermotide.streaming.runtime import AVAILABLE_NOW, wait_for
 from thermotide.streaming.state import BATCHES_PER_SNAPSHOT_SETTING, StateTable
 
 SLICES = 4
-
-# Each job with the query that defines its result, and whether it needs arrival order.
-JOBS = [
-    (dashboards.LiveDeviceReport, streams.stream_device_report, False),
-    (dashboards.LastState, streams.stream_last_state, False),
-    (dashboards.DeviceSessions, streams.stream_device_sessions, False),
-    (alerts.UndeliveredSamples, streams.stream_undelivered_samples, False),
-    (dashboards.SlidingExtremes, streams.stream_sliding_extremes, True),
-    (dashboards.RejectRate, streams.stream_reject_rate, True),
-    (alerts.SilenceAlerts, streams.stream_silence_alerts, True),
-    (alerts.RecordAlerts, streams.stream_record_alerts, True),
-    (forwarding.CleanTopic, streams.stream_dedup_republish, True),
-]
-
-
-@pytest.fixture
-def crashed_batches(monkeypatch) -> set[int]:
-    """Makes batches 1 and 2 fail once each, after their writes and before their checkpoint."""
-    crashed, for_each_batch = set(), DataStreamWriter.foreachBatch
-
-    def crashing(writer: DataStreamWriter, write):
-        def write_and_crash(batch, batch_id: int) -> None:
-            write(batch, batch_id)
-            if batch_id in {1, 2} - crashed:
-                crashed.add(batch_id)
-                raise OSError("failure made up for the test")
-
-        return for_each_batch(writer, write_and_crash)
-
-    monkeypatch.setattr(DataStreamWriter, "foreachBatch", crashing)
-    return crashed
-
-
-@pytest.mark.parametrize("kind, query, is_ordered", JOBS, ids=[job[0].__name__ for job in JOBS])
-def test_crashes_and_batch_boundaries_change_nothing(
-    spark, awkward_dir, tmp_path, configure, crashed_batches, kind, query, is_ordered
-):
-    configure(BATCHES_PER_SNAPSHOT_SETTING, 2)
-    messages = load_messages(spark, awkward_dir)
-    scrambled = F.pmod(F.xxhash64("msg_offset"), SLICES)
-    feeds = [message_feed(messages, SLICES) if is_ordered else Feed(messages, scrambled, SLICES)]
-    extra = {
-        alerts.RecordAlerts: [load_readings(spark, awkward_dir)], forwarding.CleanTopic: ["clean"]
-    }
+FAILING_BATCHES = {1, 2}
+
+# Each job, under the name of the query that defines its result.
+JOBS = {
+    "stream_device_report": dashboards.LiveDeviceReport,
+    "stream_last_state": dashboards.LastState,
+    "stream_device_sessions": dashboards.DeviceSessions,
+    "stream_sliding_extremes": dashboards.SlidingExtremes,
+    "stream_reject_rate": dashboards.RejectRate,
+    "stream_undelivered_samples": alerts.UndeliveredSamples,
+    "stream_silence_alerts": alerts.SilenceAlerts,
+    "stream_record_alerts": alerts.RecordAlerts,
+    "stream_dedup_republish": forwarding.CleanTopic,
+}
+
+
+def run_through_crashes(spark, kind, data_dir: str, folder: str):
+    """A job's result when some batches fail once, after their writes and before their checkpoint.
+
+    A job that claims not to need arrival order gets its messages scrambled.
+    """
+    to_fail = set(FAILING_BATCHES)
+
+    class Crashing(kind):
+        def _for_each_batch(self, stream, write, interval):
+            def write_and_crash(batch, batch_id: int) -> None:
+                write(batch, batch_id)
+                if batch_id in to_fail:
+                    to_fail.remove(batch_id)
+                    raise OSError("failure made up for the test")
+
+            return super()._for_each_batch(stream, write_and_crash, interval)
+
+    messages = load_messages(spark, data_dir)
+    if kind.needs_arrival_order:
+        feeds = [message_feed(messages, SLICES)]
+    else:
+        feeds = [sliced_feed(messages, F.floor(F.rand(1) * SLICES), SLICES)]
+    extra = {alerts.RecordAlerts: [load_readings(spark, data_dir)], forwarding.CleanTopic: ["out"]}
     if kind is alerts.UndeliveredSamples:
-        feeds.append(Feed(load(spark, awkward_dir, "device_samples"), F.floor(F.rand(1) * 3), 3))
+        feeds.append(sliced_feed(load_samples(spark, data_dir), F.floor(F.rand(1) * 3), 3))
         extra[kind] = [feeds[1].stream()]
 
     def job():
-        return kind(spark, str(tmp_path), *extra.get(kind, []))
+        return Crashing(spark, folder, *extra.get(kind, []))
 
     def start_through_crash():
         try:
@@ -76,14 +75,42 @@ def test_crashes_and_batch_boundaries_change_nothing(
         return []
 
     replay(start_through_crash, *feeds)
-    assert crashed_batches == {1, 2}
-    assert_matches_sql(job().result(), sql_definition(query), awkward_dir)
+    assert not to_fail
+    return job().result().toArrow()
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    folder = tmp_path_factory.mktemp("crashes")
+    session = spark.newSession()
+    session.conf.set(BATCHES_PER_SNAPSHOT_SETTING, 2)
+    yield from run_selected(
+        request,
+        lambda name: run_through_crashes(session, JOBS[name], awkward_dir, f"{folder}/{name}"),
+    )
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_crashes_and_batch_boundaries_change_nothing(name, results, awkward_dir):
+    assert_matches_sql(results[name].result(), sql_definition(getattr(streams, name)), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "query", [streams.stream_crash_recovery, streams.stream_undelivered_samples]
+)
+def test_tables_of_many_files_are_streamed_where_they_lie(spark, awkward_dir, tmp_path, query):
+    for name, table in (("sensor_messages", load_messages), ("device_samples", load_samples)):
+        table(spark, awkward_dir).repartition(3).write.parquet(table_path(tmp_path, name))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    copies = set(scratch.glob("thermotide/feed-*"))
+    assert_matches_sql(query(spark, str(tmp_path)), sql_definition(query), awkward_dir)
+    assert set(scratch.glob("thermotide/feed-*")) == copies
 
 
 def step_by_step(spark, job, *messages: tuple):
     """The job's result after each message, one batch at a time. Offsets must count from 0."""
-    feed = Feed(frame(spark, messages, MESSAGE), F.col("msg_offset"), len(messages))
-    for index in range(feed.slices):
+    feed = sliced_feed(frame(spark, messages, MESSAGE), F.col("msg_offset"), len(messages))
+    for index in range(len(messages)):
         feed.release(index)
         wait_for(job.start(feed.stream(), AVAILABLE_NOW))
         yield job.result()

@@ -115,6 +115,16 @@ def test_a_merge_that_died_halfway_can_be_run_again(
     assert_rows(store.read(), STORED + added)
 
 
+def test_rows_added_after_an_interrupted_swap_are_not_swapped_away(spark, store, monkeypatch):
+    replacement, added = reading("a", 50, at()), reading("b", 1, at())
+    with monkeypatch.context() as patch:
+        patch.setattr(day_table.DayTable, "finish_replacing", lambda table: None)
+        store.replace_days(frame(spark, [replacement], READING))
+    store.append(frame(spark, [added], READING))
+    store.finish_replacing()
+    assert_rows(store.read([DAY]), [replacement, added])
+
+
 def test_merge_with_too_many_days_to_list(spark, store, monkeypatch):
     monkeypatch.setattr(day_table, "MAX_LISTED_DAYS", 1)
     before = files_by_day(store.path)

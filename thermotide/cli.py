@@ -18,8 +18,8 @@ from thermotide.sources.brokers import (
     FileBroker,
     KafkaBroker,
     Subscription,
-    watched_path,
 )
+from thermotide.sources.files import file_stream
 from thermotide.sources.store import (
     ReadingsTable,
     day_store,
@@ -116,7 +116,7 @@ def _deliver(args: Arguments, **results: DataFrame) -> None:
 
 
 def _sample_stream(spark: SparkSession, args: Arguments) -> DataFrame:
-    return spark.readStream.schema(SAMPLE).parquet(watched_path(spark, args.samples))
+    return file_stream(spark, args.samples, SAMPLE)
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:

@@ -9,6 +9,7 @@ extra row at its edge. The rows are thus read twice but shuffled once, and resul
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,9 +19,16 @@ from thermotide.sources.scratch import materialize
 _CHUNK = "_chunk"
 _EDGE = "_edge"
 
-# For each side: where its extra row sorts, the window function that looks that way, and the
-# aggregate that finds a chunk's row nearest to a reader on the opposite side.
-_SIDES = {"previous": (-1, "lag", F.max_by), "next": (1, "lead", F.min_by)}
+
+class _Side(NamedTuple):
+    """One direction in which a row can look."""
+
+    edge: int  # where the extra row sorts among a chunk's own rows, which have 0
+    look: str  # the window function that looks this way
+    facing: Callable[..., Column]  # picks a chunk's value nearest to a row that looks at it
+
+
+_SIDES = {"previous": _Side(-1, "lag", F.max_by), "next": _Side(1, "lead", F.min_by)}
 
 Total = tuple[Callable[[Column | str], Column], Column]
 
@@ -65,30 +73,31 @@ class Series:
         With `skip_nulls` they come from the nearest row that has a value, however far away.
         """
         order = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-        nulls = "IGNORE NULLS" if skip_nulls else ""
         across = Window.partitionBy(*self.key).orderBy(_CHUNK)
         within = Window.partitionBy(*self.key, _CHUNK).orderBy(_EDGE, *self.order)
+        wanted = {f"{side}_{column}": (side, column) for side in sides for column in columns}
+
+        def look(side: str, column: str) -> Column:
+            return F.expr(f"{_SIDES[side].look}({column}) {'IGNORE NULLS' if skip_nulls else ''}")
+
+        def outermost(side: str, column: str) -> Column:
+            rank = F.when(F.col(column).isNotNull(), order) if skip_nulls else order
+            return _SIDES[side].facing(column, rank)
 
-        outermost, lent, neighbours = [], [], {}
-        for side in sides:
-            edge, look, nearest = _SIDES[side]
-            fields = [F.when(F.expr(f"{look}(true)").over(across), edge).alias(_EDGE)]
-            for column in columns:
-                name = f"{side}_{column}"
-                rank = F.when(F.col(column).isNotNull(), order) if skip_nulls else order
-                outermost.append(nearest(column, rank).alias(name))
-                fields.append(F.expr(f"{look}({name}) {nulls}").over(across).alias(column))
-                neighbours[name] = F.expr(f"{look}({column}) {nulls}").over(within)
-            lent.append(F.struct(*fields))
+        def extra_row(side: str) -> Column:
+            edge = F.when(look(side, "true").over(across), _SIDES[side].edge)
+            values = [look(side, f"{side}_{name}").over(across).alias(name) for name in columns]
+            return F.struct(edge.alias(_EDGE), *values)
 
         chunked = rows.withColumn(_CHUNK, self.chunk)
         edges = (
             chunked.groupBy(*self.key, _CHUNK)
-            .agg(*outermost)
-            .select(*self.key, _CHUNK, F.array(*lent).alias("lent"))
-            .select(*self.key, _CHUNK, F.inline("lent"))
+            .agg(*(outermost(*what).alias(name) for name, what in wanted.items()))
+            .select(*self.key, _CHUNK, F.array(*map(extra_row, sides)).alias("extra_rows"))
+            .select(*self.key, _CHUNK, F.inline("extra_rows"))
             .where(F.col(_EDGE).isNotNull())
         )
+        neighbours = {name: look(*what).over(within) for name, what in wanted.items()}
         return _over_chunks(chunked, edges, neighbours)
 
     def with_running(

@@ -13,16 +13,30 @@ from thermotide.sources.datasets import (
     load_readings,
     load_samples,
     recorded_broker,
+    table_path,
 )
 from thermotide.sources.scratch import scratch_folder
 from thermotide.sources.store import live_store, quarantine_table, seed_live_store
 from thermotide.streaming import alerts, dashboards, forwarding
 from thermotide.streaming.ingest import CrashDrill, Ingest, commit_table, ingest_ledger
 from thermotide.streaming.publish import Telemetry, publish_samples, published_samples
-from thermotide.streaming.replay import message_feed, replay, sample_feed
+from thermotide.streaming.replay import Feed, feed_in_place, message_feed, replay, sample_feed
 from thermotide.streaming.runtime import AVAILABLE_NOW, StreamJob, wait_for
 
 
+def _messages(spark: SparkSession, data_dir: str, in_order: bool = False) -> Feed:
+    messages = load_messages(spark, data_dir)
+    if in_order:
+        return message_feed(messages)
+    path = table_path(data_dir, "sensor_messages")
+    return feed_in_place(messages, path) or message_feed(messages)
+
+
+def _samples(spark: SparkSession, data_dir: str) -> Feed:
+    samples = load_samples(spark, data_dir)
+    return feed_in_place(samples, table_path(data_dir, "device_samples")) or sample_feed(samples)
+
+
 def _new_ingest(spark: SparkSession, source: FileBroker, topics: Topics) -> Ingest:
     folder = scratch_folder(spark, "ingest")
     table = live_store(spark, f"{folder}/readings")
@@ -31,8 +45,8 @@ def _new_ingest(spark: SparkSession, source: FileBroker, topics: Topics) -> Inge
 
 
 def _replayed(job: StreamJob, data_dir: str, topics: Topics = None) -> DataFrame:
-    feed = message_feed(load_messages(job.spark, data_dir))
-    messages = FileBroker(feed.path).stream(job.spark, Subscription(topics), job.progress)
+    feed = _messages(job.spark, data_dir, job.needs_arrival_order)
+    messages = feed.broker().stream(job.spark, Subscription(topics), job.progress)
     replay(lambda: job.start(messages, AVAILABLE_NOW), feed)
     return job.result()
 
@@ -48,7 +62,7 @@ def message_stream_source(
 
 def message_sink(spark: SparkSession, data_dir: str, topic: str = MAIN_TOPIC) -> DataFrame:
     """Publish the samples as a stream, and read the messages back."""
-    feed = sample_feed(load_samples(spark, data_dir))
+    feed = _samples(spark, data_dir)
     folder = scratch_folder(spark, "producer")
     sink, progress = FileBroker(f"{folder}/topics"), f"{folder}/progress"
     replay(
@@ -64,8 +78,8 @@ def stream_ingest(
     spark: SparkSession, data_dir: str, topics: Topics = PRODUCTION_TOPICS
 ) -> DataFrame:
     """Ingest the subscribed topics into an empty readings table."""
-    feed = message_feed(load_messages(spark, data_dir))
-    ingest = _new_ingest(spark, FileBroker(feed.path), topics)
+    feed = _messages(spark, data_dir)
+    ingest = _new_ingest(spark, feed.broker(), topics)
     replay(lambda: [ingest.start(EARLIEST, AVAILABLE_NOW)], feed)
     return ingest.table.read().select(*READING.names)
 
@@ -85,8 +99,8 @@ def stream_resume(
 
 def stream_crash_recovery(spark: SparkSession, data_dir: str, failing_batch: int = 1) -> DataFrame:
     """Crash the ingest after a write, restart it, and account for every message."""
-    feed = message_feed(load_messages(spark, data_dir))
-    ingest = _new_ingest(spark, FileBroker(feed.path), topics=None)
+    feed = _messages(spark, data_dir)
+    ingest = _new_ingest(spark, feed.broker(), topics=None)
     drill = CrashDrill(ingest, failing_batch)
     replay(lambda: [drill.run()], feed)
     return ingest_ledger(ingest.table, ingest.quarantine)
@@ -94,7 +108,7 @@ def stream_crash_recovery(spark: SparkSession, data_dir: str, failing_batch: int
 
 def telemetry_end_to_end(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Publish the samples, ingest the messages and report on the table."""
-    feed = sample_feed(load_samples(spark, data_dir))
+    feed = _samples(spark, data_dir)
     telemetry = Telemetry(spark, scratch_folder(spark, "telemetry"), MAIN_TOPIC)
     replay(lambda: telemetry.start(feed.stream(), AVAILABLE_NOW), feed)
     return telemetry.reports(day).combined
@@ -140,8 +154,8 @@ def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_undelivered_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples that did not reach the broker within a minute."""
-    samples = sample_feed(load_samples(spark, data_dir))
-    messages = message_feed(load_messages(spark, data_dir))
+    samples = _samples(spark, data_dir)
+    messages = _messages(spark, data_dir)
     job = alerts.UndeliveredSamples(spark, scratch_folder(spark, "undelivered"), samples.stream())
     replay(lambda: job.start(messages.stream(), AVAILABLE_NOW), samples, messages)
     return job.result()
@@ -157,3 +171,12 @@ def stream_dedup_republish(
 def stream_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw topics, and return the archive's manifest."""
     return _replayed(forwarding.TopicArchive(spark, scratch_folder(spark, "archive")), data_dir)
+
+
+def rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topics, then rebuild the readings table from that archive alone."""
+    archive = forwarding.TopicArchive(spark, scratch_folder(spark, "archive"))
+    _replayed(archive, data_dir)
+    ingest = _new_ingest(spark, FileBroker(archive.path), topics=None)
+    wait_for([ingest.start(EARLIEST, AVAILABLE_NOW)])
+    return ingest.table.read().select(*READING.names)

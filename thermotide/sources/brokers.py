@@ -5,7 +5,6 @@ optionally `headers`, so no job needs to know which one it has.
 """
 
 import json
-import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -16,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from thermotide.schemas import MESSAGE, PARTITION, struct_of
-from thermotide.sources.files import Files, write_once
+from thermotide.sources.files import file_stream, lookup, write_once
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -103,12 +102,11 @@ class FileBroker:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, topics: Topics = None, headers: bool = False) -> DataFrame:
-        records = spark.read.schema(_WITH_HEADERS).parquet(self.path, recursiveFileLookup=True)
+        records = spark.read.schema(_WITH_HEADERS).parquet(self.path, **lookup(spark, self.path))
         return self._messages(records, topics, headers)
 
     def stream(self, spark: SparkSession, subscription: Subscription, progress: str) -> DataFrame:
-        reader = spark.readStream.schema(_WITH_HEADERS).options(**self.options)
-        records = reader.parquet(watched_path(spark, self.path), recursiveFileLookup=True)
+        records = file_stream(spark, self.path, _WITH_HEADERS, self.options)
         messages = self._messages(records, subscription.topics, headers=False)
         if subscription.starting == EARLIEST and subscription.positions is None:
             return messages
@@ -159,23 +157,13 @@ class FileBroker:
         names = topic_names(topics)
         if names:
             messages = messages.where(F.col("topic").isin(names))
-        return messages if headers else messages.drop("headers")
+        return messages.select(*(_WITH_HEADERS if headers else MESSAGE).names)
 
     @staticmethod
     def _records(messages: DataFrame) -> DataFrame:
         return messages.withColumn("msg_time", F.date_trunc("millisecond", F.current_timestamp()))
 
 
-def watched_path(spark: SparkSession, path: str) -> str:
-    """`path` in a form that a file stream accepts: an existing folder, or a glob for one file."""
-    files = Files(spark, path)
-    if files.is_file(path):
-        folder, name = posixpath.split(path)
-        return posixpath.join(folder, f"{{{name}}}")
-    files.make_folder(path)
-    return path
-
-
 @dataclass(frozen=True)
 class KafkaBroker:
     """A Kafka cluster, reached through Spark's Kafka connector, which must be on the class path.

@@ -65,6 +65,7 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. No rows add no files."""
+        self.finish_replacing()
         self._write(rows, self.path)
 
     def create(self, rows: DataFrame) -> None:
@@ -87,7 +88,7 @@ class DayTable:
         self.finish_replacing()
 
     def finish_replacing(self) -> None:
-        """Swap in the days that are ready. A job calls this first, in case its last run died."""
+        """Swap in the days that are ready. Every writer does so first, in case the last died."""
         files = Files(self.spark, self.path)
         for ready in files.matching(f"{self.path}/_changes/*/new/{DAY_COLUMN}=*"):
             new, day = posixpath.split(ready)

@@ -6,7 +6,7 @@ counts on renames being atomic.
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +60,25 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
         raise FileExistsError(f"{path} is an empty folder; name one that does not exist yet")
 
 
+def lookup(spark: SparkSession, path: str) -> dict[str, bool]:
+    """The read option that finds all files under `path` without hiding its partition columns."""
+    return {"recursiveFileLookup": not any(Files(spark, path).matching(f"{path}/*=*"))}
+
+
+def file_stream(
+    spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Parquet as a stream, from a single file or from a folder that may not exist yet."""
+    files = Files(spark, path)
+    reader = spark.readStream.schema(schema).options(**lookup(spark, path), **(options or {}))
+    if files.is_file(path):
+        # A file stream takes folders and glob patterns only.
+        folder, name = posixpath.split(path)
+        return reader.parquet(posixpath.join(folder, f"{{{name}}}"))
+    files.make_folder(path)
+    return reader.parquet(path)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

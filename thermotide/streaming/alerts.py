@@ -21,9 +21,11 @@ class SilenceAlerts(StreamJob):
     """An alert for each silence of more than `limit` seconds, closed when the device is back.
 
     The clock is the newest arrival of any message, so an alert opens without waiting for the
-    device, and a replay raises the same alerts. Batches must follow arrival order.
+    device, and a replay raises the same alerts.
     """
 
+    needs_arrival_order = True
+
     def __init__(self, spark: SparkSession, folder: str, limit: int = 3 * HOUR):
         super().__init__(spark, folder)
         self._limit_ms = 1000 * limit
@@ -87,9 +89,11 @@ class RecordAlerts(StreamJob):
     """An alert for each plausible temperature that beats its device's highest or lowest so far.
 
     The records begin with those in `history`, a readings table that is read on the first start
-    only. Batches must follow arrival order.
+    only.
     """
 
+    needs_arrival_order = True
+
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)
         self._history = history

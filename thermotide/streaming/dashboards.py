@@ -116,6 +116,8 @@ class SlidingExtremes(StreamJob):
     watermark, and as long as batches follow arrival order the watermark drops nothing.
     """
 
+    needs_arrival_order = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -244,6 +246,8 @@ class RejectRate(StreamJob):
     partitions that are read at different paces.
     """
 
+    needs_arrival_order = True
+
     def __init__(
         self, spark: SparkSession, folder: str, alert_percent: int = 10, lateness: str = "7 days"
     ):

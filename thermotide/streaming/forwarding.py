@@ -8,8 +8,9 @@ from pyspark.sql.types import DateType, StructType
 from thermotide.functions.time import utc_day
 from thermotide.operators.messages import WIRE_FIELDS, decode_payloads, valid_messages
 from thermotide.schemas import ARRIVAL, MESSAGE, PARTITION, PLACE, struct_of
-from thermotide.sources.brokers import Broker, FileBroker, watched_path
+from thermotide.sources.brokers import Broker, FileBroker
 from thermotide.sources.day_table import DayTable
+from thermotide.sources.files import Files
 from thermotide.streaming.runtime import DEFAULT_INTERVAL, StreamJob, cached, stamped, start_query
 
 
@@ -19,14 +20,19 @@ class CleanTopic(StreamJob):
     Messages are copies if their five values are equal, however far apart they arrive. That memory
     has no end, so it is a table by day of measurement, of which a batch reads only its own days.
 
-    Batches must follow arrival order. Files take a batch exactly once; Kafka may get one again
-    after a crash, and the headers then tell the copies apart.
+    Files take a batch exactly once. Kafka may get one again after a crash, and the headers then
+    show which messages are repeats.
     """
 
+    needs_arrival_order = True
+
     def __init__(self, spark: SparkSession, folder: str, topic: str, sink: Broker | None = None):
         super().__init__(spark, folder)
         self._topic = topic
-        self._sink = sink or FileBroker(watched_path(spark, f"{folder}/topics"))
+        if sink is None:
+            sink = FileBroker(f"{folder}/topics")
+            Files(spark, folder).make_folder(sink.path)
+        self._sink = sink
         values = StructType.fromDDL(
             "device_id string, temperature int, latitude double, longitude double,"
             " time_ms bigint, reading_time timestamp, batch_id bigint"
@@ -73,7 +79,8 @@ class CleanTopic(StreamJob):
 class TopicArchive(StreamJob):
     """Copies every message byte for byte into folders by topic and day of arrival.
 
-    The file sink's own log makes that exactly once, and nothing is parsed or shuffled.
+    The file sink's own log makes that exactly once, and nothing is parsed or shuffled. A
+    `FileBroker` on `path` serves the messages again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

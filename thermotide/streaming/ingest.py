@@ -128,17 +128,21 @@ def ingest_ledger(table: KeyedDayTable, quarantine: KeyedDayTable) -> DataFrame:
     A message is `stored`, `superseded` by a later one for the same second, or `rejected`. The
     table must rank by arrival, and compacting it forgets the superseded ones.
     """
-    fates = (
-        table.versions.read()
-        .selectExpr(*PLACE, "'superseded' AS fate")
-        .unionByName(table.read().selectExpr(*PLACE, "'stored' AS fate"))
-        .unionByName(quarantine.versions.read().selectExpr(*PLACE, "'rejected' AS fate"))
-        .groupBy(*PLACE)
-        .agg(F.expr("any(fate = 'stored') AS stored"), F.expr("any(fate = 'rejected') AS rejected"))
+
+    def tally(messages: DataFrame, name: str) -> DataFrame:
+        return messages.groupBy(*PARTITION).agg(
+            F.count("*").alias(name), F.max("msg_offset").alias("last_offset")
+        )
+
+    tallies = (
+        tally(table.versions.read().select(*PLACE).distinct(), "valid")
+        .unionByName(tally(table.read(), "stored"), allowMissingColumns=True)
+        .unionByName(tally(quarantine.read(), "rejected"), allowMissingColumns=True)
+        .fillna(0, ["valid", "stored", "rejected"])
     )
-    return fates.groupBy(*PARTITION).agg(
-        F.expr("count_if(stored) AS stored"),
-        F.expr("count_if(NOT stored AND NOT rejected) AS superseded"),
-        F.expr("count_if(rejected) AS rejected"),
-        F.expr("max(msg_offset) + 1 AS next_offset"),
+    return tallies.groupBy(*PARTITION).agg(
+        F.expr("sum(stored) AS stored"),
+        F.expr("sum(valid - stored) AS superseded"),
+        F.expr("sum(rejected) AS rejected"),
+        F.expr("max(last_offset) + 1 AS next_offset"),
     )

@@ -1,61 +1,78 @@
 """Run a streaming job over recorded tables, to try it out or to rebuild its output."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from thermotide.operators.layout import use_all_cores
-from thermotide.sources.brokers import watched_path
-from thermotide.sources.files import Files
+from thermotide.sources.brokers import FileBroker
+from thermotide.sources.files import Files, file_stream
 from thermotide.sources.scratch import scratch_folder
 from thermotide.streaming.runtime import wait_for
 
 DEFAULT_SLICES = 3
 
 
+@dataclass(frozen=True)
 class Feed:
-    """A table that appears in a folder one whole slice at a time, as `slice_of` numbers them."""
+    """A folder to stream from, into which the `waiting` slices of a table move one at a time."""
 
-    def __init__(self, table: DataFrame, slice_of: Column, slices: int):
-        self.spark = table.sparkSession
-        self.slices = slices
-        folder = scratch_folder(self.spark, "feed")
-        self.path = watched_path(self.spark, f"{folder}/released")
-        self._schema = table.schema
-        self._waiting = f"{folder}/waiting"
-        table.withColumn("slice", slice_of).write.partitionBy("slice").parquet(self._waiting)
+    spark: SparkSession
+    path: str
+    schema: StructType
+    waiting: Sequence[str] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self) -> DataFrame:
-        """The released slices as a stream."""
-        reader = self.spark.readStream.schema(self._schema)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        """The folder as a stream."""
+        return file_stream(self.spark, self.path, self.schema, self.options)
+
+    def broker(self) -> FileBroker:
+        """The folder as a broker, if it holds messages."""
+        return FileBroker(self.path, self.options)
 
     def release(self, index: int) -> None:
-        """Make one slice appear, if it has any rows."""
-        files, waiting = Files(self.spark, self.path), f"{self._waiting}/slice={index}"
-        if files.exists(waiting):
-            files.move(waiting, f"{self.path}/{index}")
+        """Make one slice appear at once, if there is such a slice and it has any rows."""
+        files = Files(self.spark, self.path)
+        if index < len(self.waiting) and files.exists(self.waiting[index]):
+            files.move(self.waiting[index], f"{self.path}/{index}")
 
 
-def even_slices(table: DataFrame, position: Column, slices: int) -> Column:
-    """Slice numbers that follow a numeric `position` and split the table about evenly."""
-    shares = [index / slices for index in range(1, slices + 1)]
-    ends = table.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
-    return sum((F.when(position > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
+def sliced_feed(table: DataFrame, slice_of: Column, slices: int) -> Feed:
+    """A copy of a table in the slices that `slice_of` numbers from zero."""
+    folder = scratch_folder(table.sparkSession, "feed")
+    table.withColumn("slice", slice_of).write.partitionBy("slice").parquet(f"{folder}/waiting")
+    waiting = [f"{folder}/waiting/slice={index}" for index in range(slices)]
+    return Feed(table.sparkSession, f"{folder}/released", table.schema, waiting)
+
+
+def feed_in_place(table: DataFrame, path: str, batches: int = DEFAULT_SLICES) -> Feed | None:
+    """The table at `path` in batches of its own files, without a copy; None if they are too few."""
+    per_batch = len(table.inputFiles()) // batches
+    options = {"maxFilesPerTrigger": str(per_batch)}
+    return Feed(table.sparkSession, path, table.schema, options=options) if per_batch else None
 
 
 def message_feed(messages: DataFrame, slices: int = DEFAULT_SLICES) -> Feed:
     """Recorded messages in arrival order."""
-    by_arrival = even_slices(messages, F.unix_millis("msg_time"), slices)
-    return Feed(use_all_cores(messages, "msg_offset"), by_arrival, slices)
+    by_arrival = _even_slices(messages, F.unix_millis("msg_time"), slices)
+    return sliced_feed(use_all_cores(messages, "msg_offset"), by_arrival, slices)
 
 
 def sample_feed(samples: DataFrame, slices: int = DEFAULT_SLICES) -> Feed:
     """Recorded samples in the order of their devices' clocks."""
-    return Feed(samples, even_slices(samples, F.col("time_ms"), slices), slices)
+    return sliced_feed(samples, _even_slices(samples, F.col("time_ms"), slices), slices)
+
+
+def _even_slices(table: DataFrame, position: Column, slices: int) -> Column:
+    shares = [index / slices for index in range(1, slices + 1)]
+    ends = table.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
+    return sum((F.when(position > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
 
 
 def replay(start: Callable[[], Iterable[StreamingQuery]], *feeds: Feed) -> None:
@@ -64,7 +81,7 @@ def replay(start: Callable[[], Iterable[StreamingQuery]], *feeds: Feed) -> None:
     The job stops between slices and continues from its checkpoint.
     """
     with _replay_settings(feeds[0].spark):
-        for index in range(max(feed.slices for feed in feeds)):
+        for index in range(max(1, *(len(feed.waiting) for feed in feeds))):
             for feed in feeds:
                 feed.release(index)
             wait_for(start())

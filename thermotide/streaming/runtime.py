@@ -86,6 +86,9 @@ class StreamJob(ABC):
     same folder continues it; a new folder begins afresh.
     """
 
+    # Whether no batch may hold a message that arrived before one of an earlier batch.
+    needs_arrival_order = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

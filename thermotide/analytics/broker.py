@@ -13,12 +13,13 @@ from thermotide.schemas import PARTITION, PLACE
 
 CONSUMER = ("group_name", *PARTITION)
 
-_BLOCK_BITS = 14
+_CHUNK_BITS = 14
+_LOOKUP_BITS = 7
 
 
-def _offset_block() -> Column:
-    """Blocks of 16,384 offsets. A partition uses each once, which bounds a block's messages."""
-    return F.shiftright("msg_offset", _BLOCK_BITS)
+def _offset_block(bits: int = _CHUNK_BITS) -> Column:
+    """Blocks of `2 ** bits` offsets. A partition uses each once, which bounds a block's rows."""
+    return F.shiftright("msg_offset", bits)
 
 
 def offset_range(
@@ -78,19 +79,13 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
 def commit_latency(messages: DataFrame, commits: DataFrame, slow_ms: int = 5000) -> DataFrame:
     """Per group, topic and hour, how long messages waited until a commit covered them.
 
-    A commit is placed among the messages at the last offset that it covers. A message is then done
-    at the earliest commit from its own place onward, so messages and commits are never paired.
+    The commits are first turned into stretches of offsets that were done together. A message then
+    meets only the stretches of its own small block, and is shuffled once for all groups.
     """
-    readers = commits.select(*CONSUMER).distinct()
-    waiting = join_details(messages.select(*PLACE, "msg_time"), readers, PARTITION, _offset_block())
-    covering = commits.groupBy(*CONSUMER, F.expr("try_subtract(next_offset, 1) AS msg_offset")).agg(
-        F.min("committed_at").alias("committed_at")
-    )
-    timeline = waiting.unionByName(covering, allowMissingColumns=True)
-    series = Series(CONSUMER, ["msg_offset", "committed_at"], _offset_block())
+    blocked = messages.select(*PLACE, "msg_time", _offset_block(_LOOKUP_BITS).alias("block"))
     return (
-        series.with_running(timeline, {"done_at": (F.min, F.col("committed_at"))}, backward=True)
-        .where("msg_time IS NOT NULL")
+        blocked.join(_done_stretches(blocked, commits), [*PARTITION, "block"])
+        .where("msg_offset BETWEEN first_offset AND last_offset")
         .withColumn("latency", F.unix_millis("done_at") - F.unix_millis("msg_time"))
         .groupBy("group_name", "topic", period_start("msg_time", HOUR).alias("hour_start"))
         .agg(
@@ -103,6 +98,39 @@ def commit_latency(messages: DataFrame, commits: DataFrame, slow_ms: int = 5000)
     )
 
 
+def _done_stretches(blocked: DataFrame, commits: DataFrame) -> DataFrame:
+    """For each group, the blocks with messages cut at its commits, and each piece's `done_at`.
+
+    A stretch is done at the earliest commit from its end onward, however far on that is.
+    """
+    readers = commits.select(*CONSUMER).distinct()
+    blocks = blocked.select(*PARTITION, "block").distinct()
+    block_ends = join_details(blocks, readers, PARTITION, F.shiftright("block", 16)).selectExpr(
+        *CONSUMER, f"shiftleft(block, {_LOOKUP_BITS}) + {2**_LOOKUP_BITS - 1} AS msg_offset"
+    )
+    ends = (
+        commits.selectExpr(*CONSUMER, "try_subtract(next_offset, 1) AS msg_offset", "committed_at")
+        .unionByName(block_ends, allowMissingColumns=True)
+        .groupBy(*CONSUMER, "msg_offset")
+        .agg(F.min("committed_at").alias("committed_at"))
+    )
+    series = Series(CONSUMER, ["msg_offset"], _offset_block())
+    previous_end = F.lag("msg_offset").over(
+        Window.partitionBy(*CONSUMER, "block").orderBy("msg_offset")
+    )
+    return (
+        series.with_running(ends, {"done_at": (F.min, F.col("committed_at"))}, backward=True)
+        .withColumn("block", _offset_block(_LOOKUP_BITS))
+        .select(
+            *CONSUMER,
+            "block",
+            F.coalesce(previous_end + 1, F.shiftleft("block", _LOOKUP_BITS)).alias("first_offset"),
+            F.col("msg_offset").alias("last_offset"),
+            "done_at",
+        )
+    )
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Ranges of offsets that are missing between two messages of a partition."""
     series = Series(PARTITION, ["msg_offset"], _offset_block())

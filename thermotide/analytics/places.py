@@ -115,9 +115,20 @@ def peer_correlation(readings: DataFrame, radius_m: float = 500, min_hours: int
     Pairs that cannot share enough hours are dropped before any means are attached, and the means
     then travel as one array per day.
     """
-    hours = hourly_means(readings)
-    spans = hours.groupBy("device_id").agg(
-        F.count("mean").alias("hours"), F.min("hour").alias("first"), F.max("hour").alias("last")
+    days = (
+        hourly_means(readings)
+        .groupBy("device_id", F.expr("floor(hour / 24) AS day"))
+        .agg(
+            F.expr("map_from_entries(collect_list((int(pmod(hour, 24)), mean))) AS means"),
+            F.count("*").alias("hours"),
+            F.min("hour").alias("first"),
+            F.max("hour").alias("last"),
+        )
+        .withColumn("means", F.expr("transform(sequence(0, 23), h -> try_element_at(means, h))"))
+    )
+    days = materialize(days, "daily-means")
+    spans = days.groupBy("device_id").agg(
+        F.sum("hours").alias("hours"), F.min("first").alias("first"), F.max("last").alias("last")
     )
     points = positions(readings).join(spans.where(F.col("hours") >= min_hours), "device_id")
     points = materialize(points.withColumns(cartesian()), "positions")
@@ -127,14 +138,10 @@ def peer_correlation(readings: DataFrame, radius_m: float = 500, min_hours: int
         .where((_distance_between_points() <= radius_m) & (overlap >= min_hours))
         .selectExpr("here.device_id AS device_a", "there.device_id AS device_b")
     )
-    days = (
-        hours.groupBy("device_id", F.expr("floor(hour / 24) AS day"))
-        .agg(F.expr("map_from_entries(collect_list((int(pmod(hour, 24)), mean))) AS means"))
-        .withColumn("means", F.expr("transform(sequence(0, 23), h -> try_element_at(means, h))"))
-    )
+    means = days.select("device_id", "day", "means")
     return (
-        pairs.join(days.toDF("device_a", "day", "a"), "device_a")
-        .join(days.toDF("device_b", "day", "b"), ["device_b", "day"])
+        pairs.join(means.toDF("device_a", "day", "a"), "device_a")
+        .join(means.toDF("device_b", "day", "b"), ["device_b", "day"])
         .select("device_a", "device_b", F.inline(F.arrays_zip("a", "b")))
         .where("a IS NOT NULL AND b IS NOT NULL")
         .groupBy("device_a", "device_b")

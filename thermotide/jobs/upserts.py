@@ -34,9 +34,8 @@ def _overlaid(stored: DataFrame, winners: DataFrame) -> DataFrame:
 
 def compact_writes(writes: DataFrame, path: str) -> DataFrame:
     """Write each key's last write and its number of `versions`, in folders by day."""
-    table = DayTable(
-        writes.sparkSession, path, struct_of(WRITE, versions=LongType()), "reading_time"
-    )
+    schema = struct_of(WRITE, versions=LongType())
+    table = DayTable(writes.sparkSession, path, schema, "reading_time")
     table.create(winning_writes(writes, F.count_distinct("write_seq").alias("versions")))
     return table.read()
 
@@ -48,9 +47,8 @@ def merge_writes(store: DayTable, writes: DataFrame) -> DataFrame:
     that really change are rewritten, so repeating a merge writes nothing.
     """
     winners = materialize(winning_writes(writes), "winners")
-    if not winners.where(
-        "device_id IS NULL OR reading_time IS NULL OR write_seq IS NULL"
-    ).isEmpty():
+    keyless = winners.where("device_id IS NULL OR reading_time IS NULL OR write_seq IS NULL")
+    if not keyless.isEmpty():
         raise ValueError("every write needs a device_id, a reading_time and a write_seq")
 
     store.finish_replacing()
@@ -133,7 +131,11 @@ class DailySummary:
         )
 
     def refresh(self, readings: DataFrame, writes: DataFrame) -> None:
-        """Redo the device-days that `writes` touch; `readings` must hold all earlier writes."""
+        """Redo the device-days that `writes` touch.
+
+        `readings` must reflect all earlier writes, but need only cover the days of these ones, as
+        `DayTable.read_days_of(writes)` does.
+        """
         device_day, day = ["device_id", "day"], utc_day("reading_time")
         winners = winning_writes(writes)
         touched = writes.groupBy("device_id", day.alias("day")).agg(

@@ -72,9 +72,22 @@ def test_live_job_and_named_query_with_arguments_from_a_file(spark, run, tmp_pat
         "follow records --messages ~/sensor_messages.parquet --table ~/sensor_readings.parquet"
         " --folder ~/records --once @~/arguments"
     )
-    run("query count_per_device --data ~ @~/arguments")
+    run("query sql_readings_on_day --data ~ --set day=2018-06-01 @~/arguments")
     assert_rows(spark.read.parquet(f"{tmp_path}/out/result").select("kind"), [("high",)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/count_per_device"), [("a", 2)])
+    assert temperatures(spark, tmp_path / "out/sql_readings_on_day") == [1]
+    with pytest.raises(SystemExit, match="not 'zone'"):
+        run("query sql_readings_on_day --data ~ --set zone=UTC")
+
+
+def test_models_write_their_tables_and_print_their_quality(run, tmp_path, capsys):
+    table = "--table ~/sensor_readings.parquet --folder ~/models"
+    run(f"forecast {table} --day 2018-06-05")
+    run(f"cluster {table}")
+    run(f"predict-faults {table} --inspections ~/device_inspections.parquet --cutoff 2018-06-04")
+    written = {path.name for path in (tmp_path / "models").iterdir()}
+    assert written == {"forecasts", "errors", "centres", "devices", "scores", "quality"}
+    printed = capsys.readouterr().out
+    assert "forecast_error" in printed and "area_under_roc" in printed
 
 
 def test_defaults():

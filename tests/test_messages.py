@@ -157,12 +157,19 @@ def test_range_read_goes_by_offset_once_the_bounds_are_found(spark, data_dir):
 
 @pytest.mark.parametrize(
     "start, end, offsets",
-    [(None, None, [0, 1, 2]), (1, None, [1, 2]), (None, 1, [0]), (9, None, []), (1, 9, [1, 2])],
+    [
+        ("earliest", "latest", [0, 1, 2]),
+        ("earliest", at(seconds=1), [0]),
+        (at(seconds=1), "latest", [1, 2]),
+        (at(seconds=1), at(seconds=9), [1, 2]),
+        (at(seconds=9), "latest", []),
+    ],
 )
-def test_range_read_defaults_to_earliest_and_latest(spark, start, end, offsets):
+def test_range_read_with_open_and_unreached_bounds(spark, start, end, offsets):
     messages = frame(spark, [message(n, None) for n in range(3)], MESSAGE)
-    bounds = [None if second is None else at(seconds=second) for second in (start, end)]
-    assert_rows(offset_range(messages, *bounds).select("msg_offset"), zip(offsets))
+    assert_rows(offset_range(messages, start, end).select("msg_offset"), zip(offsets))
+    with pytest.raises(ValueError, match="earliest"):
+        offset_range(messages, "latest", end)
 
 
 @pytest.mark.parametrize(

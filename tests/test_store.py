@@ -12,9 +12,9 @@ from thermotide.jobs import lifecycle, migration, upserts
 from thermotide.jobs.reports import run_device_reports, run_sql_reports
 from thermotide.operators.messages import valid_messages
 from thermotide.schemas import LEGACY_READING, MESSAGE, READING, WRITE
+from thermotide.scratch import scratch_folder
 from thermotide.sources import day_table
 from thermotide.sources.files import Files, write_once
-from thermotide.sources.scratch import scratch_folder
 from thermotide.sources.store import ReadingsTable, day_store, live_store
 
 DAY = date(2018, 6, 5)

@@ -10,6 +10,7 @@ from thermotide.functions.time import HOUR, instant, period_start
 from thermotide.operators.joins import join_details
 from thermotide.operators.series import Series
 from thermotide.schemas import PARTITION, PLACE
+from thermotide.sources.brokers import EARLIEST, LATEST, Bound
 
 CONSUMER = ("group_name", *PARTITION)
 
@@ -22,23 +23,23 @@ def _offset_block(bits: int = _CHUNK_BITS) -> Column:
     return F.shiftright("msg_offset", bits)
 
 
-def offset_range(
-    messages: DataFrame, start: datetime | None = None, end: datetime | None = None
-) -> DataFrame:
-    """The messages between two offsets per partition, which are looked up by time as a broker does.
+def offset_range(messages: DataFrame, start: Bound = EARLIEST, end: Bound = LATEST) -> DataFrame:
+    """Each partition's messages from one offset up to but not including another.
 
-    Each bound is the first offset received at or after its instant; the end is excluded. Without
-    `start` partitions are read from the earliest message, and without `end` to the latest.
+    An instant stands for the first offset received at or after it, as in a broker's own lookup.
     """
-    if start is None and end is None:
+    for bound, open_end in ((start, EARLIEST), (end, LATEST)):
+        if bound != open_end and not isinstance(bound, datetime):
+            raise ValueError(f"expected an instant or {open_end!r}, got {bound!r}")
+    if (start, end) == (EARLIEST, LATEST):
         return messages
 
     def first_offset(moment: datetime) -> Column:
         return F.min(F.when(F.col("msg_time") >= instant(moment), F.col("msg_offset")))
 
     bounds = messages.groupBy(*PARTITION).agg(
-        (F.min("msg_offset") if start is None else first_offset(start)).alias("start"),
-        (F.lit(None).cast("long") if end is None else first_offset(end)).alias("end"),
+        (F.min("msg_offset") if start == EARLIEST else first_offset(start)).alias("start"),
+        (F.lit(None).cast("long") if end == LATEST else first_offset(end)).alias("end"),
     )
     return (
         join_details(messages, bounds, PARTITION, _offset_block())

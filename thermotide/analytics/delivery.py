@@ -11,7 +11,7 @@ from thermotide.operators.medians import middle_values
 from thermotide.operators.messages import delay_ms, resolve
 from thermotide.operators.series import Series
 from thermotide.schemas import ARRIVAL, READING_KEY, READING_VALUES
-from thermotide.sources.scratch import materialize
+from thermotide.scratch import materialize
 
 
 def arrival_disorder(valid: DataFrame) -> DataFrame:

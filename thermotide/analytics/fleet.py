@@ -15,7 +15,7 @@ from thermotide.functions.time import DAY, HOUR, day_start, period_index, period
 from thermotide.operators.joins import hashed_chunk, join_details
 from thermotide.operators.readings import nominal, temperature_histogram
 from thermotide.schemas import READING
-from thermotide.sources.scratch import materialize
+from thermotide.scratch import materialize
 
 PERCENTILES = (5, 50, 95, 99)
 

@@ -7,7 +7,7 @@ from thermotide.functions.time import HOUR, seconds_between, utc_day
 from thermotide.operators.joins import join_details, latest_match
 from thermotide.operators.medians import middle_values
 from thermotide.operators.readings import device_series, measured, temperature_histogram
-from thermotide.sources.scratch import materialize
+from thermotide.scratch import materialize
 
 
 def reporting_gaps(readings: DataFrame, factor: int = 3) -> DataFrame:

@@ -16,7 +16,7 @@ from thermotide.functions.envelope import STRICT_JSON, json_elements, json_eleme
 from thermotide.functions.shipping import runs_in_tasks
 from thermotide.functions.time import utc_day
 from thermotide.schemas import ENVELOPE, PLACE
-from thermotide.sources.scratch import materialize
+from thermotide.scratch import materialize
 
 CORRUPT_RECORD = "corrupt_record"
 MAX_COLUMNS = 10_000

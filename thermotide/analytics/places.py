@@ -18,7 +18,7 @@ from thermotide.operators import proximity
 from thermotide.operators.graph import connected_components, roots
 from thermotide.operators.joins import hashed_chunk, join_details, latest_match
 from thermotide.operators.readings import device_series, hourly_means, positions
-from thermotide.sources.scratch import materialize
+from thermotide.scratch import materialize
 
 COORDINATES = ["latitude", "longitude"]
 _CENTIMETRE = 0.01

@@ -3,16 +3,21 @@
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotide.jobs import inspection, lifecycle, migration, quarantine, reports, upserts
+from thermotide.models import faults
+from thermotide.models.clusters import cluster_devices
+from thermotide.models.forecast import run_forecast
 from thermotide.plans.catalog import all_queries
 from thermotide.schemas import SAMPLE
 from thermotide.session import build_session
 from thermotide.sources.brokers import (
     EARLIEST,
     LATEST,
+    Bound,
     Broker,
     Delivery,
     FileBroker,
@@ -43,6 +48,10 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _bound(text: str) -> Bound:
+    return text if text in (EARLIEST, LATEST) else datetime.fromisoformat(text)
+
+
 def _add_pairs(parser: Parser, flag: str, meaning: str) -> None:
     parser.add_argument(
         flag, type=_pair, action="append", default=[], metavar="NAME=VALUE", help=meaning
@@ -95,6 +104,10 @@ def _add_day(parser: Parser) -> None:
     parser.add_argument("--day", type=date.fromisoformat, required=True, help="a UTC day")
 
 
+def _add_cutoff(parser: Parser) -> None:
+    parser.add_argument("--cutoff", type=datetime.fromisoformat, required=True, help="an instant")
+
+
 def _path(flag: str, meaning: str, required: bool = True) -> Callable[[Parser], object]:
     return lambda parser: parser.add_argument(flag, metavar="PATH", required=required, help=meaning)
 
@@ -103,7 +116,7 @@ _add_output = _path("--output", "a new folder for the results (default: print th
 _add_store = _path("--store", "a store in folders by day, as `copy` writes it")
 _add_quarantine = _path("--quarantine", "the table of rejected input")
 _add_samples = _path("--samples", "the producers' samples, as Parquet")
-_add_folder = _path("--folder", "where the job keeps its progress and its tables")
+_add_folder = _path("--folder", "where the job keeps all that it writes")
 
 
 def _deliver(args: Arguments, **results: DataFrame) -> None:
@@ -131,6 +144,8 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Ingest topics into the readings table, optionally from a consumer group's positions."""
+    if args.format == "parquet" and not args.table:
+        raise SystemExit("ingest: a Parquet store needs --table")
     table = live_store(spark, args.table) if args.format == "parquet" else _table(args)
     rejects = quarantine_table(spark, args.quarantine)
     job = Ingest(spark, _broker(args), args.topics, table, rejects, args.progress)
@@ -166,7 +181,7 @@ def sql_report(spark: SparkSession, args: Arguments) -> None:
 
 
 def copy(spark: SparkSession, args: Arguments) -> None:
-    """Copy a readings table into a new store in folders by day."""
+    """Copy a readings table into a store in folders by day, unless that exists already."""
     readings = _table(args).read(spark)
     if args.live:
         seed_live_store(live_store(spark, args.store), readings)
@@ -208,6 +223,23 @@ def recover(spark: SparkSession, args: Arguments) -> None:
     quarantine.recover_rejects(quarantine_table(spark, args.quarantine).read(), args.folder)
 
 
+def forecast(spark: SparkSession, args: Arguments) -> None:
+    """Forecast each device's hours of a day, and report the errors as far as it has passed."""
+    run_forecast(_table(args).read(spark), args.day, args.folder).errors.show()
+
+
+def cluster(spark: SparkSession, args: Arguments) -> None:
+    """Group devices by their daily profile, and write the groups and their centres."""
+    devices = cluster_devices(_table(args).read(spark), f"{args.folder}/centres", args.clusters)
+    devices.write.parquet(f"{args.folder}/devices")
+
+
+def predict_faults(spark: SparkSession, args: Arguments) -> None:
+    """Learn from the inspections before a cutoff, score the later ones and report the quality."""
+    inspections, readings = spark.read.parquet(args.inspections), _table(args).read(spark)
+    faults.predict_faults(inspections, readings, args.cutoff, args.folder).quality.show()
+
+
 def follow(spark: SparkSession, args: Arguments) -> None:
     """Run one of the live jobs on some topics."""
     job: StreamJob = args.make_job(spark, args)
@@ -218,7 +250,15 @@ def follow(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query over a data folder."""
-    _deliver(args, **{args.name: all_queries()[args.name](spark, args.data)})
+    run = all_queries()[args.name]
+    settable = dict(list(signature(run).parameters.items())[2:])
+    parsers = {date: date.fromisoformat, datetime: _bound, int: int, str: str}
+    changed = {}
+    for name, text in args.set:
+        if name not in settable:
+            raise SystemExit(f"query: {args.name} takes {list(settable)}, not {name!r}")
+        changed[name] = parsers[type(settable[name].default)](text)
+    _deliver(args, **{args.name: run(spark, args.data, **changed)})
 
 
 def _add_live_jobs(parser: Parser) -> None:
@@ -283,8 +323,10 @@ def build_parser() -> Parser:
     sub.add_argument("--topic", required=True)
 
     sub = command(inspect, _add_topics, _add_output)
-    sub.add_argument("--since", type=datetime.fromisoformat, help="default: the earliest message")
-    sub.add_argument("--until", type=datetime.fromisoformat, help="default: the latest message")
+    sub.add_argument(
+        "--since", type=_bound, default=EARLIEST, help="an instant (default: earliest)"
+    )
+    sub.add_argument("--until", type=_bound, default=LATEST, help="an instant (default: latest)")
 
     command(report, _add_table, _add_day, _add_output)
     command(sql_report, _add_table, _add_day, _add_output).add_argument("--view", default="sensor")
@@ -294,14 +336,19 @@ def build_parser() -> Parser:
     command(compact, _add_store, _add_day)
     command(merge, _add_store, _path("--writes", "the log, as Parquet"), _add_output)
     command(backfill, _add_store, _add_topics, _add_day)
-    sub = command(expire, _add_table, _add_store, _path("--archive", "the hourly summaries"))
-    sub.add_argument("--cutoff", type=datetime.fromisoformat, required=True)
+    command(expire, _add_table, _add_cutoff, _add_store, _path("--archive", "the hourly summaries"))
     command(migrate, _path("--legacy", "the old table"), _add_store, _add_quarantine, _add_output)
     command(recover, _add_quarantine, _add_folder)
 
+    command(forecast, _add_table, _add_day, _add_folder)
+    command(cluster, _add_table, _add_folder).add_argument("--clusters", type=int, default=4)
+    add_inspections = _path("--inspections", "the technicians' verdicts, as Parquet")
+    command(predict_faults, _add_table, add_inspections, _add_cutoff, _add_folder)
+
     command(follow, _add_live_jobs)
     sub = command(query, _path("--data", "the folder with the tables"), _add_output)
     sub.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    _add_pairs(sub, "--set", "another value for one of the query's arguments")
     return parser
 
 

@@ -1,7 +1,6 @@
 """Look into a topic without assuming anything about its payloads."""
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +9,7 @@ from thermotide.analytics.broker import offset_range
 from thermotide.operators.layout import use_all_cores
 from thermotide.operators.messages import decode_payloads
 from thermotide.schemas import PLACE
-from thermotide.sources.brokers import Broker, Topics
+from thermotide.sources.brokers import EARLIEST, LATEST, Bound, Broker, Topics
 
 
 def as_text(messages: DataFrame) -> DataFrame:
@@ -42,8 +41,8 @@ def read_snapshot(
     spark: SparkSession,
     source: Broker,
     topics: Topics = None,
-    start: datetime | None = None,
-    end: datetime | None = None,
+    start: Bound = EARLIEST,
+    end: Bound = LATEST,
 ) -> DataFrame:
     """A bounded read of some topics, by default from their earliest to their latest message."""
     return offset_range(source.read(spark, topics), start, end)
@@ -53,8 +52,8 @@ def inspect_topics(
     spark: SparkSession,
     source: Broker,
     topics: Topics = None,
-    start: datetime | None = None,
-    end: datetime | None = None,
+    start: Bound = EARLIEST,
+    end: Bound = LATEST,
 ) -> Inspection:
     """Infer one schema from every payload of a snapshot, without sampling."""
     messages = use_all_cores(read_snapshot(spark, source, topics, start, end), "msg_offset")

@@ -7,9 +7,9 @@ from pyspark.sql.types import StringType
 from thermotide.functions.time import parse_text_with_offset
 from thermotide.operators.keys import conform
 from thermotide.schemas import LEGACY_READING, READING_KEY, struct_of
+from thermotide.scratch import materialize
 from thermotide.sources.day_table import DayTable
 from thermotide.sources.keyed_table import KeyedTable
-from thermotide.sources.scratch import materialize
 
 
 def legacy_quarantine(spark: SparkSession, path: str) -> KeyedTable:

@@ -16,8 +16,8 @@ from thermotide.operators.messages import (
     without_accepted_bytes,
 )
 from thermotide.schemas import ARRIVAL, PLACE, READING
+from thermotide.scratch import write_table
 from thermotide.sources.files import write_once
-from thermotide.sources.scratch import write_table
 
 
 @dataclass(frozen=True)

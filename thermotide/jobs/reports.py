@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotide.analytics.reports import SqlReports, device_report, sql_reports
-from thermotide.sources.scratch import materialize
+from thermotide.scratch import materialize
 from thermotide.sources.store import ReadingsTable
 
 

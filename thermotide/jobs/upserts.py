@@ -9,9 +9,9 @@ from thermotide.functions.time import utc_day
 from thermotide.operators.keys import conform
 from thermotide.operators.series import Series
 from thermotide.schemas import READING, READING_KEY, READING_VALUES, WRITE, struct_of
+from thermotide.scratch import materialize, write_table
 from thermotide.sources.day_table import DayTable
 from thermotide.sources.keyed_table import KeyedTable
-from thermotide.sources.scratch import materialize, write_table
 
 _KEY = list(READING_KEY)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from thermotide.functions.time import hour_of_day
 from thermotide.operators.layout import in_fixed_layout
 from thermotide.operators.readings import nominal
-from thermotide.sources.scratch import materialize, write_table
+from thermotide.scratch import materialize, write_table
 
 PARTS_OF_DAY = 6
 _MAX_SEEDS = 20

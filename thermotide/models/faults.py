@@ -12,7 +12,7 @@ from thermotide.functions.time import HOUR, instant, period_index
 from thermotide.models.health import COUNTERS, hourly_health
 from thermotide.operators.layout import in_fixed_layout
 from thermotide.operators.series import Series
-from thermotide.sources.scratch import materialize, write_table
+from thermotide.scratch import materialize, write_table
 
 # Spans of whole hours before an inspection, as the youngest and the oldest hour's age.
 SPANS = {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from thermotide.functions.temperature import NOMINAL_MAX, NOMINAL_MIN
 from thermotide.functions.time import HOUR, epoch_seconds, on_days
 from thermotide.operators.readings import hourly_means
-from thermotide.sources.scratch import write_table
+from thermotide.scratch import write_table
 
 # Pulls the swing toward zero for a device that is only ever heard at the same few hours.
 _RIDGE = 0.01

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from thermotide.functions.shipping import runs_in_tasks
 from thermotide.operators.joins import join_details
 from thermotide.operators.readings import measured, temperature_histogram
-from thermotide.sources.scratch import materialize
+from thermotide.scratch import materialize
 
 _PEELED = ["kept", "kept_sum", "passes", "low", "high"]
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from thermotide.models.health import hourly_health
 from thermotide.operators.joins import hashed_chunk, join_details
 from thermotide.operators.series import Series
-from thermotide.sources.scratch import materialize
+from thermotide.scratch import materialize
 
 # For each aspect of a day: how it is measured, and the least spread assumed for it, so that a
 # very regular device does not turn a trifle into an alarm.

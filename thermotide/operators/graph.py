@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType
 
 from thermotide.functions.shipping import runs_in_tasks
 from thermotide.schemas import struct_of
-from thermotide.sources.scratch import materialize
+from thermotide.scratch import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermotide.sources.scratch import materialize
+from thermotide.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.thermotide.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.functions.geo import AXES
-from thermotide.sources.scratch import materialize
+from thermotide.scratch import materialize
 
 # Covers the rounding of Cartesian coordinates, which is near a nanometre.
 ROUNDING_M = 1e-6

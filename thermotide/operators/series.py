@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from thermotide.sources.scratch import materialize
+from thermotide.scratch import materialize
 
 _CHUNK = "_chunk"
 _EDGE = "_edge"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermotide.analytics import broker, delivery, traffic
 from thermotide.operators.messages import valid_messages
 from thermotide.plans.defaults import REPORT_DAY
+from thermotide.scratch import scratch_folder, write_table
 from thermotide.sources.datasets import (
     load,
     load_messages,
@@ -14,7 +15,6 @@ from thermotide.sources.datasets import (
     load_readings,
     load_samples,
 )
-from thermotide.sources.scratch import scratch_folder, write_table
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from thermotide.operators import messages
 from thermotide.operators.layout import use_all_cores
 from thermotide.plans.defaults import LOCAL_ZONE, MAIN_TOPIC, PRODUCTION_TOPICS
 from thermotide.schemas import PLACE
-from thermotide.sources.brokers import FileBroker, Topics
+from thermotide.scratch import materialize, scratch_folder
+from thermotide.sources.brokers import Bound, FileBroker, Topics
 from thermotide.sources.datasets import load_messages, load_payloads, load_samples, recorded_broker
-from thermotide.sources.scratch import materialize, scratch_folder
 from thermotide.streaming.publish import publish_samples, published_samples
 
 
@@ -25,8 +25,8 @@ def topic_range_read(
     spark: SparkSession,
     data_dir: str,
     topics: Topics = PRODUCTION_TOPICS,
-    start: datetime | None = datetime(2018, 6, 5),
-    end: datetime | None = datetime(2018, 6, 8),
+    start: Bound = datetime(2018, 6, 5),
+    end: Bound = datetime(2018, 6, 8),
 ) -> DataFrame:
     """A range of offsets, found by time, with keys and payloads as text."""
     snapshot = inspection.read_snapshot(spark, recorded_broker(data_dir), topics, start, end)

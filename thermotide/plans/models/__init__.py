@@ -14,8 +14,8 @@ from thermotide.models import (
     unusual_days,
 )
 from thermotide.plans.defaults import REPORT_DAY
+from thermotide.scratch import scratch_folder
 from thermotide.sources.datasets import load, load_readings
-from thermotide.sources.scratch import scratch_folder
 
 
 def sensor_bias_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from thermotide.operators.keys import conform
 from thermotide.operators.messages import valid_messages
 from thermotide.plans.defaults import REPORT_DAY
 from thermotide.schemas import READING, READING_KEY
+from thermotide.scratch import scratch_folder
 from thermotide.sources.datasets import (
     load,
     load_payloads,
@@ -17,7 +18,6 @@ from thermotide.sources.datasets import (
     table_path,
 )
 from thermotide.sources.day_table import DayTable
-from thermotide.sources.scratch import scratch_folder
 from thermotide.sources.store import ReadingsTable, day_store, live_store
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermotide.plans.defaults import MAIN_TOPIC, PRODUCTION_TOPICS, REPORT_DAY
 from thermotide.schemas import MESSAGE, READING
+from thermotide.scratch import scratch_folder
 from thermotide.sources.brokers import EARLIEST, LATEST, FileBroker, Subscription, Topics
 from thermotide.sources.datasets import (
     load,
@@ -15,7 +16,6 @@ from thermotide.sources.datasets import (
     recorded_broker,
     table_path,
 )
-from thermotide.sources.scratch import scratch_folder
 from thermotide.sources.store import live_store, quarantine_table, seed_live_store
 from thermotide.streaming import alerts, dashboards, forwarding
 from thermotide.streaming.ingest import CrashDrill, Ingest, commit_table, ingest_ledger

@@ -1 +1 @@
-"""Where data comes from and goes to: brokers, tables and the shared scratch folder."""
+"""Where data comes from and goes to: brokers, tables and data folders."""

@@ -7,6 +7,7 @@ optionally `headers`, so no job needs to know which one it has.
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,9 @@ _WITH_HEADERS = struct_of(
 
 Topics = str | Sequence[str] | None
 
+# One end of a bounded read: `EARLIEST`, `LATEST` or an instant.
+Bound = datetime | str
+
 
 def topic_names(topics: Topics) -> list[str] | None:
     """The names in a list or in comma-separated text. None stands for all topics."""

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from thermotide.operators.layout import use_all_cores
+from thermotide.scratch import scratch_folder
 from thermotide.sources.brokers import FileBroker
 from thermotide.sources.files import Files, file_stream
-from thermotide.sources.scratch import scratch_folder
 from thermotide.streaming.runtime import wait_for
 
 DEFAULT_SLICES = 3

@@ -13,28 +13,42 @@ from thermotide.sources.datasets import (
     load_messages,
     load_readings,
     load_samples,
-    recorded_broker,
     table_path,
 )
 from thermotide.sources.store import live_store, quarantine_table, seed_live_store
 from thermotide.streaming import alerts, dashboards, forwarding
 from thermotide.streaming.ingest import CrashDrill, Ingest, commit_table, ingest_ledger
 from thermotide.streaming.publish import Telemetry, publish_samples, published_samples
-from thermotide.streaming.replay import Feed, feed_in_place, message_feed, replay, sample_feed
+from thermotide.streaming.replay import (
+    Feed,
+    batches_for,
+    feed_in_place,
+    message_feed,
+    replay,
+    sample_feed,
+)
 from thermotide.streaming.runtime import AVAILABLE_NOW, StreamJob, wait_for
 
 
 def _messages(spark: SparkSession, data_dir: str, in_order: bool = False) -> Feed:
-    messages = load_messages(spark, data_dir)
-    if in_order:
-        return message_feed(messages)
-    path = table_path(data_dir, "sensor_messages")
-    return feed_in_place(messages, path) or message_feed(messages)
+    messages, path = load_messages(spark, data_dir), table_path(data_dir, "sensor_messages")
+    batches = batches_for(messages)
+    in_place = None if in_order else feed_in_place(messages, path, batches)
+    return in_place or message_feed(messages, batches)
 
 
 def _samples(spark: SparkSession, data_dir: str) -> Feed:
-    samples = load_samples(spark, data_dir)
-    return feed_in_place(samples, table_path(data_dir, "device_samples")) or sample_feed(samples)
+    samples, path = load_samples(spark, data_dir), table_path(data_dir, "device_samples")
+    batches = batches_for(samples)
+    return feed_in_place(samples, path, batches) or sample_feed(samples, batches)
+
+
+def _backlog(spark: SparkSession, path: str) -> FileBroker:
+    """Messages that are all there from the start, in batches if they have files enough."""
+    whole = FileBroker(path)
+    messages = whole.read(spark)
+    feed = feed_in_place(messages, path, batches_for(messages))
+    return feed.broker() if feed else whole
 
 
 def _new_ingest(spark: SparkSession, source: FileBroker, topics: Topics) -> Ingest:
@@ -88,7 +102,8 @@ def stream_resume(
     spark: SparkSession, data_dir: str, group: str = "store-writer", starting: str = LATEST
 ) -> DataFrame:
     """Bring the store up to date from a consumer group's positions, marking each row's origin."""
-    ingest = _new_ingest(spark, recorded_broker(data_dir), topics=None)
+    backlog = _backlog(spark, table_path(data_dir, "sensor_messages"))
+    ingest = _new_ingest(spark, backlog, topics=None)
     seed_live_store(ingest.table, load_readings(spark, data_dir))
     commits = load(spark, data_dir, "consumer_commits")
     new_commits = commit_table(spark, scratch_folder(spark, "commits"))
@@ -177,6 +192,6 @@ def rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topics, then rebuild the readings table from that archive alone."""
     archive = forwarding.TopicArchive(spark, scratch_folder(spark, "archive"))
     _replayed(archive, data_dir)
-    ingest = _new_ingest(spark, FileBroker(archive.path), topics=None)
+    ingest = _new_ingest(spark, _backlog(spark, archive.path), topics=None)
     wait_for([ingest.start(EARLIEST, AVAILABLE_NOW)])
     return ingest.table.read().select(*READING.names)

@@ -1,5 +1,6 @@
 """Run a streaming job over recorded tables, to try it out or to rebuild its output."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -15,7 +16,8 @@ from thermotide.sources.brokers import FileBroker
 from thermotide.sources.files import Files, file_stream
 from thermotide.streaming.runtime import wait_for
 
-DEFAULT_SLICES = 3
+MIN_BATCHES = 3
+BATCH_ROWS_PER_CORE = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -51,28 +53,35 @@ def sliced_feed(table: DataFrame, slice_of: Column, slices: int) -> Feed:
     return Feed(table.sparkSession, f"{folder}/released", table.schema, waiting)
 
 
-def feed_in_place(table: DataFrame, path: str, batches: int = DEFAULT_SLICES) -> Feed | None:
+def batches_for(table: DataFrame) -> int:
+    """How many batches a replay takes: several, and enough for each to fit the cluster's memory."""
+    capacity = table.sparkSession.sparkContext.defaultParallelism * BATCH_ROWS_PER_CORE
+    return max(MIN_BATCHES, math.ceil(table.count() / capacity))
+
+
+def feed_in_place(table: DataFrame, path: str, batches: int) -> Feed | None:
     """The table at `path` in batches of its own files, without a copy; None if they are too few."""
     per_batch = len(table.inputFiles()) // batches
     options = {"maxFilesPerTrigger": str(per_batch)}
     return Feed(table.sparkSession, path, table.schema, options=options) if per_batch else None
 
 
-def message_feed(messages: DataFrame, slices: int = DEFAULT_SLICES) -> Feed:
+def message_feed(messages: DataFrame, slices: int) -> Feed:
     """Recorded messages in arrival order."""
     by_arrival = _even_slices(messages, F.unix_millis("msg_time"), slices)
     return sliced_feed(use_all_cores(messages, "msg_offset"), by_arrival, slices)
 
 
-def sample_feed(samples: DataFrame, slices: int = DEFAULT_SLICES) -> Feed:
+def sample_feed(samples: DataFrame, slices: int) -> Feed:
     """Recorded samples in the order of their devices' clocks."""
     return sliced_feed(samples, _even_slices(samples, F.col("time_ms"), slices), slices)
 
 
 def _even_slices(table: DataFrame, position: Column, slices: int) -> Column:
     shares = [index / slices for index in range(1, slices + 1)]
-    ends = table.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
-    return sum((F.when(position > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
+    ends = table.agg(F.percentile_approx(position, shares, 30 * slices)).first()[0] or []
+    boundaries = F.lit(ends[:-1]).cast("array<bigint>")
+    return F.size(F.filter(boundaries, lambda boundary: position > boundary))
 
 
 def replay(start: Callable[[], Iterable[StreamingQuery]], *feeds: Feed) -> None:

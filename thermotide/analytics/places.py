@@ -16,7 +16,7 @@ from thermotide.functions.temperature import extremes, is_nominal, merged_extrem
 from thermotide.functions.time import HOUR, period_index, seconds_between, utc_day
 from thermotide.operators import proximity
 from thermotide.operators.graph import connected_components, roots
-from thermotide.operators.joins import hashed_chunk, join_details, latest_match
+from thermotide.operators.joins import hashed_chunk, join_details, latest_match, never_broadcast
 from thermotide.operators.readings import device_series, hourly_means, positions
 from thermotide.scratch import materialize
 
@@ -48,15 +48,14 @@ def device_travel(readings: DataFrame, max_speed: float = 100) -> DataFrame:
     track = ["reading_time", *COORDINATES]
     fixes = readings.where(has_usable_coordinates()).select("device_id", *track)
     length = distance_m("previous_latitude", "previous_longitude", "latitude", "longitude")
+    elapsed = seconds_between("previous_reading_time", "reading_time")
     possible = F.col("speed") <= max_speed
     return (
         device_series()
         .with_neighbours(fixes, track)
         .where("latitude != previous_latitude OR longitude != previous_longitude")
         .withColumn("length", length)
-        .withColumn(
-            "speed", F.col("length") / seconds_between("previous_reading_time", "reading_time")
-        )
+        .withColumn("speed", F.col("length") / elapsed)
         .groupBy("device_id", utc_day("reading_time").alias("day"))
         .agg(
             F.count("*").alias("legs"),
@@ -244,12 +243,14 @@ def heat_events(readings: DataFrame, hot_above: float = 90) -> DataFrame:
     spell = F.col("hour") - F.row_number().over(Window.partitionBy(*cell).orderBy("hour"))
     hot = materialize(hot.withColumn("node", F.struct(*cell, spell.alias("spell"))), "hot-cells")
 
+    # Touching is mutual, so each cell looks west but not east.
     half_turn = 180 * CELLS_PER_DEGREE
     across_date_line = f"CASE WHEN cell_x = -{half_turn} THEN {half_turn - 1} END"
     around = (
         hot.selectExpr("node AS a", *cell, "explode(sequence(hour - 1, hour + 1)) AS hour")
         .withColumn("cell_y", F.expr("explode(sequence(cell_y - 1, cell_y + 1))"))
         .withColumn("cell_x", F.expr(f"explode(array(cell_x - 1, cell_x, {across_date_line}))"))
+        .transform(never_broadcast)
     )
     touches = around.join(hot.selectExpr("node AS b", "hour", *cell), ["hour", *cell])
     return (

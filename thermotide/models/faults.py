@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from thermotide.functions.time import HOUR, instant, period_index
 from thermotide.models.health import COUNTERS, hourly_health
+from thermotide.operators.joins import never_broadcast
 from thermotide.operators.layout import in_fixed_layout
 from thermotide.operators.series import Series
 from thermotide.scratch import materialize, write_table
@@ -86,6 +87,7 @@ def inspection_features(inspections: DataFrame, readings: DataFrame) -> DataFram
         visits.select(*visit)
         .distinct()
         .selectExpr("*", days)
+        .transform(never_broadcast)
         .join(history, ["device_id", "day"])
         .withColumn("age", F.col("visit_hour") - F.col("hour"))
         .groupBy(*visit)

@@ -19,6 +19,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= int(limit)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have exploded rows joined by a shuffle: the planner sizes them as before the explosion."""
+    return rows.hint("merge")
+
+
 def hashed_chunk(column: str, chunks: int = 1024) -> Column:
     """A `chunk` for facts that have no time or offset to split them by."""
     return F.pmod(F.xxhash64(column), chunks)

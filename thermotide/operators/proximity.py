@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.functions.geo import AXES
+from thermotide.operators.joins import never_broadcast
 from thermotide.scratch import materialize
 
 # Covers the rounding of Cartesian coordinates, which is near a nanometre.
@@ -78,7 +79,8 @@ def nearest_candidates(points: DataFrame, wanted: int, limit: float, slack: floa
     )
     farthest_corner = _length("greatest({0} - min_{0}, max_{0} - {0})")
     searches = (
-        placed.join(full_cubes, ["side", "cube"], "left")
+        never_broadcast(placed)
+        .join(full_cubes, ["side", "cube"], "left")
         .groupBy("point")
         .agg(F.least(F.min(farthest_corner) + slack + ROUNDING_M, F.lit(sides[0])).alias("reach"))
         .select(
@@ -89,7 +91,7 @@ def nearest_candidates(points: DataFrame, wanted: int, limit: float, slack: floa
         )
     )
     return (
-        _with_cubes_in_reach(searches, "reach", "side")
+        never_broadcast(_with_cubes_in_reach(searches, "reach", "side"))
         .join(placed.selectExpr("side", "cube", "point AS there"), ["side", "cube"])
         .where(_length("here.{0} - there.{0}") <= F.col("reach"))
         .select("here", "there")
@@ -110,11 +112,13 @@ def pairs_within(points: DataFrame, name: str, radius: float, block: int = 1000)
     )
     visitors = (
         _with_cubes_in_reach(placed, reach, reach)
+        .transform(never_broadcast)
         .join(blocks, "cube")
         .selectExpr("cube", "explode(sequence(0L, blocks - 1)) AS block", "point AS here")
     )
     return (
-        visitors.join(residents, ["cube", "block"])
+        never_broadcast(visitors)
+        .join(residents, ["cube", "block"])
         .where(f"here.{name} < there.{name}")
         .where(_length("here.{0} - there.{0}") <= reach)
         .select("here", "there")
@@ -141,6 +145,7 @@ def linked_cubes(points: DataFrame, radius: float, direct_limit: int = 4096) ->
     pairs = (
         boxes.selectExpr("cube AS a", "box AS box_a", f"explode(array({literals})) AS step")
         .select("a", "box_a", _cube_at("a.{0} + step.{0}").alias("b"))
+        .transform(never_broadcast)
         .join(boxes.toDF("b", "box_b"), "b")
     )
     gap = _length("greatest(box_a.min_{0} - box_b.max_{0}, box_b.min_{0} - box_a.max_{0}, 0)")

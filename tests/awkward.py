@@ -175,6 +175,8 @@ def _messages(random: Random) -> list[tuple]:
         send(envelope("a", 40, at(seconds=second), random.choice([*PLACES, (None, None)])), now)
     for time_ms in (EARLIEST_MS, -1500, -1000, -400, 0, 999, LATEST_MS):
         send(envelope("clock", random.randint(0, 130), time_ms), now)
+    for time in (at("1969-12-31 22:30"), at("1970-01-01", -0.001)):
+        send(envelope("clock", 5, time), time)
     for payload in BROKEN_PAYLOADS * 2:
         send(payload, at("2018-06-05", random.randrange(200_000)))
     send(b"not a reading", now + timedelta(hours=3))

@@ -154,6 +154,21 @@ def test_a_clock_years_ahead_is_set_aside_and_closes_no_window(spark, tmp_path):
     assert_rows(job.untimely().select("msg_offset", "reading_time"), [(0, times[0])])
 
 
+def test_closed_windows_leave_the_state(spark, tmp_path):
+    times = [at(seconds=86_400 * day) for day in range(4)]
+    sent = [message(n, envelope("a", n, time), time) for n, time in enumerate(times)]
+    feed = sliced_feed(frame(spark, sent, MESSAGE), F.col("msg_offset"), len(sent))
+    job, queries = dashboards.SlidingExtremes(spark, str(tmp_path)), []
+
+    def start():
+        queries[:] = job.start(feed.stream(), AVAILABLE_NOW)
+        return queries
+
+    replay(start, feed)
+    assert job.result().count() == 4 * len(sent)
+    assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 4 * 2
+
+
 def test_a_sample_is_outstanding_until_its_message_is_read(spark, tmp_path):
     samples = sample_feed(frame(spark, [("a", 5, None, millis(at()))], SAMPLE), slices=1)
     samples.release(0)

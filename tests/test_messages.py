@@ -30,7 +30,7 @@ def place(row: dict) -> tuple:
     return tuple(row[name] for name in PLACE)
 
 
-def judge(document: object) -> tuple[str | None, tuple]:
+def classify(document: object) -> tuple[str | None, tuple]:
     """An envelope's reason for rejection and its reading, worked out without Spark."""
 
     def field(parent: dict | None, name: str, *types: type):
@@ -90,7 +90,7 @@ def test_quarantine_lists_every_reject_with_its_reason(spark, data_dir):
     expected = []
     for row in read_rows(data_dir, "sensor_messages"):
         raw = row["msg_value"]
-        if reason := judge(document_of(raw))[0]:
+        if reason := classify(document_of(raw))[0]:
             expected.append((*place(row), reason, text(raw), None if raw is None else len(raw)))
     assert_rows(queries.quarantine_rejects(spark, data_dir), expected)
 
@@ -99,11 +99,11 @@ def test_recovery_saves_what_a_plain_repair_saves(spark, data_dir):
     expected = []
     for row in read_rows(data_dir, "sensor_messages"):
         document = document_of(row["msg_value"])
-        if judge(document)[0] == "corrupt":
+        if classify(document)[0] == "corrupt":
             for index, candidate in enumerate(
                 document if isinstance(document, list) else [document]
             ):
-                reason, reading = judge(repair(candidate))
+                reason, reading = classify(repair(candidate))
                 if reason is None:
                     expected.append((*place(row), index, *reading))
     assert expected

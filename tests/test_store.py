@@ -4,11 +4,13 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from tests.compare import assert_rows, rows_of
 from tests.rows import at, envelope, frame, message, reading
 from thermotide.jobs import lifecycle, migration, upserts
+from thermotide.jobs.quarantine import split_messages
 from thermotide.jobs.reports import run_device_reports, run_sql_reports
 from thermotide.operators.messages import valid_messages
 from thermotide.schemas import LEGACY_READING, MESSAGE, READING, WRITE
@@ -115,6 +117,21 @@ def test_a_merge_that_died_halfway_can_be_run_again(
     assert_rows(store.read(), STORED + added)
 
 
+def test_tasks_that_fail_after_writing_some_rows_leave_no_copies(spark, tmp_path):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("failure made up for the test")
+
+    sent = [message(n, envelope("a", n, at(seconds=n)) if n % 3 else None) for n in range(30)]
+    flaky = frame(spark, sent, MESSAGE).mapInArrow(fail_first_attempt, MESSAGE)
+    split = split_messages(flaky, f"{tmp_path}/split")
+    assert (split.readings.count(), split.quarantine.count()) == (20, 10)
+    table = live_store(spark, f"{tmp_path}/readings")
+    table.upsert(valid_messages(flaky))
+    assert table.versions.read().count() == 20
+
+
 def test_rows_added_after_an_interrupted_swap_are_not_swapped_away(spark, store, monkeypatch):
     replacement, added = reading("a", 50, at()), reading("b", 1, at())
     with monkeypatch.context() as patch:

@@ -35,10 +35,10 @@ def split_messages(messages: DataFrame, folder: str) -> Sorted:
     """
     spark = messages.sparkSession
     verdict = F.expr("IF(reason IS NULL, 'accepted', 'rejected')")
-    judged = without_accepted_bytes(validate(messages)).withColumn("verdict", verdict)
-    write_once(spark, folder, judged.write.partitionBy("verdict").parquet)
+    checked = without_accepted_bytes(validate(messages)).withColumn("verdict", verdict)
+    write_once(spark, folder, checked.write.partitionBy("verdict").parquet)
 
-    written = spark.read.schema(judged.schema).parquet(folder)
+    written = spark.read.schema(checked.schema).parquet(folder)
     found, expected = written.count(), messages.count()
     if found != expected:
         raise RuntimeError(f"{folder} accounts for {found} of {expected} messages")

@@ -20,7 +20,7 @@ AREAS = (messages, store, reports, audits, series, places, streams, models)
 # Views that several definitions build on, each after those that it uses.
 _VIEWS = (
     "parsed_messages",
-    "judged_messages",
+    "checked_messages",
     "valid_messages",
     "resolved_readings",
     "winning_writes",

@@ -5,6 +5,6 @@ WITH winners AS (
 )
 SELECT topic, partition_id, count(won) AS stored, count(*) - count(won) - count(reason) AS superseded,
        count(reason) AS rejected, max(msg_offset) + 1 AS next_offset
-FROM judged_messages
+FROM checked_messages
 LEFT JOIN winners USING (topic, partition_id, msg_offset)
 GROUP BY ALL

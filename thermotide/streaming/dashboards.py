@@ -1,6 +1,6 @@
 """Tables that follow the topics: reports, latest values, windows, sessions and reject rates."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +27,20 @@ from thermotide.streaming.runtime import (
 from thermotide.streaming.state import StateTable
 
 
+def _by_window(rows: DataFrame, window: Column, key: str, open_for: int) -> GroupedData:
+    """Group by `key` and `window_start`, forgetting windows `open_for` seconds behind the newest.
+
+    Spark's watermark begins at 1970, so any window before that is treated as ending just after it.
+    """
+    closes_at = F.greatest("window.end", F.timestamp_seconds(F.lit(1)))
+    return (
+        rows.withColumn("window", window)
+        .withColumns({"window_start": F.col("window.start"), "closes_at": closes_at})
+        .withWatermark("closes_at", f"{open_for} seconds")
+        .groupBy(key, "window_start", "closes_at")
+    )
+
+
 class LiveDeviceReport(StreamJob):
     """Each device's daily extremes and count, in agreement with the keyed table.
 
@@ -130,7 +144,7 @@ class SlidingExtremes(StreamJob):
         super().__init__(spark, folder)
         self._window = F.window("event_time", f"{length} seconds", f"{slide} seconds")
         self._is_timely = delay_ms().between(-1000 * max_lead, 1000 * max_delay)
-        self._watermark = f"{max_delay + max_lead + 1} seconds"
+        self._open_for = max_delay + max_lead + length
         self.windows = ResultTable(
             spark,
             f"{folder}/windows",
@@ -144,13 +158,11 @@ class SlidingExtremes(StreamJob):
         self, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL
     ) -> list[StreamingQuery]:
         valid = valid_messages(messages)
-        windows = (
-            valid.where(self._is_timely)
-            .select("device_id", "temperature", F.timestamp_millis("time_ms").alias("event_time"))
-            .withWatermark("event_time", self._watermark)
-            .groupBy("device_id", self._window)
-            .agg(F.count("*").alias("messages"), *extremes())
-            .withColumn("window_start", F.col("window.start"))
+        timely = valid.where(self._is_timely).select(
+            "device_id", "temperature", F.timestamp_millis("time_ms").alias("event_time")
+        )
+        windows = _by_window(timely, self._window, "device_id", self._open_for).agg(
+            F.count("*").alias("messages"), *extremes()
         )
         untimely = valid.where(~self._is_timely).select(*READING.names, *RECEIPT.names)
         side = untimely.writeStream.format("parquet").option("path", f"{self.folder}/untimely")
@@ -242,14 +254,14 @@ class DeviceSessions(StreamJob):
 class RejectRate(StreamJob):
     """Each topic's rejected messages by hour and reason, with an alert above `alert_percent`.
 
-    An hour leaves the state once the broker's clock is `lateness` past it, which also allows for
-    partitions that are read at different paces.
+    An hour leaves the state once the broker's clock is `lateness` seconds past it, which also
+    allows for partitions that are read at different paces.
     """
 
     needs_arrival_order = True
 
     def __init__(
-        self, spark: SparkSession, folder: str, alert_percent: int = 10, lateness: str = "7 days"
+        self, spark: SparkSession, folder: str, alert_percent: int = 10, lateness: int = 7 * DAY
     ):
         super().__init__(spark, folder)
         self._alert_percent = alert_percent
@@ -266,19 +278,14 @@ class RejectRate(StreamJob):
     def start(
         self, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL
     ) -> list[StreamingQuery]:
-        hours = (
-            validate(messages)
-            .select("topic", "msg_time", "reason")
-            .withWatermark("msg_time", self._lateness)
-            .groupBy("topic", F.window("msg_time", "1 hour"))
-            .agg(
-                F.count("*").alias("messages"),
-                *(F.count_if(F.col("reason") == reason).alias(reason) for reason in REJECT_REASONS),
-                (F.count("reason") / F.count("*")).alias("reject_share"),
-                (F.count("reason") * 100 > F.count("*") * self._alert_percent).alias("alert"),
-            )
-            .withColumn("hour_start", F.col("window.start"))
+        verdicts = validate(messages).select("topic", "msg_time", "reason")
+        hours = _by_window(verdicts, F.window("msg_time", "1 hour"), "topic", self._lateness).agg(
+            F.count("*").alias("messages"),
+            *(F.count_if(F.col("reason") == reason).alias(reason) for reason in REJECT_REASONS),
+            (F.count("reason") / F.count("*")).alias("reject_share"),
+            (F.count("reason") * 100 > F.count("*") * self._alert_percent).alias("alert"),
         )
+        hours = hours.withColumnRenamed("window_start", "hour_start")
         return self._for_each_batch(hours, self.hours.upsert, interval)
 
     def result(self) -> DataFrame:

@@ -238,6 +238,13 @@ def test_compaction_keeps_the_winners_and_their_rank(spark, tmp_path):
     assert table.versions.read().count() == 1
     send(2)
     assert_rows(table.read().select("temperature"), [(3,)])
+    with pytest.raises(ValueError, match="columns"):
+        day_store(spark, table.versions.path)
+
+
+def test_a_path_that_would_be_read_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="glob"):
+        day_store(spark, f"{tmp_path}/store[1]")
 
 
 def test_write_once_trusts_no_half_written_folder(spark, tmp_path):

@@ -55,6 +55,7 @@ def _limits(count: int, total: int, squares: int, deviations: int) -> tuple[int,
 
 @runs_in_tasks
 def _peel(values: list[int], weights: list[int], deviations: int) -> tuple:
+    """One device's `_PEELED` figures. What is kept is always a slice of the sorted values."""
     sums = [[0, *accumulate(w * v**power for v, w in zip(values, weights))] for power in range(3)]
     start, stop, passes = 0, len(values), 0
     while True:
@@ -84,6 +85,8 @@ def _peeled_in_tasks(histogram: DataFrame, deviations: int) -> DataFrame:
 
 
 def _peeled_in_passes(histogram: DataFrame, devices: DataFrame, deviations: int) -> list[DataFrame]:
+    """The devices that each pass finishes. Between passes a device is just its two limits."""
+
     @F.pandas_udf("floor bigint, ceiling bigint")
     def limits(counts: pd.Series, totals: pd.Series, squares: pd.Series) -> pd.DataFrame:
         rows = [_limits(*map(int, sums), deviations) for sums in zip(counts, totals, squares)]

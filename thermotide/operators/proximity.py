@@ -28,10 +28,12 @@ def _each_axis(template: str, separator: str = ", ") -> str:
 
 
 def _length(template: str) -> Column:
+    """The length of the vector whose component along each axis `template` gives."""
     return F.expr(f"sqrt({_each_axis(f'pow({template}, 2)', ' + ')})")
 
 
 def _cube_at(index: str) -> Column:
+    """The cube whose number along each axis the template `index` gives."""
     return F.expr(f"struct({_each_axis(index + ' AS {0}')})")
 
 
@@ -167,6 +169,7 @@ def linked_cubes(points: DataFrame, radius: float, direct_limit: int = 4096) ->
 
 
 def _boxes(points: DataFrame, side: float) -> DataFrame:
+    """Each occupied cube's `box`: its number of points, one of them, and their bounds."""
     sample = F.min(F.struct(*AXES)).alias("sample")
     boxes = points.groupBy(cube(side).alias("cube")).agg(
         F.count("*").alias("size"), sample, *_bounding_box()
@@ -175,6 +178,7 @@ def _boxes(points: DataFrame, side: float) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, points: DataFrame, side: float, radius: float) -> DataFrame:
+    """The links that comparing the points of these small pairs of boxes proves."""
     members = points.select(cube(side), F.struct(*AXES))
     pairs = pairs.selectExpr("a", "b", "box_a.cube AS cube_a", "box_b.cube AS cube_b")
     for end in "ab":
@@ -183,6 +187,7 @@ def _compared(pairs: DataFrame, points: DataFrame, side: float, radius: float) -
 
 
 def _halved(pairs: DataFrame, smaller_boxes: DataFrame) -> DataFrame:
+    """Each pair of boxes as the pairs of their occupied eighths, still under its own link."""
     children = smaller_boxes.select(_cube_at("shiftright(cube.{0}, 1)"), "box")
     pairs = pairs.selectExpr("a", "b", "box_a.cube AS cube_a", "box_b.cube AS cube_b")
     for end in "ab":

@@ -99,7 +99,8 @@ class FileBroker:
 
     Recorded messages keep the place that their broker gave them. Messages published here have
     none, so each of their files counts as a partition and its row numbers as offsets. That needs
-    no coordination between writers and never changes afterwards.
+    no coordination between writers and never changes afterwards. A folder that a stream publishes
+    to belongs to that stream, because readers then go by the stream's log of files.
     """
 
     path: str

@@ -56,11 +56,9 @@ class DayTable:
         files = Files(self.spark, self.path)
         for folder in files.matching(f"{self.path}/{DAY_COLUMN}=*"):
             for part in files.matching(f"{folder}/*.parquet"):
-                found = self.spark.read.parquet(part).columns
-                if found != self.schema.names:
-                    raise ValueError(
-                        f"{self.path} has the columns {found}, not {self.schema.names}"
-                    )
+                found, expected = self.spark.read.parquet(part).columns, self.schema.names
+                if set(found) != set(expected):
+                    raise ValueError(f"{self.path} has the columns {found}, not {expected}")
                 return
 
     def append(self, rows: DataFrame) -> None:

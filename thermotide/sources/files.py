@@ -17,6 +17,9 @@ class Files:
     """The Hadoop file system that holds a location."""
 
     def __init__(self, spark: SparkSession, location: str):
+        # Spark writes to such a path as it is spelt, but reads it as a pattern.
+        if set(location) & set("*?[]{}"):
+            raise ValueError(f"a table's path cannot hold glob characters: {location}")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 

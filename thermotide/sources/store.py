@@ -35,7 +35,9 @@ class ReadingsSink(Protocol):
 
 def day_store(spark: SparkSession, path: str) -> DayTable:
     """The store at rest: five columns, one row per device and second, readable by any tool."""
-    return DayTable(spark, path, READING, "reading_time")
+    store = DayTable(spark, path, READING, "reading_time")
+    store.check_columns()
+    return store
 
 
 def live_store(

@@ -30,20 +30,26 @@ def hashed_chunk(column: str, chunks: int = 1024) -> Column:
 
 
 def join_details(
-    facts: DataFrame, details: DataFrame, key: Sequence[str], chunk: Column
+    facts: DataFrame,
+    details: DataFrame,
+    key: Sequence[str],
+    chunk: Column | None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of a large table with a few rows of details per key.
+    """Inner, left, semi or anti join of a large table with a few rows of details per key.
 
     Details that prove small are broadcast, and the facts stay where they are. Otherwise a key's
     details are copied to each `chunk` in which it has facts, and the join is on both, so that no
-    task gets more of a key than one chunk.
+    task gets more of a key than one chunk. A key that identifies its fact needs no chunk.
     """
     details = materialize(details, "details")
     if fits_broadcast(details):
-        return facts.join(F.broadcast(details), list(key))
+        return facts.join(F.broadcast(details), list(key), how)
+    if chunk is None:
+        return facts.join(never_broadcast(details), list(key), how)
     chunked = facts.withColumn("_chunk", chunk)
-    copies = chunked.select(*key, "_chunk").distinct().join(details, list(key))
-    return chunked.join(copies, [*key, "_chunk"]).drop("_chunk")
+    copies = chunked.select(*key, "_chunk").distinct().join(never_broadcast(details), list(key))
+    return chunked.join(never_broadcast(copies), [*key, "_chunk"], how).drop("_chunk")
 
 
 def latest_match(

@@ -6,8 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotide.llm.bpe import decode_documents, encode_documents, read_ranks
+from thermotide.llm.decontamination import find_contamination
+from thermotide.llm.fingerprints import fingerprint_documents
 from thermotide.llm.language import identify_languages, train_languages
+from thermotide.llm.licenses import scan_licenses
 from thermotide.llm.lines import remove_repeated_lines
+from thermotide.llm.main_text import extract_main_text
+from thermotide.llm.repeats import remove_repeats
 from thermotide.llm.secret_scan import scan_secrets
 from thermotide.llm.simhash import near_duplicate_groups
 from thermotide.operators.layout import use_all_cores
@@ -88,3 +93,35 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three lines that occurred before."""
     return remove_repeated_lines(load(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a test item of the benchmark, and which it covers best."""
+    benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return find_contamination(load(spark, data_dir, "documents"), benchmark)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's invertible sketch of its paragraphs."""
+    return fingerprint_documents(load(spark, data_dir, "documents"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes, with a digest of the rest."""
+    return remove_repeats(load(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's main text."""
+    return extract_main_text(load(spark, data_dir, "pages"))
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses, with the span and coverage of every match."""
+    return scan_licenses(load(spark, data_dir, "documents"))

@@ -70,13 +70,16 @@ class Encoder:
                 position -= len(tokens.pop())
                 continue
             token = piece[position : position + untried[position].pop()]
-            if not tokens or self._compatible(tokens[-1], token):
+            if self._compatible(tokens[-1] if tokens else "", token):
                 tokens.append(token)
                 position += len(token)
         return tokens
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the two tokens' bytes, lowest rank first, ends in just these tokens."""
+        """Whether merging the tokens' bytes, lowest rank first, ends in just these tokens.
+
+        A piece's first token has an empty `left`. It too may be one that merging never forms.
+        """
         rank_of = self._ranks.get
         parts = list(left + right)
         ranks = [rank_of(first + second, MAX_VOCABULARY) for first, second in zip(parts, parts[1:])]
@@ -88,7 +91,7 @@ class Encoder:
                 ranks[at] = rank_of(parts[at] + parts[at + 1], MAX_VOCABULARY)
             if at:
                 ranks[at - 1] = rank_of(parts[at - 1] + parts[at], MAX_VOCABULARY)
-        return parts == [left, right]
+        return parts == ([left, right] if left else [right])
 
 
 def encode_documents(

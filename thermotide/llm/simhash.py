@@ -165,10 +165,10 @@ def _spanning_links(
     links = []
     labels = np.arange(len(probes))
     for node, near in bk_tree.search(values, parents, edges, probes, radius):
-        found = labels[near]
-        least = found.min()
-        for label in {least, *found[found != least]}:
-            labels[labels == label] = least
-            if probes[label] != values[node]:
-                links.append((values[node], probes[label]))
+        joined = labels[near[0]]
+        while near.size:
+            labels[labels == labels[near[0]]] = joined
+            if probes[near[0]] != values[node]:
+                links.append((values[node], probes[near[0]]))
+            near = near[labels[near] != joined]
     return (links,)

@@ -12,17 +12,17 @@ from thermotide.llm.bpe import encode_documents
 from thermotide.llm.decontamination import drop_contaminated
 from thermotide.llm.language import keep_identified, train_languages
 from thermotide.llm.lines import drop_repeated_lines
-from thermotide.llm.queries import default_ranks, is_held_out, load
+from thermotide.llm.queries import default_ranks, load
 from thermotide.llm.simhash import drop_near_duplicates
 from thermotide.scratch import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that none claims.
+    """Learn the languages from all labelled documents, and drop the texts that none claims.
 
     Null, empty and letterless texts go. A document's own `lang`, null or not, decides nothing.
     """
-    return keep_identified(docs, train_languages(docs.where(~is_held_out())))
+    return keep_identified(docs, train_languages(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

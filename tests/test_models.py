@@ -256,6 +256,33 @@ def test_planted_odd_days_rank_first_and_for_the_right_reason(spark):
     )
 
 
+def test_an_outage_is_charged_to_its_own_days(spark):
+    silent = {"until_midnight": range(9 * 96 + 24, 10 * 96), "all_day": range(9 * 96, 10 * 96)}
+    rows = [
+        reading(device, 60 + step % 2, at("2018-05-27", 900 * step))
+        for device, outage in silent.items()
+        for step in range(14 * 96)
+        if step not in outage
+    ]
+    rows.append(reading("all_day", 60, at("1970-01-01")))
+    scored = unusual_days.score_unusual_days(frame(spark, rows, READING))
+    assert scored.count() == 2 * 14 + 1
+    assert_rows(
+        scored.where("score > 1").select("device_id", "day", "readings", "reason", "fleet_rank"),
+        [("all_day", DAY, 0, "gaps", 1), ("until_midnight", DAY, 24, "gaps", 2)],
+    )
+
+
+def test_clustering_goes_on_until_centres_are_means(spark, medium_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(clusters, "_ITERATIONS_BEFORE_CHECK", 1)
+    readings = load_readings(spark, medium_dir)
+    assigned = clusters.cluster_devices(readings, f"{tmp_path}/centres")
+    members = assigned.join(clusters.device_profiles(readings), "device_id").collect()
+    for cluster, centre in spark.read.parquet(f"{tmp_path}/centres").collect():
+        profiles = [row.profile for row in members if row.cluster == cluster]
+        assert np.allclose(np.mean(profiles, axis=0), centre)
+
+
 def test_sample_is_even_weighted_and_independent_of_layout(spark, medium_dir):
     sample = rows_of(reports.sample_readings_per_device(spark, medium_dir))
     devices = by_device(read_rows(medium_dir, "sensor_readings"))

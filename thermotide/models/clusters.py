@@ -1,6 +1,7 @@
 """Groups of devices with a similar day, which can share alert limits."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +15,8 @@ from thermotide.scratch import materialize, write_table
 
 PARTS_OF_DAY = 6
 _MAX_SEEDS = 20
+_ITERATIONS_BEFORE_CHECK = 100
+_SETTLED = 1e-9
 
 
 def device_profiles(readings: DataFrame) -> DataFrame:
@@ -43,11 +46,7 @@ def cluster_devices(
 
 def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     """Give each profile, such as a new device's, the nearest of a few written centres."""
-    choices = [
-        F.struct(_distance(row.centre).alias("distance"), F.lit(row.cluster).alias("cluster"))
-        for row in centres.collect()
-    ]
-    nearest = F.array_min(F.array(*choices).cast("array<struct<distance: double, cluster: int>>"))
+    nearest = _nearest({row.cluster: row.centre for row in centres.collect()})
     return profiles.withColumn("nearest", nearest).selectExpr(
         "device_id",
         "nearest.cluster",
@@ -56,6 +55,14 @@ def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
+def _nearest(centres: Mapping[int, Sequence[float]]) -> Column:
+    choices = [
+        F.struct(_distance(centre).alias("distance"), F.lit(cluster).alias("cluster"))
+        for cluster, centre in centres.items()
+    ]
+    return F.array_min(F.array(*choices).cast("array<struct<distance: double, cluster: int>>"))
+
+
 def _distance(centre: Sequence[float]) -> Column:
     squares = (f"pow(profile[{index}] - {value!r}D, 2)" for index, value in enumerate(centre))
     return F.sqrt(F.expr(" + ".join(squares)))
@@ -69,9 +76,27 @@ def _fit_centres(profiles: DataFrame, clusters: int, seed: int) -> list[list[flo
     training = in_fixed_layout(profiles, "device_id", profiles.count())
     training = training.select(array_to_vector("profile").alias("features"))
     for attempt in range(_MAX_SEEDS):
-        kmeans = KMeans(k=clusters, seed=seed + attempt, tol=1e-7, maxIter=500)
+        kmeans = KMeans(k=clusters, seed=seed + attempt, tol=1e-7, maxIter=_ITERATIONS_BEFORE_CHECK)
         model = kmeans.fit(training)
         sizes = model.summary.clusterSizes
         if len(sizes) == clusters and all(sizes):
-            return sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
+            centres = _settled(profiles, [centre.tolist() for centre in model.clusterCenters()])
+            if len(centres) == clusters:
+                return sorted(centres, key=sum)
     raise RuntimeError(f"k-means left a cluster empty for {_MAX_SEEDS} seeds in a row")
+
+
+def _settled(profiles: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    """Go on until every centre is the mean of the profiles nearest to it, or one has none.
+
+    Each step lowers the squared distances, so this ends; after a converged fit, at once.
+    """
+    mean = F.array(*(F.avg(F.col("profile")[index]) for index in range(PARTS_OF_DAY)))
+    while True:
+        members = profiles.groupBy(_nearest(dict(enumerate(centres)))["cluster"])
+        means = [centre for _, centre in sorted(members.agg(mean).collect())]
+        if len(means) < len(centres):
+            return means
+        if max(map(math.dist, means, centres)) <= _SETTLED:
+            return centres
+        centres = means

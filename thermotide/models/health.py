@@ -25,9 +25,10 @@ COUNTERS = {
 
 
 def hourly_health(readings: DataFrame) -> DataFrame:
-    """The `COUNTERS` per device and `hour`, and the `longest_pause` before a reading, up to a day.
+    """The `COUNTERS` per device and `hour`. An hour's row depends on no later reading.
 
-    An hour's row depends on no later reading.
+    It also has the `longest_pause` before a reading that is not its day's first, and the seconds
+    of the day at which its `first` and `last` readings fall.
     """
     values = readings.select(
         "device_id",
@@ -36,6 +37,7 @@ def hourly_health(readings: DataFrame) -> DataFrame:
         F.when(is_nominal(), F.col("temperature")).alias("value"),
     )
     pause = seconds_between("previous_reading_time", "reading_time")
+    of_day = F.pmod(F.unix_seconds("reading_time"), DAY)
     return (
         device_series()
         .with_neighbours(values, ["reading_time", "value"], skip_nulls=True)
@@ -43,6 +45,8 @@ def hourly_health(readings: DataFrame) -> DataFrame:
         .groupBy("device_id", period_index("reading_time", HOUR).alias("hour"))
         .agg(
             *(F.expr(f"{total} AS {name}") for name, total in COUNTERS.items()),
-            F.max(F.when(pause > DAY, DAY).otherwise(pause)).alias("longest_pause"),
+            F.max(F.when(pause <= of_day, pause)).alias("longest_pause"),
+            F.min(of_day).alias("first"),
+            F.max(of_day).alias("last"),
         )
     )

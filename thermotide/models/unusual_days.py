@@ -1,8 +1,9 @@
 """How unusual each day of a device is, measured against that device's other days."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermotide.functions.time import DAY
 from thermotide.models.health import hourly_health
 from thermotide.operators.joins import hashed_chunk, join_details
 from thermotide.operators.series import Series
@@ -14,7 +15,7 @@ ASPECTS = {
     "level": ("avg(excess)", 1.5),
     "shape": ("stddev_samp(excess)", 1.0),
     "noise": ("log(0.1 + try_divide(sum(movement), sum(steps)))", 0.2),
-    "gaps": ("log(max(longest_pause))", 0.35),
+    "gaps": ("max(longest_pause)", 0.35),
     "dropouts": ("1 - sum(good) / sum(readings)", 0.05),
 }
 
@@ -22,7 +23,7 @@ ASPECTS = {
 _MAD_TO_SIGMA = 1.4826
 
 
-def score_unusual_days(readings: DataFrame) -> DataFrame:
+def score_unusual_days(readings: DataFrame, longest_outage: int = 31) -> DataFrame:
     """One row per device and UTC day, with a `score`, its main `reason` and two ranks.
 
     A device's usual day is its median for each hour of the clock. `level` is how far a day lies
@@ -31,6 +32,10 @@ def score_unusual_days(readings: DataFrame) -> DataFrame:
     scored in robust standard deviations from the device's median day, and `score` is the length of
     that vector. Medians keep the odd days from defining what is normal, but they need a few days
     to go by, so `days_observed` is given too.
+
+    A pause is split at midnight and each day is charged its own share, so a wholly silent day gets
+    a row as well. More than `longest_outage` silent days in a row are taken for a wrong clock or a
+    retirement rather than an outage, like the time before the first reading and after the last.
     """
     device = Window.partitionBy("device_id")
     usual = F.median("mean").over(Window.partitionBy("device_id", F.pmod("hour", 24)))
@@ -41,13 +46,20 @@ def score_unusual_days(readings: DataFrame) -> DataFrame:
         .groupBy("device_id", F.expr("date_from_unix_date(int(floor(hour / 24))) AS day"))
         .agg(
             F.sum("readings").alias("readings"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
             *(F.expr(f"{measure} AS {name}") for name, (measure, _) in ASPECTS.items()),
         )
+        .transform(_with_outages, longest_outage)
     )
-    departures = {name: F.col(name) - F.median(name).over(device) for name in ASPECTS}
+
+    def usually(value: Column) -> Column:
+        return F.median(F.when(F.col("readings") > 0, value)).over(device)
+
+    departures = {name: F.col(name) - usually(F.col(name)) for name in ASPECTS}
     aspect_scores = {}
     for name, (_, least) in ASPECTS.items():
-        spread = F.greatest(_MAD_TO_SIGMA * F.median(F.abs(name)).over(device), F.lit(least))
+        spread = F.greatest(_MAD_TO_SIGMA * usually(F.abs(name)), F.lit(least))
         aspect_scores[f"{name}_score"] = F.coalesce(F.round(F.col(name) / spread, 4), F.lit(0.0))
     length = F.sqrt(sum(F.pow(name, 2) for name in aspect_scores))
     strongest = F.greatest(
@@ -55,7 +67,8 @@ def score_unusual_days(readings: DataFrame) -> DataFrame:
     )
     scored = (
         days.withColumns(departures)
-        .withColumns({**aspect_scores, "days_observed": F.count("*").over(device)})
+        .withColumns(aspect_scores)
+        .withColumn("days_observed", F.count_if(F.col("readings") > 0).over(device))
         .withColumn("score", F.round(length, 3))
         .withColumn("reason", F.when(F.col("score") > 0, strongest["aspect"]))
         .withColumn("device_rank", F.rank().over(device.orderBy(F.desc("score"))))
@@ -64,6 +77,29 @@ def score_unusual_days(readings: DataFrame) -> DataFrame:
     return _with_fleet_rank(materialize(scored, "unusual-days"))
 
 
+def _with_outages(days: DataFrame, longest_outage: int) -> DataFrame:
+    """Add the silent days, and make `gaps` the log of a day's longest share of any pause."""
+    by_day = Window.partitionBy("device_id").orderBy("day")
+    before = F.date_diff("day", F.lag("day").over(by_day)) - 1
+    after = F.date_diff(F.lead("day").over(by_day), "day") - 1
+    longest = F.greatest(
+        "gaps",
+        F.when(before <= longest_outage, F.col("first")),
+        F.when(after <= longest_outage, DAY - F.col("last")),
+    )
+    silent_days = F.when(after <= longest_outage, after).otherwise(0)
+    heard = F.col("step") == 0
+    measures = {name: F.when(heard, F.col(name)) for name in ASPECTS}
+    measures["gaps"] = F.log(measures["gaps"].otherwise(DAY))
+    measures["readings"] = F.when(heard, F.col("readings")).otherwise(0)
+    return (
+        days.withColumns({"gaps": longest, "silent_days": silent_days})
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "silent_days")))
+        .withColumns({**measures, "day": F.date_add("day", "step")})
+        .drop("first", "last", "silent_days", "step")
+    )
+
+
 def _with_fleet_rank(scored: DataFrame) -> DataFrame:
     """Rank all device-days through a count per score, so that they are never sorted as one."""
     series = Series([], ["score"], F.floor("score"))

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.rows import at, frame
+from thermotide.functions.ranges import covering_ranges
 from thermotide.operators import proximity
 from thermotide.operators.graph import connected_components, roots
 from thermotide.operators.joins import BROADCAST_LIMIT_SETTING, join_details, latest_match
 from thermotide.operators.keys import conform, latest_per_key
 from thermotide.operators.medians import middle_values
-from thermotide.operators.series import Series
+from thermotide.operators.series import RANGE, Series
 from thermotide.schemas import READING
 
 POINT = "name int, x double, y double, z double, weight bigint"
@@ -60,7 +61,7 @@ def test_a_series_with_too_large_or_too_many_chunks_is_cut_anew(series_rows, chu
     sizes = rows.groupBy("key", series.chunk).count()
     assert max(size for *_, size in rows_of(sizes)) <= 40 and sizes.count() <= 40
     assert_rows(
-        series.with_neighbours(rows, ["value"]),
+        series.with_neighbours(rows, ["value"]).drop(RANGE),
         rows_of(series_rows.selectExpr("*", "lag(value) OVER (PARTITION BY key ORDER BY step)")),
     )
 
@@ -174,6 +175,30 @@ def test_candidates_grow_in_proportion_to_a_crowd(spark):
     assert pairs.count() < 60 * len(crowd)
 
 
+@pytest.mark.parametrize("named_by_place", [False, True])
+def test_pairs_in_a_tight_crowd_hold_the_first_names_and_grow_with_it(spark, named_by_place):
+    def pairs_of(size: int) -> int:
+        random = Random(size)
+        places = [(random.uniform(0, 0.02), random.uniform(0, 0.02)) for _ in range(size)]
+        places = sorted(places) if named_by_place else places
+        crowd = [(name, *place, 0.0, 1) for name, place in enumerate(places)]
+        tight, pairs = proximity.first_in_crowds(frame(spark, crowd, POINT), "name", 4, 0.005)
+        tight, found = rows_of(tight), rows_of(pairs.select("here.name", "there.name"))
+        assert len(tight) > 0.95 * size and len(found) == len(set(found))
+        for (name,) in tight[::20]:
+            first = [other[0] for other in crowd if distance(crowd[name], other) <= 0.005][:4]
+            assert {(name, other) for other in first} <= set(found)
+        return len(found)
+
+    assert pairs_of(2000) < 2.5 * pairs_of(1000) < 100_000
+
+
+def test_covering_ranges_split_at_the_widest_gaps():
+    assert covering_ranges([]) == []
+    assert covering_ranges([9, 1, 2, 2, 3, 50]) == [(1, 3), (9, 9), (50, 50)]
+    assert covering_ranges([9, 1, 2, 3, 50], most=2) == [(1, 9), (50, 50)]
+
+
 def test_pairs_within_a_radius_across_blocks(spark):
     points = crowded_points(6)
     pairs = proximity.pairs_within(frame(spark, points, POINT), "name", radius=9, block=7)

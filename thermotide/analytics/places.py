@@ -17,7 +17,7 @@ from thermotide.functions.time import HOUR, period_index, seconds_between, utc_d
 from thermotide.operators import proximity
 from thermotide.operators.graph import connected_components, roots
 from thermotide.operators.joins import hashed_chunk, join_details, latest_match, never_broadcast
-from thermotide.operators.readings import device_series, hourly_means, positions
+from thermotide.operators.readings import device_series, positions
 from thermotide.scratch import materialize
 
 COORDINATES = ["latitude", "longitude"]
@@ -70,7 +70,8 @@ def nearest_devices(readings: DataFrame, count: int = 3, limit_m: float = 2000)
     """Each device's `count` nearest others within `limit_m`; ties to the centimetre go by id.
 
     Devices that share a position are searched for once. Since a device is not its own neighbour,
-    a position needs one more than `count`, and only that many of its ids can ever be chosen.
+    a position needs one more than `count`, and only that many of its ids can ever be chosen. In a
+    crowd so tight that enough distances round to zero, the ids alone decide.
     """
     wanted = count + 1
     devices = materialize(positions(readings), "positions")
@@ -80,13 +81,18 @@ def nearest_devices(readings: DataFrame, count: int = 3, limit_m: float = 2000)
         .where(F.col("rank") <= wanted)
         .groupBy(*COORDINATES)
         .agg(F.sort_array(F.collect_list("device_id")).alias("ids"), F.count("*").alias("weight"))
-        .withColumns(cartesian())
+        .withColumns({"first_id": F.col("ids")[0], **cartesian()})
     )
+    points = materialize(points, "points")
+    rounds_to_zero = min(_CENTIMETRE / 2, limit_m)
+    tight, crowd_pairs = proximity.first_in_crowds(points, "first_id", wanted, rounds_to_zero)
+    loose = points.join(tight, "first_id", "anti")
     by_distance = Window.partitionBy(*COORDINATES).orderBy(
         F.round(F.col("distance_m") / _CENTIMETRE), "neighbour_id"
     )
     shortlists = (
-        proximity.nearest_candidates(points, wanted, chord_m(limit_m), slack=_CENTIMETRE)
+        proximity.nearest_candidates(points, wanted, chord_m(limit_m), _CENTIMETRE, loose)
+        .union(crowd_pairs)
         .select(
             "here.latitude",
             "here.longitude",
@@ -107,55 +113,6 @@ def nearest_devices(readings: DataFrame, count: int = 3, limit_m: float = 2000)
     )
 
 
-def peer_correlation(readings: DataFrame, radius_m: float = 500, min_hours: int = 24) -> DataFrame:
-    """How closely the hourly means of each two devices within `radius_m` follow one another.
-
-    The answer has a row per pair of neighbours, so it grows with the square of a site's size.
-    Pairs that cannot share enough hours are dropped before any means are attached, and the means
-    then travel as one array per day.
-    """
-    days = (
-        hourly_means(readings)
-        .groupBy("device_id", F.expr("floor(hour / 24) AS day"))
-        .agg(
-            F.expr("map_from_entries(collect_list((int(pmod(hour, 24)), mean))) AS means"),
-            F.count("*").alias("hours"),
-            F.min("hour").alias("first"),
-            F.max("hour").alias("last"),
-        )
-        .withColumn("means", F.expr("transform(sequence(0, 23), h -> try_element_at(means, h))"))
-    )
-    days = materialize(days, "daily-means")
-    spans = days.groupBy("device_id").agg(
-        F.sum("hours").alias("hours"), F.min("first").alias("first"), F.max("last").alias("last")
-    )
-    points = positions(readings).join(spans.where(F.col("hours") >= min_hours), "device_id")
-    points = materialize(points.withColumns(cartesian()), "positions")
-    overlap = F.expr("least(here.last, there.last) - greatest(here.first, there.first) + 1")
-    pairs = (
-        proximity.pairs_within(points, "device_id", chord_m(radius_m))
-        .where((_distance_between_points() <= radius_m) & (overlap >= min_hours))
-        .selectExpr("here.device_id AS device_a", "there.device_id AS device_b")
-    )
-    means = days.select("device_id", "day", "means")
-    return (
-        pairs.join(means.toDF("device_a", "day", "a"), "device_a")
-        .join(means.toDF("device_b", "day", "b"), ["device_b", "day"])
-        .select("device_a", "device_b", F.inline(F.arrays_zip("a", "b")))
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("device_a", "device_b")
-        .agg(
-            F.expr("count(*) AS shared_hours"),
-            F.expr(
-                "IF(min(a) < max(a) AND min(b) < max(b),"
-                " covar_pop(a, b) / (stddev_pop(a) * stddev_pop(b)), NULL) AS correlation"
-            ),
-            F.expr("avg(abs(a - b)) AS mean_abs_difference"),
-        )
-        .where(F.col("shared_hours") >= min_hours)
-    )
-
-
 def device_sites(readings: DataFrame, radius_m: float = 500) -> DataFrame:
     """Sites of devices joined by steps of at most `radius_m`, with each site's extremes."""
     fixed_at = F.when(has_usable_coordinates(), F.col("reading_time"))
@@ -181,7 +138,8 @@ def device_sites(readings: DataFrame, radius_m: float = 500) -> DataFrame:
         F.max("max_temperature").alias("site_max_temperature"),
         F.min("min_temperature").alias("site_min_temperature"),
     )
-    site_of_cube = cubes.select("node", "component").join(sites, "component").drop("component")
+    cubes = cubes.select("node", "component")
+    site_of_cube = join_details(cubes, sites, ["component"], hashed_chunk("node")).drop("component")
     members = devices.select("device_id", "node")
     return join_details(members, site_of_cube, ["node"], hashed_chunk("device_id")).drop("node")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from thermotide.functions.shipping import runs_in_tasks
+from thermotide.operators.joins import hashed_chunk, join_details, join_written
 from thermotide.schemas import struct_of
 from thermotide.scratch import materialize
 
@@ -24,9 +25,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         merge = materialize(_merges(edges, seed=len(merges)), "merges")
         merges.append(merge)
-        for end in ("a", "b"):
-            renamed = merge.toDF(end, "component")
-            edges = edges.join(renamed, end).drop(end).withColumnRenamed("component", end)
+        for end, other in ("ab", "ba"):
+            edges = join_written(edges, merge.toDF(end, "component"), [end], hashed_chunk(other))
+            edges = edges.drop(end).withColumnRenamed("component", end)
         edges = _simplified(edges)
 
     labels = nodes.withColumn("component", F.col("node"))
@@ -92,7 +93,7 @@ def _leaders(edges: pa.RecordBatch) -> pa.RecordBatch:
 def _relabelled(labels: DataFrame, merge: DataFrame) -> DataFrame:
     renamed = merge.selectExpr("node AS component", "component AS merged")
     return (
-        labels.join(renamed, "component", "left")
+        join_details(labels, renamed, ["component"], hashed_chunk("node"), "left")
         .withColumn("component", F.coalesce("merged", "component"))
         .select(*labels.columns)
     )
@@ -110,12 +111,11 @@ def roots(forest: DataFrame) -> DataFrame:
         "IF(parent IS NULL, 0, 1) AS depth",
         "parent IS NULL AS finished",
     )
+    paths = materialize(paths, "paths")
     while not paths.where("NOT finished").isEmpty():
         ancestors = paths.selectExpr("node AS root", "struct(root, depth, finished) AS onward")
-        longer = (
-            paths.where("NOT finished")
-            .join(ancestors, "root")
-            .selectExpr("node", "onward.root", "depth + onward.depth AS depth", "onward.finished")
-        )
+        longer = join_written(
+            paths.where("NOT finished"), ancestors, ["root"], hashed_chunk("node")
+        ).selectExpr("node", "onward.root", "depth + onward.depth AS depth", "onward.finished")
         paths = materialize(paths.where("finished").unionByName(longer), "paths")
     return paths.drop("finished")

@@ -42,7 +42,17 @@ def join_details(
     details are copied to each `chunk` in which it has facts, and the join is on both, so that no
     task gets more of a key than one chunk. A key that identifies its fact needs no chunk.
     """
-    details = materialize(details, "details")
+    return join_written(facts, materialize(details, "details"), key, chunk, how)
+
+
+def join_written(
+    facts: DataFrame,
+    details: DataFrame,
+    key: Sequence[str],
+    chunk: Column | None,
+    how: str = "inner",
+) -> DataFrame:
+    """`join_details` for details that are read from a written table already."""
     if fits_broadcast(details):
         return facts.join(F.broadcast(details), list(key), how)
     if chunk is None:

@@ -8,16 +8,17 @@ import math
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotide.functions.geo import AXES
-from thermotide.operators.joins import never_broadcast
+from thermotide.operators.joins import join_details, join_written, never_broadcast
 from thermotide.scratch import materialize
 
 # Covers the rounding of Cartesian coordinates, which is near a nanometre.
 ROUNDING_M = 1e-6
 
+_SAME_PLACE_M = 1e-9
 _FINEST_SIDE_M = 0.02
 _LEVEL_RATIO = 4
 
@@ -55,34 +56,45 @@ def _bounding_box() -> list[Column]:
     return [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in AXES for end in ("min", "max")]
 
 
-def nearest_candidates(points: DataFrame, wanted: int, limit: float, slack: float) -> DataFrame:
+def _by_position(point: str) -> Column:
+    """A chunk that splits the points of a crowded cube."""
+    return F.expr(f"pmod(xxhash64({_each_axis(point + '.{0}')}), 1024)")
+
+
+def nearest_candidates(
+    points: DataFrame, wanted: int, limit: float, slack: float, seekers: DataFrame | None = None
+) -> DataFrame:
     """Pairs (`here`, `there`) of point rows that include each point's nearest `wanted` members.
 
     A point stands for `weight` members and is its own candidate. Candidates up to `slack` farther
     than the last wanted member are included, so that the caller can break near ties. None lies
-    beyond `limit`.
+    beyond `limit`. If only some of the points are `seekers`, only these get candidates.
 
     Cubes of many sizes are counted. The smallest around a point that holds enough members bounds
     how far the point must look, and it then searches cubes of that size only. Few points search
     any one cube, since each of them is almost alone in the next smaller cube, so the candidates
-    grow in proportion to the points however they crowd, down to a few centimetres.
+    grow in proportion to the points however they crowd. Below the slack, use `first_in_crowds`.
     """
     sides = [limit + ROUNDING_M]
     while sides[-1] / _LEVEL_RATIO > _FINEST_SIDE_M:
         sides.append(sides[-1] / _LEVEL_RATIO)
     all_sides = F.lit(sides)
-    placed = points.select(
-        F.struct("*").alias("point"), *AXES, "weight", F.explode(all_sides).alias("side")
-    ).withColumn("cube", cube("side"))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        side = F.explode(all_sides).alias("side")
+        sized = rows.select(F.struct(*points.columns).alias("point"), *AXES, "weight", side)
+        return sized.withColumn("cube", cube("side"))
+
     full_cubes = (
-        placed.groupBy("side", "cube")
+        placed(points)
+        .groupBy("side", "cube")
         .agg(F.sum("weight").alias("members"), *_bounding_box())
         .where(F.col("members") >= wanted)
     )
+    seekers = placed(points if seekers is None else seekers)
     farthest_corner = _length("greatest({0} - min_{0}, max_{0} - {0})")
     searches = (
-        never_broadcast(placed)
-        .join(full_cubes, ["side", "cube"], "left")
+        join_details(seekers, full_cubes, ["side", "cube"], _by_position("point"), "left")
         .groupBy("point")
         .agg(F.least(F.min(farthest_corner) + slack + ROUNDING_M, F.lit(sides[0])).alias("reach"))
         .select(
@@ -92,14 +104,73 @@ def nearest_candidates(points: DataFrame, wanted: int, limit: float, slack: floa
             F.array_min(F.filter(all_sides, lambda side: side >= F.col("reach"))).alias("side"),
         )
     )
+    visits = _with_cubes_in_reach(searches, "reach", "side").drop(*AXES)
+    residents = placed(points).selectExpr("side", "cube", "point AS there")
     return (
-        never_broadcast(_with_cubes_in_reach(searches, "reach", "side"))
-        .join(placed.selectExpr("side", "cube", "point AS there"), ["side", "cube"])
+        join_details(residents, visits, ["side", "cube"], _by_position("there"))
         .where(_length("here.{0} - there.{0}") <= F.col("reach"))
         .select("here", "there")
     )
 
 
+def first_in_crowds(
+    points: DataFrame, name: str, wanted: int, radius: float
+) -> tuple[DataFrame, DataFrame]:
+    """The `name`s of the points in tight crowds, and pairs (`here`, `there`) for each of them.
+
+    Such a point has more than `wanted` points within `radius`, and its pairs include the `wanted`
+    of these whose names come first. A box wholly within its reach offers its own first points and
+    is not opened. Nor is one whose names all come too late. Only the others are split.
+    """
+    side = max(clique_side(radius - ROUNDING_M), _SAME_PLACE_M)
+    whole = F.struct(*points.columns)
+    boxes = _named_boxes(points, name, wanted, side)
+    crowded = boxes.where(F.col("size") > wanted).select("cube")
+    seekers = points.select(whole.alias("here"), *AXES, cube(side).alias("cube"))
+    seekers = join_written(seekers, crowded, ["cube"], _by_position("here"), "semi")
+    seekers = materialize(seekers, "crowds")
+    visits = _with_cubes_in_reach(seekers, radius + ROUNDING_M, side).select(
+        "here", "cube", F.lit(None).cast(points.schema[name].dataType).alias("bound")
+    )
+
+    gap = _length("greatest(min_{0} - here.{0}, here.{0} - max_{0}, 0)")
+    inside = _length("greatest(here.{0} - min_{0}, max_{0} - here.{0})") <= radius - ROUNDING_M
+    enough = F.when(inside, F.get("first", wanted - 1)[name])
+    pairs = [seekers.select("here", F.col("here").alias("there")).limit(0)]
+    while not visits.isEmpty():
+        met = (
+            join_written(visits, boxes, ["cube"], _by_position("here"))
+            .where(gap <= radius + ROUNDING_M)
+            .withColumn("bound", F.least("bound", F.min(enough).over(Window.partitionBy("here"))))
+            .where(F.col("first")[0][name] <= F.col("bound"))
+            .withColumn("settled", inside | (F.col("size") <= wanted) | F.lit(side <= _SAME_PLACE_M))
+        )
+        met = materialize(met.select("here", "cube", "bound", "first", "settled"), "met-boxes")
+        offers = met.where("settled").select("here", "bound", F.explode("first").alias("there"))
+        pairs.append(offers.where(f"there.{name} <= bound").drop("bound"))
+        visits = met.where("NOT settled").select("here", F.col("cube").alias("parent"), "bound")
+        side /= _LEVEL_RATIO
+        boxes = _named_boxes(points, name, wanted, side)
+        parent = _cube_at(f"shiftright(cube.{{0}}, {_LEVEL_RATIO.bit_length() - 1})")
+        children = boxes.select(parent.alias("parent"), "cube")
+        visits = join_written(visits, children, ["parent"], _by_position("here")).drop("parent")
+    return seekers.select(f"here.{name}"), reduce(DataFrame.union, pairs)
+
+
+def _named_boxes(points: DataFrame, name: str, wanted: int, side: float) -> DataFrame:
+    """Each occupied `cube` with its `size`, its bounds and its `first` few points by name."""
+    placed = points.select(cube(side).alias("cube"), F.struct("*").alias("point"), name, *AXES)
+    # Spark applies a limit on the rank before the shuffle too, so no task gathers a crowded cube.
+    firsts = (
+        placed.withColumn("rank", F.row_number().over(Window.partitionBy("cube").orderBy(name)))
+        .where(F.col("rank") <= wanted)
+        .groupBy("cube")
+        .agg(F.expr("sort_array(collect_list((rank, point))).point AS first"))
+    )
+    extents = placed.groupBy("cube").agg(F.count("*").alias("size"), *_bounding_box())
+    return materialize(extents.join(firsts, "cube"), "boxes")
+
+
 def pairs_within(points: DataFrame, name: str, radius: float, block: int = 1000) -> DataFrame:
     """Each pair (`here`, `there`) of point rows within `radius`, the smaller `name` first.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from thermotide.scratch import materialize
 
+RANGE = "_range"
 _CHUNK = "_chunk"
 _EDGE = "_edge"
 
@@ -45,7 +46,7 @@ class Series:
         """For chunks without a natural bound: a series, and its rows, whose tasks stay small.
 
         The chunks are counted. If one has more than `limit` rows, or a key has more than `limit`
-        chunks, the rows are cut anew into ranges of equal size.
+        chunks, the rows are cut anew into ranges of equal size, numbered in the column `RANGE`.
         """
         load, total = (
             rows.groupBy(*self.key, self.chunk.alias(_CHUNK))
@@ -58,8 +59,8 @@ class Series:
         if not total or load <= limit:
             return self, rows
         ranges = rows.repartitionByRange(math.ceil(2 * total / limit), *self.key, *self.order)
-        numbered = materialize(ranges.withColumn(_CHUNK, F.spark_partition_id()), "ranges")
-        return replace(self, chunk=F.col(_CHUNK)), numbered
+        numbered = materialize(ranges.withColumn(RANGE, F.spark_partition_id()), "ranges")
+        return replace(self, chunk=F.col(RANGE)), numbered
 
     def with_neighbours(
         self,

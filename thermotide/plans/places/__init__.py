@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermotide.analytics import places
+from thermotide.analytics import peers, places
 from thermotide.sources.datasets import load_readings
 
 
@@ -23,7 +23,7 @@ def nearest_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether devices that stand close together tell the same story."""
-    return places.peer_correlation(load_readings(spark, data_dir))
+    return peers.peer_correlation(load_readings(spark, data_dir))
 
 
 def device_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +39,8 @@ def restart_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def heat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas of heat as they spread over neighbouring cells and hours."""
     return places.heat_events(load_readings(spark, data_dir))
+
+
+def fill_outages_from_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates for the hours in which a device was silent or blind, from those around it."""
+    return peers.fill_outages(load_readings(spark, data_dir))

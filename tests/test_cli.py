@@ -45,10 +45,11 @@ def test_publish_ingest_and_report(spark, run, tmp_path, capsys):
 
 
 def test_take_over_from_a_consumer_group_and_recover_its_rejects(spark, run, tmp_path):
-    run("copy --table ~/sensor_readings.parquet --store ~/live --live")
+    run("copy --table ~/sensor_readings.parquet --store ~/live")
+    spark.read.parquet(f"{tmp_path}/consumer_commits.parquet").write.parquet(f"{tmp_path}/commits")
     run(
         "ingest --messages ~/sensor_messages.parquet --table ~/live --quarantine ~/rejects"
-        " --progress ~/progress --resume writer ~/consumer_commits.parquet ~/commits --once"
+        " --progress ~/progress --group writer --commits ~/commits --once"
     )
     run("compact --store ~/live --day 2018-06-05")
     run("recover --quarantine ~/rejects --folder ~/recovery")
@@ -66,6 +67,25 @@ def test_store_maintenance(spark, run, tmp_path):
     assert_rows(read_archive(spark, f"{tmp_path}/archive").select("temperature_sum"), [(1,)])
 
 
+def test_the_whole_flow_on_a_configured_broker_and_store(spark, run, tmp_path):
+    flow = "telemetry --samples ~/device_samples.parquet --topic t --day 2018-06-05 --folder ~/flow"
+    run(f"{flow} --messages ~/broker --format json --table ~/store --output ~/out")
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/extremes"), [("a", 22, 20)])
+    assert spark.read.parquet(f"{tmp_path}/broker").count() == 3
+    assert ReadingsTable("json", f"{tmp_path}/store").read(spark).count() == 3
+    with pytest.raises(ValueError, match="cannot keep"):
+        run(f"{flow} --format jdbc")
+
+
+def test_text_time_reports_compression_and_erasure(spark, run, tmp_path):
+    run("report --table ~/legacy_readings.parquet --text-time --day 2018-06-07 --output ~/out")
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/day_extremes").drop("day"), [("c", 6, 6)])
+    run("compress --table ~/sensor_readings.parquet --max-error 5 --output ~/out")
+    assert temperatures(spark, tmp_path / "out/kept") == [1, 2]
+    run("erase --devices ~/out/kept --source store=~/sensor_readings.parquet --folder ~/erased")
+    assert_rows(spark.read.parquet(f"{tmp_path}/erased/receipt"), [("a", "store", 2, 0)])
+
+
 def test_live_job_and_named_query_with_arguments_from_a_file(spark, run, tmp_path):
     (tmp_path / "arguments").write_text(f"--output\n{tmp_path}/out\n")
     run(

@@ -1,6 +1,5 @@
 """The ingest across batch orders, start positions, restarts and crashes."""
 
-import json
 from dataclasses import replace
 from itertools import permutations
 from pathlib import Path
@@ -9,21 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows
-from tests.rows import arrow_table, at, envelope, frame, message, reading
-from thermotide.operators.messages import encode_samples
+from tests.rows import arrow_table, at, envelope, frame, message, reading, write_data_folder
+from thermotide.plans import streams
 from thermotide.schemas import COMMIT, MESSAGE, PLACE, READING, SAMPLE
-from thermotide.sources.brokers import (
-    EARLIEST,
-    LATEST,
-    Delivery,
-    FileBroker,
-    KafkaBroker,
-    Subscription,
-    topic_names,
-)
-from thermotide.sources.store import day_store, live_store, quarantine_table, seed_live_store
-from thermotide.streaming.ingest import CrashDrill, Ingest, commit_table, ingest_ledger
+from thermotide.sources.brokers import EARLIEST, LATEST, FileBroker, Subscription, topic_names
+from thermotide.sources.store import file_store, quarantine_table
+from thermotide.streaming.ingest import CrashDrill, Ingest, ingest_ledger
 from thermotide.streaming.publish import publish_samples
+from thermotide.streaming.replay import MIN_BATCHES
 from thermotide.streaming.runtime import AVAILABLE_NOW, wait_for
 
 
@@ -32,9 +24,9 @@ def ingest(spark, tmp_path):
     (tmp_path / "topics").mkdir()
     return Ingest(
         spark,
-        FileBroker(f"{tmp_path}/topics", {"maxFilesPerTrigger": "1"}),
+        FileBroker(f"{tmp_path}/topics", {"maxFilesPerTrigger": "1"}, f"{tmp_path}/commits"),
         "readings-main, readings-edge",
-        live_store(spark, f"{tmp_path}/readings"),
+        file_store(spark, f"{tmp_path}/readings"),
         quarantine_table(spark, f"{tmp_path}/quarantine"),
         f"{tmp_path}/progress",
     )
@@ -89,7 +81,7 @@ def test_a_running_ingest_follows_the_topic_and_survives_bad_messages(ingest):
     try:
         deliver(ingest, message(0, envelope("a", 5, 0), topic="readings-bench"))
         query.processAllAvailable()
-        assert not list(Path(ingest.table.versions.path).rglob("*.parquet"))
+        assert not list(Path(ingest.table.path).rglob("*.parquet"))
         # Bytes made up to be no JSON.
         deliver(ingest, message(0, b"\xff{"), numbered(1))
         query.processAllAvailable()
@@ -103,24 +95,25 @@ def test_a_running_ingest_follows_the_topic_and_survives_bad_messages(ingest):
 @pytest.mark.parametrize("starting, expected", [(LATEST, [2, 3, 99]), (EARLIEST, [2, 3, 7, 99])])
 def test_resuming_a_group_reads_nothing_twice(spark, ingest, tmp_path, starting, expected):
     stored = [reading("d0", 99, at(seconds=second)) for second in (1, 2)]
-    seed_live_store(ingest.table, frame(spark, stored, READING))
+    ingest.table.create(frame(spark, stored, READING))
     deliver(ingest, numbered(1), numbered(2), numbered(3), numbered(7, partition=1))
     history = [
         ("writer", "readings-main", 0, 4, at(seconds=1)),
-        ("writer", "readings-main", 0, 2, at(seconds=2)),
+        ("writer", "readings-main", 0, 2, at("2999-01-01")),
         ("other", "readings-main", 1, 0, at(seconds=3)),
     ]
-    commits = frame(spark, history, COMMIT), commit_table(spark, f"{tmp_path}/commits")
+    frame(spark, history, COMMIT).write.parquet(ingest.source.commits)
 
-    wait_for([ingest.resume("writer", *commits, starting, AVAILABLE_NOW)])
+    wait_for([ingest.resume("writer", starting, AVAILABLE_NOW)])
     assert temperatures(ingest) == expected
-    assert_rows(commits[1].read().where("partition_id = 0").select("next_offset"), [(4,)])
+    assert_rows(ingest.source.committed(spark, "writer").drop("topic"), [(0, 4), (1, 8)])
+    assert_rows(ingest.source.committed(spark, "other").drop("topic"), [(1, 0)])
 
-    written = ingest.table.versions.read().count()
-    assert rows_read(ingest.resume("writer", *commits, starting, AVAILABLE_NOW)) == 0
+    written = ingest.table.table.versions.read().count()
+    assert rows_read(ingest.resume("writer", starting, AVAILABLE_NOW)) == 0
     without_checkpoint = replace(ingest, progress=f"{tmp_path}/other-progress")
-    wait_for([without_checkpoint.resume("writer", *commits, starting, AVAILABLE_NOW)])
-    assert ingest.table.versions.read().count() == written
+    wait_for([without_checkpoint.resume("writer", starting, AVAILABLE_NOW)])
+    assert ingest.table.table.versions.read().count() == written
 
 
 def test_no_position_is_recorded_for_a_failed_write(spark, ingest, tmp_path):
@@ -129,12 +122,9 @@ def test_no_position_is_recorded_for_a_failed_write(spark, ingest, tmp_path):
             raise OSError("failure made up for the test")
 
     deliver(ingest, numbered(1))
-    commits = frame(spark, [], COMMIT), commit_table(spark, f"{tmp_path}/commits")
     with pytest.raises(Exception, match="made up for the test"):
-        wait_for(
-            [replace(ingest, table=BrokenTable()).resume("g", *commits, EARLIEST, AVAILABLE_NOW)]
-        )
-    assert commits[1].read().isEmpty()
+        wait_for([replace(ingest, table=BrokenTable()).resume("g", EARLIEST, AVAILABLE_NOW)])
+    assert ingest.source.committed(spark, "g").isEmpty()
 
 
 @pytest.mark.parametrize("failing_batch", [0, 2])
@@ -148,10 +138,14 @@ def test_a_crash_repeats_only_its_own_batch(ingest, failing_batch):
     assert ingest.quarantine.read().count() == 3
 
 
-def test_the_ingest_refuses_a_store_whose_rows_have_no_rank(spark, tmp_path):
-    day_store(spark, f"{tmp_path}/plain").create(frame(spark, [reading("a", 1, at())], READING))
-    with pytest.raises(ValueError, match="columns"):
-        live_store(spark, f"{tmp_path}/plain")
+@pytest.mark.parametrize("count", [1, 30])
+def test_the_drill_crashes_even_if_all_times_are_equal(spark, tmp_path, monkeypatch, count):
+    starts, start = [], Ingest.start
+    monkeypatch.setattr(Ingest, "start", lambda *a, **k: starts.append(1) or start(*a, **k))
+    sent = [message(offset, envelope("a", offset, 0), at()) for offset in range(count)]
+    ledger = streams.stream_crash_recovery(spark, write_data_folder(tmp_path, sensor_messages=sent))
+    assert_rows(ledger, [("readings-main", 0, 1, count - 1, 0, count)])
+    assert len(starts) == MIN_BATCHES + 1
 
 
 def test_published_messages_get_distinct_and_lasting_places(spark, tmp_path):
@@ -172,34 +166,3 @@ def test_subscriptions_are_checked():
         topic_names(" , ")
     with pytest.raises(ValueError):
         Subscription("a", "yesterday")
-
-
-def test_kafka_options(spark):
-    # The address is made up; no connection is opened.
-    kafka = KafkaBroker("broker.invalid:9092", {"minPartitions": "64"}, {"a": 2})
-    assert kafka.read_options(Subscription("a, b", LATEST)) == {
-        "kafka.bootstrap.servers": "broker.invalid:9092",
-        "subscribe": "a,b",
-        "startingOffsets": "latest",
-        "minPartitions": "64",
-    }
-    delivery = {"kafka.acks": "all", "kafka.retries": "3", "kafka.linger.ms": "5"}
-    assert delivery.items() <= kafka.write_options(Delivery()).items()
-
-    positions = frame(spark, [("g", "a", 1, 40, at()), ("g", "z", 0, 9, at())], COMMIT)
-    offsets = kafka.read_options(Subscription("a", LATEST, positions))["startingOffsets"]
-    assert json.loads(offsets) == {"a": {"0": -1, "1": 40}}
-    with pytest.raises(ValueError, match="partition count"):
-        kafka.read_options(Subscription("a,z", LATEST, positions))
-
-
-def test_kafka_columns(spark):
-    columns = "key binary, value binary, topic string, partition int, offset bigint"
-    records = frame(
-        spark,
-        [(b"k", b"v", "t", 1, 2, at(), 0)],
-        f"{columns}, timestamp timestamp, timestampType int",
-    )
-    assert KafkaBroker.from_records(records).schema == MESSAGE
-    outgoing = KafkaBroker.to_records(encode_samples(frame(spark, [], SAMPLE), "t"))
-    assert outgoing.dtypes == [("key", "binary"), ("value", "binary"), ("topic", "string")]

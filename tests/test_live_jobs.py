@@ -2,23 +2,30 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future
-from pathlib import Path
+from inspect import signature
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.concurrency import run_selected
 from tests.rows import at, envelope, frame, message, millis
+from thermotide.operators.messages import resolve, valid_messages
 from thermotide.plans import streams
 from thermotide.plans.catalog import sql_definition
-from thermotide.schemas import MESSAGE, SAMPLE
-from thermotide.sources.datasets import load_messages, load_readings, load_samples, table_path
+from thermotide.schemas import ARRIVAL, MESSAGE, PLACE, SAMPLE
+from thermotide.sources.datasets import load_messages, load_readings, load_samples
 from thermotide.streaming import alerts, dashboards, forwarding
-from thermotide.streaming.replay import message_feed, replay, sample_feed, sliced_feed
+from thermotide.streaming.replay import (
+    message_feed,
+    replay,
+    replay_session,
+    sample_feed,
+    sliced_feed,
+)
 from thermotide.streaming.runtime import AVAILABLE_NOW, wait_for
-from thermotide.streaming.state import BATCHES_PER_SNAPSHOT_SETTING, StateTable
+from thermotide.streaming.state import FILES_BEFORE_COMPACTION_SETTING, DeviceState, History, by_time
 
 SLICES = 4
 FAILING_BATCHES = {1, 2}
@@ -40,7 +47,7 @@ JOBS = {
 def run_through_crashes(spark, kind, data_dir: str, folder: str):
     """A job's result when some batches fail once, after their writes and before their checkpoint.
 
-    A job that claims not to need arrival order gets its messages scrambled.
+    All jobs but the one that cannot take back what it sent get their messages scrambled.
     """
     to_fail = set(FAILING_BATCHES)
 
@@ -55,7 +62,7 @@ def run_through_crashes(spark, kind, data_dir: str, folder: str):
             return super()._for_each_batch(stream, write_and_crash, interval)
 
     messages = load_messages(spark, data_dir)
-    if kind.needs_arrival_order:
+    if kind is forwarding.CleanTopic:
         feeds = [message_feed(messages, SLICES)]
     else:
         feeds = [sliced_feed(messages, F.floor(F.rand(1) * SLICES), SLICES)]
@@ -65,7 +72,8 @@ def run_through_crashes(spark, kind, data_dir: str, folder: str):
         extra[kind] = [feeds[1].stream()]
 
     def job():
-        return Crashing(spark, folder, *extra.get(kind, []))
+        buckets = {"bucket": 12 * 3600} if "bucket" in signature(kind).parameters else {}
+        return Crashing(spark, folder, *extra.get(kind, []), **buckets)
 
     def start_through_crash():
         try:
@@ -83,7 +91,7 @@ def run_through_crashes(spark, kind, data_dir: str, folder: str):
 def results(request, spark, awkward_dir, tmp_path_factory) -> Iterator[dict[str, Future]]:
     folder = tmp_path_factory.mktemp("crashes")
     session = spark.newSession()
-    session.conf.set(BATCHES_PER_SNAPSHOT_SETTING, 2)
+    session.conf.set(FILES_BEFORE_COMPACTION_SETTING, 2)
     yield from run_selected(
         request,
         lambda name: run_through_crashes(session, JOBS[name], awkward_dir, f"{folder}/{name}"),
@@ -95,16 +103,23 @@ def test_crashes_and_batch_boundaries_change_nothing(name, results, awkward_dir)
     assert_matches_sql(results[name].result(), sql_definition(getattr(streams, name)), awkward_dir)
 
 
-@pytest.mark.parametrize(
-    "query", [streams.stream_crash_recovery, streams.stream_undelivered_samples]
-)
-def test_tables_of_many_files_are_streamed_where_they_lie(spark, awkward_dir, tmp_path, query):
-    for name, table in (("sensor_messages", load_messages), ("device_samples", load_samples)):
-        table(spark, awkward_dir).repartition(3).write.parquet(table_path(tmp_path, name))
-    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
-    copies = set(scratch.glob("thermotide/feed-*"))
-    assert_matches_sql(query(spark, str(tmp_path)), sql_definition(query), awkward_dir)
-    assert set(scratch.glob("thermotide/feed-*")) == copies
+@pytest.mark.parametrize("files", [1, 7])
+def test_a_replay_is_cut_by_arrival_whatever_the_files(spark, files):
+    sent = [message(offset // 2, None, at(), partition=offset % 2) for offset in range(30)]
+    feed = message_feed(frame(spark, sent, MESSAGE).repartition(files), 3)
+    slices = [sorted(rows_of(spark.read.parquet(path).select(*ARRIVAL))) for path in feed.waiting]
+    assert list(map(len, slices)) == [10] * 3
+    assert slices[0][-1] < slices[1][0] and slices[1][-1] < slices[2][0]
+
+
+def test_a_replay_leaves_the_callers_settings_alone(spark):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    tuned = replay_session(session).conf
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+    assert tuned.get("spark.sql.shuffle.partitions") == "3"
+    assert tuned.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
 
 
 def step_by_step(spark, job, *messages: tuple):
@@ -154,19 +169,42 @@ def test_a_clock_years_ahead_is_set_aside_and_closes_no_window(spark, tmp_path):
     assert_rows(job.untimely().select("msg_offset", "reading_time"), [(0, times[0])])
 
 
-def test_closed_windows_leave_the_state(spark, tmp_path):
-    times = [at(seconds=86_400 * day) for day in range(4)]
-    sent = [message(n, envelope("a", n, time), time) for n, time in enumerate(times)]
-    feed = sliced_feed(frame(spark, sent, MESSAGE), F.col("msg_offset"), len(sent))
-    job, queries = dashboards.SlidingExtremes(spark, str(tmp_path)), []
+@pytest.mark.parametrize("kind, rows", [(dashboards.SlidingExtremes, 4), (dashboards.RejectRate, 1)])
+def test_a_partition_twelve_days_behind_loses_nothing(spark, tmp_path, kind, rows):
+    times = [at("2018-06-17"), at("2018-06-18"), at()]
+    sent = [message(n, envelope("a", n, time), time, partition=n) for n, time in enumerate(times)]
+    *_, result = step_by_step(spark, kind(spark, str(tmp_path)), *sent)
+    assert_rows(result.select("messages"), [(1,)] * rows * len(sent))
+
+
+def test_a_lagging_partition_withdraws_a_false_silence_alert(spark, tmp_path):
+    hours = [0, 4, 2]
+    sent = [message(n, envelope("a", 1, 0), at(seconds=3600 * h)) for n, h in enumerate(hours)]
+    results = step_by_step(spark, alerts.SilenceAlerts(spark, str(tmp_path)), *sent)
+    assert [result.count() for result in results] == [0, 1, 0]
+
+
+def test_the_clean_topic_resolves_as_its_messages_did_at_the_source(spark, tmp_path, small_dir):
+    messages = load_messages(spark, small_dir)
+    job = forwarding.CleanTopic(spark, str(tmp_path), "out", bucket=10**6)
+    feed = message_feed(messages, 2)
+    replay(lambda: job.start(feed.stream(), AVAILABLE_NOW), feed)
+    forwarded = messages.join(job.result(), list(PLACE), "semi")
+    clean, source = (resolve(valid_messages(it)) for it in (job.sink.read(spark), forwarded))
+    assert_rows(clean, rows_of(source))
 
-    def start():
-        queries[:] = job.start(feed.stream(), AVAILABLE_NOW)
-        return queries
 
-    replay(start, feed)
-    assert job.result().count() == 4 * len(sent)
-    assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 4 * 2
+def test_the_clean_topic_stops_rather_than_send_a_value_after_its_correction(spark, tmp_path):
+    correction, original = envelope("a", 20, at()), envelope("a", 120, at())
+    sent = frame(spark, [message(0, correction, at(seconds=9)), message(1, original)], MESSAGE)
+    feed = sliced_feed(sent, F.col("msg_offset"), 2)
+    strict = forwarding.CleanTopic(spark, str(tmp_path), "out")
+    with pytest.raises(StreamingQueryException, match="OutOfOrder"):
+        replay(lambda: strict.start(feed.stream(), AVAILABLE_NOW), feed)
+    assert strict.result().count() == 1
+    lenient = forwarding.CleanTopic(spark, str(tmp_path), "out", allow_disorder=True)
+    wait_for(lenient.start(feed.stream(), AVAILABLE_NOW))
+    assert lenient.result().count() == 2
 
 
 def test_a_sample_is_outstanding_until_its_message_is_read(spark, tmp_path):
@@ -179,15 +217,22 @@ def test_a_sample_is_outstanding_until_its_message_is_read(spark, tmp_path):
     assert_rows(next(results), [])
 
 
-def test_state_is_read_from_its_newest_complete_snapshot(spark, tmp_path, configure):
-    configure(BATCHES_PER_SNAPSHOT_SETTING, 2)
-    state = StateTable(spark, str(tmp_path), "key string, value int", ["key"])
-    changes = [("a", 0, False), ("b", 1, False), ("a", 2, False), ("b", None, True)]
+def test_state_is_compacted_to_what_a_repeated_batch_must_start_from(spark, tmp_path, configure):
+    configure(FILES_BEFORE_COMPACTION_SETTING, 3)
+    columns = "device_id string, value int"
+    state = DeviceState(spark, str(tmp_path), columns, ["device_id"])
+    devices = frame(spark, [("a",), ("b",)], "device_id string")
+    after = [[("a", 0)], [("a", 0), ("b", 1)], [("a", 2)], [("a", 3)], []]
     for batch_id in (0, 1, 2, 2, 3):
-        state.update(
-            frame(spark, [changes[batch_id]], "key string, value int, removed boolean"), batch_id
-        )
-    (tmp_path / "from_batch_4").mkdir()
-    assert_rows(state.read(), [("a", 2)])
-    assert_rows(state.read(before=2), [("a", 0), ("b", 1)])
-    assert all("from_batch_2" in path for path in state.read().inputFiles())
+        known = state.lookup(devices, batch_id)
+        assert_rows(known, after[batch_id - 1])
+        state.apply(state.changes(known, frame(spark, after[batch_id], columns)), batch_id)
+    assert_rows(state.read(), [("a", 3)])
+    assert spark.read.parquet(f"{tmp_path}/shard=0/layer=base").count() == 2
+
+
+def test_state_refuses_another_length_of_bucket(spark, tmp_path):
+    history = History(spark, str(tmp_path), "at timestamp", by_time("at", 60))
+    history.append(frame(spark, [(at(),)], "at timestamp"), 0)
+    with pytest.raises(ValueError, match="another length"):
+        History(spark, str(tmp_path), "at timestamp", by_time("at", 300))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.rows import EPOCH, at, envelope, frame, message, millis, read_rows, write_data_folder
 from thermotide.analytics import payloads
-from thermotide.analytics.broker import offset_range
 from thermotide.functions.time import EARLIEST_MS, LATEST_MS, parse_text_with_offset
 from thermotide.jobs import quarantine
 from thermotide.operators.messages import normalize_time, rejected, validate
@@ -20,6 +19,7 @@ from thermotide.plans import messages as queries
 from thermotide.plans import streams
 from thermotide.plans.catalog import sql_definition
 from thermotide.schemas import MESSAGE, PLACE
+from thermotide.sources.brokers import FileBroker
 
 
 def text(raw: bytes | None) -> str | None:
@@ -165,11 +165,13 @@ def test_range_read_goes_by_offset_once_the_bounds_are_found(spark, data_dir):
         (at(seconds=9), "latest", []),
     ],
 )
-def test_range_read_with_open_and_unreached_bounds(spark, start, end, offsets):
+def test_range_read_with_open_and_unreached_bounds(spark, tmp_path, start, end, offsets):
     messages = frame(spark, [message(n, None) for n in range(3)], MESSAGE)
-    assert_rows(offset_range(messages, start, end).select("msg_offset"), zip(offsets))
+    messages.write.parquet(f"{tmp_path}/topics")
+    broker = FileBroker(f"{tmp_path}/topics")
+    assert_rows(broker.read(spark, None, start, end).select("msg_offset"), zip(offsets))
     with pytest.raises(ValueError, match="earliest"):
-        offset_range(messages, "latest", end)
+        broker.read(spark, None, "latest", end)
 
 
 @pytest.mark.parametrize(
@@ -255,8 +257,11 @@ def test_inferred_table_loses_no_value(spark, small_dir):
     assert {name: len(table) - table[name].null_count for name in expected} == expected
 
 
-def test_inference_refuses_more_fields_than_a_table_can_have(spark, monkeypatch):
-    monkeypatch.setattr(payloads, "MAX_COLUMNS", 2)
-    messages = frame(spark, [message(0, b'{"a": 1, "b": 2, "c": 3}')], MESSAGE)
-    with pytest.raises(ValueError, match="distinct fields"):
-        payloads.inferred_schema(payloads.infer_fields(messages))
+def test_a_payload_with_ten_thousand_names_loses_nothing(spark):
+    wide = {f"k{number}": number for number in range(10_001)}
+    sent = [envelope("a", 5, 0), envelope("b", 6, 0), json.dumps(wide).encode()]
+    messages = frame(spark, [message(*pair) for pair in enumerate(sent)], MESSAGE)
+    table = payloads.inferred_table(messages, payloads.infer_fields(messages))
+    first, _, last = table.orderBy("msg_offset").collect()
+    assert (first.data_deviceId, first.data_location_latitude) == ("a", 1.5)
+    assert last.k0 == 0 and json.loads(last.whole_record) == wide

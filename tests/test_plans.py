@@ -6,9 +6,11 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
+from thermotide.jobs.reports import run_device_reports, run_sql_reports
+from thermotide.operators.messages import valid_messages
 from thermotide.plans.catalog import all_queries
-from thermotide.sources.datasets import load_readings
-from thermotide.sources.store import ReadingsTable, live_store, seed_live_store
+from thermotide.sources.datasets import load_messages, load_readings
+from thermotide.sources.store import ReadingsTable, file_store
 
 
 def plan_of(result: DataFrame) -> str:
@@ -32,10 +34,31 @@ def test_a_day_reaches_the_scan_as_a_range(plan, name):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(reading_time.*LessThan\(", plan(name))
 
 
-def test_a_live_store_is_pruned_to_the_day_before_it_is_resolved(spark, small_dir, tmp_path):
-    seed_live_store(live_store(spark, f"{tmp_path}/live"), load_readings(spark, small_dir))
-    day = ReadingsTable("parquet", f"{tmp_path}/live").read(spark, date(2018, 6, 5))
-    assert re.search(r"PartitionFilters: \[[^\]]*2018-06-05", plan_of(day))
+def test_the_store_is_pruned_to_a_day_and_scanned_plainly_once_compacted(
+    spark, small_dir, tmp_path, configure
+):
+    configure("spark.sql.maxMetadataStringLength", 9000)
+    store, day = file_store(spark, f"{tmp_path}/store"), date(2018, 6, 5)
+    store.create(load_readings(spark, small_dir))
+    store.upsert(valid_messages(load_messages(spark, small_dir)))
+    table = ReadingsTable("parquet", store.path)
+
+    def assert_pruned() -> None:
+        for readings in (table.read(spark, day), run_sql_reports(spark, table, day).day_readings):
+            filters = re.findall(r"PartitionFilters: \[([^\]]*)", plan_of(readings))
+            assert filters and all(re.search(r"utc_day#\d+ = 2018-06-05", it) for it in filters)
+
+    assert_pruned()
+    store.table.compact()
+    assert_pruned()
+    text = plan_of(run_device_reports(spark, table, day).combined)
+    assert (text.count("FileScan"), text.count("Exchange"), text.count("Sort")) == (1, 1, 0)
+    assert "latitude" not in text and "msg_offset" not in text
+
+
+def test_a_range_of_offsets_reaches_the_scan(plan):
+    pushed = r"PushedFilters: .*GreaterThanOrEqual\(msg_offset.*LessThanOrEqual\(msg_offset"
+    assert re.search(pushed, plan("topic_range_read"))
 
 
 @pytest.mark.parametrize(

@@ -11,13 +11,18 @@ from tests.compare import assert_rows, rows_of
 from tests.rows import at, envelope, frame, message, reading
 from thermotide.jobs import lifecycle, migration, upserts
 from thermotide.jobs.quarantine import split_messages
-from thermotide.jobs.reports import run_device_reports, run_sql_reports
+from thermotide.jobs.reports import (
+    run_device_reports,
+    run_sql_reports,
+    run_text_time_reports,
+    run_text_time_sql_reports,
+)
 from thermotide.operators.messages import valid_messages
 from thermotide.schemas import LEGACY_READING, MESSAGE, READING, WRITE
 from thermotide.scratch import scratch_folder
-from thermotide.sources import day_table
 from thermotide.sources.files import Files, write_once
-from thermotide.sources.store import ReadingsTable, day_store, live_store
+from thermotide.sources.folder_table import FolderTable
+from thermotide.sources.store import ReadingsTable, file_store
 
 DAY = date(2018, 6, 5)
 STORED = [reading("a", day, at(f"2018-06-0{day}")) for day in (4, 5, 6)]
@@ -25,14 +30,25 @@ STORED = [reading("a", day, at(f"2018-06-0{day}")) for day in (4, 5, 6)]
 
 @pytest.fixture
 def store(spark, tmp_path):
-    table = day_store(spark, f"{tmp_path}/store")
+    table = file_store(spark, f"{tmp_path}/store")
     table.create(frame(spark, STORED, READING))
     return table
 
 
 def files_by_day(path: str) -> dict[int, set[str]]:
     folders = Path(path).glob("utc_day=*")
-    return {int(f.name[-2:]): {part.name for part in f.glob("*.parquet")} for f in folders}
+    return {int(f.name[-2:]): {part.name for part in f.rglob("*.parquet")} for f in folders}
+
+
+def damage(store, day: str) -> None:
+    """Made-up damage, which fails any read of a day's files."""
+    (part,) = Path(store.path).glob(f"utc_day={day}/*/*.parquet")
+    part.write_bytes(b"unreadable")
+
+
+def send(spark, store, offset: int, temperature: int | None, device: str = "a") -> None:
+    sent = frame(spark, [message(offset, envelope(device, temperature, at()))], MESSAGE)
+    store.upsert(valid_messages(sent))
 
 
 def test_reports_on_a_table_checked_by_hand(spark, tmp_path):
@@ -45,7 +61,7 @@ def test_reports_on_a_table_checked_by_hand(spark, tmp_path):
         ("c", 46, at("2018-06-04 09:00:00.500")),
     ]
     messages = frame(spark, [message(n, envelope(*row)) for n, row in enumerate(sent)], MESSAGE)
-    live_store(spark, str(tmp_path)).upsert(valid_messages(messages))
+    file_store(spark, str(tmp_path)).upsert(valid_messages(messages))
     table = ReadingsTable("parquet", str(tmp_path))
 
     reports = run_device_reports(spark, table, DAY).separately()
@@ -60,22 +76,49 @@ def test_reports_on_a_table_checked_by_hand(spark, tmp_path):
     assert spark.table("by_hand").count() == 5
 
 
-def test_another_format_with_its_own_column_names(spark, tmp_path):
-    table = ReadingsTable(
-        "orc", str(tmp_path), columns={"device_id": "deviceId", "reading_time": "time"}
-    )
-    twice = [message(n, envelope("a", n, at())) for n in (1, 2)]
-    table.upsert(valid_messages(frame(spark, twice, MESSAGE)))
-    assert {"deviceId", "time"} < set(spark.read.orc(str(tmp_path)).columns)
-    assert_rows(table.read(spark), [reading("a", 2, at())])
+@pytest.mark.parametrize("format", ["orc", "json"])
+def test_other_formats_keep_the_last_arrival_across_batches(spark, tmp_path, format):
+    table = ReadingsTable(format, f"{tmp_path}/store")
+    for device, offsets in {"corrected": (1, 2), "reversed": (2, 1), "repeated": (2, 2)}.items():
+        for offset in offsets:
+            send(spark, table.sink(spark), offset, {1: 120, 2: 20}[offset], device)
+    assert_rows(table.read(spark).drop("device_id"), [reading("", 20, at())[1:]] * 3)
+
+
+def test_targets_that_cannot_keep_one_row_per_key_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="cannot keep"):
+        ReadingsTable("csv", f"{tmp_path}/store").sink(spark)
+    frame(spark, STORED, READING).write.parquet(f"{tmp_path}/flat")
+    with pytest.raises(ValueError, match="another layout"):
+        file_store(spark, f"{tmp_path}/flat")
+
+
+@pytest.mark.parametrize("format", ["orc", "json", "csv"])
+def test_a_copy_in_another_format_with_its_own_column_names(spark, tmp_path, format):
+    names, path = {"device_id": "deviceId", "reading_time": "time"}, f"{tmp_path}/copy"
+    frame(spark, STORED, READING).withColumnsRenamed(names).write.save(path, format, header=True)
+    assert_rows(ReadingsTable(format, path, {"header": "true"}, names).read(spark), STORED)
     with pytest.raises(ValueError, match="device_id"):
-        ReadingsTable("orc", str(tmp_path)).read(spark)
+        ReadingsTable(format, path).read(spark)
+
+
+@pytest.mark.parametrize("format", ["json", "csv"])
+def test_reports_on_time_as_text_go_by_the_written_date(spark, tmp_path, format):
+    on_day = [("a", 2**40, 1.0, 2.0, "2018-06-05 23:00:00-08:00"), ("a", None, 1.0, 2.0, "2018-06-05")]
+    others = ["2018-06-06 01:00:00+05:45", "2018-06-055", "2018-02-30 00:00:00Z", "unknown"]
+    rows = on_day + [("a", 1, 1.0, 2.0, text) for text in others]
+    frame(spark, rows, LEGACY_READING).write.save(f"{tmp_path}/old", format, header=True)
+    table = ReadingsTable(format, f"{tmp_path}/old", {"header": "true"})
+
+    reports = run_text_time_reports(spark, table, DAY)
+    assert_rows(reports.figures, [("a", 2**40, 1, 5, 2**40, 2**40, 2, 3)])
+    answers = run_text_time_sql_reports(spark, table, DAY, "old")
+    assert_rows(answers.counts, rows_of(reports.counts))
+    assert_rows(answers.day_readings, on_day)
 
 
 def test_reading_a_day_opens_no_other_day(spark, store):
-    for part in Path(store.path).glob("utc_day=2018-06-06/*.parquet"):
-        # Made-up damage, which fails any read of this file.
-        part.write_bytes(b"unreadable")
+    damage(store, "2018-06-06")
     table = ReadingsTable("parquet", store.path)
     assert_rows(table.read(spark, DAY), [STORED[1]])
     assert_rows(store.read([DAY, date(2001, 1, 1)]), [STORED[1]])
@@ -127,28 +170,26 @@ def test_tasks_that_fail_after_writing_some_rows_leave_no_copies(spark, tmp_path
     flaky = frame(spark, sent, MESSAGE).mapInArrow(fail_first_attempt, MESSAGE)
     split = split_messages(flaky, f"{tmp_path}/split")
     assert (split.readings.count(), split.quarantine.count()) == (20, 10)
-    table = live_store(spark, f"{tmp_path}/readings")
+    table = file_store(spark, f"{tmp_path}/readings")
     table.upsert(valid_messages(flaky))
-    assert table.versions.read().count() == 20
+    assert table.table.versions.read().count() == 20
 
 
 def test_rows_added_after_an_interrupted_swap_are_not_swapped_away(spark, store, monkeypatch):
     replacement, added = reading("a", 50, at()), reading("b", 1, at())
     with monkeypatch.context() as patch:
-        patch.setattr(day_table.DayTable, "finish_replacing", lambda table: None)
-        store.replace_days(frame(spark, [replacement], READING))
-    store.append(frame(spark, [added], READING))
-    store.finish_replacing()
+        patch.setattr(FolderTable, "finish_replacing", lambda table: None)
+        store.table.replace(frame(spark, [replacement], READING))
+    store.table.upsert(frame(spark, [added], READING))
+    store.table.versions.finish_replacing()
     assert_rows(store.read([DAY]), [replacement, added])
 
 
-def test_merge_with_too_many_days_to_list(spark, store, monkeypatch):
-    monkeypatch.setattr(day_table, "MAX_LISTED_DAYS", 1)
-    before = files_by_day(store.path)
-    added = [reading("b", 1, at(day)) for day in ("2018-06-04", "2018-06-05")]
-    upserts.merge_writes(store, frame(spark, [(*row, n) for n, row in enumerate(added)], WRITE))
-    assert_rows(store.read(), STORED + added)
-    assert files_by_day(store.path)[6] == before[6]
+def test_any_number_of_days_opens_only_those_days(spark, store):
+    damage(store, "2018-06-06")
+    times = "timestamp_seconds(IF(id = 1001, 300000000000, 1528156800 - 86400 * id)) AS reading_time"
+    stored = store.ranked_days_of(spark.range(1002).selectExpr(times))
+    assert_rows(stored.select(*READING.names), STORED[:2])
 
 
 def test_merge_refuses_writes_without_a_key(spark, store):
@@ -168,12 +209,12 @@ def test_backfill_replaces_one_day_even_by_nothing(spark, store):
     lifecycle.backfill_day(store, messages.limit(0), DAY)
     assert_rows(store.read(), [STORED[0], STORED[2]])
     assert files_by_day(store.path) == {**before, 5: set()}
-    assert before[5] <= {part.name for part in Path(store.path).glob("_changes/*/old/*/*")}
+    assert before[5] <= {part.name for part in Path(store.path).glob("_replaced/*/old/*/*/*")}
 
 
 def test_retention_counts_nothing_twice_and_adds_late_readings(spark, store, tmp_path):
     archive, cutoff = f"{tmp_path}/archive", at("2018-06-05")
-    second, third = (day_store(spark, f"{tmp_path}/{name}") for name in ("second", "third"))
+    second, third = (file_store(spark, f"{tmp_path}/{name}") for name in ("second", "third"))
     for _ in range(2):
         lifecycle.expire_readings(ReadingsTable("parquet", store.path), cutoff, archive, second)
         assert_rows(
@@ -181,7 +222,7 @@ def test_retention_counts_nothing_twice_and_adds_late_readings(spark, store, tmp
         )
         assert_rows(second.read(), STORED[1:])
 
-    second.append(frame(spark, [reading("a", 9, at("2018-06-04", 60))], READING))
+    second.table.upsert(frame(spark, [reading("a", 9, at("2018-06-04", 60))], READING))
     lifecycle.expire_readings(ReadingsTable("parquet", second.path), cutoff, archive, third)
     assert_rows(
         lifecycle.read_archive(spark, archive), [("a", at("2018-06-04"), 2, 2, 13, 4, 9, 4, 9)]
@@ -189,13 +230,25 @@ def test_retention_counts_nothing_twice_and_adds_late_readings(spark, store, tmp
     assert_rows(third.read(), STORED[1:])
 
 
-def test_retention_notices_when_its_counts_do_not_add_up(spark, store, tmp_path):
+@pytest.mark.parametrize("second_target", ["kept", "elsewhere"])
+def test_a_later_cutoff_gives_what_a_fresh_run_gives(spark, store, tmp_path, second_target):
     source, archive = ReadingsTable("parquet", store.path), f"{tmp_path}/archive"
-    lifecycle.expire_readings(source, at("2018-06-05"), archive, day_store(spark, f"{tmp_path}/a"))
-    with pytest.raises(RuntimeError, match="of 3 readings"):
-        lifecycle.expire_readings(
-            source, at("2018-06-06"), archive, day_store(spark, f"{tmp_path}/b")
-        )
+    for cutoff, target in (("2018-06-05", "kept"), ("2018-06-06", second_target)):
+        kept = file_store(spark, f"{tmp_path}/{target}")
+        lifecycle.expire_readings(source, at(cutoff), archive, kept)
+    assert_rows(lifecycle.read_archive(spark, archive).select("temperature_sum"), [(4,), (5,)])
+    assert_rows(kept.read(), STORED[2:])
+    with pytest.raises(ValueError, match="beyond the cutoff"):
+        lifecycle.expire_readings(source, at("2018-06-05"), archive, kept)
+
+
+def test_retention_publishes_no_store_when_its_counts_do_not_add_up(spark, store, tmp_path):
+    source, archive = ReadingsTable("parquet", store.path), f"{tmp_path}/archive"
+    lifecycle.expire_readings(source, at(), archive, file_store(spark, f"{tmp_path}/a"))
+    store.table.upsert(frame(spark, [reading("late", 1, at("2018-06-01"))], READING))
+    with pytest.raises(RuntimeError, match="of 4 readings"):
+        lifecycle.expire_readings(source, at(), archive, file_store(spark, f"{tmp_path}/b"))
+    assert not (tmp_path / "b").exists()
 
 
 def test_a_second_migration_adds_nothing(spark, store, tmp_path):
@@ -216,35 +269,62 @@ def test_a_second_migration_adds_nothing(spark, store, tmp_path):
         migration.migrate_legacy(legacy.drop("time_text"), store, quarantine)
 
 
-def test_refreshing_a_summary_lowers_a_maximum_and_can_be_repeated(spark, store, tmp_path):
+def test_refreshing_a_summary_lowers_a_maximum_and_opens_no_other_day(spark, store, tmp_path):
     summary = upserts.DailySummary(spark, f"{tmp_path}/summary")
-    summary.build(store.read())
+    summary.build(store)
+    damage(store, "2018-06-06")
     for _ in range(2):
-        summary.refresh(store.read(), frame(spark, [(*reading("a", 1, at()), 1)], WRITE))
+        summary.refresh(store, frame(spark, [(*reading("a", 1, at()), 1)], WRITE))
         maximums = summary.read().select("max_temperature", "refreshed")
         assert_rows(maximums, [(4, False), (1, True), (6, False)])
 
 
-def test_compaction_keeps_the_winners_and_their_rank(spark, tmp_path):
-    table = live_store(spark, f"{tmp_path}/readings")
+def test_a_delayed_write_counts_unless_a_later_one_has_its_key(spark, store, tmp_path):
+    summary = upserts.DailySummary(spark, f"{tmp_path}/summary")
+    summary.build(store)
+    delayed = [(*reading("a", 120, at(seconds=2)), 3), (*reading("a", 130, at(seconds=1)), 4)]
+    for writes in ([(*reading("a", 50, at(seconds=1)), 9)], delayed):
+        summary.refresh(store, frame(spark, writes, WRITE))
+    assert_rows(summary.read().where("refreshed"), [("a", DAY, 3, 3, 120, 5, True)])
+
+
+def test_a_longer_log_replaces_the_changed_days_of_its_compaction(spark, tmp_path):
+    path, log = f"{tmp_path}/compacted", [(*row, n) for n, row in enumerate(STORED)]
+    upserts.compact_writes(frame(spark, log, WRITE), path)
+    before, later = files_by_day(path), (*reading("a", 99, at()), 7)
+    compacted = upserts.compact_writes(frame(spark, [*log[1:], later], WRITE), path)
+    assert_rows(compacted, [(*later, 2), (*log[2], 1)])
+    assert files_by_day(path)[6] == before[6]
+
+
+def test_a_split_of_as_many_other_messages_is_refused(spark, tmp_path):
+    split_messages(frame(spark, [message(0, None)], MESSAGE), f"{tmp_path}/split")
+    with pytest.raises(RuntimeError, match="not these"):
+        split_messages(frame(spark, [message(0, b"{}")], MESSAGE), f"{tmp_path}/split")
+
+
+def test_a_replay_undoes_neither_compaction_nor_repair_but_news_does(spark, store):
+    def temperature() -> int:
+        (row,) = store.read([DAY]).collect()
+        return row.temperature
 
-    def send(offset: int) -> None:
-        sent = frame(spark, [message(offset, envelope("a", offset, at()))], MESSAGE)
-        table.upsert(valid_messages(sent))
+    send(spark, store, 3, 120)
+    send(spark, store, 1, 110)
+    store.table.compact([DAY])
+    assert store.table.versions.read().count() == len(STORED)
+    send(spark, store, 2, 130)
+    assert temperature() == 120
 
-    send(3)
-    send(1)
-    table.compact([DAY])
-    assert table.versions.read().count() == 1
-    send(2)
-    assert_rows(table.read().select("temperature"), [(3,)])
-    with pytest.raises(ValueError, match="columns"):
-        day_store(spark, table.versions.path)
+    upserts.merge_writes(store, frame(spark, [(*reading("a", 20, at()), 1)], WRITE))
+    send(spark, store, 3, 120)
+    assert temperature() == 20
+    send(spark, store, 4, 10)
+    assert temperature() == 10
 
 
 def test_a_path_that_would_be_read_as_a_pattern_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="glob"):
-        day_store(spark, f"{tmp_path}/store[1]")
+        file_store(spark, f"{tmp_path}/store[1]")
 
 
 def test_write_once_trusts_no_half_written_folder(spark, tmp_path):
@@ -265,7 +345,7 @@ def test_write_once_trusts_no_half_written_folder(spark, tmp_path):
 
 
 def test_a_store_without_readings_reads_as_no_rows_and_a_missing_one_fails(spark, tmp_path):
-    day_store(spark, f"{tmp_path}/store").create(frame(spark, [], READING))
+    file_store(spark, f"{tmp_path}/store").create(frame(spark, [], READING))
     assert_rows(ReadingsTable("parquet", f"{tmp_path}/store").read(spark, DAY), [])
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         ReadingsTable("parquet", f"{tmp_path}/mistyped").read(spark)

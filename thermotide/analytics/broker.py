@@ -1,16 +1,14 @@
 """The broker's health, from the places and times of its records; no payload is parsed here."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotide.functions.envelope import utf8_text
-from thermotide.functions.time import HOUR, instant, period_start
+from thermotide.functions.time import HOUR, period_start
 from thermotide.operators.joins import join_details
 from thermotide.operators.series import Series
 from thermotide.schemas import PARTITION, PLACE
-from thermotide.sources.brokers import EARLIEST, LATEST, Bound
+from thermotide.sources.brokers import committed_positions
 
 CONSUMER = ("group_name", *PARTITION)
 
@@ -23,39 +21,6 @@ def _offset_block(bits: int = _CHUNK_BITS) -> Column:
     return F.shiftright("msg_offset", bits)
 
 
-def offset_range(messages: DataFrame, start: Bound = EARLIEST, end: Bound = LATEST) -> DataFrame:
-    """Each partition's messages from one offset up to but not including another.
-
-    An instant stands for the first offset received at or after it, as in a broker's own lookup.
-    """
-    for bound, open_end in ((start, EARLIEST), (end, LATEST)):
-        if bound != open_end and not isinstance(bound, datetime):
-            raise ValueError(f"expected an instant or {open_end!r}, got {bound!r}")
-    if (start, end) == (EARLIEST, LATEST):
-        return messages
-
-    def first_offset(moment: datetime) -> Column:
-        return F.min(F.when(F.col("msg_time") >= instant(moment), F.col("msg_offset")))
-
-    bounds = messages.groupBy(*PARTITION).agg(
-        (F.min("msg_offset") if start == EARLIEST else first_offset(start)).alias("start"),
-        (F.lit(None).cast("long") if end == LATEST else first_offset(end)).alias("end"),
-    )
-    return (
-        join_details(messages, bounds, PARTITION, _offset_block())
-        .where("msg_offset >= start AND (`end` IS NULL OR msg_offset < `end`)")
-        .select(*messages.columns)
-    )
-
-
-def committed_positions(commits: DataFrame) -> DataFrame:
-    """Each group's `next_offset` by its newest commit, even a rewind, and its `furthest_offset`."""
-    return commits.groupBy(*CONSUMER).agg(
-        F.max(F.struct("committed_at", "next_offset"))["next_offset"].alias("next_offset"),
-        F.max("next_offset").alias("furthest_offset"),
-    )
-
-
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Per group and partition, the messages still to be read, and those it will read again."""
     positions = committed_positions(commits)

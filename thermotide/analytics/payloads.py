@@ -8,7 +8,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StringType, StructType
 
@@ -19,7 +19,8 @@ from thermotide.schemas import ENVELOPE, PLACE
 from thermotide.scratch import materialize
 
 CORRUPT_RECORD = "corrupt_record"
-MAX_COLUMNS = 10_000
+WHOLE_RECORD = "whole_record"
+MAX_COLUMNS = 1000
 
 _SPARK_TYPES = {
     "bigint": LongType(),
@@ -125,11 +126,20 @@ def beside_envelope(fields: DataFrame) -> DataFrame:
     )
 
 
-def inferred_schema(fields: DataFrame) -> StructType:
-    """Inferred fields as a Spark schema. Fails if they are too many for one table."""
-    rows = fields.select("path", "field_type").limit(MAX_COLUMNS + 1).collect()
-    if len(rows) > MAX_COLUMNS:
-        raise ValueError(f"the payloads have more than {MAX_COLUMNS} distinct fields")
+def inferred_table(messages: DataFrame, fields: DataFrame, columns: int = MAX_COLUMNS) -> DataFrame:
+    """Every record with every value, under the inferred `fields`.
+
+    A table can only be so wide, and one payload can invent any number of names. If there are more
+    fields than `columns`, the most used get a column, and `whole_record` has each record's JSON,
+    from which `variant_get` or `get_json_object` reaches the others.
+    """
+    # A field is never used more than its parent, so parents come first.
+    ranked = fields.orderBy(F.desc("value_count"), F.size("path"), "path")
+    most_used = ranked.select("path", "field_type").take(columns + 1)
+    return parse_records(messages, _schema_of(most_used[:columns]), len(most_used) > columns)
+
+
+def _schema_of(rows: list[Row]) -> StructType:
     children: dict[Path, list[tuple[str, str]]] = {}
     for path, field_type in sorted(rows):
         children.setdefault(tuple(path[:-1]), []).append((path[-1], field_type))
@@ -145,10 +155,11 @@ def inferred_schema(fields: DataFrame) -> StructType:
     return struct_at(())
 
 
-def parse_records(messages: DataFrame, schema: StructType) -> DataFrame:
+def parse_records(messages: DataFrame, schema: StructType, whole: bool = False) -> DataFrame:
     """One row per record, with a column such as `data_location_latitude` per leaf of `schema`.
 
-    What is not a JSON object keeps its text in `corrupt_record`.
+    What is not a JSON object keeps its text in `corrupt_record`. With `whole`, the others keep
+    theirs in `whole_record`.
     """
     unparsed = _unused("unparsed", {name.lower() for name in schema.names})
     with_marker = StructType(list(schema)).add(unparsed, StringType())
@@ -158,13 +169,15 @@ def parse_records(messages: DataFrame, schema: StructType) -> DataFrame:
 
     # JSON names may differ only in case, which Spark's cannot, so fields are taken by position.
     numbered = _numbered(with_marker)
-    taken = {*PLACE, "element_index", CORRUPT_RECORD}
+    taken = {*PLACE, "element_index", CORRUPT_RECORD, WHOLE_RECORD}
     columns = [
         F.col(".".join(["record", *position])).alias(_unused("_".join(path), taken))
         for (path, kind), (position, _) in zip(_walk(schema), _walk(numbered))
         if not isinstance(kind, StructType)
     ]
     is_corrupt = F.col("record").isNull() | F.col("record")[numbered.names[-1]].isNotNull()
+    if whole:
+        columns.append(F.when(~is_corrupt, F.make_valid_utf8("text")).alias(WHOLE_RECORD))
     return (
         messages.select(*PLACE, F.posexplode(json_element_texts("msg_value")))
         .toDF(*PLACE, "element_index", "text")

@@ -3,16 +3,23 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.functions.temperature import extremes, temperature_count
-from thermotide.functions.time import DAY, epoch_seconds, local_day, on_days, utc_day
+from thermotide.functions.time import DAY, epoch_seconds, local_day, on_days, utc_day, written_day
+
+
+def _is_on(day: date, readings: DataFrame) -> Column:
+    """Instants count by their UTC day, and times kept as text by the date as it is written."""
+    if "reading_time" in readings.columns:
+        return on_days("reading_time", day)
+    return F.col("time_text").startswith(day.isoformat()) & (written_day("time_text") == day)
 
 
 def readings_on_day(readings: DataFrame, day: date) -> DataFrame:
-    """The readings of one UTC day."""
-    return readings.where(on_days("reading_time", day))
+    """The readings of one day."""
+    return readings.where(_is_on(day, readings))
 
 
 def temperature_range_per_device(readings: DataFrame) -> DataFrame:
@@ -31,14 +38,15 @@ def temperature_range_on_day(readings: DataFrame, day: date) -> DataFrame:
     return by_device.agg(*extremes())
 
 
-def device_report(readings: DataFrame, day: date) -> DataFrame:
+def device_report(readings: DataFrame, day: date, *extra: Column) -> DataFrame:
     """All three reports side by side from one scan, with the day's number of `day_readings`."""
-    on_day = on_days("reading_time", day)
+    on_day = _is_on(day, readings)
     return readings.groupBy("device_id").agg(
         *extremes(),
         temperature_count(),
         *extremes(F.when(on_day, F.col("temperature")), prefix="day_"),
         F.count_if(on_day).alias("day_readings"),
+        *extra,
     )
 
 
@@ -86,18 +94,28 @@ COUNT_PER_DEVICE = """
     FROM IDENTIFIER(:view) GROUP BY device_id
 """
 READINGS_OF_DAY = """
-    SELECT * FROM IDENTIFIER(:view)
-    WHERE reading_time >= timestamp_seconds(:start) AND reading_time < timestamp_seconds(:end)
+    SELECT * EXCEPT (utc_day) FROM IDENTIFIER(:view)
+    WHERE utc_day = :day
+      AND reading_time >= timestamp_seconds(:start) AND reading_time < timestamp_seconds(:end)
 """
+TEXT_TIME_READINGS_OF_DAY = """
+    SELECT * EXCEPT (day) FROM IDENTIFIER(:view) WHERE startswith(time_text, :day) AND day = :day
+"""
+
 
+def sql_reports(
+    readings: DataFrame, view: str, day: date, day_statement: str = READINGS_OF_DAY
+) -> SqlReports:
+    """Offer readings with their day as the temporary view `view`, which stays for further queries.
 
-def sql_reports(readings: DataFrame, view: str, day: date) -> SqlReports:
-    """Offer the readings as the temporary view `view`, which stays for further queries."""
+    A filter on that day prunes folders, and one on the time prunes within files.
+    """
     readings.createOrReplaceTempView(view)
     sql = readings.sparkSession.sql
     start = epoch_seconds(day)
+    bounds = {"day": day.isoformat(), "start": start, "end": start + DAY}
     return SqlReports(
         maximums=sql(MAXIMUM_PER_DEVICE, {"view": view}),
         counts=sql(COUNT_PER_DEVICE, {"view": view}),
-        day_readings=sql(READINGS_OF_DAY, {"view": view, "start": start, "end": start + DAY}),
+        day_readings=sql(day_statement, {"view": view, **bounds}),
     )

@@ -7,33 +7,20 @@ from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermotide.jobs import inspection, lifecycle, migration, quarantine, reports, upserts
+from thermotide.analytics.deadband import deadband_compress
+from thermotide.jobs import erasure, inspection, lifecycle, migration, quarantine, reports, upserts
 from thermotide.models import faults
 from thermotide.models.clusters import cluster_devices
 from thermotide.models.forecast import run_forecast
 from thermotide.plans.catalog import all_queries
 from thermotide.schemas import SAMPLE
 from thermotide.session import build_session
-from thermotide.sources.brokers import (
-    EARLIEST,
-    LATEST,
-    Bound,
-    Broker,
-    Delivery,
-    FileBroker,
-    KafkaBroker,
-    Subscription,
-)
+from thermotide.sources.brokers import EARLIEST, LATEST, Bound, Broker, Delivery, Subscription
 from thermotide.sources.files import file_stream
-from thermotide.sources.store import (
-    ReadingsTable,
-    day_store,
-    live_store,
-    quarantine_table,
-    seed_live_store,
-)
+from thermotide.sources.kafka import open_broker
+from thermotide.sources.store import FileStore, ReadingsTable, file_store, quarantine_table
 from thermotide.streaming import alerts, dashboards, forwarding
-from thermotide.streaming.ingest import Ingest, commit_table
+from thermotide.streaming.ingest import Ingest
 from thermotide.streaming.publish import Telemetry, publish_samples
 from thermotide.streaming.runtime import AVAILABLE_NOW, DEFAULT_INTERVAL, StreamJob, wait_for
 
@@ -58,19 +45,28 @@ def _add_pairs(parser: Parser, flag: str, meaning: str) -> None:
     )
 
 
-def _add_broker(parser: Parser) -> None:
-    where = parser.add_mutually_exclusive_group(required=True)
+def _add_broker(parser: Parser, required: bool = True) -> None:
+    where = parser.add_mutually_exclusive_group(required=required)
     where.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
     where.add_argument("--messages", metavar="PATH", help="Parquet files in place of a broker")
+    parser.add_argument("--commits", metavar="PATH", help="those files' consumer group positions")
     _add_pairs(parser, "--broker-option", "an option for the source or sink")
-    _add_pairs(parser, "--partitions", "a Kafka topic's partition count, for resuming a group")
 
 
 def _broker(args: Arguments) -> Broker:
-    if args.messages:
-        return FileBroker(args.messages, dict(args.broker_option))
-    counts = {topic: int(count) for topic, count in args.partitions}
-    return KafkaBroker(args.kafka, dict(args.broker_option), counts)
+    format, location = ("kafka", args.kafka) if args.kafka else ("parquet", args.messages)
+    return open_broker(format, location, dict(args.broker_option), args.commits)
+
+
+def _add_delivery(parser: Parser) -> None:
+    parser.add_argument("--topic", required=True)
+    parser.add_argument("--acks", default=Delivery.acks)
+    parser.add_argument("--retries", type=int, default=Delivery.retries)
+    parser.add_argument("--linger-ms", type=int, default=Delivery.linger_ms)
+
+
+def _delivery(args: Arguments) -> Delivery:
+    return Delivery(args.acks, args.retries, args.linger_ms)
 
 
 def _add_topics(parser: Parser) -> None:
@@ -89,6 +85,22 @@ def _table(args: Arguments) -> ReadingsTable:
     return ReadingsTable(args.format, args.table, dict(args.table_option), dict(args.column))
 
 
+def _add_store(parser: Parser) -> None:
+    parser.add_argument("--store", metavar="PATH", required=True, help="a store on files")
+    parser.add_argument("--store-format", default="parquet", help="the format of those files")
+
+
+def _store(spark: SparkSession, args: Arguments) -> FileStore:
+    return file_store(spark, args.store, format=args.store_format)
+
+
+def _add_report(parser: Parser) -> None:
+    _add_table(parser)
+    parser.add_argument(
+        "--text-time", action="store_true", help="the table has time_text instead of reading_time"
+    )
+
+
 def _add_pace(parser: Parser) -> None:
     parser.add_argument("--interval", default=DEFAULT_INTERVAL, help="the time between batches")
     parser.add_argument(
@@ -113,7 +125,6 @@ def _path(flag: str, meaning: str, required: bool = True) -> Callable[[Parser],
 
 
 _add_output = _path("--output", "a new folder for the results (default: print them)", False)
-_add_store = _path("--store", "a store in folders by day, as `copy` writes it")
 _add_quarantine = _path("--quarantine", "the table of rejected input")
 _add_samples = _path("--samples", "the producers' samples, as Parquet")
 _add_folder = _path("--folder", "where the job keeps all that it writes")
@@ -135,31 +146,27 @@ def _sample_stream(spark: SparkSession, args: Arguments) -> DataFrame:
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Encode samples as JSON envelopes and publish them."""
     samples = _sample_stream(spark, args) if args.progress else spark.read.parquet(args.samples)
-    delivery = Delivery(args.acks, args.retries, args.linger_ms)
     stream = publish_samples(
-        samples, _broker(args), args.topic, delivery, args.progress, args.interval
+        samples, _broker(args), args.topic, _delivery(args), args.progress, args.interval
     )
     wait_for([stream] if stream else [])
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
-    """Ingest topics into the readings table, optionally from a consumer group's positions."""
-    if args.format == "parquet" and not args.table:
-        raise SystemExit("ingest: a Parquet store needs --table")
-    table = live_store(spark, args.table) if args.format == "parquet" else _table(args)
-    rejects = quarantine_table(spark, args.quarantine)
-    job = Ingest(spark, _broker(args), args.topics, table, rejects, args.progress)
-    if args.resume:
-        group, commits, new_commits = args.resume
-        positions = spark.read.parquet(commits), commit_table(spark, new_commits)
-        wait_for([job.resume(group, *positions, args.start, args.interval)])
+    """Ingest topics into the readings table, optionally as a consumer group."""
+    tables = _table(args).sink(spark), quarantine_table(spark, args.quarantine)
+    job = Ingest(spark, _broker(args), args.topics, *tables, args.progress)
+    if args.group:
+        wait_for([job.resume(args.group, args.start, args.interval)])
     else:
         wait_for([job.start(args.start, args.interval)])
 
 
 def telemetry(spark: SparkSession, args: Arguments) -> None:
-    """Publish the available samples, ingest them and report, all in one."""
-    job = Telemetry(spark, args.folder, args.topic)
+    """Publish the available samples, ingest them and report, on files or on your own services."""
+    broker = _broker(args) if args.kafka or args.messages else None
+    store = _table(args) if args.table or args.format != "parquet" else None
+    job = Telemetry(spark, args.folder, args.topic, broker, store, _delivery(args))
     wait_for(job.start(_sample_stream(spark, args), AVAILABLE_NOW))
     _deliver(args, **job.reports(args.day).separately())
 
@@ -172,52 +179,62 @@ def inspect(spark: SparkSession, args: Arguments) -> None:
 
 def report(spark: SparkSession, args: Arguments) -> None:
     """Report each device's extremes, its count and its extremes on a day."""
-    _deliver(args, **reports.run_device_reports(spark, _table(args), args.day).separately())
+    run = reports.run_text_time_reports if args.text_time else reports.run_device_reports
+    _deliver(args, **run(spark, _table(args), args.day).separately())
 
 
 def sql_report(spark: SparkSession, args: Arguments) -> None:
     """Ask a SQL view for each device's maximum, its count and a day's readings."""
-    _deliver(args, **vars(reports.run_sql_reports(spark, _table(args), args.day, args.view)))
+    run = reports.run_text_time_sql_reports if args.text_time else reports.run_sql_reports
+    _deliver(args, **vars(run(spark, _table(args), args.day, args.view)))
 
 
 def copy(spark: SparkSession, args: Arguments) -> None:
-    """Copy a readings table into a store in folders by day, unless that exists already."""
-    readings = _table(args).read(spark)
-    if args.live:
-        seed_live_store(live_store(spark, args.store), readings)
-    else:
-        day_store(spark, args.store).create(readings)
+    """Copy a readings table into a store, unless that exists already."""
+    _store(spark, args).create(_table(args).read(spark))
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite a day of the ingest's table without its outdated rows and small files."""
-    live_store(spark, args.store).compact([args.day])
+    """Rewrite the store's changed days without their outdated rows and small files."""
+    _store(spark, args).table.compact(args.day)
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
     """Merge a log of writes into the store."""
-    outcomes = upserts.merge_writes(day_store(spark, args.store), spark.read.parquet(args.writes))
+    outcomes = upserts.merge_writes(_store(spark, args), spark.read.parquet(args.writes))
     _deliver(args, outcomes=outcomes)
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild one day of the store from the retained messages."""
-    messages = _broker(args).read(spark, args.topics)
-    lifecycle.backfill_day(day_store(spark, args.store), messages, args.day)
+    lifecycle.backfill_day(_store(spark, args), _broker(args).read(spark, args.topics), args.day)
 
 
 def expire(spark: SparkSession, args: Arguments) -> None:
     """Archive old readings by the hour and write the others to a new store."""
-    lifecycle.expire_readings(_table(args), args.cutoff, args.archive, day_store(spark, args.store))
+    lifecycle.expire_readings(_table(args), args.cutoff, args.archive, _store(spark, args))
 
 
 def migrate(spark: SparkSession, args: Arguments) -> None:
     """Add the readings of the text-time table to the store."""
-    legacy, store = spark.read.parquet(args.legacy), day_store(spark, args.store)
+    legacy, store = spark.read.parquet(args.legacy), _store(spark, args)
     rejects = migration.legacy_quarantine(spark, args.quarantine)
     _deliver(args, outcomes=migration.migrate_legacy(legacy, store, rejects))
 
 
+def compress(spark: SparkSession, args: Arguments) -> None:
+    """Keep only the readings that tell something new, within a bound on the error."""
+    _deliver(args, kept=deadband_compress(_table(args).read(spark), args.max_error, args.max_pause))
+
+
+def erase(spark: SparkSession, args: Arguments) -> None:
+    """Write copies of tables without some devices' rows, and a receipt."""
+    tables = {name: spark.read.parquet(path) for name, path in args.source}
+    if not tables:
+        raise SystemExit("erase: name at least one --source")
+    erasure.erase_devices(spark.read.parquet(args.devices), tables, args.folder).show()
+
+
 def recover(spark: SparkSession, args: Arguments) -> None:
     """Salvage readings from the ingest's quarantine."""
     quarantine.recover_rejects(quarantine_table(spark, args.quarantine).read(), args.folder)
@@ -286,12 +303,17 @@ def _add_live_jobs(parser: Parser) -> None:
     job("records", alerts.RecordAlerts, _add_table, history=lambda s, args: _table(args).read(s))
     job("undelivered", alerts.UndeliveredSamples, _add_samples, samples=_sample_stream)
     job("archive", forwarding.TopicArchive)
-    job(
+    clean = job(
         "clean-topic",
         forwarding.CleanTopic,
         topic=lambda _, args: args.to_topic,
         sink=lambda _, args: _broker(args) if args.kafka else None,
-    ).add_argument("--to-topic", required=True)
+        allow_disorder=lambda _, args: args.allow_disorder,
+    )
+    clean.add_argument("--to-topic", required=True)
+    clean.add_argument(
+        "--allow-disorder", action="store_true", help="go on if a lagging partition breaks the order"
+    )
 
 
 def build_parser() -> Parser:
@@ -307,20 +329,17 @@ def build_parser() -> Parser:
         sub.set_defaults(run=run)
         return sub
 
-    sub = command(publish, _add_samples, _add_broker, _add_pace)
-    sub.add_argument("--topic", required=True)
+    sub = command(publish, _add_samples, _add_broker, _add_delivery, _add_pace)
     sub.add_argument("--progress", metavar="PATH", help="follow the samples as a stream")
-    sub.add_argument("--acks", default=Delivery.acks)
-    sub.add_argument("--retries", type=int, default=Delivery.retries)
-    sub.add_argument("--linger-ms", type=int, default=Delivery.linger_ms)
 
     sub = command(ingest, _add_topics, _add_table, _add_quarantine, _add_pace)
     sub.add_argument("--progress", metavar="PATH", required=True, help="the stream's checkpoint")
     sub.add_argument("--start", choices=[EARLIEST, LATEST], default=LATEST)
-    sub.add_argument("--resume", nargs=3, metavar=("GROUP", "COMMITS", "NEW_COMMITS"))
+    sub.add_argument("--group", help="begin at this consumer group's positions, and commit to it")
 
-    sub = command(telemetry, _add_samples, _add_folder, _add_day, _add_output)
-    sub.add_argument("--topic", required=True)
+    sub = command(telemetry, _add_samples, _add_delivery, _add_table, _add_folder, _add_day)
+    _add_broker(sub, required=False)
+    _add_output(sub)
 
     sub = command(inspect, _add_topics, _add_output)
     sub.add_argument(
@@ -328,17 +347,23 @@ def build_parser() -> Parser:
     )
     sub.add_argument("--until", type=_bound, default=LATEST, help="an instant (default: latest)")
 
-    command(report, _add_table, _add_day, _add_output)
-    command(sql_report, _add_table, _add_day, _add_output).add_argument("--view", default="sensor")
+    command(report, _add_report, _add_day, _add_output)
+    command(sql_report, _add_report, _add_day, _add_output).add_argument("--view", default="sensor")
 
-    sub = command(copy, _add_table, _add_store)
-    sub.add_argument("--live", action="store_true", help="in the layout that the ingest adds to")
-    command(compact, _add_store, _add_day)
+    command(copy, _add_table, _add_store)
+    command(compact, _add_store).add_argument(
+        "--day", type=date.fromisoformat, action="append", help="a UTC day (default: all)"
+    )
     command(merge, _add_store, _path("--writes", "the log, as Parquet"), _add_output)
     command(backfill, _add_store, _add_topics, _add_day)
     command(expire, _add_table, _add_cutoff, _add_store, _path("--archive", "the hourly summaries"))
     command(migrate, _path("--legacy", "the old table"), _add_store, _add_quarantine, _add_output)
     command(recover, _add_quarantine, _add_folder)
+    sub = command(compress, _add_table, _add_output)
+    sub.add_argument("--max-error", type=int, default=2, help="in degrees")
+    sub.add_argument("--max-pause", type=int, default=21_600, help="in seconds")
+    sub = command(erase, _path("--devices", "their ids, as Parquet"), _add_folder)
+    _add_pairs(sub, "--source", "a name for a Parquet table's copy, and the table's path")
 
     command(forecast, _add_table, _add_day, _add_folder)
     command(cluster, _add_table, _add_folder).add_argument("--clusters", type=int, default=4)

@@ -14,6 +14,11 @@ def utf8_text(raw: str) -> Column:
     return F.make_valid_utf8(F.col(raw).cast("string"))
 
 
+def key_text() -> Column:
+    """The device that a message's key spells; null if it has none or is not UTF-8."""
+    return F.try_validate_utf8(F.col("msg_key").cast("string"))
+
+
 def parse_envelope(raw: str) -> Column:
     """A struct of the envelope's `data` and of `unparsed`, which is set if it is ill-typed."""
     schema = struct_of(ENVELOPE, unparsed=StringType())

@@ -1,6 +1,6 @@
 """Time arithmetic on the epoch, so that neither the host's nor the session's zone matters."""
 
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,7 +25,16 @@ def epoch_seconds(day: date) -> int:
 
 def instant(moment: datetime) -> Column:
     """A timestamp literal; a datetime without a zone is taken as UTC."""
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+    return F.lit(_zoned(moment))
+
+
+def epoch_millis(moment: datetime) -> int:
+    """The first whole millisecond since the epoch that is not before a moment."""
+    return -((midnight(date(1970, 1, 1)) - _zoned(moment)) // timedelta(milliseconds=1))
+
+
+def _zoned(moment: datetime) -> datetime:
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
 def period_index(timestamp: Column | str, seconds: int) -> Column:
@@ -120,3 +129,17 @@ def parse_utc_millis_text(text: Column) -> Column:
     """Epoch milliseconds of UTC text such as '2018-06-01 08:35:09.120'; null for anything else."""
     parsed = F.concat(text, F.lit("Z")).try_cast("timestamp")
     return F.when(text.rlike(rf"\A{_DATE_AND_TIME}\.\d{{3}}\z"), F.unix_millis(parsed))
+
+
+def parse_instant(text: Column) -> Column:
+    """A time as text formats write it, taken as UTC if it names no zone. Anything else fails."""
+    without_zone = text.rlike(r"\A[\d-]+[ T][\d:.]+\z")
+    parsed = F.when(without_zone, F.concat(text, F.lit("Z"))).otherwise(text).try_cast("timestamp")
+    refusal = F.raise_error(F.concat(F.lit("not a time: "), text))
+    return F.when(text.isNotNull(), F.coalesce(parsed, refusal))
+
+
+def written_day(text: str) -> Column:
+    """The date with which a time's text begins, whatever its zone; null if it begins otherwise."""
+    begins_with_date = F.col(text).rlike(r"\A(?!0000)\d{4}-\d\d-\d\d([ T]|\z)")
+    return F.when(begins_with_date, F.substring(text, 1, 10).try_cast("date"))

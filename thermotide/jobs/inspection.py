@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotide.analytics import payloads
-from thermotide.analytics.broker import offset_range
 from thermotide.operators.layout import use_all_cores
 from thermotide.operators.messages import decode_payloads
 from thermotide.schemas import PLACE
@@ -34,18 +33,7 @@ class Inspection:
 
     def records(self) -> DataFrame:
         """The payloads as a table with a column for every field, known or not."""
-        return payloads.parse_records(self.messages, payloads.inferred_schema(self.fields))
-
-
-def read_snapshot(
-    spark: SparkSession,
-    source: Broker,
-    topics: Topics = None,
-    start: Bound = EARLIEST,
-    end: Bound = LATEST,
-) -> DataFrame:
-    """A bounded read of some topics, by default from their earliest to their latest message."""
-    return offset_range(source.read(spark, topics), start, end)
+        return payloads.inferred_table(self.messages, self.fields)
 
 
 def inspect_topics(
@@ -56,5 +44,5 @@ def inspect_topics(
     end: Bound = LATEST,
 ) -> Inspection:
     """Infer one schema from every payload of a snapshot, without sampling."""
-    messages = use_all_cores(read_snapshot(spark, source, topics, start, end), "msg_offset")
+    messages = use_all_cores(source.read(spark, topics, start, end), "msg_offset")
     return Inspection(messages, payloads.infer_fields(messages))

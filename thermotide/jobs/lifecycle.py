@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotide.analytics.reports import readings_on_day
-from thermotide.functions.time import HOUR, instant, period_start
-from thermotide.operators.messages import resolve, valid_messages
-from thermotide.sources.day_table import DayTable
-from thermotide.sources.files import write_once
-from thermotide.sources.store import ReadingsTable
+from thermotide.functions.time import HOUR, epoch_millis, instant, period_start
+from thermotide.operators.keys import latest_per_key
+from thermotide.operators.messages import valid_messages
+from thermotide.schemas import READING, READING_KEY
+from thermotide.sources.files import Files, write_once
+from thermotide.sources.store import FileStore, ReadingsTable
 
 # How summaries of parts of an hour combine into one; a single reading is the smallest part.
 _HOUR_TOTALS = (
@@ -27,30 +28,46 @@ _HOUR_TOTALS = (
 )
 
 
-def backfill_day(store: DayTable, messages: DataFrame, day: date) -> None:
+def backfill_day(store: FileStore, messages: DataFrame, day: date) -> None:
     """Replace one UTC day of the store by what the retained messages say, whenever they arrived."""
-    store.finish_replacing()
-    store.replace_days(resolve(readings_on_day(valid_messages(messages), day)), also=[day])
+    valid = readings_on_day(valid_messages(messages), day).select(*READING.names, *store.precedence)
+    store.table.versions.finish_replacing()
+    store.table.replace(latest_per_key(valid, READING_KEY, store.precedence), also=[day])
 
 
-def expire_readings(source: ReadingsTable, cutoff: datetime, archive: str, kept: DayTable) -> None:
+def expire_readings(source: ReadingsTable, cutoff: datetime, archive: str, kept: FileStore) -> None:
     """Archive the readings before `cutoff` by the hour, then write the rest as the store `kept`.
 
-    The source is left untouched; once the counts have been checked, `kept` takes its place and is
-    the source of the next run. Each source adds one part to the archive, named after it, so a
-    repeated run adds nothing while late readings for an archived hour still add up.
+    The source is left untouched; `kept` takes its place and is the source of the next run. A part
+    of the archive is named after its source and its cutoff. So a repeated run adds nothing, a
+    later cutoff adds the span since the last, and late readings for an archived hour still add up.
+    `kept` is written, or trimmed if it is there already, only once the counts agree.
     """
-    spark = kept.spark
+    spark = kept.table.versions.spark
+    if source.identity() == kept.path.rstrip("/"):
+        raise ValueError("the kept readings need a store of their own")
     readings = source.read(spark)
     has_expired = F.col("reading_time") < instant(cutoff)
-    part = f"{archive}/part-{hashlib.sha256(source.identity().encode()).hexdigest()[:16]}"
-    write_once(spark, part, hourly_summaries(readings.where(has_expired)).write.parquet)
-    kept.create(readings.where(~has_expired))
-
-    archived = spark.read.parquet(part).selectExpr("coalesce(sum(readings), 0)").first()[0]
-    remaining, expected = kept.read().count(), readings.count()
-    if archived + remaining != expected:
+    parts = f"{archive}/part-{hashlib.sha256(source.identity().encode()).hexdigest()[:16]}-until"
+    done = [int(part.rpartition("until")[2]) for part in Files(spark, archive).matching(f"{parts}*")]
+    if done and max(done) > epoch_millis(cutoff):
+        raise ValueError("this source has been archived beyond the cutoff already")
+    is_new = F.unix_millis("reading_time") >= max(done) if done else F.lit(True)
+    summaries = hourly_summaries(readings.where(has_expired & is_new))
+    write_once(spark, f"{parts}{epoch_millis(cutoff)}", summaries.write.parquet)
+
+    exists = kept.table.versions.files.exists(kept.path)
+    kept.table.versions.finish_replacing()
+    archived = spark.read.parquet(f"{parts}*").agg(F.sum("readings")).first()[0] or 0
+    remaining = (kept.read() if exists else readings).where(~has_expired).count()
+    if archived + remaining != (expected := readings.count()):
         raise RuntimeError(f"{archived} archived and {remaining} kept of {expected} readings")
+    if not exists:
+        kept.create(readings.where(~has_expired))
+    elif days := kept.table.versions.names_of(expired := kept.read().where(has_expired)):
+        if not expired.exceptAll(readings.where(has_expired)).isEmpty():
+            raise RuntimeError(f"{kept.path} has old readings that the archive lacks")
+        kept.table.replace(kept.table.read(days).where(~has_expired), also=days)
 
 
 def hourly_summaries(readings: DataFrame) -> DataFrame:

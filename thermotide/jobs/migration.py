@@ -8,8 +8,8 @@ from thermotide.functions.time import parse_text_with_offset
 from thermotide.operators.keys import conform
 from thermotide.schemas import LEGACY_READING, READING_KEY, struct_of
 from thermotide.scratch import materialize
-from thermotide.sources.day_table import DayTable
 from thermotide.sources.keyed_table import KeyedTable
+from thermotide.sources.store import FileStore
 
 
 def legacy_quarantine(spark: SparkSession, path: str) -> KeyedTable:
@@ -18,7 +18,7 @@ def legacy_quarantine(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["device_id", "time_text"], [])
 
 
-def migrate_legacy(legacy: DataFrame, store: DayTable, quarantine: KeyedTable) -> DataFrame:
+def migrate_legacy(legacy: DataFrame, store: FileStore, quarantine: KeyedTable) -> DataFrame:
     """Add the legacy rows that the store lacks, and return every row's `outcome`.
 
     'bad_time' and 'bad_temperature' go to the quarantine. Where several texts state one instant,
@@ -40,8 +40,7 @@ def migrate_legacy(legacy: DataFrame, store: DayTable, quarantine: KeyedTable) -
     )
     sound = typed.where("outcome IS NULL")
 
-    store.finish_replacing()
-    stored = store.read_days_of(sound).select(*READING_KEY, F.lit(True).alias("stored"))
+    stored = store.ranked_days_of(sound).select(*READING_KEY, F.lit(True).alias("stored"))
     # An instant has one spelling per offset, so a window holds a few thousand rows at most.
     winner = F.max("time_text").over(Window.partitionBy(*READING_KEY))
     outcome = (
@@ -55,5 +54,5 @@ def migrate_legacy(legacy: DataFrame, store: DayTable, quarantine: KeyedTable) -
 
     unusable = ledger.where(F.col("outcome").startswith("bad_"))
     quarantine.upsert(unusable.withColumn("temperature", F.col("original_temperature")))
-    store.append(ledger.where("outcome = 'inserted'"))
+    store.table.upsert(ledger.where("outcome = 'inserted'"))
     return ledger.select("device_id", "time_text", "reading_time", "temperature", "outcome")

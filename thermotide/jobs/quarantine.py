@@ -15,7 +15,7 @@ from thermotide.operators.messages import (
     validate,
     without_accepted_bytes,
 )
-from thermotide.schemas import ARRIVAL, PLACE, READING
+from thermotide.schemas import ARRIVAL, MESSAGE, PLACE, READING
 from thermotide.scratch import write_table
 from thermotide.sources.files import write_once
 
@@ -32,16 +32,21 @@ def split_messages(messages: DataFrame, folder: str) -> Sorted:
     """Write accepted readings and rejected messages apart, and check that none went missing.
 
     A single pass, without a shuffle, fills `verdict=accepted` and `verdict=rejected` in `folder`.
+    A folder that holds the split of other messages is refused.
     """
     spark = messages.sparkSession
     verdict = F.expr("IF(reason IS NULL, 'accepted', 'rejected')")
-    checked = without_accepted_bytes(validate(messages)).withColumn("verdict", verdict)
+    digested = messages.withColumn("digest", F.xxhash64(*MESSAGE.names))
+    checked = without_accepted_bytes(validate(digested)).withColumn("verdict", verdict)
     write_once(spark, folder, checked.write.partitionBy("verdict").parquet)
 
     written = spark.read.schema(checked.schema).parquet(folder)
-    found, expected = written.count(), messages.count()
+    found, expected = (
+        rows.selectExpr("count(*)", "sum(CAST(digest AS DECIMAL(38)))").first()
+        for rows in (written, digested)
+    )
     if found != expected:
-        raise RuntimeError(f"{folder} accounts for {found} of {expected} messages")
+        raise RuntimeError(f"{folder} holds {found[0]} messages that are not these {expected[0]}")
     return Sorted(
         readings=written.where("verdict = 'accepted'").select(*READING.names, *ARRIVAL),
         quarantine=rejected(written.where("verdict = 'rejected'")),

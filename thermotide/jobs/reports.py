@@ -6,7 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermotide.analytics.reports import SqlReports, device_report, sql_reports
+from thermotide.analytics.reports import (
+    TEXT_TIME_READINGS_OF_DAY,
+    SqlReports,
+    device_report,
+    sql_reports,
+)
+from thermotide.functions.time import written_day
+from thermotide.schemas import LEGACY_READING
 from thermotide.scratch import materialize
 from thermotide.sources.store import ReadingsTable
 
@@ -58,4 +65,22 @@ def run_sql_reports(
     spark: SparkSession, table: ReadingsTable, day: date, view: str = "sensor"
 ) -> SqlReports:
     """Offer the table as a SQL view and ask it for maximums, counts and the readings of `day`."""
-    return sql_reports(table.read(spark), view, day)
+    return sql_reports(table.with_days(spark), view, day)
+
+
+def run_text_time_reports(spark: SparkSession, table: ReadingsTable, day: date) -> DeviceReports:
+    """The device reports on a table that keeps its time as `time_text`, without migrating it.
+
+    Every row counts, under the date with which its text begins, whatever zone follows. Those that
+    begin with no date are counted as `undated_readings`.
+    """
+    undated = F.count_if(written_day("time_text").isNull()).alias("undated_readings")
+    return DeviceReports(device_report(table.read_as(spark, LEGACY_READING), day, undated), day)
+
+
+def run_text_time_sql_reports(
+    spark: SparkSession, table: ReadingsTable, day: date, view: str = "sensor"
+) -> SqlReports:
+    """The SQL reports on such a table. The view has its columns and each row's `day`."""
+    readings = table.read_as(spark, LEGACY_READING).withColumn("day", written_day("time_text"))
+    return sql_reports(readings, view, day, TEXT_TIME_READINGS_OF_DAY)

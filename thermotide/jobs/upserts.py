@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from thermotide.analytics.reports import daily_summary
-from thermotide.functions.time import utc_day
+from thermotide.functions.time import day_start, utc_day
 from thermotide.operators.keys import conform
-from thermotide.operators.series import Series
+from thermotide.operators.series import RANGE, Series
 from thermotide.schemas import READING, READING_KEY, READING_VALUES, WRITE, struct_of
 from thermotide.scratch import materialize, write_table
-from thermotide.sources.day_table import DayTable
-from thermotide.sources.keyed_table import KeyedTable
+from thermotide.sources.folder_table import day_table
+from thermotide.sources.keyed_table import KeyedFolderTable
+from thermotide.sources.store import RANK, FileStore
 
 _KEY = list(READING_KEY)
 
@@ -29,18 +30,28 @@ def winning_writes(writes: DataFrame, *extra: Column) -> DataFrame:
 
 
 def _overlaid(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    return stored.join(winners, _KEY, "anti").unionByName(winners.select(*READING.names))
+    return stored.join(winners, _KEY, "anti").unionByName(winners.select(*stored.columns))
 
 
 def compact_writes(writes: DataFrame, path: str) -> DataFrame:
-    """Write each key's last write and its number of `versions`, in folders by day."""
+    """Write each key's last write and its number of `versions`, in folders by day.
+
+    If `path` holds the compaction of another log, the days that differ are replaced.
+    """
     schema = struct_of(WRITE, versions=LongType())
-    table = DayTable(writes.sparkSession, path, schema, "reading_time")
-    table.create(winning_writes(writes, F.count_distinct("write_seq").alias("versions")))
+    table = day_table(writes.sparkSession, path, schema, "reading_time")
+    compacted = winning_writes(writes, F.count_distinct("write_seq").alias("versions"))
+    if table.files.exists(path):
+        table.finish_replacing()
+        new, old = materialize(compacted.select(*schema.names), "compacted"), table.read()
+        days = table.names_of(new.exceptAll(old).union(old.exceptAll(new)))
+        table.replace(new.where(table.folder_of.cast("string").isin(days)), also=days)
+    else:
+        table.create(compacted)
     return table.read()
 
 
-def merge_writes(store: DayTable, writes: DataFrame) -> DataFrame:
+def merge_writes(store: FileStore, writes: DataFrame) -> DataFrame:
     """Merge writes into the store, and return each written key's `outcome`.
 
     That is 'inserted', 'updated' or 'unchanged'. Only days with writes are read, and only days
@@ -51,18 +62,18 @@ def merge_writes(store: DayTable, writes: DataFrame) -> DataFrame:
     if not keyless.isEmpty():
         raise ValueError("every write needs a device_id, a reading_time and a write_seq")
 
-    store.finish_replacing()
-    stored = store.read_days_of(winners).select(*_KEY, _values("stored"))
+    stored = store.ranked_days_of(winners).select(*_KEY, *RANK, _values("stored"))
     outcome = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("stored") == F.struct(*READING_VALUES), "unchanged")
         .otherwise("updated")
     )
-    outcomes = winners.join(stored, _KEY, "left").select(*READING.names, outcome.alias("outcome"))
-    outcomes = materialize(outcomes, "outcomes")
+    outcomes = winners.join(stored, _KEY, "left").withColumn("outcome", outcome)
+    outcomes = materialize(outcomes.select(*READING.names, *RANK, "outcome"), "outcomes")
 
     changes = outcomes.where("outcome != 'unchanged'")
-    store.replace_days(_overlaid(store.read_days_of(changes), changes))
+    revised = changes.withColumn("revision", F.expr("coalesce(revision, 0) + 1"))
+    store.table.replace(_overlaid(store.ranked_days_of(changes), revised))
     return outcomes.select(*_KEY, "outcome")
 
 
@@ -102,7 +113,7 @@ def _beside(writes: DataFrame, side: str, columns: list[str]) -> DataFrame:
     """Each write with some columns of its key's previous or next one, however many the key has."""
     versions = Series(_KEY, ["write_seq"], F.shiftright("write_seq", 16))
     versions, rows = versions.balanced(materialize(writes, "writes"))
-    return versions.with_neighbours(rows, columns, [side])
+    return versions.with_neighbours(rows, columns, [side]).drop(RANGE)
 
 
 def write_change_feed(readings: DataFrame, writes: DataFrame, path: str) -> DataFrame:
@@ -113,38 +124,40 @@ def write_change_feed(readings: DataFrame, writes: DataFrame, path: str) -> Data
 class DailySummary:
     """A table of counts and extremes per device and day that is kept current write by write.
 
-    A row's version is the last write that it reflects, so refreshing only ever adds the rows of
-    the touched device-days, and doing it again adds the same ones.
+    It keeps the writes that it was given, so they may come in any order and any number of times.
+    A refresh reads only their days, and adds only the rows of the touched device-days.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = StructType.fromDDL(
             "device_id string, day date, readings bigint, temperature_count bigint,"
-            " max_temperature int, min_temperature int, write_seq bigint"
-        )
-        self._table = KeyedTable(spark, path, schema, ["device_id", "day"], ["write_seq"])
-
-    def build(self, readings: DataFrame) -> None:
-        """Summarize the whole store."""
-        self._table.upsert(
-            daily_summary(readings).withColumn("write_seq", F.lit(None).cast("long"))
+            " max_temperature int, min_temperature int, refresh bigint"
         )
+        summary = day_table(spark, f"{path}/summary", schema, day_start("day"))
+        self._table = KeyedFolderTable(summary, ["device_id", "day"], ["refresh"])
+        writes = day_table(spark, f"{path}/writes", WRITE, "reading_time")
+        self._writes = KeyedFolderTable(writes, READING_KEY, ["write_seq"])
 
-    def refresh(self, readings: DataFrame, writes: DataFrame) -> None:
-        """Redo the device-days that `writes` touch.
+    def build(self, store: FileStore) -> None:
+        """Summarize the whole store, unless that has been done."""
+        self._table.create(daily_summary(store.read()))
 
-        `readings` must reflect all earlier writes, but need only cover the days of these ones, as
-        `DayTable.read_days_of(writes)` does.
-        """
+    def refresh(self, store: FileStore, writes: DataFrame) -> None:
+        """Redo the device-days that `writes` touch, whether or not the store has them yet."""
         device_day, day = ["device_id", "day"], utc_day("reading_time")
-        winners = winning_writes(writes)
-        touched = writes.groupBy("device_id", day.alias("day")).agg(
-            F.max("write_seq").alias("write_seq")
+        winners = materialize(winning_writes(writes), "winners")
+        self._writes.upsert(winners)
+        days = self._writes.versions.names_of(winners)
+        touched = winners.select("device_id", day.alias("day")).distinct()
+        stored, written = (
+            table.read(days).withColumn("day", day).join(touched, device_day, "semi")
+            for table in (store, self._writes)
         )
-        affected = readings.withColumn("day", day).join(touched, device_day, "semi").drop("day")
-        self._table.upsert(daily_summary(_overlaid(affected, winners)).join(touched, device_day))
+        latest = self._table.versions.read(days).agg(F.max("refresh")).first()[0] or 0
+        redone = daily_summary(_overlaid(stored.drop("day"), written))
+        self._table.upsert(redone.withColumn("refresh", F.lit(latest + 1).cast("long")))
 
     def read(self) -> DataFrame:
         """The current rows; `refreshed` marks those that a write has touched."""
-        refreshed = F.col("write_seq").isNotNull()
-        return self._table.read().withColumn("refreshed", refreshed).drop("write_seq")
+        refreshed = F.col("refresh").isNotNull()
+        return self._table.read().withColumn("refreshed", refreshed).drop("refresh")

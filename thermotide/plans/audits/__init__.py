@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermotide.analytics import broker, delivery, traffic
+from thermotide.analytics import broker, clocks, delivery, firmware, traffic
 from thermotide.operators.messages import valid_messages
 from thermotide.plans.defaults import REPORT_DAY
 from thermotide.scratch import scratch_folder, write_table
@@ -86,3 +86,14 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_chatty_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that flood the broker on each day."""
     return traffic.chatty_devices(_valid(spark, data_dir))
+
+
+def clock_offset_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading, re-dated where its device's clock is unset or minutes to hours off."""
+    return clocks.correct_clocks(_valid(spark, data_dir), scratch_folder(spark, "clocks"))
+
+
+def firmware_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The releases that each device ran, and how many of its messages were rejected under each."""
+    history = firmware.firmware_history(load_payloads(spark, data_dir))
+    return write_table(history, scratch_folder(spark, "firmware"))

@@ -18,7 +18,7 @@ from thermotide.streaming.publish import publish_samples, published_samples
 
 def message_batch_source(spark: SparkSession, data_dir: str, topics: Topics = None) -> DataFrame:
     """The topics as a bounded table of raw messages."""
-    return inspection.read_snapshot(spark, recorded_broker(data_dir), topics)
+    return recorded_broker(data_dir).read(spark, topics)
 
 
 def topic_range_read(
@@ -29,8 +29,7 @@ def topic_range_read(
     end: Bound = datetime(2018, 6, 8),
 ) -> DataFrame:
     """A range of offsets, found by time, with keys and payloads as text."""
-    snapshot = inspection.read_snapshot(spark, recorded_broker(data_dir), topics, start, end)
-    return inspection.as_text(snapshot)
+    return inspection.as_text(recorded_broker(data_dir).read(spark, topics, start, end))
 
 
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotide.analytics import fleet, reports
-from thermotide.jobs.reports import run_device_reports, run_sql_reports
+from thermotide.jobs.reports import run_device_reports, run_sql_reports, run_text_time_reports
 from thermotide.plans.defaults import LOCAL_ZONE, REPORT_DAY
+from thermotide.schemas import READING
 from thermotide.sources.datasets import load_readings, readings_table
 
 
@@ -35,8 +36,8 @@ def temperature_range_on_day(
 
 def readings_view(spark: SparkSession, data_dir: str, view: str = "sensor") -> DataFrame:
     """The store as SQL users see it, through a temporary view."""
-    readings_table(data_dir).read(spark).createOrReplaceTempView(view)
-    return spark.table(view)
+    readings_table(data_dir).with_days(spark).createOrReplaceTempView(view)
+    return spark.table(view).select(*READING.names)
 
 
 def sql_max_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +66,21 @@ def sql_device_report(spark: SparkSession, data_dir: str, day: date = REPORT_DAY
     )
 
 
+def text_time_report(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+    """The device report straight from the table that keeps time as text."""
+    table = readings_table(data_dir, "legacy_readings")
+    return run_text_time_reports(spark, table, day).figures.select(
+        "device_id",
+        "max_temperature",
+        "min_temperature",
+        "temperature_count",
+        "day_readings",
+        "day_max_temperature",
+        "day_min_temperature",
+        "undated_readings",
+    )
+
+
 def local_day_report(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each device's extremes per calendar day of a time zone, and when they occurred."""
     return reports.local_day_report(load_readings(spark, data_dir), zone)

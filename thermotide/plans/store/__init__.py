@@ -4,12 +4,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermotide.jobs import lifecycle, migration, upserts
+from thermotide.analytics import deadband
+from thermotide.functions.time import on_days
+from thermotide.jobs import erasure, lifecycle, migration, upserts
 from thermotide.operators.keys import conform
 from thermotide.operators.messages import valid_messages
 from thermotide.plans.defaults import REPORT_DAY
 from thermotide.schemas import READING, READING_KEY
-from thermotide.scratch import scratch_folder
+from thermotide.scratch import scratch_folder, write_table
 from thermotide.sources.datasets import (
     load,
     load_payloads,
@@ -17,12 +19,11 @@ from thermotide.sources.datasets import (
     readings_table,
     table_path,
 )
-from thermotide.sources.day_table import DayTable
-from thermotide.sources.store import ReadingsTable, day_store, live_store
+from thermotide.sources.store import FileStore, ReadingsTable, file_store
 
 
-def _copy_of_store(spark: SparkSession, data_dir: str) -> DayTable:
-    store = day_store(spark, scratch_folder(spark, "store"))
+def _copy_of_store(spark: SparkSession, data_dir: str) -> FileStore:
+    store = file_store(spark, scratch_folder(spark, "store"))
     store.create(load_readings(spark, data_dir))
     return store
 
@@ -44,9 +45,9 @@ def conform_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all valid messages to a keyed table, which keeps one per device and second."""
-    table = live_store(spark, scratch_folder(spark, "readings"))
+    table = file_store(spark, scratch_folder(spark, "readings"))
     table.upsert(valid_messages(load_payloads(spark, data_dir)))
-    return table.read().select(*READING.names)
+    return table.read()
 
 
 def readings_on_day(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -77,10 +78,10 @@ def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the store by device and day, then redo only what the write log touches."""
-    readings = load_readings(spark, data_dir)
+    store = _copy_of_store(spark, data_dir)
     summary = upserts.DailySummary(spark, scratch_folder(spark, "daily-summary"))
-    summary.build(readings)
-    summary.refresh(readings, load(spark, data_dir, "reading_writes"))
+    summary.build(store)
+    summary.refresh(store, load(spark, data_dir, "reading_writes"))
     return summary.read()
 
 
@@ -103,6 +104,24 @@ def expire_and_downsample(
 ) -> DataFrame:
     """Replace old readings by hourly summaries, and return those."""
     folder = scratch_folder(spark, "retention")
-    kept = day_store(spark, f"{folder}/store")
+    kept = file_store(spark, f"{folder}/store")
     lifecycle.expire_readings(readings_table(data_dir), cutoff, f"{folder}/archive", kept)
     return lifecycle.read_archive(spark, f"{folder}/archive")
+
+
+def deadband_compress(
+    spark: SparkSession, data_dir: str, max_error: int = 2, max_pause: int = 21_600
+) -> DataFrame:
+    """Only the readings that tell something new, written apart from the store."""
+    kept = deadband.deadband_compress(load_readings(spark, data_dir), max_error, max_pause)
+    return write_table(kept, scratch_folder(spark, "compressed"))
+
+
+def erase_devices(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+    """Erase the devices found faulty on a day from four tables, and return the receipt."""
+    faulty = load(spark, data_dir, "device_inspections").where("faulty")
+    names = ("sensor_readings", "reading_writes", "legacy_readings")
+    tables = {name: _as_written(spark, data_dir, name) for name in names}
+    tables["sensor_messages"] = load_payloads(spark, data_dir)
+    devices = faulty.where(on_days("inspected_at", day))
+    return erasure.erase_devices(devices, tables, scratch_folder(spark, "erasure"))

@@ -1,66 +1,78 @@
 """The streaming jobs, run to the end of the recorded topics and restarted between batches."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from thermotide.functions.time import DAY, instant
+from thermotide.jobs.lifecycle import backfill_day
+from thermotide.jobs.reports import run_device_reports
+from thermotide.jobs.upserts import merge_writes
 from thermotide.plans.defaults import MAIN_TOPIC, PRODUCTION_TOPICS, REPORT_DAY
 from thermotide.schemas import MESSAGE, READING
 from thermotide.scratch import scratch_folder
-from thermotide.sources.brokers import EARLIEST, LATEST, FileBroker, Subscription, Topics
-from thermotide.sources.datasets import (
-    load,
-    load_messages,
-    load_readings,
-    load_samples,
-    table_path,
+from thermotide.sources.brokers import (
+    EARLIEST,
+    LATEST,
+    FileBroker,
+    Subscription,
+    Topics,
+    end_offsets,
 )
-from thermotide.sources.store import live_store, quarantine_table, seed_live_store
+from thermotide.sources.datasets import load, load_messages, load_readings, load_samples
+from thermotide.sources.kafka import open_broker
+from thermotide.sources.store import ReadingsTable, file_store, quarantine_table
 from thermotide.streaming import alerts, dashboards, forwarding
-from thermotide.streaming.ingest import CrashDrill, Ingest, commit_table, ingest_ledger
+from thermotide.streaming.handover import rehearse_handover
+from thermotide.streaming.ingest import CrashDrill, Ingest, ingest_ledger
 from thermotide.streaming.publish import Telemetry, publish_samples, published_samples
 from thermotide.streaming.replay import (
+    Backlog,
     Feed,
+    backlog_feed,
     batches_for,
-    feed_in_place,
     message_feed,
     replay,
+    replay_session,
     sample_feed,
 )
-from thermotide.streaming.runtime import AVAILABLE_NOW, StreamJob, wait_for
+from thermotide.streaming.runtime import AVAILABLE_NOW, StreamJob
 
+# A replayed batch spans days rather than seconds, so its state lies in folders to match.
+_REPLAY_BUCKET = 4 * DAY
 
-def _messages(spark: SparkSession, data_dir: str, in_order: bool = False) -> Feed:
-    messages, path = load_messages(spark, data_dir), table_path(data_dir, "sensor_messages")
-    batches = batches_for(messages)
-    in_place = None if in_order else feed_in_place(messages, path, batches)
-    return in_place or message_feed(messages, batches)
+
+def _in_order(messages: DataFrame) -> Feed:
+    return message_feed(messages, batches_for(messages))
+
+
+def _messages(spark: SparkSession, data_dir: str) -> Feed:
+    return _in_order(load_messages(spark, data_dir))
 
 
 def _samples(spark: SparkSession, data_dir: str) -> Feed:
-    samples, path = load_samples(spark, data_dir), table_path(data_dir, "device_samples")
-    batches = batches_for(samples)
-    return feed_in_place(samples, path, batches) or sample_feed(samples, batches)
+    samples = load_samples(spark, data_dir)
+    return sample_feed(samples, batches_for(samples))
 
 
-def _backlog(spark: SparkSession, path: str) -> FileBroker:
-    """Messages that are all there from the start, in batches if they have files enough."""
-    whole = FileBroker(path)
-    messages = whole.read(spark)
-    feed = feed_in_place(messages, path, batches_for(messages))
-    return feed.broker() if feed else whole
+def _copy_of_commits(spark: SparkSession, data_dir: str) -> str:
+    path = scratch_folder(spark, "commits")
+    load(spark, data_dir, "consumer_commits").write.parquet(path)
+    return path
 
 
 def _new_ingest(spark: SparkSession, source: FileBroker, topics: Topics) -> Ingest:
     folder = scratch_folder(spark, "ingest")
-    table = live_store(spark, f"{folder}/readings")
+    table = file_store(spark, f"{folder}/readings")
     quarantine = quarantine_table(spark, f"{folder}/quarantine")
     return Ingest(spark, source, topics, table, quarantine, f"{folder}/progress")
 
 
 def _replayed(job: StreamJob, data_dir: str, topics: Topics = None) -> DataFrame:
-    feed = _messages(job.spark, data_dir, job.needs_arrival_order)
-    messages = feed.broker().stream(job.spark, Subscription(topics), job.progress)
+    feed = _messages(job.spark, data_dir)
+    messages = feed.broker().stream(replay_session(job.spark), Subscription(topics), job.progress)
     replay(lambda: job.start(messages, AVAILABLE_NOW), feed)
     return job.result()
 
@@ -95,32 +107,75 @@ def stream_ingest(
     feed = _messages(spark, data_dir)
     ingest = _new_ingest(spark, feed.broker(), topics)
     replay(lambda: [ingest.start(EARLIEST, AVAILABLE_NOW)], feed)
-    return ingest.table.read().select(*READING.names)
+    return ingest.table.read()
 
 
 def stream_resume(
     spark: SparkSession, data_dir: str, group: str = "store-writer", starting: str = LATEST
 ) -> DataFrame:
     """Bring the store up to date from a consumer group's positions, marking each row's origin."""
-    backlog = _backlog(spark, table_path(data_dir, "sensor_messages"))
+    messages = load_messages(spark, data_dir)
+    feed = backlog_feed(messages, batches_for(messages))
+    commits = _copy_of_commits(spark, data_dir)
+    backlog = Backlog(feed.path, commits=commits, known_ends=end_offsets(messages))
     ingest = _new_ingest(spark, backlog, topics=None)
-    seed_live_store(ingest.table, load_readings(spark, data_dir))
-    commits = load(spark, data_dir, "consumer_commits")
-    new_commits = commit_table(spark, scratch_folder(spark, "commits"))
-    wait_for([ingest.resume(group, commits, new_commits, starting, AVAILABLE_NOW)])
+    ingest.table.create(load_readings(spark, data_dir))
+    replay(lambda: [ingest.resume(group, starting, AVAILABLE_NOW)], feed)
     origin = "IF(msg_offset IS NULL, 'store', 'stream') AS origin"
-    return ingest.table.read().selectExpr(*READING.names, origin)
+    return ingest.table.table.read().selectExpr(*READING.names, origin)
+
+
+def stream_group_handover(
+    spark: SparkSession,
+    data_dir: str,
+    group: str = "store-writer",
+    at: datetime = datetime(2018, 6, 12),
+    starting: str = LATEST,
+) -> DataFrame:
+    """One consumer of a group stops, and a fresh one takes over from the broker's positions alone."""
+    messages, commits = load_messages(spark, data_dir), _copy_of_commits(spark, data_dir)
+    folder = scratch_folder(spark, "handover")
+    return rehearse_handover(messages, commits, group, at, folder, starting)
 
 
 def stream_crash_recovery(spark: SparkSession, data_dir: str, failing_batch: int = 1) -> DataFrame:
     """Crash the ingest after a write, restart it, and account for every message."""
     feed = _messages(spark, data_dir)
     ingest = _new_ingest(spark, feed.broker(), topics=None)
-    drill = CrashDrill(ingest, failing_batch)
+    batches = feed.batches()
+    drill = CrashDrill(ingest, min(failing_batch, batches - 1))
     replay(lambda: [drill.run()], feed)
+    if batches and not drill.has_crashed:
+        raise RuntimeError("the drill ended without its crash, so it proves nothing")
     return ingest_ledger(ingest.table, ingest.quarantine)
 
 
+def store_maintenance_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    at: datetime = datetime(2018, 6, 8),
+    rebuilt_day: date = date(2018, 6, 6),
+) -> DataFrame:
+    """One store through ingest, merge, backfill and compaction, and then a replay of everything."""
+    early = load_messages(spark, data_dir).where(F.col("msg_time") < instant(at))
+    feed = _in_order(early)
+    ingest = _new_ingest(spark, feed.broker(), topics=None)
+    store = ingest.table
+    store.create(load_readings(spark, data_dir))
+    replay(lambda: [ingest.start(EARLIEST, AVAILABLE_NOW)], feed)
+
+    merge_writes(store, load(spark, data_dir, "reading_writes"))
+    backfill_day(store, feed.broker().read(spark), rebuilt_day)
+    store.table.compact()
+
+    feed, folder = _messages(spark, data_dir), scratch_folder(spark, "second-ingest")
+    again = replace(ingest, source=feed.broker(), progress=f"{folder}/progress")
+    replay(lambda: [again.start(EARLIEST, AVAILABLE_NOW)], feed)
+    report = run_device_reports(spark, ReadingsTable("parquet", store.path), REPORT_DAY)
+    report.combined.write.parquet(f"{folder}/device_report")
+    return store.read()
+
+
 def telemetry_end_to_end(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Publish the samples, ingest the messages and report on the table."""
     feed = _samples(spark, data_dir)
@@ -129,9 +184,22 @@ def telemetry_end_to_end(spark: SparkSession, data_dir: str, day: date = REPORT_
     return telemetry.reports(day).combined
 
 
+def relay_through_connectors(
+    spark: SparkSession, data_dir: str, topic: str = MAIN_TOPIC, store_format: str = "orc"
+) -> DataFrame:
+    """Carry the samples through a broker into a store, both named by format, and read it back."""
+    feed, folder = _samples(spark, data_dir), scratch_folder(spark, "relay")
+    broker = open_broker("parquet", f"{folder}/broker")
+    relay = Telemetry(spark, folder, topic, broker, ReadingsTable(store_format, f"{folder}/store"))
+    replay(lambda: relay.start(feed.stream(), AVAILABLE_NOW), feed)
+    relay.reports(REPORT_DAY).combined.write.parquet(f"{folder}/device_report")
+    return relay.table.read()
+
+
 def stream_device_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's daily extremes and count, kept live."""
-    return _replayed(dashboards.LiveDeviceReport(spark, scratch_folder(spark, "report")), data_dir)
+    folder = scratch_folder(spark, "report")
+    return _replayed(dashboards.LiveDeviceReport(spark, folder, bucket=_REPLAY_BUCKET), data_dir)
 
 
 def stream_last_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +214,8 @@ def stream_sliding_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's sessions of activity."""
-    return _replayed(dashboards.DeviceSessions(spark, scratch_folder(spark, "sessions")), data_dir)
+    folder = scratch_folder(spark, "sessions")
+    return _replayed(dashboards.DeviceSessions(spark, folder, bucket=_REPLAY_BUCKET), data_dir)
 
 
 def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +225,8 @@ def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for devices that have not been heard for three hours."""
-    return _replayed(alerts.SilenceAlerts(spark, scratch_folder(spark, "silence")), data_dir)
+    folder = scratch_folder(spark, "silence")
+    return _replayed(alerts.SilenceAlerts(spark, folder, bucket=_REPLAY_BUCKET), data_dir)
 
 
 def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +241,8 @@ def stream_undelivered_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples that did not reach the broker within a minute."""
     samples = _samples(spark, data_dir)
     messages = _messages(spark, data_dir)
-    job = alerts.UndeliveredSamples(spark, scratch_folder(spark, "undelivered"), samples.stream())
+    folder = scratch_folder(spark, "undelivered")
+    job = alerts.UndeliveredSamples(spark, folder, samples.stream(), bucket=_REPLAY_BUCKET)
     replay(lambda: job.start(messages.stream(), AVAILABLE_NOW), samples, messages)
     return job.result()
 
@@ -180,7 +251,8 @@ def stream_dedup_republish(
     spark: SparkSession, data_dir: str, topic: str = "readings-clean"
 ) -> DataFrame:
     """A clean topic: valid messages only, each once, keyed by device."""
-    return _replayed(forwarding.CleanTopic(spark, scratch_folder(spark, "clean"), topic), data_dir)
+    folder = scratch_folder(spark, "clean")
+    return _replayed(forwarding.CleanTopic(spark, folder, topic, bucket=_REPLAY_BUCKET), data_dir)
 
 
 def stream_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +264,7 @@ def rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topics, then rebuild the readings table from that archive alone."""
     archive = forwarding.TopicArchive(spark, scratch_folder(spark, "archive"))
     _replayed(archive, data_dir)
-    ingest = _new_ingest(spark, _backlog(spark, archive.path), topics=None)
-    wait_for([ingest.start(EARLIEST, AVAILABLE_NOW)])
-    return ingest.table.read().select(*READING.names)
+    feed = _in_order(archive.messages().select(*MESSAGE.names))
+    ingest = _new_ingest(spark, feed.broker(), topics=None)
+    replay(lambda: [ingest.start(EARLIEST, AVAILABLE_NOW)], feed)
+    return ingest.table.read()

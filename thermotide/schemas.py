@@ -65,6 +65,8 @@ COMMIT = struct_of(
     committed_at=TimestampType(),
 )
 
+POSITION = struct_of(topic=StringType(), partition_id=LongType(), next_offset=LongType())
+
 INSPECTION = struct_of(
     inspection_id=LongType(),
     device_id=StringType(),

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +12,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="thermotide-"))
-        root = context.getCheckpointDir()
+        root = _single_machine_root()
     return f"{root.rstrip('/')}/thermotide/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="thermotide-")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there."""
     rows.write.parquet(path)

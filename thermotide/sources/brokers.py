@@ -1,36 +1,40 @@
-"""Message brokers: Kafka, and a folder of Parquet files that can stand in for it.
+"""What a message broker offers, and a folder of Parquet files that can stand in for Kafka.
 
-Both hand out the columns of `schemas.MESSAGE`, and both take `msg_key`, `msg_value`, `topic` and
-optionally `headers`, so no job needs to know which one it has.
+Every broker hands out the columns of `schemas.MESSAGE`, and takes `msg_key`, `msg_value`, `topic`
+and optionally `headers`, so no job needs to know which one it has.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
-from thermotide.schemas import MESSAGE, PARTITION, struct_of
-from thermotide.sources.files import file_stream, lookup, write_once
+from thermotide.functions.time import instant
+from thermotide.operators.joins import join_written
+from thermotide.schemas import COMMIT, MESSAGE, PARTITION, POSITION, struct_of
+from thermotide.scratch import materialize
+from thermotide.sources.files import Files, file_stream, lookup, no_rows, write_once
 
 EARLIEST = "earliest"
 LATEST = "latest"
 
-# How Kafka's per-partition offset lists spell the two ends of a partition.
-_KAFKA_OFFSETS = {EARLIEST: -2, LATEST: -1}
-
 _WITH_HEADERS = struct_of(
     MESSAGE, headers=ArrayType(struct_of(key=StringType(), value=BinaryType()))
 )
+_PLACE_IN_FILE = {
+    "partition_id": "shiftrightunsigned(xxhash64(_metadata.file_name), 1)",
+    "msg_offset": "_metadata.row_index",
+}
 
 Topics = str | Sequence[str] | None
 
-# One end of a bounded read: `EARLIEST`, `LATEST` or an instant.
+# One end of a bounded read: `EARLIEST`, `LATEST`, or an instant, which stands for each
+# partition's first offset received at or after it.
 Bound = datetime | str
 
 
@@ -45,6 +49,19 @@ def topic_names(topics: Topics) -> list[str] | None:
     return names
 
 
+def of_topics(rows: DataFrame, topics: Topics) -> DataFrame:
+    """The rows whose `topic` is one of some."""
+    names = topic_names(topics)
+    return rows.where(F.col("topic").isin(names)) if names else rows
+
+
+def check_bounds(start: Bound, end: Bound) -> None:
+    """Fail unless each bound is an instant or its own open end."""
+    for bound, open_end in ((start, EARLIEST), (end, LATEST)):
+        if bound != open_end and not isinstance(bound, datetime):
+            raise ValueError(f"expected an instant or {open_end!r}, got {bound!r}")
+
+
 @dataclass(frozen=True)
 class Subscription:
     """What a stream reads on its first run; later runs continue from its kept progress.
@@ -71,10 +88,17 @@ class Delivery:
 
 
 class Broker(Protocol):
-    """A source and a sink of messages."""
-
-    def read(self, spark: SparkSession, topics: Topics = None, headers: bool = False) -> DataFrame:
-        """A bounded snapshot of all retained messages."""
+    """A source and a sink of messages, which also keeps consumer groups' positions."""
+
+    def read(
+        self,
+        spark: SparkSession,
+        topics: Topics = None,
+        start: Bound = EARLIEST,
+        end: Bound = LATEST,
+        headers: bool = False,
+    ) -> DataFrame:
+        """Each partition's retained messages from `start` up to but not including `end`."""
 
     def stream(self, spark: SparkSession, subscription: Subscription, progress: str) -> DataFrame:
         """An unbounded stream, for a query that keeps its checkpoint in `progress`."""
@@ -87,12 +111,29 @@ class Broker(Protocol):
     def publisher(self, messages: DataFrame, delivery: Delivery = Delivery()) -> DataStreamWriter:
         """A writer, not yet started, that sends a stream of messages."""
 
+    def ends(self, spark: SparkSession, topics: Topics = None) -> DataFrame:
+        """Every partition with the `next_offset` after its last message."""
+
+    def committed(self, spark: SparkSession, group: str, topics: Topics = None) -> DataFrame:
+        """The `next_offset` of a group's newest commit, in each partition where it has one."""
+
+    def commit(self, group: str, positions: DataFrame) -> None:
+        """Record a group's `next_offset` in some partitions."""
+
 
 def end_offsets(messages: DataFrame) -> DataFrame:
     """For each partition, the `next_offset` after the given messages."""
     return messages.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("next_offset"))
 
 
+def committed_positions(commits: DataFrame) -> DataFrame:
+    """Each group's `next_offset` by its newest commit, even a rewind, and its `furthest_offset`."""
+    return commits.groupBy("group_name", *PARTITION).agg(
+        F.max(F.struct("committed_at", "next_offset"))["next_offset"].alias("next_offset"),
+        F.max("next_offset").alias("furthest_offset"),
+    )
+
+
 @dataclass(frozen=True)
 class FileBroker:
     """Messages in Parquet files. `options` go to the stream, for example `maxFilesPerTrigger`.
@@ -101,18 +142,37 @@ class FileBroker:
     none, so each of their files counts as a partition and its row numbers as offsets. That needs
     no coordination between writers and never changes afterwards. A folder that a stream publishes
     to belongs to that stream, because readers then go by the stream's log of files.
+
+    Consumer groups need `commits`, a folder for the history of their positions.
     """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
-
-    def read(self, spark: SparkSession, topics: Topics = None, headers: bool = False) -> DataFrame:
+    commits: str | None = None
+
+    def read(
+        self,
+        spark: SparkSession,
+        topics: Topics = None,
+        start: Bound = EARLIEST,
+        end: Bound = LATEST,
+        headers: bool = False,
+    ) -> DataFrame:
+        check_bounds(start, end)
         records = spark.read.schema(_WITH_HEADERS).parquet(self.path, **lookup(spark, self.path))
-        return self._messages(records, topics, headers)
+        # Read apart, so that filters on recorded places reach the files. Each scan skips the
+        # other's files by their statistics.
+        places = {name: F.expr(place) for name, place in _PLACE_IN_FILE.items()}
+        published = records.where("msg_offset IS NULL").withColumns(places)
+        messages = of_topics(records.where("msg_offset IS NOT NULL").unionByName(published), topics)
+        if (start, end) != (EARLIEST, LATEST):
+            messages = _between(messages, start, end)
+        return messages.select(*(_WITH_HEADERS if headers else MESSAGE).names)
 
     def stream(self, spark: SparkSession, subscription: Subscription, progress: str) -> DataFrame:
-        records = file_stream(spark, self.path, _WITH_HEADERS, self.options)
-        messages = self._messages(records, subscription.topics, headers=False)
+        places = {name: F.expr(f"coalesce({name}, {it})") for name, it in _PLACE_IN_FILE.items()}
+        records = file_stream(spark, self.path, _WITH_HEADERS, self.options).withColumns(places)
+        messages = of_topics(records, subscription.topics).select(*MESSAGE.names)
         if subscription.starting == EARLIEST and subscription.positions is None:
             return messages
         starts = self._first_positions(spark, subscription, f"{progress}/first_positions")
@@ -131,6 +191,30 @@ class FileBroker:
     def publisher(self, messages: DataFrame, delivery: Delivery = Delivery()) -> DataStreamWriter:
         return self._records(messages).writeStream.format("parquet").option("path", self.path)
 
+    def ends(self, spark: SparkSession, topics: Topics = None) -> DataFrame:
+        if not Files(spark, self.path).exists(self.path):
+            return no_rows(spark, POSITION)
+        return end_offsets(self.read(spark, topics))
+
+    def committed(self, spark: SparkSession, group: str, topics: Topics = None) -> DataFrame:
+        history = of_topics(self._history(spark, group), topics)
+        return committed_positions(history).select(*POSITION.names)
+
+    def commit(self, group: str, positions: DataFrame) -> None:
+        # A commit must be the group's newest even if an earlier one came from a clock that was ahead.
+        history = self._history(positions.sparkSession, group)
+        after = history.select(F.max(F.unix_millis("committed_at")) + 1).first()[0]
+        now = F.timestamp_millis(F.greatest(F.unix_millis(F.current_timestamp()), F.lit(after)))
+        commits = positions.withColumns({"group_name": F.lit(group), "committed_at": now})
+        commits.to(COMMIT).write.parquet(self.commits, "append")
+
+    def _history(self, spark: SparkSession, group: str) -> DataFrame:
+        if self.commits is None:
+            raise ValueError("a broker on files needs a folder for its consumer groups' commits")
+        if not Files(spark, self.commits).exists(self.commits):
+            return no_rows(spark, COMMIT)
+        return spark.read.schema(COMMIT).parquet(self.commits).where(F.col("group_name") == group)
+
     def _first_positions(
         self, spark: SparkSession, subscription: Subscription, path: str
     ) -> DataFrame:
@@ -139,115 +223,39 @@ class FileBroker:
         def write(draft: str) -> None:
             positions = subscription.positions
             if subscription.starting == LATEST:
-                ends = end_offsets(self.read(spark, subscription.topics))
+                ends = self.ends(spark, subscription.topics)
                 if positions is not None:
                     others = ends.join(positions, list(PARTITION), "anti")
-                    ends = others.unionByName(positions.select(*ends.columns))
+                    ends = others.unionByName(positions.select(*POSITION.names))
                 positions = ends
-            positions.select(*PARTITION, "next_offset").write.parquet(draft)
+            positions.to(POSITION).write.parquet(draft)
 
         write_once(spark, path, write)
-        return spark.read.parquet(path)
-
-    @staticmethod
-    def _messages(records: DataFrame, topics: Topics, headers: bool) -> DataFrame:
-        messages = records.withColumns(
-            {
-                "partition_id": F.expr(
-                    "coalesce(partition_id, shiftrightunsigned(xxhash64(_metadata.file_name), 1))"
-                ),
-                "msg_offset": F.expr("coalesce(msg_offset, _metadata.row_index)"),
-            }
-        )
-        names = topic_names(topics)
-        if names:
-            messages = messages.where(F.col("topic").isin(names))
-        return messages.select(*(_WITH_HEADERS if headers else MESSAGE).names)
+        return spark.read.schema(POSITION).parquet(path)
 
     @staticmethod
     def _records(messages: DataFrame) -> DataFrame:
         return messages.withColumn("msg_time", F.date_trunc("millisecond", F.current_timestamp()))
 
 
-@dataclass(frozen=True)
-class KafkaBroker:
-    """A Kafka cluster, reached through Spark's Kafka connector, which must be on the class path.
+def _between(messages: DataFrame, start: Bound, end: Bound) -> DataFrame:
+    """Look the bounds up without reading a payload, then push their extremes into the scan."""
 
-    `options` go to the connector, for example `maxOffsetsPerTrigger`, `minPartitions` or
-    `kafka.security.protocol`. The connector wants a start for every partition or for none, so
-    starting from committed positions needs `partition_counts` by topic.
-    """
+    def reached(moment: Bound) -> Column:
+        if moment in (EARLIEST, LATEST):
+            return F.lit(moment == EARLIEST)
+        return F.col("msg_time") >= instant(moment)
 
-    bootstrap_servers: str
-    options: Mapping[str, str] = field(default_factory=dict)
-    partition_counts: Mapping[str, int] = field(default_factory=dict)
+    def first_offset(moment: Bound) -> Column:
+        return F.min(F.when(reached(moment), F.col("msg_offset")).otherwise(2**63 - 1))
 
-    def read(self, spark: SparkSession, topics: Topics = None, headers: bool = False) -> DataFrame:
-        reader = spark.read.format("kafka").option("includeHeaders", headers)
-        return self.from_records(reader.load(**self.read_options(Subscription(topics))))
-
-    def stream(self, spark: SparkSession, subscription: Subscription, progress: str) -> DataFrame:
-        reader = spark.readStream.format("kafka")
-        return self.from_records(reader.load(**self.read_options(subscription)))
-
-    def publish(
-        self, messages: DataFrame, delivery: Delivery = Delivery(), label: str | None = None
-    ) -> None:
-        self.to_records(messages).write.format("kafka").save(**self.write_options(delivery))
-
-    def publisher(self, messages: DataFrame, delivery: Delivery = Delivery()) -> DataStreamWriter:
-        writer = self.to_records(messages).writeStream.format("kafka")
-        return writer.options(**self.write_options(delivery))
-
-    def read_options(self, subscription: Subscription) -> dict[str, str]:
-        """The connector's options for a subscription."""
-        names = topic_names(subscription.topics)
-        starting = subscription.starting
-        if subscription.positions is not None:
-            names = names or list(self.partition_counts)
-            starting = json.dumps(self._offsets(names, subscription))
-        return {
-            "kafka.bootstrap.servers": self.bootstrap_servers,
-            **({"subscribe": ",".join(names)} if names else {"subscribePattern": ".*"}),
-            "startingOffsets": starting,
-            **self.options,
-        }
-
-    def write_options(self, delivery: Delivery) -> dict[str, str]:
-        """The connector's options for a producer."""
-        return {
-            "kafka.bootstrap.servers": self.bootstrap_servers,
-            "kafka.acks": delivery.acks,
-            "kafka.retries": str(delivery.retries),
-            "kafka.linger.ms": str(delivery.linger_ms),
-            **self.options,
-        }
-
-    def _offsets(self, names: list[str], subscription: Subscription) -> dict[str, dict[int, int]]:
-        if not names or not set(names) <= set(self.partition_counts):
-            raise ValueError("starting from positions needs the partition count of every topic")
-        default = _KAFKA_OFFSETS[subscription.starting]
-        offsets = {
-            name: dict.fromkeys(range(self.partition_counts[name]), default) for name in names
-        }
-        for position in subscription.positions.where(F.col("topic").isin(names)).collect():
-            offsets[position.topic][position.partition_id] = position.next_offset
-        return offsets
-
-    @staticmethod
-    def from_records(records: DataFrame) -> DataFrame:
-        """The connector's columns under this library's names."""
-        return records.selectExpr(
-            "key AS msg_key",
-            "value AS msg_value",
-            "topic",
-            "CAST(partition AS BIGINT) AS partition_id",
-            "offset AS msg_offset",
-            "timestamp AS msg_time",
-            *({"headers"} & set(records.columns)),
-        )
-
-    @staticmethod
-    def to_records(messages: DataFrame) -> DataFrame:
-        """Outgoing messages under the connector's column names."""
-        return messages.withColumnsRenamed({"msg_key": "key", "msg_value": "value"})
+    bounds = (
+        messages.where(reached(start) | reached(end))
+        .groupBy(*PARTITION)
+        .agg(first_offset(start).alias("first"), first_offset(end).alias("beyond"))
+    )
+    bounds = materialize(bounds, "offset-bounds")
+    lowest, highest = bounds.agg(F.min("first"), F.max("beyond")).first()
+    wanted = messages.where(F.col("msg_offset").between(lowest or 0, highest or 0))
+    bounded = join_written(wanted, bounds, PARTITION, F.shiftright("msg_offset", 14))
+    return bounded.where("msg_offset >= first AND msg_offset < beyond")

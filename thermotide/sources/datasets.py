@@ -28,9 +28,9 @@ def recorded_broker(data_dir: str) -> FileBroker:
     return FileBroker(table_path(data_dir, "sensor_messages"))
 
 
-def readings_table(data_dir: str) -> ReadingsTable:
+def readings_table(data_dir: str, name: str = "sensor_readings") -> ReadingsTable:
     """The data folder's store, for jobs that take a table by format and location."""
-    return ReadingsTable("parquet", table_path(data_dir, "sensor_readings"))
+    return ReadingsTable("parquet", table_path(data_dir, name))
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -17,18 +17,29 @@ class Files:
     """The Hadoop file system that holds a location."""
 
     def __init__(self, spark: SparkSession, location: str):
-        # Spark writes to such a path as it is spelt, but reads it as a pattern.
-        if set(location) & set("*?[]{}"):
+        if self.is_pattern(location):
             raise ValueError(f"a table's path cannot hold glob characters: {location}")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @staticmethod
+    def is_pattern(location: str) -> bool:
+        """Whether Spark would write to a path as it is spelt, but read it as a pattern."""
+        return bool(set(location) & set("*?[]{}"))
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def extent(self, path: str) -> tuple[int, int]:
+        """The number of files under a path and their bytes; zeros if there is no such path."""
+        if not self.exists(path):
+            return 0, 0
+        summary = self._system.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
+
     def matching(self, pattern: str) -> Iterator[str]:
         """The paths that match a glob pattern at the time of the call."""
         found = self._system.globStatus(self._path(pattern)) or []

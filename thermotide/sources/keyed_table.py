@@ -1,19 +1,21 @@
-"""Upserts on plain Parquet: writers append versions, readers keep the newest of each key.
+"""Upserts on plain files: writers append versions, readers keep the newest of each key.
 
 An upsert costs only as much as its own rows, and repeating one, in whole or in part, changes
 nothing. That is what lets a stream replay a batch after a crash.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thermotide.operators.keys import latest_per_key
-from thermotide.sources.day_table import DayTable
 from thermotide.sources.files import Files, no_rows
+from thermotide.sources.folder_table import FolderTable, Name
+
+BASE, RECENT = "base", "recent"
 
 
 @dataclass(frozen=True)
@@ -37,20 +39,66 @@ class KeyedTable:
 
 
 @dataclass(frozen=True)
-class KeyedDayTable:
-    """A keyed table in folders by day, for keys that determine their day."""
+class KeyedFolderTable:
+    """A keyed table in folders, usually by day, for keys that determine their folder.
+
+    Each folder has two layers. The base has one row per key and is read by a plain scan. Upserts
+    go to the recent layer, and only their keys are resolved against the base.
+    """
 
-    versions: DayTable
+    versions: FolderTable
     key: Sequence[str]
     version: Sequence[str]
 
+    def create(self, rows: DataFrame) -> None:
+        """Begin with rows of distinct keys, unless the table exists already."""
+        self.versions.create(self._filled(rows), BASE)
+
     def upsert(self, rows: DataFrame) -> None:
-        self.versions.append(rows)
+        self.versions.append(self._filled(rows), RECENT)
+
+    def replace(self, rows: DataFrame, also: Iterable[Name] = ()) -> None:
+        """Put rows of distinct keys in place of their folders, and of the folders `also`."""
+        self.versions.replace(self._filled(rows), also, BASE)
 
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        return latest_per_key(self.versions.read(days), self.key, self.version)
+    def read(self, names: Iterable[Name] | None = None) -> DataFrame:
+        """The current rows, of all folders or of some."""
+        return self.scan(names).drop(self.versions.column)
 
-    def compact(self, days: Sequence[date] | None = None) -> None:
-        """Rewrite days without their outdated versions and small files. Pause the writer first."""
+    def scan(self, names: Iterable[Name] | None = None) -> DataFrame:
+        """The same with their folder's name, on which a filter prunes folders."""
+        table, files = self.versions, self.versions.files
+        if names is None:
+            changed = table.names(RECENT)
+            wanted = None if set(table.names(BASE)) - set(changed) else []
+        else:
+            wanted = set(map(str, names))
+            changed = [name for name in wanted if files.exists(table.folder(name, RECENT))]
+            wanted -= set(changed)
+        rows = table.scan(wanted, BASE)
+        if not changed:
+            return rows
+
+        key = [*self.key, table.column]
+        contenders = recent = table.scan(changed, RECENT)
+        rows = rows.where(~F.col(table.column).isin(changed))
+        if contested := [name for name in changed if files.exists(table.folder(name, BASE))]:
+            base = table.scan(contested, BASE)
+            rows = rows.unionByName(base.join(recent, key, "anti"))
+            contenders = recent.unionByName(base.join(recent, key, "semi"))
+        return rows.unionByName(latest_per_key(contenders, key, self.version))
+
+    def compact(self, names: Iterable[Name] | None = None) -> None:
+        """Fold recent rows into the base, in all folders or in some. Pause the writer first."""
         self.versions.finish_replacing()
-        self.versions.replace_days(self.read(days))
+        changed = set(self.versions.names(RECENT))
+        if names is not None:
+            changed &= set(map(str, names))
+        if changed:
+            self.replace(self.read(changed))
+
+    def _filled(self, rows: DataFrame) -> DataFrame:
+        """Rows that state no version have the oldest."""
+        schema = self.versions.schema
+        absent = set(self.version) - set(rows.columns)
+        return rows.withColumns({name: F.lit(None).cast(schema[name].dataType) for name in absent})

@@ -1,74 +1,108 @@
-"""The readings store, in any format that Spark can read, and the quarantine beside it."""
+"""The readings store, on files or in Cassandra, and the quarantine beside it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructType, TimestampType
 
-from thermotide.functions.time import on_days
+from thermotide.functions.time import on_days, parse_instant, utc_day
 from thermotide.operators.keys import conform, latest_per_key
-from thermotide.operators.messages import resolve
 from thermotide.schemas import ARRIVAL, MESSAGE, PLACE, READING, READING_KEY, RECEIPT, struct_of
-from thermotide.sources.day_table import DAY_COLUMN, DayTable
-from thermotide.sources.files import no_rows
-from thermotide.sources.keyed_table import KeyedDayTable
+from thermotide.sources.files import Files, no_rows
+from thermotide.sources.folder_table import DAY_COLUMN, LAYER_COLUMN, Name, day_table
+from thermotide.sources.keyed_table import KeyedFolderTable
 
 # Which of a device's messages in one second gives the reading: the last to reach the broker, or
-# the last to be measured.
+# the last to be measured. Remaining ties go to the greatest temperature, latitude and longitude.
 BY_ARRIVAL = ARRIVAL
-BY_MEASUREMENT = ("time_ms", "temperature")
+BY_MEASUREMENT = ("time_ms",)
 
-_PRECEDENCE_COLUMNS = struct_of(RECEIPT, time_ms=LongType())
+CASSANDRA = "org.apache.spark.sql.cassandra"
+
+# The file formats that return every value as it was written, and the options they need for it.
+_FILE_FORMATS = {"parquet": {}, "orc": {}, "avro": {}, "json": {"timeZone": "UTC"}}
+
+RANK = (*BY_ARRIVAL, *BY_MEASUREMENT, "revision")
+_RANKED_READING = struct_of(READING, RECEIPT, time_ms=LongType(), revision=LongType())
 
 
 class ReadingsSink(Protocol):
     """What the ingest writes to."""
 
     def upsert(self, rows: DataFrame) -> None:
-        """Store the readings of valid messages. Doing so twice must change nothing."""
+        """Store the readings of valid messages. Neither order nor repeats of calls may matter."""
 
+    def read(self) -> DataFrame:
+        """One reading per device and second."""
 
-def day_store(spark: SparkSession, path: str) -> DayTable:
-    """The store at rest: five columns, one row per device and second, readable by any tool."""
-    store = DayTable(spark, path, READING, "reading_time")
-    store.check_columns()
-    return store
 
+@dataclass(frozen=True)
+class FileStore:
+    """The one layout that the ingest, maintenance and reports share: keyed folders by UTC day.
 
-def live_store(
-    spark: SparkSession, path: str, precedence: Sequence[str] = BY_ARRIVAL
-) -> KeyedDayTable:
-    """The store as a stream writes it: each row carries the columns that rank it within its key."""
-    ranking = StructType([column for column in _PRECEDENCE_COLUMNS if column.name in precedence])
-    versions = DayTable(spark, path, struct_of(READING, ranking), "reading_time")
-    versions.check_columns()
-    return KeyedDayTable(versions, READING_KEY, precedence)
+    Beside its five columns a row has the `RANK` of the message that wrote it. A repair keeps that
+    rank and raises its `revision`, so a replayed message never undoes it, while a later one does.
+    """
 
+    table: KeyedFolderTable
+    precedence: Sequence[str]
 
-def seed_live_store(store: KeyedDayTable, readings: DataFrame) -> None:
-    """Start a live store from existing readings, which any message will outrank."""
-    unranked = {
-        column.name: F.lit(None).cast(column.dataType)
-        for column in store.versions.schema
-        if column.name not in READING.names
-    }
-    store.versions.create(conform(readings, READING).withColumns(unranked))
+    @property
+    def path(self) -> str:
+        return self.table.versions.path
 
+    def create(self, readings: DataFrame) -> None:
+        """Begin with readings that any message will outrank, unless the store exists already."""
+        self.table.create(conform(readings, READING))
 
-def quarantine_table(spark: SparkSession, path: str) -> KeyedDayTable:
+    def upsert(self, rows: DataFrame) -> None:
+        self.table.upsert(rows.select(*READING.names, *self.precedence))
+
+    def read(self, days: Iterable[Name] | None = None) -> DataFrame:
+        return self.table.read(days).select(*READING.names)
+
+    def ranked_days_of(self, rows: DataFrame) -> DataFrame:
+        """For a job about to write: the stored rows, with their rank, of the days of `rows`."""
+        self.table.versions.finish_replacing()
+        return self.table.read(self.table.versions.names_of(rows))
+
+
+def file_store(
+    spark: SparkSession,
+    path: str,
+    precedence: Sequence[str] = BY_ARRIVAL,
+    format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> FileStore:
+    """The store at `path`, which may be new. A table in another layout is refused."""
+    if format not in _FILE_FORMATS:
+        raise ValueError(
+            f"a {format} table cannot keep one exact row per device and second;"
+            f" use {', '.join(_FILE_FORMATS)} or {CASSANDRA}"
+        )
+    files = Files(spark, path)
+    some_day = next(files.matching(f"{path}/{DAY_COLUMN}=*"), path)
+    if files.is_file(path) or any(map(files.is_file, files.matching(f"{some_day}/[!_.]*"))):
+        raise ValueError(f"{path} holds a table in another layout; copy it into a store first")
+    storage = {"format": format, "options": {**_FILE_FORMATS[format], **(options or {})}}
+    versions = day_table(spark, path, _RANKED_READING, "reading_time", **storage)
+    return FileStore(KeyedFolderTable(versions, READING_KEY, RANK), precedence)
+
+
+def quarantine_table(spark: SparkSession, path: str) -> KeyedFolderTable:
     """Rejected messages, byte for byte and once each, with their `reason`."""
-    versions = DayTable(spark, path, struct_of(MESSAGE, reason=StringType()), "msg_time")
-    return KeyedDayTable(versions, PLACE[::-1], ())
+    versions = day_table(spark, path, struct_of(MESSAGE, reason=StringType()), "msg_time")
+    return KeyedFolderTable(versions, PLACE[::-1], ())
 
 
 @dataclass(frozen=True)
 class ReadingsTable:
-    """A readings table named by format and location, such as Parquet files or a Cassandra table.
+    """A readings table named by format and location: a store, other files or a database.
 
     `options` go to the connector. `columns` maps this library's column names to the table's own
     where they differ, for example `{"device_id": "deviceId", "reading_time": "time"}`.
@@ -84,31 +118,89 @@ class ReadingsTable:
         return (self.location or "").rstrip("/") or repr(sorted(self.options.items()))
 
     def read(self, spark: SparkSession, day: date | None = None) -> DataFrame:
-        """The five typed columns, of one UTC day if given. A live store is resolved on the way."""
-        rows = self._load(spark)
-        if day is not None and DAY_COLUMN in rows.columns:
-            rows = rows.where(F.col(DAY_COLUMN).cast("string") == day.isoformat())
-        for precedence in (BY_ARRIVAL, BY_MEASUREMENT):
-            if {*READING.names, *precedence} <= set(rows.columns):
-                rows = latest_per_key(rows.drop(DAY_COLUMN), READING_KEY, precedence)
-                break
-        readings = conform(rows, READING)
-        return readings if day is None else readings.where(on_days("reading_time", day))
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Append to a database that has the key itself, where appending replaces the row.
-
-        Such a database lets the last write win, so each batch is resolved before it is sent.
-        """
-        readings = resolve(rows).withColumnsRenamed(dict(self.columns))
-        readings.write.save(self.location, self.format, "append", **self.options)
-
-    def _load(self, spark: SparkSession) -> DataFrame:
+        """The five typed columns, of one UTC day if given."""
+        readings = self.with_days(spark)
+        if day is not None:
+            in_folder = F.col(DAY_COLUMN) == day.isoformat()
+            readings = readings.where(on_days("reading_time", day) & in_folder)
+        return readings.drop(DAY_COLUMN)
+
+    def with_days(self, spark: SparkSession) -> DataFrame:
+        """The five typed columns and `utc_day`, on which a filter prunes a table's day folders."""
+        if self._is_file_store(spark):
+            store = file_store(spark, self.location, format=self.format, options=self.options)
+            return store.table.scan().select(*READING.names, DAY_COLUMN)
+        rows = self._load(spark, READING)
+        if DAY_COLUMN in rows.columns:
+            return conform(rows, StructType([*READING, rows.schema[DAY_COLUMN]]))
+        return conform(rows, READING).withColumn(DAY_COLUMN, utc_day("reading_time"))
+
+    def read_as(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The table bound by name to another schema, such as the one with time as text."""
+        return conform(self._load(spark, schema), schema)
+
+    def sink(self, spark: SparkSession, precedence: Sequence[str] = BY_ARRIVAL) -> ReadingsSink:
+        """The table as a target for upserts. Fails unless it can keep one right row per key."""
+        if self.format == CASSANDRA:
+            return CassandraStore(spark, self, precedence)
+        if self.format in _FILE_FORMATS and (self.columns or not self.location):
+            raise ValueError("a store on files needs a location, and has its own column names")
+        return file_store(spark, self.location, precedence, self.format, self.options)
+
+    def _is_file_store(self, spark: SparkSession) -> bool:
+        if self.format not in _FILE_FORMATS or not self.location or Files.is_pattern(self.location):
+            return False
+        layers = f"{self.location}/{DAY_COLUMN}=*/{LAYER_COLUMN}=*"
+        return any(Files(spark, self.location).matching(layers))
+
+    def _load(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The table under this library's names. Values that it holds as text are parsed."""
         try:
             rows = spark.read.load(self.location, self.format, **self.options)
         except AnalysisException as error:
             # A store in folders by day has no file, and so no schema, until its first reading.
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-            return no_rows(spark, READING)
-        return rows.withColumnsRenamed({theirs: ours for ours, theirs in self.columns.items()})
+            return no_rows(spark, schema)
+        rows = rows.withColumnsRenamed({theirs: ours for ours, theirs in self.columns.items()})
+        texts = {name.lower() for name, kind in rows.dtypes if kind == "string"}
+        return rows.withColumns(
+            {it.name: _parsed(it.name, it.dataType) for it in schema if it.name in texts}
+        )
+
+
+def _parsed(column: str, kind: DataType) -> Column:
+    return parse_instant(F.col(column)) if kind == TimestampType() else F.col(column).cast(kind)
+
+
+@dataclass(frozen=True)
+class CassandraStore:
+    """A Cassandra table whose primary key is the device and the second.
+
+    Of two writes to a key Cassandra keeps the one with the greater write time, so that is set from
+    the message and not from the clock. It tells batches apart to the millisecond.
+    """
+
+    spark: SparkSession
+    table: ReadingsTable
+    precedence: Sequence[str]
+
+    def upsert(self, rows: DataFrame) -> None:
+        self.records(rows).write.save(format=CASSANDRA, mode="append", **self.write_options())
+
+    def read(self) -> DataFrame:
+        return self.table.read(self.spark)
+
+    def records(self, rows: DataFrame) -> DataFrame:
+        """A batch's winners under the table's column names, with their `write_time`."""
+        ranked = rows.select(*READING.names, *self.precedence)
+        micros = "unix_micros(msg_time)" if "msg_time" in self.precedence else "time_ms * 1000"
+        return (
+            latest_per_key(ranked, READING_KEY, self.precedence)
+            .selectExpr(*READING.names, f"{micros} AS write_time")
+            .withColumnsRenamed(dict(self.table.columns))
+        )
+
+    def write_options(self) -> dict[str, str]:
+        """The connector's options for an upsert."""
+        return {**self.table.options, "writetime": "write_time"}

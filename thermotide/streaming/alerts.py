@@ -5,35 +5,48 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from thermotide.functions.temperature import extremes, is_nominal
-from thermotide.functions.time import HOUR, in_calendar, instant
+from thermotide.functions.time import DAY, HOUR, in_calendar, instant
+from thermotide.operators.intervals import join_close
 from thermotide.operators.messages import delay_ms, valid_messages, validate
 from thermotide.operators.readings import nominal
-from thermotide.schemas import ARRIVAL, PLACE
-from thermotide.sources.day_table import DayTable
-from thermotide.streaming.runtime import DEFAULT_INTERVAL, ResultTable, StreamJob, cached, stamped
-from thermotide.streaming.state import StateTable
+from thermotide.schemas import ARRIVAL, PLACE, RECEIPT
+from thermotide.sources.files import Files
+from thermotide.streaming.runtime import DEFAULT_INTERVAL, ResultTable, StreamJob, cached
+from thermotide.streaming.state import DEFAULT_BUCKET, DeviceState, History, by_time
+
+_DAY_MS = 1000 * DAY
 
 
 class SilenceAlerts(StreamJob):
     """An alert for each silence of more than `limit` seconds, closed when the device is back.
 
     The clock is the newest arrival of any message, so an alert opens without waiting for the
-    device, and a replay raises the same alerts.
+    device, and a replay raises the same alerts. If a lagging partition later fills a silence, its
+    alert is shortened, split or withdrawn.
+
+    The state is each device's stretches of being heard, filed by the day on which the next began.
+    A batch looks up its own devices, and those that a history shows to have just run out of time.
     """
 
-    needs_arrival_order = True
+    _STILL_LAST = -(2**31)
 
-    def __init__(self, spark: SparkSession, folder: str, limit: int = 3 * HOUR):
+    def __init__(
+        self, spark: SparkSession, folder: str, limit: int = 3 * HOUR, bucket: int = DEFAULT_BUCKET
+    ):
         super().__init__(spark, folder)
         self._limit_ms = 1000 * limit
-        self._devices = StateTable(
+        self._bucket_ms = 1000 * bucket
+        self._stretches = DeviceState(
             spark,
-            f"{folder}/devices",
-            "device_id string, last_ms bigint, alerted boolean",
-            ["device_id"],
+            f"{folder}/stretches",
+            "device_id string, start_ms bigint, end_ms bigint, back_ms bigint, silent boolean",
+            ["device_id", "start_ms"],
+            shard=F.expr(f"coalesce(floor(back_ms / {_DAY_MS}), {self._STILL_LAST})"),
+        )
+        self._heard = History(
+            spark, f"{folder}/heard", "device_id string, at timestamp", by_time("at", bucket)
         )
         self.alerts = ResultTable(
             spark,
@@ -55,67 +68,82 @@ class SilenceAlerts(StreamJob):
         return self.alerts.read()
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        # No silence fits within a stretch as long as the limit, so only its two ends matter.
-        stretches = batch.groupBy("device_id", F.floor(F.col("heard_ms") / self._limit_ms)).agg(
-            F.min("heard_ms").alias("first_ms"), F.max("heard_ms").alias("last_ms")
+        # No silence fits within a piece as long as the limit, so only its two ends matter.
+        pieces = batch.groupBy("device_id", F.floor(F.col("heard_ms") / self._limit_ms)).agg(
+            F.min("heard_ms").alias("start_ms"), F.max("heard_ms").alias("end_ms")
         )
-        with cached(stretches):
-            clock = stretches.agg(F.max("last_ms")).first()[0]
-            if clock is None:
+        with cached(pieces.select("device_id", "start_ms", "end_ms")) as pieces:
+            oldest, newest = pieces.agg(F.min("start_ms"), F.max("end_ms")).first()
+            before, clock = self._advance_clock(batch_id, newest)
+            if newest is None:
                 return
-            fresh = stretches.where("device_id IS NOT NULL").selectExpr(
-                "device_id", "first_ms", "last_ms", "false AS alerted"
-            )
-            back = F.lead("first_ms").over(Window.partitionBy("device_id").orderBy("first_ms"))
-            silent = F.coalesce("back_ms", F.lit(clock)) - F.col("last_ms") > self._limit_ms
-            timeline = (
-                fresh.unionByName(self._devices.read(before=batch_id), allowMissingColumns=True)
+            fresh = pieces.where("device_id IS NOT NULL")
+            devices = fresh.select("device_id").union(self._run_out(before, clock, batch_id))
+            days = [self._STILL_LAST, *range(oldest // _DAY_MS, before // _DAY_MS + 1)]
+            known = self._stretches.lookup(devices, batch_id, days)
+
+            back = F.lead("start_ms").over(Window.partitionBy("device_id").orderBy("start_ms"))
+            silent = F.coalesce("back_ms", F.lit(clock)) - F.col("end_ms") > self._limit_ms
+            stretches = (
+                join_close(fresh.union(known.select(*fresh.columns)), self._limit_ms)
                 .withColumn("back_ms", back)
                 .withColumn("silent", silent)
-                .where("first_ms IS NOT NULL OR back_ms IS NOT NULL OR (silent AND NOT alerted)")
-            )
-            alerts = timeline.where("silent").selectExpr(
-                "device_id",
-                "timestamp_millis(last_ms) AS last_heard_at",
-                f"timestamp_millis(last_ms + {self._limit_ms}) AS alert_at",
-                "timestamp_millis(back_ms) AS back_at",
             )
-            latest = timeline.where("back_ms IS NULL").withColumn("alerted", F.col("silent"))
-            self.alerts.upsert(alerts, batch_id)
-            self._devices.update(latest, batch_id)
+            with cached(self._stretches.changes(known, stretches)) as changes:
+                alerts = changes.where("silent").selectExpr(
+                    "device_id",
+                    "present",
+                    "timestamp_millis(end_ms) AS last_heard_at",
+                    f"timestamp_millis(end_ms + {self._limit_ms}) AS alert_at",
+                    "timestamp_millis(back_ms) AS back_at",
+                )
+                self.alerts.upsert(alerts, batch_id)
+                waiting = changes.where("present AND NOT silent")
+                self._heard.append(waiting.withColumn("at", F.timestamp_millis("end_ms")), batch_id)
+                self._stretches.apply(changes, batch_id)
+
+    def _advance_clock(self, batch_id: int, newest: int | None) -> tuple[int | None, int | None]:
+        """The clock before and after a batch. Each leaves its own as the name of an empty folder."""
+        files = Files(self.spark, self.folder)
+        marks = files.matching(f"{self.folder}/clock/{batch_id - 1}/*")
+        before = max((int(mark.rpartition("/")[2]) for mark in marks), default=newest)
+        clock = before if newest is None else max(before, newest)
+        if clock is not None:
+            files.make_folder(f"{self.folder}/clock/{batch_id}/{clock}")
+        return before, clock
+
+    def _run_out(self, before: int, clock: int, batch_id: int) -> DataFrame:
+        """The devices that were heard just one limit before the time that this batch covers."""
+        first, last = before - self._limit_ms, min(before, clock - self._limit_ms)
+        buckets = range(first // self._bucket_ms, last // self._bucket_ms + 1)
+        then = F.col("at").between(*(F.timestamp_millis(F.lit(end)) for end in (first, last)))
+        return self._heard.read(buckets, batch_id).where(then).select("device_id")
 
 
 class RecordAlerts(StreamJob):
     """An alert for each plausible temperature that beats its device's highest or lowest so far.
 
     The records begin with those in `history`, a readings table that is read on the first start
-    only.
+    only. The state is every record that a device has set, at most one per degree. So if a lagging
+    partition brings an earlier message, the alerts after it are corrected or withdrawn.
     """
 
-    needs_arrival_order = True
-
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)
         self._history = history
-        self._records = StateTable(
-            spark,
-            f"{folder}/records",
-            "device_id string, max_temperature int, min_temperature int",
-            ["device_id"],
-        )
-        self.alerts = ResultTable(
-            spark,
-            f"{folder}/alerts",
-            "topic string, partition_id bigint, msg_offset bigint, device_id string,"
-            " kind string, temperature int, previous_record int, msg_time timestamp",
-            PLACE,
-            "msg_time",
+        columns = f"{RECEIPT.toDDL()}, device_id string, kind string, temperature int"
+        columns += ", previous_record int"
+        self._records = DeviceState(
+            spark, f"{folder}/records", columns, ["device_id", "temperature"]
         )
+        self.alerts = ResultTable(spark, f"{folder}/alerts", columns, PLACE, "msg_time")
 
     def start(
         self, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL
     ) -> list[StreamingQuery]:
-        self._records.seed(nominal(self._history).groupBy("device_id").agg(*extremes()))
+        ends = F.explode(F.array_distinct(F.array("max_temperature", "min_temperature")))
+        stored = nominal(self._history).groupBy("device_id").agg(*extremes())
+        self._records.seed(stored.select("device_id", ends.alias("temperature")))
         values = valid_messages(messages).where(is_nominal())
         return self._for_each_batch(
             values.select("device_id", "temperature", *ARRIVAL), self._write, interval
@@ -125,40 +153,32 @@ class RecordAlerts(StreamJob):
         return self.alerts.read().drop("msg_time")
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        # Only a value's first arrival can set a record, which leaves at most 131 rows per device.
-        contenders = (
-            batch.groupBy("device_id", "temperature")
-            .agg(F.min(F.struct(*ARRIVAL)).alias("arrival"))
-            .join(self._records.read(before=batch_id), "device_id", "left")
-            .where("(temperature BETWEEN min_temperature AND max_temperature) IS NOT TRUE")
+        with cached(self._first_arrivals(batch)) as fresh:
+            known = self._records.lookup(fresh, batch_id)
+            contenders = self._first_arrivals(fresh.unionByName(known.select(*fresh.columns)))
+            with cached(self._records.changes(known, self._records_among(contenders))) as changes:
+                self.alerts.upsert(changes.where("kind IS NOT NULL"), batch_id)
+                self._records.apply(changes, batch_id)
+
+    @staticmethod
+    def _first_arrivals(values: DataFrame) -> DataFrame:
+        """Only a value's first arrival can set a record. The store's have none, which is first."""
+        first = F.min(F.struct(*ARRIVAL)).alias("first")
+        firsts = values.groupBy("device_id", "temperature").agg(first)
+        return firsts.select("device_id", "temperature", "first.*")
+
+    @staticmethod
+    def _records_among(contenders: DataFrame) -> DataFrame:
+        by_arrival = Window.partitionBy("device_id").orderBy(*ARRIVAL, "temperature")
+        earlier = by_arrival.rowsBetween(Window.unboundedPreceding, -1)
+        kind = "CASE WHEN temperature > high THEN 'high' WHEN temperature < low THEN 'low' END"
+        return (
+            contenders.withColumn("high", F.max("temperature").over(earlier))
+            .withColumn("low", F.min("temperature").over(earlier))
+            .where("(temperature BETWEEN low AND high) IS NOT TRUE")
+            .withColumn("kind", F.expr(f"IF(msg_time IS NULL, NULL, {kind})"))
+            .withColumn("previous_record", F.expr("IF(temperature > high, high, low)"))
         )
-        earlier = (
-            Window.partitionBy("device_id")
-            .orderBy("arrival")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        standing = {
-            "high": F.greatest("max_temperature", F.max("temperature").over(earlier)),
-            "low": F.least("min_temperature", F.min("temperature").over(earlier)),
-        }
-        with cached(contenders):
-            alerts = (
-                contenders.withColumns(standing)
-                .where("temperature > high OR temperature < low")
-                .selectExpr(
-                    "arrival.*",
-                    "device_id",
-                    "IF(temperature > high, 'high', 'low') AS kind",
-                    "temperature",
-                    "IF(temperature > high, high, low) AS previous_record",
-                )
-            )
-            records = contenders.groupBy("device_id").agg(
-                F.max(F.greatest("max_temperature", "temperature")).alias("max_temperature"),
-                F.min(F.least("min_temperature", "temperature")).alias("min_temperature"),
-            )
-            self.alerts.upsert(alerts, batch_id)
-            self._records.update(records, batch_id)
 
 
 class UndeliveredSamples(StreamJob):
@@ -166,20 +186,30 @@ class UndeliveredSamples(StreamJob):
 
     A sample is listed as soon as it is seen without a message that came within `tolerance` seconds
     of it, and withdrawn if one turns up. A watermarked join would lose samples with wrong clocks
-    and depend on the streams' pace, so sightings are kept in a table by day instead.
+    and depend on the streams' pace, so sightings are kept in a history of `bucket` seconds per
+    folder instead.
     """
 
     _SAMPLE = ["time_ms", "device_id"]
 
-    def __init__(self, spark: SparkSession, folder: str, samples: DataFrame, tolerance: int = 60):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        samples: DataFrame,
+        tolerance: int = 60,
+        bucket: int = DEFAULT_BUCKET,
+    ):
         super().__init__(spark, folder)
         self._samples = samples
         self._tolerance_ms = 1000 * tolerance
-        sighting = StructType.fromDDL(
+        self._sightings = History(
+            spark,
+            f"{folder}/sightings",
             "device_id string, time_ms bigint, event_time timestamp, temperature bigint,"
-            " taken boolean, delivered boolean, batch_id bigint"
+            " taken boolean, delivered boolean",
+            by_time("event_time", bucket),
         )
-        self._sightings = DayTable(spark, f"{folder}/sightings", sighting, "event_time")
         self.undelivered = ResultTable(
             spark,
             f"{folder}/undelivered",
@@ -213,14 +243,12 @@ class UndeliveredSamples(StreamJob):
         return merged.withColumn("event_time", F.timestamp_millis("time_ms"))
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(stamped(self._merged(batch), batch_id)) as fresh:
-            is_earlier = f"batch_id < {batch_id}"
-            earlier = self._sightings.read_days_of(fresh).where(is_earlier)
-            was_listed = f"any(taken AND {is_earlier}) AND NOT any(delivered AND {is_earlier})"
-            samples = self._merged(
-                fresh.unionByName(earlier.join(fresh, self._SAMPLE, "semi")),
-                f"{was_listed} AS was_listed",
+        with cached(self._merged(batch)) as fresh:
+            earlier = self._sightings.lookup(fresh, self._SAMPLE, batch_id)
+            both = fresh.selectExpr("*", "false AS earlier").unionByName(
+                earlier.selectExpr("*", "true AS earlier")
             )
-            changes = samples.where("was_listed OR (taken AND NOT delivered)")
+            was_listed = "any(taken AND earlier) AND NOT any(delivered AND earlier) AS was_listed"
+            changes = self._merged(both, was_listed).where("was_listed OR (taken AND NOT delivered)")
             self.undelivered.upsert(changes, batch_id)
-            self._sightings.append(fresh)
+            self._sightings.append(fresh, batch_id)

@@ -1,56 +1,54 @@
 """Tables that follow the topics: reports, latest values, windows, sessions and reject rates."""
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermotide.analytics.reports import daily_summary
 from thermotide.functions.geo import has_usable_coordinates
 from thermotide.functions.temperature import extremes, merged_extremes
-from thermotide.functions.time import DAY, HOUR, day_start, utc_day
-from thermotide.operators.messages import (
-    REJECT_REASONS,
-    delay_ms,
-    resolve,
-    valid_messages,
-    validate,
-)
-from thermotide.schemas import ARRIVAL, READING, RECEIPT, struct_of
-from thermotide.sources.store import live_store
-from thermotide.streaming.runtime import (
-    DEFAULT_INTERVAL,
-    ResultTable,
-    StreamJob,
-    cached,
-    start_query,
+from thermotide.functions.time import (
+    DAY,
+    EARLIEST_MS,
+    HOUR,
+    LATEST_MS,
+    day_start,
+    period_start,
+    utc_day,
 )
-from thermotide.streaming.state import StateTable
-
-
-def _by_window(rows: DataFrame, window: Column, key: str, open_for: int) -> GroupedData:
-    """Group by `key` and `window_start`, forgetting windows `open_for` seconds behind the newest.
-
-    Spark's watermark begins at 1970, so any window before that is treated as ending just after it.
-    """
-    closes_at = F.greatest("window.end", F.timestamp_seconds(F.lit(1)))
-    return (
-        rows.withColumn("window", window)
-        .withColumns({"window_start": F.col("window.start"), "closes_at": closes_at})
-        .withWatermark("closes_at", f"{open_for} seconds")
-        .groupBy(key, "window_start", "closes_at")
-    )
+from thermotide.operators.intervals import join_close
+from thermotide.operators.messages import REJECT_REASONS, delay_ms, valid_messages, validate
+from thermotide.schemas import ARRIVAL, PLACE, READING, READING_KEY, RECEIPT, struct_of
+from thermotide.streaming.runtime import DEFAULT_INTERVAL, ResultTable, StreamJob, cached
+from thermotide.streaming.state import DEFAULT_BUCKET, DeviceState, History, by_time
 
 
 class LiveDeviceReport(StreamJob):
     """Each device's daily extremes and count, in agreement with the keyed table.
 
     A correction can take back a maximum, which no running aggregate can follow. So the job keeps
-    the readings, and each batch recomputes the device-days it touches from those days' files.
+    how often each temperature occurs in a device's day. A batch looks up just the seconds that it
+    writes, in a history of `bucket` seconds per folder, and moves their counts from the old value
+    to the new.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, bucket: int = DEFAULT_BUCKET):
         super().__init__(spark, folder)
-        self.readings = live_store(spark, f"{folder}/readings")
+        self._readings = History(
+            spark,
+            f"{folder}/readings",
+            f"device_id string, reading_time timestamp, temperature int, {RECEIPT.toDDL()}",
+            by_time("reading_time", bucket),
+        )
+        self._tallies = DeviceState(
+            spark,
+            f"{folder}/tallies",
+            "device_id string, day date, temperature int, readings bigint",
+            ["device_id", "temperature"],
+            shard=F.unix_date("day"),
+        )
         self.report = ResultTable(
             spark,
             f"{folder}/report",
@@ -63,21 +61,55 @@ class LiveDeviceReport(StreamJob):
     def start(
         self, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL
     ) -> list[StreamingQuery]:
-        arrivals = valid_messages(messages).select(*READING.names, *ARRIVAL)
+        arrivals = valid_messages(messages).select(*READING_KEY, "temperature", *ARRIVAL)
         return self._for_each_batch(arrivals, self._write, interval)
 
     def result(self) -> DataFrame:
         return self.report.read().drop("day_start")
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        versions, day = self.readings.versions, utc_day("reading_time").alias("day")
+        day = utc_day("reading_time").alias("day")
         with cached(batch):
-            self.readings.upsert(batch)
-            touched = batch.select("device_id", day).distinct()
-            candidates = versions.read_days_of(batch).select("*", day)
-            affected = candidates.join(touched, ["device_id", "day"], "semi")
-            changed = daily_summary(resolve(affected)).withColumn("day_start", day_start("day"))
-            self.report.upsert(changed, batch_id)
+            known = self._tallies.lookup(batch.select("device_id", day), batch_id)
+            tallies = (
+                self._moves(batch, batch_id)
+                .select("device_id", day, "temperature", "change")
+                .unionByName(known, allowMissingColumns=True)
+                .groupBy("device_id", "day", "temperature")
+                .agg(F.sum("change").alias("change"), F.expr("sum(nvl(change, readings)) readings"))
+            )
+            with cached(tallies):
+                self.report.upsert(self._changed_days(tallies), batch_id)
+                changes = tallies.where("change != 0").withColumn("present", F.expr("readings > 0"))
+                self._tallies.apply(changes, batch_id)
+            self._readings.append(batch, batch_id)
+
+    def _moves(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """For each second that the batch writes, -1 for its old temperature and 1 for its new."""
+        earlier = self._readings.lookup(batch, READING_KEY, batch_id)
+        ranked = F.struct(*ARRIVAL, "temperature")
+        moves = "stack(2, new.temperature, 1, old.temperature, -int(old IS NOT NULL))"
+        return (
+            batch.unionByName(earlier.withColumn("earlier", F.lit(True)), allowMissingColumns=True)
+            .groupBy(*READING_KEY)
+            .agg(F.max(ranked).alias("new"), F.max(F.when(F.col("earlier"), ranked)).alias("old"))
+            .selectExpr(*READING_KEY, f"{moves} AS (temperature, change)")
+            .where("change != 0")
+        )
+
+    @staticmethod
+    def _changed_days(tallies: DataFrame) -> DataFrame:
+        return (
+            tallies.where("readings > 0")
+            .groupBy("device_id", "day")
+            .agg(
+                *extremes(),
+                F.expr("sum(IF(temperature IS NULL, 0, readings)) AS temperature_count"),
+                F.expr("any(change > 0) AS changed"),
+            )
+            .where("changed")
+            .withColumn("day_start", day_start("day"))
+        )
 
 
 class LastState(StreamJob):
@@ -90,7 +122,7 @@ class LastState(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_lead: int = DAY):
         super().__init__(spark, folder)
         self._max_lead = max_lead
-        self._devices = StateTable(
+        self._devices = DeviceState(
             spark,
             f"{folder}/devices",
             "device_id string, last_event_at timestamp, last_heard_at timestamp,"
@@ -116,22 +148,24 @@ class LastState(StreamJob):
             )
             .select("*", "measured.temperature", "located.latitude", "located.longitude")
         )
-        return self._for_each_batch(states, self._devices.update, interval)
+        return self._for_each_batch(states, self._write, interval)
 
     def result(self) -> DataFrame:
         return self._devices.read()
 
+    def _write(self, changed: DataFrame, batch_id: int) -> None:
+        self._devices.tidy([0], batch_id)
+        self._devices.upsert(changed, batch_id)
+
 
 class SlidingExtremes(StreamJob):
     """Each device's extremes over windows of `length` seconds that start every `slide` seconds.
 
     Only timely messages count: at most `max_delay` seconds behind the broker's clock and at most
-    `max_lead` ahead of it. The others go to a side table. A wrong clock thus cannot push the
-    watermark, and as long as batches follow arrival order the watermark drops nothing.
+    `max_lead` ahead of it. The others go to a side table. Each batch writes its own part of its
+    windows and readers combine the parts, so there is no state, and no partition can lag too far.
     """
 
-    needs_arrival_order = True
-
     def __init__(
         self,
         spark: SparkSession,
@@ -142,60 +176,70 @@ class SlidingExtremes(StreamJob):
         max_lead: int = 300,
     ):
         super().__init__(spark, folder)
-        self._window = F.window("event_time", f"{length} seconds", f"{slide} seconds")
+        event_time = F.timestamp_millis("time_ms")
+        self._window = F.window(event_time, f"{length} seconds", f"{slide} seconds")
         self._is_timely = delay_ms().between(-1000 * max_lead, 1000 * max_delay)
-        self._open_for = max_delay + max_lead + length
-        self.windows = ResultTable(
+        self.parts = ResultTable(
             spark,
             f"{folder}/windows",
-            "device_id string, window_start timestamp, messages bigint,"
+            "device_id string, window_start timestamp, part bigint, messages bigint,"
             " max_temperature int, min_temperature int",
-            ["window_start", "device_id"],
+            ["window_start", "device_id", "part"],
             "window_start",
         )
+        columns = struct_of(READING, RECEIPT).toDDL()
+        self._untimely = ResultTable(spark, f"{folder}/untimely", columns, PLACE, "msg_time")
 
     def start(
         self, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL
     ) -> list[StreamingQuery]:
-        valid = valid_messages(messages)
-        timely = valid.where(self._is_timely).select(
-            "device_id", "temperature", F.timestamp_millis("time_ms").alias("event_time")
-        )
-        windows = _by_window(timely, self._window, "device_id", self._open_for).agg(
-            F.count("*").alias("messages"), *extremes()
-        )
-        untimely = valid.where(~self._is_timely).select(*READING.names, *RECEIPT.names)
-        side = untimely.writeStream.format("parquet").option("path", f"{self.folder}/untimely")
-        return [
-            *self._for_each_batch(windows, self.windows.upsert, interval),
-            start_query(side, f"{self.folder}/untimely_progress", interval),
-        ]
+        valid = valid_messages(messages).select(*READING.names, *RECEIPT.names, "time_ms")
+        return self._for_each_batch(valid, self._write, interval)
 
-    def result(self) -> DataFrame:
-        return self.windows.read()
+    def result(self, days: Sequence[date] | None = None) -> DataFrame:
+        """All windows, or those that start on some UTC days."""
+        windows = self.parts.read(days).groupBy("device_id", "window_start")
+        return windows.agg(F.sum("messages").alias("messages"), *merged_extremes())
 
     def untimely(self) -> DataFrame:
         """The readings that were set aside, with their messages' places and arrival times."""
-        reader = self.spark.read.schema(struct_of(READING, RECEIPT))
-        return reader.parquet(f"{self.folder}/untimely")
+        return self._untimely.read()
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            parts = (
+                batch.where(self._is_timely)
+                .groupBy("device_id", self._window["start"].alias("window_start"))
+                .agg(F.count("*").alias("messages"), *extremes())
+            )
+            self.parts.upsert(parts.withColumn("part", F.lit(batch_id).cast("long")), batch_id)
+            self._untimely.upsert(batch.where(~self._is_timely), batch_id)
 
 
 class DeviceSessions(StreamJob):
     """Each device's stretches of activity, split where it pauses for more than `gap` seconds.
 
     No message is too late to extend a session or to join two, so there is no watermark and the
-    table of sessions is itself the state.
+    table of sessions is itself the state. Time is cut into numbered spans of `bucket` seconds, and
+    a session is filed under the roundest binary number that it covers (Kriegel, Pötke and Seidl,
+    "Managing intervals efficiently", 2000). Those near a message are then in a few known folders,
+    however long they or the history are.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap: int = 90 * 60):
+    def __init__(self, spark: SparkSession, folder: str, gap: int = 90 * 60, bucket: int = HOUR):
         super().__init__(spark, folder)
         self._gap_ms = 1000 * gap
-        self._sessions = StateTable(
+        self._bucket_ms = 1000 * bucket
+        first, last = self._span("start_ms"), self._span("end_ms")
+        differing = f"length(bin(({first} - 1) ^ {last})) - 1"
+        self._sessions = DeviceState(
             spark,
             f"{folder}/sessions",
             "device_id string, start_ms bigint, end_ms bigint, messages bigint,"
             " max_temperature int, min_temperature int",
             ["device_id", "start_ms"],
+            shard=F.expr(f"shiftleft(shiftright({last}, {differing}), {differing})"),
+            shard_name=f"bucket_of_{bucket}s",
         )
 
     def start(
@@ -214,6 +258,21 @@ class DeviceSessions(StreamJob):
             "min_temperature",
         )
 
+    def _span(self, time_ms: str) -> str:
+        """SQL for the number, from 1, of the span that holds a time."""
+        return f"(greatest({time_ms} - ({EARLIEST_MS}), 0) div {self._bucket_ms} + 1)"
+
+    def _folders_in_reach(self) -> Column:
+        """The spans within a gap of a row, and the rounder numbers that may hold what covers them."""
+        first = self._span(f"start_ms - {self._gap_ms}")
+        last = self._span(f"end_ms + {self._gap_ms}")
+        levels = f"sequence(1, {((LATEST_MS - EARLIEST_MS) // self._bucket_ms + 1).bit_length()})"
+        rounder = (
+            f"transform({levels}, level -> shiftleft(shiftright({end}, level) | 1, level))"
+            for end in (first, last)
+        )
+        return F.expr(f"array_distinct(concat(sequence({first}, {last}), {', '.join(rounder)}))")
+
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         # Messages within one gap's length share a session, so they are merged before the shuffle.
         fragments = batch.groupBy("device_id", F.floor(F.col("time_ms") / self._gap_ms)).agg(
@@ -223,49 +282,22 @@ class DeviceSessions(StreamJob):
             *extremes(),
         )
         with cached(fragments):
-            known = self._sessions.read(before=batch_id).join(fragments, "device_id", "semi")
-            pieces = fragments.select(*known.columns).unionByName(
-                known.withColumn("known_start", F.col("start_ms")), allowMissingColumns=True
-            )
-            self._sessions.update(self._changes(pieces), batch_id)
-
-    def _changes(self, pieces: DataFrame) -> DataFrame:
-        """The sessions that got new messages, and a removal for each start that they swallowed."""
-        by_time = Window.partitionBy("device_id").orderBy("start_ms")
-        reached = F.max("end_ms").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            pieces.withColumn("opens", F.col("start_ms") - reached > self._gap_ms)
-            .withColumn("session", F.count_if("opens").over(by_time))
-            .groupBy("device_id", "session")
-            .agg(
-                F.min("start_ms").alias("first_ms"),
-                F.max("end_ms").alias("end_ms"),
-                F.sum("messages").alias("messages"),
-                *merged_extremes(),
-                F.collect_list("known_start").alias("known_starts"),
-                F.expr("any(known_start IS NULL) AS changed"),
-            )
-            .where("changed")
-            .withColumn("start_ms", F.explode(F.array_union("known_starts", F.array("first_ms"))))
-            .withColumn("removed", F.col("start_ms") != F.col("first_ms"))
-        )
+            known = self._sessions.lookup(fragments, batch_id, self._folders_in_reach())
+            pieces = fragments.select(*known.columns).unionByName(known)
+            totals = [F.sum("messages").alias("messages"), *merged_extremes()]
+            sessions = join_close(pieces, self._gap_ms, *totals)
+            self._sessions.apply(self._sessions.changes(known, sessions), batch_id)
 
 
 class RejectRate(StreamJob):
     """Each topic's rejected messages by hour and reason, with an alert above `alert_percent`.
 
-    An hour leaves the state once the broker's clock is `lateness` seconds past it, which also
-    allows for partitions that are read at different paces.
+    The state is one row per topic and hour and is kept for good, so no message is too late.
     """
 
-    needs_arrival_order = True
-
-    def __init__(
-        self, spark: SparkSession, folder: str, alert_percent: int = 10, lateness: int = 7 * DAY
-    ):
+    def __init__(self, spark: SparkSession, folder: str, alert_percent: int = 10):
         super().__init__(spark, folder)
         self._alert_percent = alert_percent
-        self._lateness = lateness
         self.hours = ResultTable(
             spark,
             f"{folder}/hours",
@@ -279,13 +311,12 @@ class RejectRate(StreamJob):
         self, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL
     ) -> list[StreamingQuery]:
         verdicts = validate(messages).select("topic", "msg_time", "reason")
-        hours = _by_window(verdicts, F.window("msg_time", "1 hour"), "topic", self._lateness).agg(
+        hours = verdicts.groupBy("topic", period_start("msg_time", HOUR).alias("hour_start")).agg(
             F.count("*").alias("messages"),
             *(F.count_if(F.col("reason") == reason).alias(reason) for reason in REJECT_REASONS),
             (F.count("reason") / F.count("*")).alias("reject_share"),
             (F.count("reason") * 100 > F.count("*") * self._alert_percent).alias("alert"),
         )
-        hours = hours.withColumnRenamed("window_start", "hour_start")
         return self._for_each_batch(hours, self.hours.upsert, interval)
 
     def result(self) -> DataFrame:

@@ -3,41 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType
 
-from thermotide.functions.time import utc_day
+from thermotide.functions.time import period_index, utc_day
 from thermotide.operators.messages import WIRE_FIELDS, decode_payloads, valid_messages
-from thermotide.schemas import ARRIVAL, MESSAGE, PARTITION, PLACE, struct_of
+from thermotide.schemas import ARRIVAL, MESSAGE, PARTITION, PLACE, READING_KEY, RECEIPT, struct_of
 from thermotide.sources.brokers import Broker, FileBroker
-from thermotide.sources.day_table import DayTable
 from thermotide.sources.files import Files
-from thermotide.streaming.runtime import DEFAULT_INTERVAL, StreamJob, cached, stamped, start_query
+from thermotide.streaming.runtime import DEFAULT_INTERVAL, StreamJob, cached, start_query
+from thermotide.streaming.state import DEFAULT_BUCKET, History, by_time
+
+
+class OutOfOrder(RuntimeError):
+    """A message came after one for the same reading that the broker had received later."""
 
 
 class CleanTopic(StreamJob):
-    """Forwards each valid message once, keyed by its device, with its source place in headers.
+    """Forwards each valid message once, keyed by its device, with its source arrival in headers.
 
     Messages are copies if their five values are equal, however far apart they arrive. That memory
-    has no end, so it is a table by day of measurement, of which a batch reads only its own days.
+    has no end, so it is a history of `bucket` seconds per folder, by time of measurement.
+
+    Messages for one reading leave in the order in which they arrived, so a correction stays behind
+    what it corrects. A lagging partition can make that impossible, as nothing sent can be taken
+    back. The job then stops with `OutOfOrder` before it sends the batch, unless it may
+    `allow_disorder` because its consumers go by the headers.
 
     Files take a batch exactly once. Kafka may get one again after a crash, and the headers then
     show which messages are repeats.
     """
 
-    needs_arrival_order = True
-
-    def __init__(self, spark: SparkSession, folder: str, topic: str, sink: Broker | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        topic: str,
+        sink: Broker | None = None,
+        allow_disorder: bool = False,
+        bucket: int = DEFAULT_BUCKET,
+    ):
         super().__init__(spark, folder)
         self._topic = topic
+        self._allow_disorder = allow_disorder
         if sink is None:
             sink = FileBroker(f"{folder}/topics")
             Files(spark, folder).make_folder(sink.path)
-        self._sink = sink
-        values = StructType.fromDDL(
+        self.sink = sink
+        self._forwarded = History(
+            spark,
+            f"{folder}/forwarded",
             "device_id string, temperature int, latitude double, longitude double,"
-            " time_ms bigint, reading_time timestamp, batch_id bigint"
+            f" time_ms bigint, reading_time timestamp, {RECEIPT.toDDL()}",
+            by_time("reading_time", bucket),
         )
-        self._forwarded = DayTable(spark, f"{folder}/forwarded", values, "reading_time")
 
     def start(
         self, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL
@@ -46,7 +64,7 @@ class CleanTopic(StreamJob):
 
     def result(self) -> DataFrame:
         """The forwarded messages as read back from the sink, under their source places."""
-        sent = decode_payloads(self._sink.read(self.spark, [self._topic], headers=True))
+        sent = decode_payloads(self.sink.read(self.spark, [self._topic], headers=True))
         headers = F.map_from_entries("headers")
         places = [
             headers[f"source_{name}"].cast("string").cast(MESSAGE[name].dataType).alias(name)
@@ -61,19 +79,39 @@ class CleanTopic(StreamJob):
             .select("reading_time", *WIRE_FIELDS, "first.*")
         )
         with cached(firsts):
-            seen = self._forwarded.read_days_of(firsts).where(F.col("batch_id") < batch_id)
-            same = [firsts[name].eqNullSafe(seen[name]) for name in WIRE_FIELDS]
-            outgoing = self._outgoing(firsts.join(seen, same, "anti"))
-            self._sink.publish(outgoing, label=f"batch-{batch_id}")
-            self._forwarded.append(stamped(firsts, batch_id))
+            seen = self._forwarded.lookup(firsts, READING_KEY, batch_id)
+            values = F.struct(*WIRE_FIELDS).alias("values")
+            unseen = firsts.select("*", values).join(seen.select(values), "values", "anti")
+            with cached(unseen.drop("values")) as news:
+                if not self._allow_disorder:
+                    self._check_order(news, seen)
+                self.sink.publish(self._outgoing(news), label=f"batch-{batch_id}")
+                self._forwarded.append(news, batch_id)
+
+    @staticmethod
+    def _check_order(news: DataFrame, seen: DataFrame) -> None:
+        last_sent = seen.groupBy(*READING_KEY).agg(F.max(F.struct(*ARRIVAL)).alias("last_sent"))
+        beside = news.join(last_sent, list(READING_KEY))
+        if late := beside.where(F.struct(*ARRIVAL) < F.col("last_sent")).select(*PLACE).first():
+            raise OutOfOrder(f"{tuple(late)} arrived before a message that was forwarded already")
 
     def _outgoing(self, messages: DataFrame) -> DataFrame:
-        headers = [f"('source_{name}' AS key, binary(string({name})) AS value)" for name in PLACE]
-        return messages.select(
-            F.col("device_id").cast("binary").alias("msg_key"),
-            "msg_value",
-            F.array(*map(F.expr, headers)).alias("headers"),
-        ).withColumn("topic", F.lit(self._topic))
+        """One task sends a device's minute, in order; a busy device still has many tasks."""
+        sources = {**{name: name for name in PLACE}, "time_ms": "unix_millis(msg_time)"}
+        headers = [
+            F.expr(f"('source_{name}' AS key, binary(string({value})) AS value)")
+            for name, value in sources.items()
+        ]
+        return (
+            messages.repartition("device_id", period_index("reading_time", 60))
+            .sortWithinPartitions(*ARRIVAL)
+            .select(
+                F.col("device_id").cast("binary").alias("msg_key"),
+                "msg_value",
+                F.array(*headers).alias("headers"),
+                F.lit(self._topic).alias("topic"),
+            )
+        )
 
 
 class TopicArchive(StreamJob):

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermotide.analytics.broker import committed_positions
 from thermotide.operators.layout import use_all_cores
 from thermotide.operators.messages import accepted, rejected, validate, without_accepted_bytes
-from thermotide.schemas import COMMIT, PARTITION, PLACE
+from thermotide.schemas import PARTITION, PLACE
 from thermotide.sources.brokers import EARLIEST, LATEST, Broker, Subscription, Topics, end_offsets
-from thermotide.sources.keyed_table import KeyedDayTable, KeyedTable
-from thermotide.sources.store import ReadingsSink
+from thermotide.sources.files import Files
+from thermotide.sources.keyed_table import KeyedFolderTable
+from thermotide.sources.store import FileStore, ReadingsSink
 from thermotide.streaming.runtime import (
     AVAILABLE_NOW,
     DEFAULT_INTERVAL,
@@ -35,7 +35,7 @@ class Ingest:
     source: Broker
     topics: Topics
     table: ReadingsSink
-    quarantine: KeyedDayTable
+    quarantine: KeyedFolderTable
     progress: str
 
     def start(
@@ -62,31 +62,30 @@ class Ingest:
     def resume(
         self,
         group: str,
-        commits: DataFrame,
-        new_commits: KeyedTable,
         starting: str = LATEST,
         interval: str | None = DEFAULT_INTERVAL,
+        after_write: BatchWriter | None = None,
     ) -> StreamingQuery:
-        """Take over from a consumer group; partitions that it never committed begin at `starting`.
+        """Ingest as a consumer group, from the positions that the broker keeps for it.
 
-        Positions go to `new_commits` after each write. They outrank the older `commits`, so even a
-        run that has lost its checkpoint does not read those messages again.
+        Positions are committed after each batch's writes, so a consumer without this one's
+        checkpoint can take over. Partitions that the group never committed begin at `starting`;
+        for `LATEST` that beginning is committed too, lest a successor skip to a later one.
         """
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            identity = {"group_name": F.lit(group), "committed_at": F.current_timestamp()}
-            new_commits.upsert(end_offsets(batch).withColumns(identity))
-
-        history = commits.select(*COMMIT.names).unionByName(new_commits.read())
-        positions = committed_positions(history.where(F.col("group_name") == group))
-        return self.start(starting, interval, positions, after_write=commit)
+            if after_write is not None:
+                after_write(batch, batch_id)
+            self.source.commit(group, end_offsets(batch))
 
+        def positions() -> DataFrame:
+            return self.source.committed(self.spark, group, self.topics)
 
-def commit_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The newest position of each consumer group in each partition."""
-    return KeyedTable(
-        spark, path, COMMIT, ["group_name", *PARTITION], ["committed_at", "next_offset"]
-    )
+        is_first_run = not any(Files(self.spark, self.progress).matching(f"{self.progress}/*"))
+        if starting == LATEST and is_first_run:
+            ends = self.source.ends(self.spark, self.topics)
+            self.source.commit(group, ends.join(positions(), list(PARTITION), "anti"))
+        return self.start(starting, interval, positions(), after_write=commit)
 
 
 class CrashDrill:
@@ -122,11 +121,11 @@ class CrashDrill:
             raise RuntimeError(self._REASON)
 
 
-def ingest_ledger(table: KeyedDayTable, quarantine: KeyedDayTable) -> DataFrame:
+def ingest_ledger(store: FileStore, quarantine: KeyedFolderTable) -> DataFrame:
     """Per partition, what became of its messages, drawn from what the ingest has written.
 
     A message is `stored`, `superseded` by a later one for the same second, or `rejected`. The
-    table must rank by arrival, and compacting it forgets the superseded ones.
+    store must rank by arrival, and compacting it forgets the superseded ones.
     """
 
     def tally(messages: DataFrame, name: str) -> DataFrame:
@@ -135,8 +134,8 @@ def ingest_ledger(table: KeyedDayTable, quarantine: KeyedDayTable) -> DataFrame:
         )
 
     tallies = (
-        tally(table.versions.read().select(*PLACE).distinct(), "valid")
-        .unionByName(tally(table.read(), "stored"), allowMissingColumns=True)
+        tally(store.table.versions.read().select(*PLACE).distinct(), "valid")
+        .unionByName(tally(store.table.read(), "stored"), allowMissingColumns=True)
         .unionByName(tally(quarantine.read(), "rejected"), allowMissingColumns=True)
         .fillna(0, ["valid", "stored", "rejected"])
     )

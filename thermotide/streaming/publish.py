@@ -14,7 +14,7 @@ from thermotide.operators.messages import (
     parse_envelopes,
 )
 from thermotide.sources.brokers import EARLIEST, Broker, Delivery, FileBroker
-from thermotide.sources.store import BY_MEASUREMENT, live_store, quarantine_table
+from thermotide.sources.store import BY_MEASUREMENT, ReadingsTable, quarantine_table
 from thermotide.streaming.ingest import Ingest
 from thermotide.streaming.runtime import AVAILABLE_NOW, DEFAULT_INTERVAL, start_query
 
@@ -47,17 +47,29 @@ def published_samples(messages: DataFrame) -> DataFrame:
 
 
 class Telemetry:
-    """Producer, ingest and report as one job, with its tables and progress in `folder`.
+    """Producer, ingest and report as one job, with its progress and quarantine in `folder`.
+
+    `broker` and `store` may be the user's own services; by default they are files in that folder.
 
     Samples are published in parallel and so reach the broker in no particular order. Within a
     second the latest measurement therefore wins rather than the latest arrival.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, topic: str, broker: Broker | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        topic: str,
+        broker: Broker | None = None,
+        store: ReadingsTable | None = None,
+        delivery: Delivery = Delivery(),
+    ):
         self.folder = folder
         self.topic = topic
+        self.delivery = delivery
         self.broker = broker or FileBroker(f"{folder}/topics")
-        self.table = live_store(spark, f"{folder}/readings", BY_MEASUREMENT)
+        store = store or ReadingsTable("parquet", f"{folder}/readings")
+        self.table = store.sink(spark, BY_MEASUREMENT)
         self.quarantine = quarantine_table(spark, f"{folder}/quarantine")
         self._ingest = Ingest(
             spark, self.broker, [topic], self.table, self.quarantine, f"{folder}/ingest_progress"
@@ -69,7 +81,7 @@ class Telemetry:
         """Start or continue both streams."""
         progress = f"{self.folder}/producer_progress"
         producer = publish_samples(
-            samples, self.broker, self.topic, progress=progress, interval=interval
+            samples, self.broker, self.topic, self.delivery, progress, interval
         )
         if interval is AVAILABLE_NOW:
             producer.awaitTermination()

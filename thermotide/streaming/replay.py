@@ -1,23 +1,31 @@
-"""Run a streaming job over recorded tables, to try it out or to rebuild its output."""
+"""Run a streaming job over recorded tables, to try it out or to rebuild its output.
+
+A table is copied once into slices, whatever files it came in. These are released one at a time,
+and the job is restarted from its checkpoint for each.
+"""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from thermotide.operators.joins import join_details
 from thermotide.operators.layout import use_all_cores
+from thermotide.schemas import ARRIVAL, MESSAGE, PARTITION
 from thermotide.scratch import scratch_folder
-from thermotide.sources.brokers import FileBroker
+from thermotide.sources.brokers import FileBroker, Topics, of_topics
 from thermotide.sources.files import Files, file_stream
 from thermotide.streaming.runtime import wait_for
 
 MIN_BATCHES = 3
-BATCH_ROWS_PER_CORE = 5_000_000
+BATCH_ROWS_SETTING = "spark.thermotide.replayBatchRows"
+DEFAULT_BATCH_ROWS = 500_000_000
+
+_SAMPLE_ROWS_PER_SLICE = 40
 
 
 @dataclass(frozen=True)
@@ -27,16 +35,19 @@ class Feed:
     spark: SparkSession
     path: str
     schema: StructType
-    waiting: Sequence[str] = ()
-    options: Mapping[str, str] = field(default_factory=dict)
+    waiting: Sequence[str]
 
     def stream(self) -> DataFrame:
         """The folder as a stream."""
-        return file_stream(self.spark, self.path, self.schema, self.options)
+        return file_stream(self.spark, self.path, self.schema)
 
     def broker(self) -> FileBroker:
         """The folder as a broker, if it holds messages."""
-        return FileBroker(self.path, self.options)
+        return FileBroker(self.path)
+
+    def batches(self) -> int:
+        """How many of the slices that are still waiting have rows."""
+        return sum(map(Files(self.spark, self.path).exists, self.waiting))
 
     def release(self, index: int) -> None:
         """Make one slice appear at once, if there is such a slice and it has any rows."""
@@ -45,71 +56,89 @@ class Feed:
             files.move(self.waiting[index], f"{self.path}/{index}")
 
 
+@dataclass(frozen=True, kw_only=True)
+class Backlog(FileBroker):
+    """A feed as a broker whose partitions already reach `known_ends`, as a consumer finds it."""
+
+    known_ends: DataFrame
+
+    def ends(self, spark: SparkSession, topics: Topics = None) -> DataFrame:
+        return of_topics(self.known_ends, topics)
+
+
 def sliced_feed(table: DataFrame, slice_of: Column, slices: int) -> Feed:
     """A copy of a table in the slices that `slice_of` numbers from zero."""
     folder = scratch_folder(table.sparkSession, "feed")
     table.withColumn("slice", slice_of).write.partitionBy("slice").parquet(f"{folder}/waiting")
     waiting = [f"{folder}/waiting/slice={index}" for index in range(slices)]
-    return Feed(table.sparkSession, f"{folder}/released", table.schema, waiting)
+    return Feed(table.sparkSession, f"{folder}/released", table.drop("slice").schema, waiting)
 
 
 def batches_for(table: DataFrame) -> int:
-    """How many batches a replay takes: several, and enough for each to fit the cluster's memory."""
-    capacity = table.sparkSession.sparkContext.defaultParallelism * BATCH_ROWS_PER_CORE
-    return max(MIN_BATCHES, math.ceil(table.count() / capacity))
-
-
-def feed_in_place(table: DataFrame, path: str, batches: int) -> Feed | None:
-    """The table at `path` in batches of its own files, without a copy; None if they are too few."""
-    per_batch = len(table.inputFiles()) // batches
-    options = {"maxFilesPerTrigger": str(per_batch)}
-    return Feed(table.sparkSession, path, table.schema, options=options) if per_batch else None
+    """How many batches a replay takes: several, and enough to keep each under the set size."""
+    rows = int(table.sparkSession.conf.get(BATCH_ROWS_SETTING, str(DEFAULT_BATCH_ROWS)))
+    return max(MIN_BATCHES, math.ceil(table.count() / rows))
 
 
 def message_feed(messages: DataFrame, slices: int) -> Feed:
     """Recorded messages in arrival order."""
-    by_arrival = _even_slices(messages, F.unix_millis("msg_time"), slices)
+    arrival = [F.unix_micros(ARRIVAL[0]), *map(F.col, ARRIVAL[1:])]
+    by_arrival = _even_slices(messages, arrival, slices)
     return sliced_feed(use_all_cores(messages, "msg_offset"), by_arrival, slices)
 
 
 def sample_feed(samples: DataFrame, slices: int) -> Feed:
     """Recorded samples in the order of their devices' clocks."""
-    return sliced_feed(samples, _even_slices(samples, F.col("time_ms"), slices), slices)
+    return sliced_feed(samples, _even_slices(samples, [F.col("time_ms")], slices), slices)
+
+
+def backlog_feed(messages: DataFrame, slices: int) -> Feed:
+    """Recorded messages as a consumer catches up: each slice the next share of every partition."""
+    extents = messages.groupBy(*PARTITION).agg(
+        F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")
+    )
+    share = "(double(msg_offset) - first) / (double(last) - first + 1)"
+    placed = use_all_cores(messages, "msg_offset")
+    placed = join_details(placed, extents, PARTITION, F.shiftright("msg_offset", 14))
+    numbered = placed.selectExpr(*MESSAGE.names, f"floor({share} * {slices}) AS slice")
+    last = F.lit(slices - 1)
+    return sliced_feed(numbered, F.least("slice", last), slices)
+
+
+def _even_slices(table: DataFrame, order: Sequence[Column], slices: int) -> Column:
+    """Each row's slice, with cuts at even steps through a hashed sample of the order's values."""
+    values = table.select(*(column.alias(f"col{n}") for n, column in enumerate(order, start=1)))
+    shuffled = values.dropna().orderBy(F.xxhash64(*values.columns))
+    sample = shuffled.take(_SAMPLE_ROWS_PER_SLICE * slices)
+    if not sample or slices == 1:
+        return F.lit(0)
+    sample.sort()
+    cuts = [sample[len(sample) * index // slices] for index in range(1, slices)]
+    starts = F.array(*(F.struct(*map(F.lit, cut)).cast(values.schema) for cut in cuts))
+    position = F.struct(*order).cast(values.schema)
+    return F.size(F.filter(starts, lambda start: position >= start))
 
 
-def _even_slices(table: DataFrame, position: Column, slices: int) -> Column:
-    shares = [index / slices for index in range(1, slices + 1)]
-    ends = table.agg(F.percentile_approx(position, shares, 30 * slices)).first()[0] or []
-    boundaries = F.lit(ends[:-1]).cast("array<bigint>")
-    return F.size(F.filter(boundaries, lambda boundary: position > boundary))
+def replay(start: Callable[[], Iterable[StreamingQuery]], *feeds: Feed) -> None:
+    """Release the feeds' slices in turn, and after each have `start` work off what is available."""
+    for index in range(max(len(feed.waiting) for feed in feeds)):
+        for feed in feeds:
+            feed.release(index)
+        wait_for(start())
 
 
-def replay(start: Callable[[], Iterable[StreamingQuery]], *feeds: Feed) -> None:
-    """Release the feeds' slices in turn, and after each have `start` work off what is available.
+def replay_session(spark: SparkSession) -> SparkSession:
+    """A session to read a replayed stream with. The caller's own is never changed.
 
-    The job stops between slices and continues from its checkpoint.
+    Unlike a batch job's shuffles, a stream's state is never coalesced, so Spark's default of 200
+    partitions would swamp a single machine. A cluster, or a number that was chosen, is left alone.
     """
-    with _replay_settings(feeds[0].spark):
-        for index in range(max(1, *(len(feed.waiting) for feed in feeds))):
-            for feed in feeds:
-                feed.release(index)
-            wait_for(start())
-
-
-@contextmanager
-def _replay_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that suit a replay, for its duration and only where none was chosen."""
-    suited = {
-        # Unlike a batch job's shuffles, a stream's state is never coalesced.
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-        # The next slice evicts old state anyway.
-        "spark.sql.streaming.noDataMicroBatches.enabled": False,
-    }
-    unset = [name for name in suited if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, suited[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if spark.conf.get(setting, None) is not None or not context.master.startswith("local"):
+        return spark
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set(setting, context.defaultParallelism)
+    return session

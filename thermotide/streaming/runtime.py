@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from thermotide.sources.day_table import DayTable
-from thermotide.sources.keyed_table import KeyedDayTable
+from thermotide.sources.folder_table import day_table
+from thermotide.sources.keyed_table import KeyedFolderTable
 
 DEFAULT_INTERVAL = "5 seconds"
 
@@ -41,8 +41,10 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch while several writes use it. Lost parts are recomputed from the source."""
-    # Compressing costs more than it saves for so short a time. The session is the stream's own.
+    # Compressing costs more than it saves for so short a time, and a small batch needs few
+    # partitions. The session is the stream's own.
     batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
+    batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
     batch.persist()
     try:
         yield batch
@@ -65,14 +67,18 @@ class ResultTable:
     def __init__(
         self, spark: SparkSession, path: str, columns: str, key: Sequence[str], time_column: str
     ):
-        schema = StructType.fromDDL(f"{columns}, batch_id bigint")
-        self._table = KeyedDayTable(DayTable(spark, path, schema, time_column), key, ["batch_id"])
+        schema = StructType.fromDDL(f"{columns}, batch_id bigint, present boolean")
+        versions = day_table(spark, path, schema, time_column)
+        self._table = KeyedFolderTable(versions, key, ["batch_id", "present"])
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Add or replace rows. One that is not `present` withdraws its key, unless another is."""
+        if "present" not in rows.columns:
+            rows = rows.withColumn("present", F.lit(True))
         self._table.upsert(stamped(rows, batch_id))
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        return self._table.read(days).drop("batch_id")
+        return self._table.read(days).where("present").drop("batch_id", "present")
 
     def compact(self, days: Sequence[date]) -> None:
         """Drop those days' outdated rows and small files. Stop the stream first."""
@@ -86,9 +92,6 @@ class StreamJob(ABC):
     same folder continues it; a new folder begins afresh.
     """
 
-    # Whether no batch may hold a message that arrived before one of an earlier batch.
-    needs_arrival_order = False
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

@@ -1,78 +1,175 @@
-"""State that a stream keeps in a table and updates with ordinary joins and aggregates.
+"""State that a stream keeps in tables and updates with ordinary joins and aggregates.
 
-Per-key state functions would pass all messages of a busy device through one Python call. With the
-state in a table, a batch is first reduced in parallel, and only that summary meets the state.
+Per-key state functions would pass all messages of a busy device through one Python call, and a
+watermark would drop late ones. Here a batch is first reduced in parallel, and that summary meets
+only the state that it touches, however old: every row has a `shard`, which is its folder, and a
+`slot`, by which files are sorted, so a lookup opens few folders and skips most pages within them.
 """
 
-import re
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from thermotide.functions.ranges import covering_ranges, in_ranges
+from thermotide.functions.time import period_index
 from thermotide.operators.keys import latest_per_key
-from thermotide.sources.files import Files, no_rows
+from thermotide.sources.folder_table import FolderTable
+from thermotide.sources.keyed_table import BASE, RECENT
 from thermotide.streaming.runtime import stamped
 
-BATCHES_PER_SNAPSHOT_SETTING = "spark.thermotide.batchesPerSnapshot"
-DEFAULT_BATCHES_PER_SNAPSHOT = 10
+DEFAULT_BUCKET = 300
 
+FILES_BEFORE_COMPACTION_SETTING = "spark.thermotide.filesBeforeCompaction"
+DEFAULT_FILES_BEFORE_COMPACTION = 16
+
+_SLOTS = 1 << 16
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 _BEFORE_FIRST_BATCH = -1
 
+# Where to search for a row: in its own shard, in an array computed from it, or in listed ones.
+Shards = Column | Sequence[int] | None
+
+
+@dataclass(frozen=True, eq=False)
+class Layout:
+    """Where a row lies, in terms of its own columns. `name` tells layouts apart on disk."""
+
+    name: str
+    shard: Column
+    slot: Column
+
+
+def by_time(timestamp: str, bucket: int) -> Layout:
+    """Shards of `bucket` seconds, sorted by time."""
+    slot = F.pmod(F.unix_seconds(timestamp), bucket) * min(_SLOTS, bucket) / bucket
+    return Layout(f"bucket_of_{bucket}s", period_index(timestamp, bucket), F.floor(slot))
+
+
+class _ShardedTable:
+    def __init__(self, spark: SparkSession, path: str, columns: str, layout: Layout):
+        self._layout = layout
+        schema = StructType.fromDDL(f"{columns}, batch_id bigint, slot int")
+        self._table = FolderTable(
+            spark, path, schema, layout.name, layout.shard, options=_SMALL_PAGES, order=["slot"]
+        )
+        some_folder = next(self._table.files.matching(f"{path}/*=*"), f"/{layout.name}=")
+        if f"/{layout.name}=" not in some_folder:
+            raise ValueError(f"{some_folder} was begun with another length of bucket")
+
+    def _slotted(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("slot", self._layout.slot.cast("int"))
+
+    def _places(self, probes: DataFrame, shards: Shards = None) -> tuple[Sequence[int], Column]:
+        """The shards to search for some rows, and a condition that holds for their slots."""
+        places = self._slotted(probes)
+        if isinstance(shards, Sequence):
+            slots = places.agg(F.collect_set("slot")).first()[0]
+        else:
+            shard = self._layout.shard if shards is None else F.explode(shards)
+            places = places.select(shard.alias("shard"), "slot")
+            shards, slots = places.agg(F.collect_set("shard"), F.collect_set("slot")).first()
+        return shards, in_ranges("slot", covering_ranges(slots))
 
-class StateTable:
-    """Keyed rows as each batch left them.
+    def _rows(self, spark: SparkSession, shards: Sequence[int], before: int) -> DataFrame:
+        return replace(self._table, spark=spark).read(shards).where(F.col("batch_id") < before)
 
-    A batch appends its changes to the newest folder. Every few batches a new folder is begun with
-    a snapshot of all rows, so reading the state does not get slower with the age of the stream.
-    Older folders are never read again and may be left to expire.
+
+class History(_ShardedTable):
+    """Rows that batches have added. A batch that runs twice adds its rows twice."""
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        self._table.append(self._slotted(stamped(rows, batch_id)))
+
+    def read(self, shards: Sequence[int], batch_id: int) -> DataFrame:
+        """The rows of earlier batches in some shards."""
+        return self._rows(self._table.spark, shards, batch_id)
+
+    def lookup(self, probes: DataFrame, key: Sequence[str], batch_id: int) -> DataFrame:
+        """The rows of earlier batches that share a `key`, which fixes their place, with a probe."""
+        shards, in_slots = self._places(probes)
+        rows = self._rows(probes.sparkSession, shards, batch_id).where(in_slots)
+        return rows.join(probes, list(key), "semi").drop("batch_id", "slot")
+
+
+class DeviceState(_ShardedTable):
+    """Keyed rows of devices, as each batch left them. Within a shard, `key` identifies a row.
+
+    Slots go by a hash of the device, and without a `shard` all rows are in shard 0.
+
+    A batch appends its changes. Once a shard's changes outweigh its base they are folded into it,
+    so rewriting costs no more, over time, than the changes themselves.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, key: Sequence[str]):
-        self._spark = spark
-        self._path = path
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        key: Sequence[str],
+        shard: Column | None = None,
+        shard_name: str = "shard",
+    ):
+        slot = F.pmod(F.xxhash64("device_id"), _SLOTS)
+        layout = Layout(shard_name, F.lit(0) if shard is None else shard, slot)
+        super().__init__(spark, path, f"{columns}, present boolean", layout)
         self._key = key
-        self._schema = StructType.fromDDL(f"{columns}, removed boolean, batch_id bigint")
-        self._batches_per_snapshot = int(
-            spark.conf.get(BATCHES_PER_SNAPSHOT_SETTING, str(DEFAULT_BATCHES_PER_SNAPSHOT))
+        self.columns = StructType.fromDDL(columns).names
+        self._files_before_compaction = int(
+            spark.conf.get(FILES_BEFORE_COMPACTION_SETTING, str(DEFAULT_FILES_BEFORE_COMPACTION))
         )
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that batch `before` starts from even if it has run already."""
-        return self._rows(self._newest_snapshot(), before).drop("removed", "batch_id")
+    def read(self) -> DataFrame:
+        """All current rows."""
+        return self._current(self._table.read()).select(*self.columns)
 
     def seed(self, rows: DataFrame) -> None:
-        """Give the first batch something to start from, unless there is state already."""
-        if self._newest_snapshot() is None:
-            self.update(rows, _BEFORE_FIRST_BATCH)
-
-    def update(self, changes: DataFrame, batch_id: int) -> None:
-        """Add or replace rows; those with a true column `removed` take their key away."""
-        if "removed" not in changes.columns:
-            changes = changes.withColumn("removed", F.lit(False))
-        rows = stamped(changes, batch_id).select(*self._schema.names)
-        snapshot = self._newest_snapshot()
-        if snapshot is None or batch_id - snapshot >= self._batches_per_snapshot:
-            rows = rows.unionByName(self._rows(snapshot, before=batch_id))
-            snapshot = batch_id
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(snapshot), "append")
-
-    def _folder(self, snapshot: int | str) -> str:
-        return f"{self._path}/from_batch_{snapshot}"
-
-    def _newest_snapshot(self) -> int | None:
-        """The batch that began the newest folder whose first write was completed."""
-        markers = Files(self._spark, self._path).matching(f"{self._folder('*')}/_SUCCESS")
-        return max(
-            (int(re.search(r"(-?\d+)/_SUCCESS$", path)[1]) for path in markers), default=None
-        )
-
-    def _rows(self, snapshot: int | None, before: int | None) -> DataFrame:
-        if snapshot is None:
-            return no_rows(self._spark, self._schema)
-        versions = self._spark.read.schema(self._schema).parquet(self._folder(snapshot))
-        if before is not None:
-            versions = versions.where(F.col("batch_id") < before)
-        return latest_per_key(versions, self._key, ["batch_id"]).where("NOT removed")
+        """Give the first batch rows to start from, unless there is state. Absent columns are null."""
+        rows = rows.to(self._table.schema)
+        self._table.create(self._versions(rows, True, _BEFORE_FIRST_BATCH), BASE)
+
+    def lookup(self, probes: DataFrame, batch_id: int, shards: Shards = None) -> DataFrame:
+        """The rows of the probes' devices that a batch starts from, even if it has run already."""
+        names, in_slots = self._places(probes, shards)
+        self.tidy(names, batch_id)
+        versions = self._rows(probes.sparkSession, names, batch_id).where(in_slots)
+        return self._current(versions.join(probes, "device_id", "semi")).select(*self.columns)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Add or replace rows that never change their shard."""
+        self._table.append(self._versions(rows, True, batch_id), RECENT)
+
+    def changes(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """The rows that only one side has, `present` if it is `after`."""
+        sides = [
+            rows.select(*self.columns, F.lit(sign).alias("sign"))
+            for rows, sign in ((after, 1), (before, -1))
+        ]
+        balance = sides[0].union(sides[1]).groupBy(*self.columns).agg(F.sum("sign").alias("sign"))
+        return balance.where("sign != 0").select(*self.columns, F.expr("sign > 0 AS present"))
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Record a batch's `changes`."""
+        self._table.append(self._versions(changes, F.col("present"), batch_id), RECENT)
+
+    def tidy(self, shards: Sequence[int], batch_id: int) -> None:
+        """Compact those shards that need it, to what they held before a batch."""
+        table, files = self._table, self._table.files
+        table.finish_replacing()
+
+        def is_due(shard: int) -> bool:
+            count, size = files.extent(table.folder(shard, RECENT))
+            enough = count >= self._files_before_compaction
+            return enough and size >= files.extent(table.folder(shard, BASE))[1]
+
+        if due := list(filter(is_due, shards)):
+            table.replace(self._current(self._rows(table.spark, due, batch_id)), due, BASE)
+
+    def _versions(self, rows: DataFrame, present: Column | bool, batch_id: int) -> DataFrame:
+        return self._slotted(stamped(rows, batch_id)).withColumn("present", F.lit(present))
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        placed = versions.withColumn("shard", self._layout.shard)
+        return latest_per_key(placed, [*self._key, "shard"], ["batch_id", "present"]).where("present")

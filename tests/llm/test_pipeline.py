@@ -1,6 +1,7 @@
 """The pipeline on a planted corpus, and the rules that all operators and stages share."""
 
 import datetime
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import documents, in_order, odd_rows, paragraphs, prose
 from thermotide.llm import queries
+from thermotide.llm.__main__ import main
 from thermotide.llm.bpe import decode_documents
 
 PER_DOCUMENT = [
@@ -104,3 +106,12 @@ def test_every_odd_row_gets_one_result(spark, odd_dir):
 def test_empty_tables_give_no_rows(spark, empty_dir):
     everything = [corpus_pipeline.run, *PER_DOCUMENT]
     assert not any(side_by_side(lambda query: query(spark, empty_dir).collect(), everything))
+
+
+def test_the_command_line_encodes_and_decodes(spark, odd_dir, tmp_path):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], queries.RANK_FILE)
+    tables = [f"{odd_dir}/documents.parquet", f"{tmp_path}/tokens", f"{tmp_path}/bytes"]
+    for name, source, target in zip(["encode-documents", "decode-documents"], tables, tables[1:]):
+        main([name, "--input", source, "--output", target, "--ranks", ranks])
+    decoded = spark.read.parquet(tables[-1]).select("doc_id", "decoded").collect()
+    assert in_order(decoded) == in_order((n, (text or "").encode()) for n, text in odd_rows())

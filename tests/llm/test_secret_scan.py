@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 from thermotide.llm import queries
-from thermotide.llm.secret_scan import find_secrets, identifier_dictionary, novelty
+from thermotide.llm.secret_scan import find_secrets, identifier_dictionary, novelty, redact_secrets
 
 DICTIONARY = identifier_dictionary()
 
@@ -85,6 +85,13 @@ def test_the_surrounding_code_explains_a_name():
     assert novelty(explained, 4, 22, DICTIONARY) < 0.6 < 0.8 < novelty(alone, 4, 22, DICTIONARY)
 
 
+def test_redaction_replaces_overlapping_findings_once(spark):
+    leaky = (1, f"token = '{'0f' * 20}' and Bearer {made_up_key(0)}.")
+    redacted = redact_secrets(documents(spark, [leaky, *odd_rows()])).collect()
+    expected = [(1, "token = '<SECRET>' and Bearer <SECRET>."), *odd_rows()]
+    assert in_order(redacted) == in_order(expected)
+
+
 def test_the_query_lists_and_digests_the_spans(spark, tmp_path, supplied):
     rows = [*supplied, *odd_rows(), (1, f"é🙂 token: {'1a' * 13}, Bearer {made_up_key(0)}")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")

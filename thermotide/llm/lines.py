@@ -6,7 +6,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.llm.rows import Columns, document_key, map_rows, text_of, whole_row
+from thermotide.llm.rows import (
+    Columns,
+    document_key,
+    map_rows,
+    row_without_text,
+    text_of,
+    with_text_restored,
+)
 from thermotide.operators.joins import hashed_chunk, join_details
 from thermotide.scratch import materialize
 
@@ -32,14 +39,8 @@ def drop_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> Da
 
     A text that loses nothing stays as it is, even if null or empty.
     """
-    slim = whole_row().withField("text", F.when(F.col("text").isNotNull(), "")).alias("row")
-    text = F.when(F.col("row.text").isNotNull(), F.col("text"))
-    return (
-        _rewritten(docs, [slim], window_lines)
-        .where("n_removed = 0 OR n_removed < n_lines")
-        .select(F.col("row").withField("text", text).alias("row"))
-        .select("row.*")
-    )
+    rewritten = _rewritten(docs, [row_without_text()], window_lines)
+    return with_text_restored(rewritten.where("n_removed = 0 OR n_removed < n_lines"))
 
 
 def _rewritten(docs: DataFrame, keep: Columns, window_lines: int) -> DataFrame:

@@ -33,6 +33,17 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def row_without_text() -> Column:
+    """`whole_row` for an operator that rewrites the text, which it then need not carry twice."""
+    return whole_row().withField("text", F.when(F.col("text").isNotNull(), "")).alias("row")
+
+
+def with_text_restored(rows: DataFrame) -> DataFrame:
+    """The columns of such a `row` with the new `text`, unless the old one was null."""
+    text = F.when(F.col("row.text").isNotNull(), F.col("text"))
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Halve batches until each part has at most `SLICE_BYTES` or a single row."""
     for batch in batches:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import zstandard
 from pyspark.sql import DataFrame
 
-from thermotide.llm.rows import map_rows, text_of
+from thermotide.llm.rows import map_rows, row_without_text, text_of, with_text_restored
 
 MIN_NOVELTY = 0.8
 
@@ -93,6 +93,27 @@ def scan_secrets(
     return map_rows(docs, ["doc_id"], [text_of("text")], outputs, lambda text: (find(text),))
 
 
+def redact_secrets(
+    docs: DataFrame, placeholder: str = "<SECRET>", min_novelty: float = MIN_NOVELTY
+) -> DataFrame:
+    """The rows with all their columns, and a placeholder for each run of overlapping findings.
+
+    A null text stays null.
+    """
+    dictionary = identifier_dictionary()
+
+    def redacted(text: str) -> tuple[str]:
+        pieces, reached = [], 0
+        for secret in find_secrets(text, dictionary, min_novelty):
+            if secret.start >= reached:
+                pieces += text[reached : secret.start], placeholder
+            reached = max(reached, secret.end)
+        return ("".join(pieces) + text[reached:],)
+
+    rows = map_rows(docs, [row_without_text()], [text_of("text")], "text string", redacted)
+    return with_text_restored(rows)
+
+
 def identifier_dictionary(identifiers: Iterable[str] = IDENTIFIERS) -> bytes:
     """The words as constants, camel case and snake case would spell them."""
     words = list(identifiers)

@@ -53,7 +53,9 @@ def models(spark):
     return train_languages(labelled(spark, TRAINING + ignored))
 
 
-def test_code_lengths_are_exact(spark, models):
+@pytest.mark.parametrize("block", [101, 10**6])
+def test_code_lengths_are_exact(spark, models, monkeypatch, block):
+    monkeypatch.setattr(ppm, "_GRAMS_AT_ONCE", block)
     rows = [(0, prose(7, 50)), (1, prose(8, 9, OTHER_SYLLABLES)), (2, "Ka zü"), *odd_rows(2000)]
     found = identify_languages(documents(spark, enumerate(text for _, text in rows)), models)
     for (_, text), row in zip(rows, found.orderBy("doc_id").collect(), strict=True):

@@ -88,7 +88,9 @@ def normalized(text: str) -> bytes:
     """The bytes that the models see of a text; none if it has no letter."""
     if not any(map(str.isalpha, text)):
         return b""
-    return b" ".join([*text.lower().encode().translate(_LETTERS_ONLY).split(), b""])
+    data = np.frombuffer(f" {text} ".lower().encode().translate(_LETTERS_ONLY), np.uint8)
+    is_letter = data != ord(" ")
+    return data[1:][is_letter[1:] | is_letter[:-1]].tobytes()
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -97,9 +99,10 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
     for part in slices(batches):
         for lang in part["lang"].unique():
             texts = part["text"].filter(pc.equal(part["lang"], lang)).to_pylist()
-            tally = pc.value_counts(ppm.grams_of(list(map(normalized, texts)), order))
-            columns = [pa.repeat(lang, len(tally)), *tally.flatten()]
-            pending.append(pa.table(columns, names=["lang", "gram", "count"]))
+            for grams in ppm.gram_blocks(list(map(normalized, texts)), order):
+                tally = pc.value_counts(grams)
+                columns = [pa.repeat(lang, len(tally)), *tally.flatten()]
+                pending.append(pa.table(columns, names=["lang", "gram", "count"]))
         if sum(map(len, pending)) > _PARTIAL_COUNTS_AT_ONCE:
             pending = [_summed(pending)]
             if len(pending[0]) > _PARTIAL_COUNTS_AT_ONCE // 2:
@@ -143,25 +146,27 @@ def _identified(docs: DataFrame, keep: Columns, models: LanguageModels) -> DataF
 
 
 def _identify(trees: dict[str, list[ppm.Level]], texts: pa.Array) -> Iterator[tuple]:
-    data = list(map(normalized, texts.to_pylist()))
+    data, languages = list(map(normalized, texts.to_pylist())), list(trees)
     results = [(UNDETERMINED, 0.0, None)] * len(data)
-    rows = [row for row, text in enumerate(data) if text]
-    if rows and trees:
-        order = max(map(len, trees.values())) - 1
-        lengths = np.array([len(data[row]) for row in rows])
+    for row, bits in enumerate(_code_lengths(list(trees.values()), data) if trees else ()):
+        if data[row]:
+            score = 1 / np.exp2(bits.min() - bits).sum()
+            results[row] = (languages[bits.argmin()], score, bits.min() / len(data[row]))
+    return zip(*results)
+
+
+def _code_lengths(trees: list[list[ppm.Level]], texts: list[bytes]) -> np.ndarray:
+    """The bits of each text (a row) under each tree (a column)."""
+    bits = np.zeros((len(texts), len(trees)))
+    ends = np.cumsum(list(map(len, texts)))
+    for block in ppm.gram_blocks(texts, max(map(len, trees)) - 1):
         # Texts repeat their grams a lot, so each distinct one is priced once.
-        grams = pa.array(ppm.grams_of(data, order)).dictionary_encode()
+        grams = pa.array(block).dictionary_encode()
         distinct, uses = grams.dictionary.to_numpy(), grams.indices.to_numpy().astype(np.intp)
-        starts = lengths.cumsum() - lengths
-        bits = np.column_stack(
-            [
-                np.add.reduceat(ppm.code_lengths(tree, distinct).take(uses), starts)
-                for tree in trees.values()
-            ]
-        )
-        fewest = bits.min(axis=1)
-        scores = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
-        languages = list(trees)
-        for row, best, score, rate in zip(rows, bits.argmin(axis=1), scores, fewest / lengths):
-            results[row] = (languages[best], score, rate)
-    return zip(*results)
+        cuts = np.append(0, ends.clip(0, len(block)))
+        rows = np.flatnonzero(np.diff(cuts))
+        for column, tree in enumerate(trees):
+            costs = ppm.code_lengths(tree, distinct).take(uses)
+            bits[rows, column] += np.add.reduceat(costs, cuts[rows])
+        ends -= len(block)
+    return bits

@@ -4,13 +4,15 @@ This is method C with exclusion (Cleary and Witten, 1984; Moffat, 1990). A gram
 `order` bytes and the byte after it, packed into one integer with that last byte lowest.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 MAX_ORDER = 6
 
+_GRAMS_AT_ONCE = 1 << 21
+
 
 class Level(NamedTuple):
     """The nodes of a context tree at one depth. A node's parent lacks its oldest byte."""
@@ -25,16 +27,20 @@ class Level(NamedTuple):
     excluded: np.ndarray
 
 
-def grams_of(texts: Sequence[bytes], order: int) -> np.ndarray:
-    """One gram for each byte of the texts, in turn. Spaces stand before the start of a text."""
+def gram_blocks(texts: Sequence[bytes], order: int) -> Iterator[np.ndarray]:
+    """One gram for each byte of the texts in turn, in blocks. Spaces stand before each text."""
     padding = b" " * order
     data = np.frombuffer(padding + padding.join(texts), np.uint8)
-    grams = np.zeros(len(data) - order, np.int64)
-    for age in range(order + 1):
-        grams <<= 8
-        grams |= data[age : age + len(grams)]
     gaps = np.cumsum([len(text) + order for text in texts[:-1]], dtype=np.int64)
-    return np.delete(grams, (gaps[:, None] - np.arange(1, order + 1)).ravel())
+    in_text = np.ones(len(data) - order, bool)
+    in_text[gaps[:, None] - np.arange(1, order + 1)] = False
+    for start in range(0, len(in_text), _GRAMS_AT_ONCE):
+        wanted = in_text[start : start + _GRAMS_AT_ONCE]
+        grams = np.zeros(len(wanted), np.int64)
+        for oldest in range(start, start + order + 1):
+            grams <<= 8
+            grams |= data[oldest : oldest + len(grams)]
+        yield grams[wanted]
 
 
 def context_tree(orders: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> list[Level]:

@@ -9,7 +9,8 @@ import regex
 from thermotide.llm.hashing import RollingHash
 
 _UNSEEN, _SEPARATOR, _LETTER, _WORD_BY_ITSELF = range(4)
-_LETTERS = regex.compile(r"[\p{L}\p{M}\p{N}]")
+_CHARACTERS_AT_ONCE = 1 << 18
+_NO_LETTER = regex.compile(r"[^\p{L}\p{M}\p{N}]")
 # Scripts that put no spaces between words.
 _UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
 
@@ -30,6 +31,15 @@ class WordSplitter:
         self._folded = np.zeros(sys.maxunicode + 1, np.uint32)
 
     def __call__(self, text: str) -> Words:
+        # A long text is cut between words, to bound the working arrays.
+        parts, start = [], 0
+        while cut := _NO_LETTER.search(text, start + _CHARACTERS_AT_ONCE):
+            parts.append(self._words(text[start : cut.start()], start))
+            start = cut.start()
+        parts.append(self._words(text[start:], start))
+        return Words(*map(np.concatenate, zip(*parts)))
+
+    def _words(self, text: str, offset: int) -> Words:
         codes = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32).astype(np.intp)
         kinds = self._kinds.take(codes)
         if not kinds.all():
@@ -39,12 +49,12 @@ class WordSplitter:
         cuts = np.flatnonzero((kinds[1:] != kinds[:-1]) | (kinds[1:] == _WORD_BY_ITSELF))
         starts, ends = cuts[kinds[cuts + 1] != _SEPARATOR], cuts[kinds[cuts] != _SEPARATOR]
         hashes = RollingHash(self._folded.take(codes[1:])).between(starts, ends)
-        return Words(hashes, starts, ends)
+        return Words(hashes, starts + offset, ends + offset)
 
     def _classify(self, code: int) -> None:
         character = chr(code)
         self._folded[code] = ord(character.upper().lower()[0])
-        if not _LETTERS.match(character):
+        if _NO_LETTER.match(character):
             self._kinds[code] = _SEPARATOR
         else:
             self._kinds[code] = _WORD_BY_ITSELF if _UNSPACED.match(character) else _LETTER

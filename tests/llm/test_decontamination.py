@@ -40,6 +40,13 @@ def test_words_ignore_case_and_punctuation():
     assert words.hashes[0] == words.hashes[1] != words.hashes[2]
 
 
+def test_a_text_cut_into_parts_gives_the_same_words():
+    split, text = WordSplitter(), prose(1, 50) + "! "
+    once, often = split(text), split(text * 3000)
+    assert often.hashes.tolist() == once.hashes.tolist() * 3000
+    assert (often.ends[-50:] == once.ends + 2999 * len(text)).all()
+
+
 @pytest.mark.parametrize("least", [1, 2, 4])
 def test_tiles_equal_those_of_the_plain_algorithm(least):
     pick = random.Random(least)
@@ -91,6 +98,13 @@ def test_reordered_items_go_and_clean_rows_stay(spark):
     assert spelt == [third.upper(), first.replace(" ", ", "), second]
 
 
+def test_a_document_that_is_the_whole_benchmark(spark):
+    items = [(number, prose(number, 25)) for number in range(5000)]
+    dump = documents(spark, [(1, "\n".join(text for _, text in items))])
+    (row,) = find_contamination(dump, documents(spark, items, "item_id")).collect()
+    assert (row.n_items, row.item_id, row.coverage) == (5000, 0, 1.0)
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     kept = drop_contaminated(documents(spark, odd_rows()), documents(spark, [], "item_id"))
     assert kept.count() == len(odd_rows())

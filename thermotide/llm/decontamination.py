@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.llm.hashing import RollingHash
-from thermotide.llm.rows import document_key, map_rows, map_slices, row_by_row, text_of, whole_row
+from thermotide.llm.rows import (
+    SPANS,
+    document_key,
+    map_rows,
+    map_slices,
+    row_by_row,
+    text_of,
+    whole_row,
+)
 from thermotide.llm.tiling import greedy_tiles
 from thermotide.llm.words import WordSplitter
 from thermotide.operators.joins import hashed_chunk, join_details
@@ -17,6 +25,7 @@ from thermotide.scratch import materialize
 MIN_TILE_WORDS = 4
 MIN_COVERAGE = 0.5
 
+_ITEMS_PER_BATCH = 4096
 _SIEVE_BITS_PER_SEED = 512
 _MAX_SIEVE_BITS = 1 << 28
 
@@ -69,16 +78,23 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, tile: int, min_coverage: float
         raise ValueError("a tile needs a word, and the coverage must be above 0 and at most 1")
     items = _distinct_items(benchmark, tile)
     pairs = _candidates(docs, _seed_index(items, tile, min_coverage), tile, min_coverage)
+    # A document may hold a whole benchmark, so it meets its items in batches rather than singly.
+    batch = F.pmod(F.xxhash64("item"), items.count() // _ITEMS_PER_BATCH + 1)
+    batches = (
+        join_details(pairs, items.drop("seeds"), ["item"], hashed_chunk("key"))
+        .groupBy("key", batch)
+        .agg(F.collect_list(F.struct("item", "item_id", "words")).alias("items"))
+        .select("key", "items")
+    )
     texts = docs.select(document_key(), text_of("text").alias("text"))
-    pairs = join_details(texts, pairs, ["key"], None)
-    pairs = join_details(pairs, items.drop("seeds"), ["item"], hashed_chunk("key"))
+    id_type = items.schema["item_id"].dataType.simpleString()
     tiled = map_slices(
-        pairs,
-        ["key", "item", "item_id"],
-        ["words", "text"],
-        "coverage double, tiles array<struct<start long, end long>>",
+        join_details(texts, batches, ["key"], None),
+        ["key"],
+        ["items", "text"],
+        f"tiled array<struct<item long, item_id {id_type}, coverage double, tiles {SPANS}>>",
         lambda: row_by_row(partial(_tile, split=WordSplitter(), tile=tile)),
-    )
+    ).select("key", F.inline("tiled"))
     return tiled.where(F.col("coverage") >= min_coverage).dropDuplicates(["key", "item"])
 
 
@@ -175,10 +191,23 @@ def _sieve(index: DataFrame) -> np.ndarray:
     return bits
 
 
-def _tile(
-    item: list[int], text: str, split: WordSplitter, tile: int
-) -> tuple[float, list[tuple[int, int]]]:
+def _tile(items: list[dict], text: str, split: WordSplitter, tile: int) -> tuple[list[tuple]]:
+    """Each item's coverage and tiles. Only the stretches of the text under its seeds take part."""
     words = split(text)
-    tiles = greedy_tiles(np.array(item, np.int64).view(np.uint64), words.hashes, tile)
-    spans = [(words.starts[at], words.ends[at + length - 1]) for _, at, length in tiles]
-    return sum(length for _, _, length in tiles) / len(item), sorted(spans)
+    seeds = RollingHash(words.hashes).grams(tile)
+    order = np.argsort(seeds)
+    seeds = seeds[order]
+    results = []
+    for item in items:
+        pattern = np.array(item["words"], np.int64).view(np.uint64)
+        wanted = np.unique(RollingHash(pattern).grams(tile))
+        found = map(slice, np.searchsorted(seeds, wanted), np.searchsorted(seeds, wanted, "right"))
+        places = np.unique(np.concatenate([order[it] for it in found])[:, None] + np.arange(tile))
+        # A word that the item lacks stands between the stretches, so that no tile spans two.
+        places = np.insert(places, np.flatnonzero(np.diff(places) > 1) + 1, -1)
+        foreign = np.setdiff1d(np.arange(len(pattern) + 1, dtype=np.uint64), pattern)[0]
+        tiles = greedy_tiles(pattern, np.where(places < 0, foreign, words.hashes[places]), tile)
+        spans = [(words.starts[places[at]], words.ends[places[at + n - 1]]) for _, at, n in tiles]
+        coverage = sum(it.length for it in tiles) / len(pattern)
+        results.append((item["item"], item["item_id"], coverage, sorted(spans)))
+    return (results,)

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
+SPANS = "array<struct<start long, end long>>"
 
 Columns = Sequence[Column | str]
 

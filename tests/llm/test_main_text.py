@@ -29,6 +29,7 @@ SINGLE_PAGES = {
     f"<article><h1>T</h1><p>a</p><section id=comments><p>{STORY}</section></article>": "T\na",
     f"<article><p>a</article><div id=comments><article><p>{STORY}</article></div>": "a",
     f"<form><div class=has-sidebar><h1>T</h1><p>{STORY}</p></div></form>": f"T\n{STORY}",
+    f"<p>no<div><div><h1>T</h1><p>a</div><p>{STORY}</div><div><p>no</div>": f"T\na\n{STORY}",
     "<div class='shadow loaded'><h2 id=comments>On comments</h2></div>": "On comments",
     "<div>" * 50_000 + "deep" + "</p></span>" * 50_000: "deep",
     "<p>a" * 100_000: "\n".join("a" * 100_000),

@@ -44,8 +44,8 @@ def extract_main_text(
     The subtrees of `site_templates` are deleted; `n_template_blocks` counts their lines. What
     changes too often to recur, or is on a site too small to tell, goes by the page's own labels:
     navigation, forms, adverts, notices, comments, lists of links, and whatever lies outside a
-    marked article. The remaining blocks are joined by newlines, each with its character references
-    decoded and its white space collapsed.
+    marked article or, failing that, outside the title's surroundings. The remaining blocks are
+    joined by newlines, each with its character references decoded and its white space collapsed.
 
     Null or empty HTML gives empty text. A page whose URL is null or names no host has no template.
     Repeated rows each get the same result.
@@ -130,8 +130,25 @@ def _main_text(page: str, recurring: list | None, ubiquitous: list | None) -> tu
         if 2 * _size(outline, fixtures.intersection(content)) > _size(outline, content):
             fixtures = set()
         template = template.difference(content) | fixtures
-    lines = [outline.blocks[block].text for block in content if block not in template]
-    return "\n".join(lines), len(template)
+    content = [block for block in content if block not in template]
+    if not marked:
+        content = _around_title(outline, content)
+    return "\n".join(outline.blocks[block].text for block in content), len(template)
+
+
+def _around_title(outline: Outline, content: list[int]) -> list[int]:
+    """The blocks in the smallest element that holds the page's title and most of the content."""
+    kept = set(content)
+    title = next((it for it in outline.elements if it.tag == "h1" and it.start in kept), None)
+    if title is None:
+        return content
+    lengths = (len(block.text) * (number in kept) for number, block in enumerate(outline.blocks))
+    sizes = [0, *accumulate(lengths)]
+    for it in outline.elements:
+        surrounds = it.start <= title.start and title.end < it.end
+        if surrounds and 2 * (sizes[it.end] - sizes[it.start]) > sizes[-1]:
+            return [block for block in content if it.start <= block < it.end]
+    return content
 
 
 def _labelled_content(outline: Outline) -> tuple[list[int], bool]:

@@ -8,9 +8,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.functions.time import HOUR, instant, period_index
+from thermotide.functions.time import DAY, HOUR, instant, period_index
 from thermotide.models.health import COUNTERS, hourly_health
-from thermotide.operators.joins import never_broadcast
+from thermotide.operators.joins import join_details, never_broadcast
 from thermotide.operators.layout import in_fixed_layout
 from thermotide.operators.series import Series
 from thermotide.scratch import materialize, write_table
@@ -74,21 +74,21 @@ def _features() -> list[str]:
 
 def inspection_features(inspections: DataFrame, readings: DataFrame) -> DataFrame:
     """Add an array of `features` from the whole hours of the week before each inspection."""
-    visit = ["device_id", "visit_hour"]
+    visit, device_day = ["device_id", "visit_hour"], ["device_id", "day"]
     visits = inspections.withColumn("visit_hour", period_index("inspected_at", HOUR))
     days = f"explode(sequence(floor((visit_hour - {_OLDEST}) / 24), floor(visit_hour / 24))) AS day"
-    history = hourly_health(readings).withColumn("day", F.floor(F.col("hour") / 24))
+    visited = visits.select(*visit).distinct().selectExpr("*", days)
+    dated = readings.withColumn("day", period_index("reading_time", DAY))
+    weeks = join_details(dated, visited.select(*device_day).distinct(), device_day, None, "semi")
+    history = hourly_health(weeks).withColumn("day", F.floor(F.col("hour") / 24))
     sums = [
         F.expr(f"sum(IF(age BETWEEN {young} AND {old}, {counter}, NULL)) AS {span}_{counter}")
         for span, (young, old) in SPANS.items()
         for counter in COUNTERS
     ]
     totals = (
-        visits.select(*visit)
-        .distinct()
-        .selectExpr("*", days)
-        .transform(never_broadcast)
-        .join(history, ["device_id", "day"])
+        never_broadcast(visited)
+        .join(history, device_day)
         .withColumn("age", F.col("visit_hour") - F.col("hour"))
         .groupBy(*visit)
         .agg(*sums)

@@ -3,8 +3,6 @@
 import json
 from dataclasses import dataclass
 
-import pytest
-
 from tests.compare import assert_rows
 from tests.rows import at, envelope, frame, message, millis, reading
 from thermotide.operators.messages import encode_samples, valid_messages
@@ -94,7 +92,8 @@ def test_a_group_resumes_from_kafka_and_commits_back(spark, tmp_path):
 
     admin = FakeAdmin({("a", 0): 3, ("a", 1): 3}, writer={("a", 0): 1}, other={("a", 0): 0})
     tables = file_store(spark, f"{tmp_path}/store"), quarantine_table(spark, f"{tmp_path}/rejects")
-    ingest = Ingest(spark, WithoutConnector(SERVERS, {}, admin), "a", *tables, f"{tmp_path}/progress")
+    kafka = WithoutConnector(SERVERS, {}, admin)
+    ingest = Ingest(spark, kafka, "a", *tables, f"{tmp_path}/progress")
     wait_for([ingest.resume("writer", interval=AVAILABLE_NOW)])
     assert_rows(ingest.table.read().select("device_id", "temperature"), [("d0", 1), ("d0", 2)])
     assert admin.groups == {"writer": {("a", 0): 3, ("a", 1): 3}, "other": {("a", 0): 0}}
@@ -117,6 +116,6 @@ def test_cassandra_gets_the_arrival_as_its_write_time(spark):
     store = ReadingsTable(CASSANDRA, None, {"keyspace": "k", "table": "t"}, columns).sink(spark)
     twice = [message(offset, envelope("a", offset, at())) for offset in (2, 1)]
     records = store.records(valid_messages(frame(spark, twice, MESSAGE)))
-    assert records.columns == ["deviceId", "temperature", "latitude", "longitude", "time", "write_time"]
+    assert records.columns == "deviceId temperature latitude longitude time write_time".split()
     assert_rows(records, [(*reading("a", 2, at()), 1000 * millis(at(seconds=2)))])
     assert store.write_options() == {"keyspace": "k", "table": "t", "writetime": "write_time"}

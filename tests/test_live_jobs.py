@@ -25,7 +25,12 @@ from thermotide.streaming.replay import (
     sliced_feed,
 )
 from thermotide.streaming.runtime import AVAILABLE_NOW, wait_for
-from thermotide.streaming.state import FILES_BEFORE_COMPACTION_SETTING, DeviceState, History, by_time
+from thermotide.streaming.state import (
+    FILES_BEFORE_COMPACTION_SETTING,
+    DeviceState,
+    History,
+    by_time,
+)
 
 SLICES = 4
 FAILING_BATCHES = {1, 2}
@@ -169,7 +174,9 @@ def test_a_clock_years_ahead_is_set_aside_and_closes_no_window(spark, tmp_path):
     assert_rows(job.untimely().select("msg_offset", "reading_time"), [(0, times[0])])
 
 
-@pytest.mark.parametrize("kind, rows", [(dashboards.SlidingExtremes, 4), (dashboards.RejectRate, 1)])
+@pytest.mark.parametrize(
+    "kind, rows", [(dashboards.SlidingExtremes, 4), (dashboards.RejectRate, 1)]
+)
 def test_a_partition_twelve_days_behind_loses_nothing(spark, tmp_path, kind, rows):
     times = [at("2018-06-17"), at("2018-06-18"), at()]
     sent = [message(n, envelope("a", n, time), time, partition=n) for n, time in enumerate(times)]

@@ -104,7 +104,8 @@ def test_a_copy_in_another_format_with_its_own_column_names(spark, tmp_path, for
 
 @pytest.mark.parametrize("format", ["json", "csv"])
 def test_reports_on_time_as_text_go_by_the_written_date(spark, tmp_path, format):
-    on_day = [("a", 2**40, 1.0, 2.0, "2018-06-05 23:00:00-08:00"), ("a", None, 1.0, 2.0, "2018-06-05")]
+    on_day = [("a", 2**40, 1.0, 2.0, "2018-06-05 23:00:00-08:00")]
+    on_day.append(("a", None, 1.0, 2.0, "2018-06-05"))
     others = ["2018-06-06 01:00:00+05:45", "2018-06-055", "2018-02-30 00:00:00Z", "unknown"]
     rows = on_day + [("a", 1, 1.0, 2.0, text) for text in others]
     frame(spark, rows, LEGACY_READING).write.save(f"{tmp_path}/old", format, header=True)
@@ -187,7 +188,8 @@ def test_rows_added_after_an_interrupted_swap_are_not_swapped_away(spark, store,
 
 def test_any_number_of_days_opens_only_those_days(spark, store):
     damage(store, "2018-06-06")
-    times = "timestamp_seconds(IF(id = 1001, 300000000000, 1528156800 - 86400 * id)) AS reading_time"
+    one_beyond_the_calendar = "IF(id = 1001, 300000000000, 1528156800 - 86400 * id)"
+    times = f"timestamp_seconds({one_beyond_the_calendar}) AS reading_time"
     stored = store.ranked_days_of(spark.range(1002).selectExpr(times))
     assert_rows(stored.select(*READING.names), STORED[:2])
 

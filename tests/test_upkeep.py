@@ -37,7 +37,8 @@ def compressed_in_one_pass(readings: list[tuple], max_error: int, max_pause: int
 
 def test_compression_equals_one_pass_over_each_device(spark, data_dir):
     readings = [tuple(row.values()) for row in read_rows(data_dir, "sensor_readings")]
-    assert_rows(store.deadband_compress(spark, data_dir), compressed_in_one_pass(readings, 2, 21_600))
+    expected = compressed_in_one_pass(readings, 2, 21_600)
+    assert_rows(store.deadband_compress(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("max_error, max_pause, chunk", [(2, 20, 20), (0, 7, 31), (3, 1, 50)])
@@ -49,7 +50,7 @@ def test_chains_are_followed_across_many_short_chunks(spark, max_error, max_paus
             value, second = value + random.choice(steps), second + random.choice([1] * 30 + [2, 45])
             missing = device == "wild" and second % 40 < 5
             rows.append(reading(device, None if missing else value, at("1970-01-01", second)))
-    rows += [reading("extreme", value, at(seconds=n)) for n, value in enumerate([2**31 - 1, -(2**31)])]
+    rows += [reading("extreme", (-1) ** n * (2**31 - 1), at(seconds=n)) for n in range(3)]
     kept = rows_of(deadband_compress(frame(spark, rows, READING), max_error, max_pause, chunk))
     assert_rows(kept, compressed_in_one_pass(rows, max_error, max_pause))
     again = frame(spark, [row[:5] for row in kept], READING)
@@ -78,7 +79,8 @@ def test_erasure_finds_the_owners_of_broken_messages_and_can_be_continued(spark,
         erase_devices(devices, {**tables, "raw": failing}, str(tmp_path))
     written = set(Path(tmp_path, "store").iterdir())
     counts = [("store", 1, 3), ("raw", 3, 4)]
-    expected = [('a"é', *row) for row in counts] + [("absent", it, 0, left) for it, _, left in counts]
+    expected = [('a"é', *row) for row in counts]
+    expected += [("absent", name, 0, left) for name, _, left in counts]
     assert_rows(erase_devices(devices, tables, str(tmp_path)), expected)
     assert_rows(spark.read.parquet(f"{tmp_path}/raw"), kept)
     assert set(Path(tmp_path, "store").iterdir()) == written

@@ -55,7 +55,8 @@ def correct_clocks(
         .when(is_off, F.col("time_ms") + F.col("offset_ms"))
         .otherwise(F.col("time_ms"))
     )
-    redated = join_written(readings, offsets, ["device_id"], hashed_chunk("time_ms"), "left").select(
+    readings = join_written(readings, offsets, ["device_id"], hashed_chunk("time_ms"), "left")
+    redated = readings.select(
         "device_id",
         "time_ms",
         *READING_VALUES,

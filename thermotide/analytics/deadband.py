@@ -26,7 +26,7 @@ _KEY = ["device_id", "chunk"]
 
 
 class _Chunk(NamedTuple):
-    """The readings that a chunk sees, in order, and for its own the position of their successors."""
+    """The readings that a chunk sees, in order, and the positions that follow on its own."""
 
     table: pa.Table
     start: int

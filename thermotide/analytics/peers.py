@@ -25,10 +25,10 @@ def peer_correlation(readings: DataFrame, radius_m: float = 500, min_hours: int
 
 
 def fill_outages(readings: DataFrame, radius_m: float = 500, min_hours: int = 24) -> DataFrame:
-    """An estimate for each hour without a mean between a device's first and last, if a peer has one.
+    """Estimate each hourly mean that a device lacks between its first and last, if a peer has it.
 
     Peers stand within `radius_m` and share `min_hours`. Each proposes its own mean, shifted by how
-    much the device usually differs from it. The estimate is their average, and `spread` their range.
+    much the device usually differs from it. The estimate is their average, `spread` their range.
     """
     days = _daily_means(readings)
     shifts = _peers(readings, days, radius_m, min_hours, F.expr("avg(a - b) AS shift"))
@@ -76,7 +76,7 @@ def _spans(days: DataFrame) -> DataFrame:
 def _peers(
     readings: DataFrame, days: DataFrame, radius_m: float, min_hours: int, *figures: Column
 ) -> DataFrame:
-    """Each pair of peers once, with `figures` over their means `a` and `b` in their shared hours."""
+    """Each pair of peers once, with `figures` over their means `a` and `b` in shared hours."""
     points = positions(readings).join(_spans(days).where(F.col("hours") >= min_hours), "device_id")
     points = materialize(points.withColumns(cartesian()), "positions")
     distance = distance_m("here.latitude", "here.longitude", "there.latitude", "there.longitude")

@@ -312,7 +312,7 @@ def _add_live_jobs(parser: Parser) -> None:
     )
     clean.add_argument("--to-topic", required=True)
     clean.add_argument(
-        "--allow-disorder", action="store_true", help="go on if a lagging partition breaks the order"
+        "--allow-disorder", action="store_true", help="go on if a lagging partition breaks order"
     )
 
 

@@ -49,7 +49,8 @@ def expire_readings(source: ReadingsTable, cutoff: datetime, archive: str, kept:
     readings = source.read(spark)
     has_expired = F.col("reading_time") < instant(cutoff)
     parts = f"{archive}/part-{hashlib.sha256(source.identity().encode()).hexdigest()[:16]}-until"
-    done = [int(part.rpartition("until")[2]) for part in Files(spark, archive).matching(f"{parts}*")]
+    earlier = Files(spark, archive).matching(f"{parts}*")
+    done = [int(part.rpartition("until")[2]) for part in earlier]
     if done and max(done) > epoch_millis(cutoff):
         raise ValueError("this source has been archived beyond the cutoff already")
     is_new = F.unix_millis("reading_time") >= max(done) if done else F.lit(True)

@@ -143,7 +143,7 @@ def first_in_crowds(
             .where(gap <= radius + ROUNDING_M)
             .withColumn("bound", F.least("bound", F.min(enough).over(Window.partitionBy("here"))))
             .where(F.col("first")[0][name] <= F.col("bound"))
-            .withColumn("settled", inside | (F.col("size") <= wanted) | F.lit(side <= _SAME_PLACE_M))
+            .withColumn("settled", inside | (F.col("size") <= wanted) | (side <= _SAME_PLACE_M))
         )
         met = materialize(met.select("here", "cube", "bound", "first", "settled"), "met-boxes")
         offers = met.where("settled").select("here", "bound", F.explode("first").alias("there"))

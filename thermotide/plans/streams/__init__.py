@@ -132,7 +132,7 @@ def stream_group_handover(
     at: datetime = datetime(2018, 6, 12),
     starting: str = LATEST,
 ) -> DataFrame:
-    """One consumer of a group stops, and a fresh one takes over from the broker's positions alone."""
+    """One consumer of a group stops, and a fresh one takes over from the broker's positions."""
     messages, commits = load_messages(spark, data_dir), _copy_of_commits(spark, data_dir)
     folder = scratch_folder(spark, "handover")
     return rehearse_handover(messages, commits, group, at, folder, starting)

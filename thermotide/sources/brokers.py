@@ -201,7 +201,7 @@ class FileBroker:
         return committed_positions(history).select(*POSITION.names)
 
     def commit(self, group: str, positions: DataFrame) -> None:
-        # A commit must be the group's newest even if an earlier one came from a clock that was ahead.
+        # A commit must be the group's newest even if an earlier one's clock was ahead.
         history = self._history(positions.sparkSession, group)
         after = history.select(F.max(F.unix_millis("committed_at")) + 1).first()[0]
         now = F.timestamp_millis(F.greatest(F.unix_millis(F.current_timestamp()), F.lit(after)))

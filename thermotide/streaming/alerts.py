@@ -103,7 +103,7 @@ class SilenceAlerts(StreamJob):
                 self._stretches.apply(changes, batch_id)
 
     def _advance_clock(self, batch_id: int, newest: int | None) -> tuple[int | None, int | None]:
-        """The clock before and after a batch. Each leaves its own as the name of an empty folder."""
+        """The clock before and after a batch. Each leaves its own as an empty folder's name."""
         files = Files(self.spark, self.folder)
         marks = files.matching(f"{self.folder}/clock/{batch_id - 1}/*")
         before = max((int(mark.rpartition("/")[2]) for mark in marks), default=newest)
@@ -249,6 +249,7 @@ class UndeliveredSamples(StreamJob):
                 earlier.selectExpr("*", "true AS earlier")
             )
             was_listed = "any(taken AND earlier) AND NOT any(delivered AND earlier) AS was_listed"
-            changes = self._merged(both, was_listed).where("was_listed OR (taken AND NOT delivered)")
+            samples = self._merged(both, was_listed)
+            changes = samples.where("was_listed OR (taken AND NOT delivered)")
             self.undelivered.upsert(changes, batch_id)
             self._sightings.append(fresh, batch_id)

@@ -263,7 +263,7 @@ class DeviceSessions(StreamJob):
         return f"(greatest({time_ms} - ({EARLIEST_MS}), 0) div {self._bucket_ms} + 1)"
 
     def _folders_in_reach(self) -> Column:
-        """The spans within a gap of a row, and the rounder numbers that may hold what covers them."""
+        """The spans within a gap of a row, and the rounder numbers above them in the tree."""
         first = self._span(f"start_ms - {self._gap_ms}")
         last = self._span(f"end_ms + {self._gap_ms}")
         levels = f"sequence(1, {((LATEST_MS - EARLIEST_MS) // self._bucket_ms + 1).bit_length()})"

@@ -70,8 +70,9 @@ def _run(
     held = held.where("msg_offset < next_offset").select(*MESSAGE.names)
     feed = backlog_feed(held, batches_for(held))
     broker = Backlog(feed.path, commits=commits, known_ends=ends)
-    tables = file_store(spark, f"{folder}/readings"), quarantine_table(spark, f"{folder}/quarantine")
-    ingest = Ingest(spark, broker, None, *tables, f"{folder}/progress-to-{until}")
+    store = file_store(spark, f"{folder}/readings")
+    quarantine = quarantine_table(spark, f"{folder}/quarantine")
+    ingest = Ingest(spark, broker, None, store, quarantine, f"{folder}/progress-to-{until}")
     schema = StructType.fromDDL(_BATCH_COUNTS)
     counts = KeyedTable(spark, f"{folder}/counts-to-{until}", schema, [*key, "batch_id"], [])
 

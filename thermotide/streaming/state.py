@@ -126,7 +126,7 @@ class DeviceState(_ShardedTable):
         return self._current(self._table.read()).select(*self.columns)
 
     def seed(self, rows: DataFrame) -> None:
-        """Give the first batch rows to start from, unless there is state. Absent columns are null."""
+        """Give the first batch some rows, unless there is state. Absent columns are null."""
         rows = rows.to(self._table.schema)
         self._table.create(self._versions(rows, True, _BEFORE_FIRST_BATCH), BASE)
 
@@ -172,4 +172,5 @@ class DeviceState(_ShardedTable):
 
     def _current(self, versions: DataFrame) -> DataFrame:
         placed = versions.withColumn("shard", self._layout.shard)
-        return latest_per_key(placed, [*self._key, "shard"], ["batch_id", "present"]).where("present")
+        newest = latest_per_key(placed, [*self._key, "shard"], ["batch_id", "present"])
+        return newest.where("present")

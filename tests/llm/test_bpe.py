@@ -24,8 +24,8 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def merging_encoder(ranks):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    settings = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("merging", **settings).encode_ordinary
 
 
 def packed(ids: list[int]) -> bytes:

@@ -89,7 +89,7 @@ def test_own_templates_and_odd_rows(spark):
 
 
 def test_the_query_finds_the_supplied_notices(spark, small_dir, supplied):
-    found = {row.doc_id: row.licenses for row in queries.license_matches(spark, small_dir).collect()}
+    found = dict(queries.license_matches(spark, small_dir).drop("matches").collect())
     for number, text in supplied:
         assert set(found[number]) >= {name for notice, name in NOTICES.items() if notice in text}
         assert not found[number] or "under" in text.lower() or "reserved" in text.lower()

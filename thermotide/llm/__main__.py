@@ -20,7 +20,7 @@ from thermotide.session import build_session
 # What an operator may need beside its input: the option's help, and how its path is loaded.
 _SECOND_INPUTS = {
     "benchmark": ("the test items, as Parquet", lambda read, path: read(path)),
-    "labelled": ("texts with their lang, as Parquet", lambda read, path: train_languages(read(path))),
+    "labelled": ("texts with a lang, as Parquet", lambda read, path: train_languages(read(path))),
     "ranks": ("a local file of BPE ranks", lambda read, path: read_ranks(path)),
 }
 

@@ -99,7 +99,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, tile: int, min_coverage: float
 
 
 def _distinct_items(benchmark: DataFrame, tile: int) -> DataFrame:
-    """Each distinct sequence of `words` as a numbered `item`, with a seed per possible tile start."""
+    """Each distinct sequence of `words` as a numbered `item`, with a seed per tile start."""
 
     def hashed(text: str, split: WordSplitter) -> tuple[np.ndarray, np.ndarray]:
         words = split(text).hashes
@@ -179,7 +179,7 @@ def _candidates(docs: DataFrame, index: DataFrame, tile: int, min_coverage: floa
 
 
 def _sieve(index: DataFrame) -> np.ndarray:
-    """A bit set of at most 32 MB that passes all the index's seeds, and spares the join most others."""
+    """A bit set of at most 32 MB that passes the index's seeds and spares the join most others."""
     wanted = max(index.count(), 1) * _SIEVE_BITS_PER_SEED
     bits = np.zeros(min(1 << wanted.bit_length(), _MAX_SIEVE_BITS) // 64, np.int64)
     filled = (

@@ -1,4 +1,4 @@
-"""Language identification: a text is in the language whose PPM model codes it in the fewest bits."""
+"""Language identification: a text is in the language whose PPM model gives it the shortest code."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -74,9 +74,9 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 def keep_identified(
     docs: DataFrame, models: LanguageModels, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows that some language claims with at least `min_score` and codes in under 8 bits a byte.
+    """The rows that a language claims with at least `min_score` and codes in under 8 bits a byte.
 
-    If nothing was learned there is no evidence against any text, and only those without a letter go.
+    If nothing was learned there is no evidence against a text, and only letterless ones go.
     """
     if not models.languages:
         return docs.where(text_of("text").rlike(r"\p{L}"))
@@ -122,7 +122,8 @@ def _pruned(counts: DataFrame, max_grams: int) -> DataFrame:
         return counts
     sizes = counts.where("order = 0").groupBy("lang").agg(F.sum("count").alias("size"))
     rarity = F.floor(16 * F.log2(F.col("size") / F.col("count")))
-    graded = join_details(counts, sizes, ["lang"], hashed_chunk("gram")).withColumn("rarity", rarity)
+    graded = join_details(counts, sizes, ["lang"], hashed_chunk("gram"))
+    graded = graded.withColumn("rarity", rarity)
     # Sixteen grades per doubling of a 64-bit count are about a thousand rows at most.
     grades, grams = np.array(sorted(graded.groupBy("rarity").count().collect())).T
     too_rare = int(grades[grams.cumsum() > max_grams][0])

@@ -97,7 +97,8 @@ class TemplateIndex:
         ]
         taken = np.zeros(len(tokens), bool)
         matches = []
-        for found in sorted(aligned, key=lambda it: (-it.score, -it.coverage, it.license, it.first)):
+        aligned.sort(key=lambda it: (-it.score, -it.coverage, it.license, it.first))
+        for found in aligned:
             if not taken[found.first : found.last + 1].any():
                 taken[found.first : found.last + 1] = True
                 span = int(words.starts[found.first]), int(words.ends[found.last])

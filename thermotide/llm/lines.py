@@ -55,7 +55,7 @@ def _rewritten(docs: DataFrame, keep: Columns, window_lines: int) -> DataFrame:
 
 
 def _later_windows(docs: DataFrame, window_lines: int) -> DataFrame:
-    """Per document `key`, the positions of its windows that occurred before. No text is shuffled."""
+    """Per document `key`, the positions of its windows that occurred before."""
     digests = map_rows(
         docs,
         [document_key()],

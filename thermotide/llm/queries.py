@@ -45,7 +45,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's findings as `kind:start:end`, with counts and a digest of those by pattern."""
+    """Each document's findings as `kind:start:end`, and counts and a digest of those by pattern."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))

@@ -64,7 +64,7 @@ def _rank_summands(symbols: DataFrame, depth: int, stride: int) -> DataFrame:
         .repartition("sequence")
         .groupBy(*_PLACE)
         .agg(F.max("symbol").alias("symbol"), F.sum("rank").alias("rank"))
-        .withColumns({"second": triple["second"], "next": ahead("rank", 1), "then": ahead("rank", 2)})
+        .withColumns({**triple, "next": ahead("rank", 1), "then": ahead("rank", 2)})
     )
     kinds = (
         F.when(residue == 0, F.lit([_ZERO_BESIDE_ONES, _ZERO_BESIDE_TWOS]))

@@ -80,6 +80,8 @@ def test_copies_and_quotations_are_no_template_but_a_standing_plea_is(spark):
             ("b", marked_up(paragraphs(60, 3)), paragraphs(60, 3)),
             ("c", f"<article>{marked_up(near_copy)}</article>", near_copy),
         ]
+        if number > 20:
+            sites.append(("small", *sites[0][1:]))
         for host, page, lines in sites:
             expected.append((len(rows), "\n".join(lines)))
             rows.append((len(rows), f"http://{host}.example/{number}", page))

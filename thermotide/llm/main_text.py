@@ -1,7 +1,6 @@
 """The main text of web pages, found by removing each site's template (Gibson et al., 2005)."""
 
 import re
-from functools import partial
 from itertools import accumulate
 
 import xxhash
@@ -16,9 +15,8 @@ from thermotide.scratch import materialize
 MIN_PAGES = 3
 MIN_SHARE = 0.2
 
-# Articles share passages and get copied, so inside one a subtree must be on nearly all pages.
-_ARTICLE_MIN_PAGES = 8
-_ARTICLE_MIN_SHARE = 0.8
+_FIXTURE_PAGES = 8
+_FIXTURE_SHARE = 0.8
 _WHOLE_PAGE = -1
 
 # How pages label what is not their article: by element, and by words in a class, id or role.
@@ -55,15 +53,12 @@ def extract_main_text(
     templates = (
         site_templates(pages, min_pages, min_share)
         .groupBy("host")
-        .agg(
-            F.collect_list("subtree").alias("recurring"),
-            F.collect_list(F.when(_is_ubiquitous(), F.col("subtree"))).alias("ubiquitous"),
-        )
+        .agg(F.collect_list(F.struct("subtree", "pages", "share")).alias("templates"))
     )
     texts = map_rows(
         join_details(pages, templates, ["host"], hashed_chunk("page_id"), "left"),
         ["page_id", "url"],
-        ["html", "recurring", "ubiquitous"],
+        ["html", "templates"],
         "text string, n_template_blocks long",
         _main_text,
     )
@@ -107,10 +102,6 @@ def host_of(url: str) -> Column:
     return F.nullif(host, F.lit("")).alias("host")
 
 
-def _is_ubiquitous() -> Column:
-    return (F.col("pages") >= _ARTICLE_MIN_PAGES) & (F.col("share") >= _ARTICLE_MIN_SHARE)
-
-
 def _hashes(page: str) -> tuple[int, list[int]]:
     outline = Outline(page)
     text = "\n".join(outline.blocks[block].text for block in _labelled_content(outline)[0])
@@ -118,14 +109,15 @@ def _hashes(page: str) -> tuple[int, list[int]]:
     return article, [_WHOLE_PAGE, *{element.digest for element in outline.elements}]
 
 
-def _main_text(page: str, recurring: list | None, ubiquitous: list | None) -> tuple[str, int]:
+def _main_text(page: str, templates: list[dict] | None) -> tuple[str, int]:
     outline = Outline(page)
     content, marked = _labelled_content(outline)
-    recurring, ubiquitous = set(recurring or ()), set(ubiquitous or ())
-    inside = partial(_blocks_inside, outline)
-    template = inside([it for it in outline.elements if it.digest in recurring])
+    counts = {template["subtree"]: template for template in templates or ()}
+    recurring = [element for element in outline.elements if element.digest in counts]
+    template = _blocks_inside(outline, recurring)
     if marked:
-        fixtures = inside([it for it in outline.elements if it.digest in ubiquitous])
+        fixtures = [it for it in recurring if _is_fixture(it.tag, counts[it.digest])]
+        fixtures = _blocks_inside(outline, fixtures)
         # If that is most of the article, the host has near copies of it rather than a template.
         if 2 * _size(outline, fixtures.intersection(content)) > _size(outline, content):
             fixtures = set()
@@ -136,6 +128,16 @@ def _main_text(page: str, recurring: list | None, ubiquitous: list | None) -> tu
     return "\n".join(outline.blocks[block].text for block in content), len(template)
 
 
+def _is_fixture(tag: str, count: dict) -> bool:
+    """Whether a subtree recurs often enough to be a template even inside an article.
+
+    Articles share passages and get copied, so it must be on nearly all of the host's pages, and if
+    it is running text rather than a box, on more of them than chance would explain.
+    """
+    is_box = tag in ("div", "section")
+    return count["share"] >= _FIXTURE_SHARE and (is_box or count["pages"] >= _FIXTURE_PAGES)
+
+
 def _around_title(outline: Outline, content: list[int]) -> list[int]:
     """The blocks in the smallest element that holds the page's title and most of the content."""
     kept = set(content)

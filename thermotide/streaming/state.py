@@ -26,6 +26,7 @@ FILES_BEFORE_COMPACTION_SETTING = "spark.thermotide.filesBeforeCompaction"
 DEFAULT_FILES_BEFORE_COMPACTION = 16
 
 _SLOTS = 1 << 16
+_OPEN_COST_BYTES = 256 << 10
 _SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 _BEFORE_FIRST_BATCH = -1
 
@@ -161,8 +162,9 @@ class DeviceState(_ShardedTable):
 
         def is_due(shard: int) -> bool:
             count, size = files.extent(table.folder(shard, RECENT))
-            enough = count >= self._files_before_compaction
-            return enough and size >= files.extent(table.folder(shard, BASE))[1]
+            if count < self._files_before_compaction:
+                return False
+            return size + count * _OPEN_COST_BYTES >= files.extent(table.folder(shard, BASE))[1]
 
         if due := list(filter(is_due, shards)):
             table.replace(self._current(self._rows(table.spark, due, batch_id)), due, BASE)

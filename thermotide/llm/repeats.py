@@ -1,10 +1,11 @@
 """Removing long repeated substrings with a suffix array (after Lee et al., 2022).
 
 A window is `min_length` bytes of a text, and goes if an equal one starts anywhere else. Sorting a
-suffix for every byte would shuffle the corpus hundreds of times over. Two exact reductions avoid it:
+suffix for every byte would shuffle the corpus hundreds of times over. Exact reductions avoid that:
 
 1. Every window has a seed, a long piece chosen by its content alone. A window whose seed occurs
-   once is unique. The others merge into *passages*, and only those go on.
+   once is unique. The others merge into *passages*, and only those go on. Copies of a whole text,
+   and the turns of a text that loops, go on as one.
 2. Every window has an *anchor* among its first `spacing` bytes, also chosen by content. Equal
    windows agree on a *core* of `min_length - spacing + 1` bytes from their anchors, so only the
    suffixes at anchors are sorted. With a spacing of 1 that is every suffix.
@@ -28,7 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from thermotide.llm.hashing import winnow
-from thermotide.llm.rows import bytes_of, map_rows, slices
+from thermotide.llm.rows import SPANS, bytes_of, map_rows, slices
 from thermotide.llm.suffix_array import suffix_ranks
 from thermotide.operators.joins import hashed_chunk, join_details, never_broadcast
 from thermotide.scratch import materialize
@@ -37,13 +38,12 @@ MIN_LENGTH = 400
 SPACING = 96
 
 _ANCHOR_GRAM = 8
-_SPANS = "array<struct<start long, end long>>"
 
 Span = tuple[int, int]
 
 
 class _Suffix(NamedTuple):
-    """The bytes of all windows with one anchor, from `start` in a passage; the anchor is at `lead`."""
+    """The bytes of one anchor's windows, from `start` in a passage; the anchor is at `lead`."""
 
     sequence: int
     start: int
@@ -73,15 +73,15 @@ def remove_repeats(
         passages.join(_unique_windows(passages, min_length, spacing), "sequence", "left"),
         ["digest"],
         ["offset", F.length("data"), "unique"],
-        f"spans {_SPANS}",
+        f"spans {SPANS}",
         partial(_covered, length=min_length),
     )
-    copied = seeded.where("copies > 1").selectExpr(
-        "digest", "array((0L AS start, bigint(size) AS end)) AS spans"
+    copied = seeded.selectExpr(
+        "digest", "IF(copies > 1, array((0L AS start, bigint(size) AS end)), loops) AS spans"
     )
     removals = (
-        covered.where("size(spans) > 0")
-        .unionByName(copied)
+        covered.unionByName(copied)
+        .where("size(spans) > 0")
         .groupBy("digest")
         .agg(F.flatten(F.collect_list("spans")).alias("removals"))
     )
@@ -89,31 +89,43 @@ def remove_repeats(
         join_details(texts, removals, ["digest"], hashed_chunk("doc_id"), "left"),
         ["doc_id", F.length("data").cast("long").alias("n_bytes")],
         ["data", "removals"],
-        f"spans {_SPANS}, kept binary",
+        f"spans {SPANS}, kept binary",
         _without,
     )
 
 
 def _distinct_texts(texts: DataFrame, length: int) -> DataFrame:
-    """Each long enough text once, with its `copies` and, per seed, the bytes of that seed's windows."""
-
-    def seeds(data: bytes) -> tuple[np.ndarray, ...]:
-        gram = (length + 1) // 2
-        _, hashes, starts = winnow(np.frombuffer(data, np.uint8), gram, length - gram + 1)
-        return hashes.view(np.int64), starts, np.append(starts[1:] + length - 1, len(data))
-
+    """Each long enough text once, with its `copies` and what `_seeds` finds in it."""
     seeded = map_rows(
         texts.where(F.length("data") >= length),
         ["digest", F.length("data").alias("size")],
         ["data"],
-        "seed array<long>, start array<int>, end array<int>",
-        seeds,
+        f"seed array<long>, start array<int>, end array<int>, loops {SPANS}",
+        partial(_seeds, length=length),
     )
     alike = [F.first(column).alias(column) for column in seeded.columns[1:]]
     distinct = seeded.groupBy("digest").agg(F.count("*").alias("copies"), *alike)
     return materialize(distinct, "seeded-texts")
 
 
+def _seeds(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[Span]]:
+    """Each seed with the start and end of its windows' bytes, and where the text loops.
+
+    Of equal stretches only the first is listed, so a line repeated a million times costs one.
+    """
+    gram = (length + 1) // 2
+    _, hashes, starts = winnow(np.frombuffer(data, np.uint8), gram, length - gram + 1)
+    ends = np.append(starts[1:] + length - 1, len(data))
+    stretches = list(zip(starts.tolist(), ends.tolist()))
+    firsts: dict[bytes, int] = {}
+    loops = []
+    for number, (start, end) in enumerate(stretches):
+        if (first := firsts.setdefault(data[start:end], number)) != number:
+            loops += stretches[first], stretches[number]
+    listed = list(firsts.values())
+    return hashes.view(np.int64)[listed], starts[listed], ends[listed], _merged(loops)
+
+
 def _passages(texts: DataFrame, seeded: DataFrame, length: int, spacing: int) -> DataFrame:
     """The stretches whose windows have seeds that occur again, each numbered as a `sequence`."""
     seeds = seeded.select("digest", F.inline(F.arrays_zip("seed", "start", "end")))
@@ -124,7 +136,7 @@ def _passages(texts: DataFrame, seeded: DataFrame, length: int, spacing: int) ->
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
     suspects = map_rows(
-        suspects, ["digest"], ["spans"], f"spans {_SPANS}", lambda spans: (_merged(_pairs(spans)),)
+        suspects, ["digest"], ["spans"], f"spans {SPANS}", lambda spans: (_merged(_pairs(spans)),)
     )
 
     def cut(data: bytes, spans: list[dict]) -> tuple[list[tuple]]:

@@ -70,7 +70,8 @@ class KeyedFolderTable:
         table, files = self.versions, self.versions.files
         if names is None:
             changed = table.names(RECENT)
-            wanted = None if set(table.names(BASE)) - set(changed) else []
+            all_changed = changed and set(table.names(BASE)) <= set(changed)
+            wanted = [] if all_changed else None
         else:
             wanted = set(map(str, names))
             changed = [name for name in wanted if files.exists(table.folder(name, RECENT))]
@@ -83,9 +84,9 @@ class KeyedFolderTable:
         contenders = recent = table.scan(changed, RECENT)
         rows = rows.where(~F.col(table.column).isin(changed))
         if contested := [name for name in changed if files.exists(table.folder(name, BASE))]:
-            base = table.scan(contested, BASE)
-            rows = rows.unionByName(base.join(recent, key, "anti"))
-            contenders = recent.unionByName(base.join(recent, key, "semi"))
+            base, keys = table.scan(contested, BASE), recent.select(*key).distinct()
+            rows = rows.unionByName(base.join(keys, key, "anti"))
+            contenders = recent.unionByName(base.join(keys, key, "semi"))
         return rows.unionByName(latest_per_key(contenders, key, self.version))
 
     def compact(self, names: Iterable[Name] | None = None) -> None:

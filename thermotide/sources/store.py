@@ -119,17 +119,20 @@ class ReadingsTable:
 
     def read(self, spark: SparkSession, day: date | None = None) -> DataFrame:
         """The five typed columns, of one UTC day if given."""
-        readings = self.with_days(spark)
+        readings = self.with_days(spark, None if day is None else [day])
         if day is not None:
             in_folder = F.col(DAY_COLUMN) == day.isoformat()
             readings = readings.where(on_days("reading_time", day) & in_folder)
         return readings.drop(DAY_COLUMN)
 
-    def with_days(self, spark: SparkSession) -> DataFrame:
-        """The five typed columns and `utc_day`, on which a filter prunes a table's day folders."""
+    def with_days(self, spark: SparkSession, needed: Iterable[date] | None = None) -> DataFrame:
+        """The five typed columns and `utc_day`, on which a filter prunes a table's day folders.
+
+        If only some days are `needed`, a store does not even list the others.
+        """
         if self._is_file_store(spark):
             store = file_store(spark, self.location, format=self.format, options=self.options)
-            return store.table.scan().select(*READING.names, DAY_COLUMN)
+            return store.table.scan(needed).select(*READING.names, DAY_COLUMN)
         rows = self._load(spark, READING)
         if DAY_COLUMN in rows.columns:
             return conform(rows, StructType([*READING, rows.schema[DAY_COLUMN]]))

@@ -92,7 +92,7 @@ class History(_ShardedTable):
         """The rows of earlier batches that share a `key`, which fixes their place, with a probe."""
         shards, in_slots = self._places(probes)
         rows = self._rows(probes.sparkSession, shards, batch_id).where(in_slots)
-        return rows.join(probes, list(key), "semi").drop("batch_id", "slot")
+        return rows.join(probes.select(*key).distinct(), list(key), "semi").drop("batch_id", "slot")
 
 
 class DeviceState(_ShardedTable):
@@ -136,7 +136,8 @@ class DeviceState(_ShardedTable):
         names, in_slots = self._places(probes, shards)
         self.tidy(names, batch_id)
         versions = self._rows(probes.sparkSession, names, batch_id).where(in_slots)
-        return self._current(versions.join(probes, "device_id", "semi")).select(*self.columns)
+        devices = probes.select("device_id").distinct()
+        return self._current(versions.join(devices, "device_id", "semi")).select(*self.columns)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add or replace rows that never change their shard."""

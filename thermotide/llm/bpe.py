@@ -8,7 +8,7 @@ suits the previous one, and steps back when none does. Each position is given up
 import base64
 import struct
 from collections.abc import Callable, Mapping
-from functools import lru_cache
+from functools import partial
 from pathlib import Path
 
 import ahocorasick
@@ -25,7 +25,9 @@ from thermotide.llm.rows import map_slices, text_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_VOCABULARY = 1 << 20
-_REMEMBERED = 1 << 18
+# Just under a size at which a dictionary doubles.
+_REMEMBERED = 340_000
+_PIECES_AT_ONCE = 1 << 16
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -34,64 +36,87 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
+class _Memo(dict):
+    """A function's results by argument. When full, it starts afresh."""
+
+    def __init__(self, function: Callable):
+        self._function = function
+
+    def __missing__(self, argument: object) -> object:
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        result = self[argument] = self._function(argument)
+        return result
+
+
 class Encoder:
-    """Encodes text by a table of ranks. Tokens are held as Latin-1 text, a character per byte."""
+    """Encodes text by a table of ranks, remembering the pieces that it has seen.
+
+    No memo refers back to its owner. That would be a cycle, which keeps a finished task's memos
+    in its worker until some later garbage collection.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for token in self._ranks:
-            self._automaton.add_word(token)
-        self._automaton.make_automaton()
         self._split = regex.compile(pattern).findall
-        self._compatible = lru_cache(_REMEMBERED)(self._stay_apart)
-        self._packed = lru_cache(_REMEMBERED)(self._pack_piece)
+        self._packed = _Memo(_PieceEncoder(ranks).pack)
 
     def __call__(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._packed, self._split(text)))
+        pieces = self._split(text)
+        parts = (pieces[at : at + _PIECES_AT_ONCE] for at in range(0, len(pieces), _PIECES_AT_ONCE))
+        return b"".join(b"".join(map(self._packed.__getitem__, part)) for part in parts)
+
 
-    def _pack_piece(self, piece: str) -> bytes:
+class _PieceEncoder:
+    """Encodes one piece. Tokens are held as Latin-1 text, a character per byte."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        by_text = {token.decode("latin-1"): rank for token, rank in ranks.items()}
+        self._ids = {token: struct.pack("<I", rank) for token, rank in by_text.items()}
+        self._automaton = ahocorasick.Automaton()
+        for token in by_text:
+            self._automaton.add_word(token, token)
+        self._automaton.make_automaton()
+        self._compatible = _Memo(partial(_stay_apart, by_text.get))
+
+    def pack(self, piece: str) -> bytes:
         piece = piece.encode().decode("latin-1")
-        tokens = [piece] if piece in self._ranks else self._backtrack(piece)
-        return struct.pack(f"<{len(tokens)}I", *map(self._ranks.get, tokens))
+        return self._ids.get(piece) or b"".join(map(self._ids.get, self._backtrack(piece)))
 
     def _backtrack(self, piece: str) -> list[str]:
-        # Matches come by their ends, so each position's untried lengths ascend.
-        untried: list[list[int]] = [[] for _ in piece]
-        for last, length in self._automaton.iter(piece):
-            untried[last + 1 - length].append(length)
+        # Matches come by their ends, so each position's untried tokens grow in length.
+        untried: list[list[str]] = [[] for _ in piece]
+        for last, token in self._automaton.iter(piece):
+            untried[last + 1 - len(token)].append(token)
 
         # Only one sequence of compatible tokens leads to a position, so nothing is tried twice.
-        tokens: list[str] = []
-        position = 0
+        tokens, position = [""], 0
         while position < len(piece):
             if not untried[position]:
                 position -= len(tokens.pop())
-                continue
-            token = piece[position : position + untried[position].pop()]
-            if self._compatible(tokens[-1] if tokens else "", token):
+            elif self._compatible[tokens[-1], token := untried[position].pop()]:
                 tokens.append(token)
                 position += len(token)
-        return tokens
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the tokens' bytes, lowest rank first, ends in just these tokens.
-
-        A piece's first token has an empty `left`. It too may be one that merging never forms.
-        """
-        rank_of = self._ranks.get
-        parts = list(left + right)
-        ranks = [rank_of(first + second, MAX_VOCABULARY) for first, second in zip(parts, parts[1:])]
-        while ranks and (lowest := min(ranks)) < MAX_VOCABULARY:
-            at = ranks.index(lowest)
-            parts[at] += parts.pop(at + 1)
-            del ranks[at]
-            if at < len(ranks):
-                ranks[at] = rank_of(parts[at] + parts[at + 1], MAX_VOCABULARY)
-            if at:
-                ranks[at - 1] = rank_of(parts[at - 1] + parts[at], MAX_VOCABULARY)
-        return parts == ([left, right] if left else [right])
+        return tokens[1:]
+
+
+def _stay_apart(rank_of: Callable[[str, int], int], pair: tuple[str, str]) -> bool:
+    """Whether merging two tokens' bytes, lowest rank first, ends in just these tokens.
+
+    A piece's first token follows an empty one. It too may be one that merging never forms.
+    """
+    left, right = pair
+    parts = list(left + right)
+    ranks = [rank_of(first + second, MAX_VOCABULARY) for first, second in zip(parts, parts[1:])]
+    while ranks and (lowest := min(ranks)) < MAX_VOCABULARY:
+        at = ranks.index(lowest)
+        parts[at] += parts.pop(at + 1)
+        del ranks[at]
+        if at < len(ranks):
+            ranks[at] = rank_of(parts[at] + parts[at + 1], MAX_VOCABULARY)
+        if at:
+            ranks[at - 1] = rank_of(parts[at - 1] + parts[at], MAX_VOCABULARY)
+    return parts == ([left, right] if left else [right])
 
 
 def encode_documents(

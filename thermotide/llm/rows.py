@@ -78,6 +78,8 @@ def map_slices(
             function = function or start()
             results = map(pa.array, function(*part.columns[width:]), types)
             yield pa.record_batch([*part.columns[:width], *results], names=names)
+        # Workers are reused, and Arrow would hold on to this task's peak.
+        pa.default_memory_pool().release_unused()
 
     arguments = [
         (F.col(column) if isinstance(column, str) else column).alias(f"argument_{number}")

@@ -75,6 +75,14 @@ def test_links_over_many_shards_connect_what_all_pairs_would(spark, either_join)
     assert groups_of(values, links) == near_groups(values)
 
 
+def test_links_grow_in_proportion_to_a_crowd_of_distinct_fingerprints(spark):
+    crowd = [1 << a | 1 << b for a in range(63) for b in range(a)]
+    nodes = spark.createDataFrame([(value,) for value in crowd], "node long")
+    links = hamming_links(nodes, 4, shard_size=32).collect()
+    assert len(links) < 15 * len(crowd)
+    assert set(groups_of(crowd, links).values()) == {frozenset(crowd)}
+
+
 def test_groups_equal_brute_force(spark, supplied):
     base = prose(1, 900)
     edits = [(800 + number, f"{base} {prose(number, number)}".upper()) for number in range(30)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from thermotide.llm import bk_tree
 from thermotide.llm.rows import bytes_of, document_key, map_rows, whole_row
 from thermotide.operators.graph import connected_components
-from thermotide.operators.joins import hashed_chunk, join_details
+from thermotide.operators.joins import hashed_chunk, join_details, join_written
 from thermotide.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -106,32 +106,63 @@ def hamming_links(nodes: DataFrame, radius: int, shard_size: int = SHARD_SIZE) -
     One BK-tree of random fingerprints prunes too little, so they are first dealt to buckets such
     that any near pair shares one. A bucket with company is cut into shards of about `shard_size`,
     each with its own tree. The trees are broadcast if their measured size allows, and otherwise
-    shuffled to their bucket's shards. Each shard then searches its own tree and the earlier ones.
+    shuffled to their probes.
+
+    Each shard first searches its own tree, which settles all but the crowded buckets. A crowd is
+    mostly one component by then, so only the others in it need to search all of its trees.
     """
     masks = enumerate(_bucket_masks(nodes.count(), radius))
     buckets = [F.xxhash64(F.lit(table), F.col("node").bitwiseAND(mask)) for table, mask in masks]
     dealt = nodes.select("node", F.explode(F.array(*buckets)).alias("bucket"))
-    shared = dealt.groupBy("bucket").count().where("count > 1")
-    shard = F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / shard_size))
-    shards = (
-        join_details(dealt, shared, ["bucket"], hashed_chunk("node"))
-        .groupBy("bucket", shard.alias("shard"))
-        .agg(F.sort_array(F.collect_list("node")).alias("members"))
-    )
-    shards = materialize(shards, "shards")
-
+    shards = _sharded(dealt, dealt.groupBy("bucket").count().where("count > 1"), shard_size)
     trees = map_rows(
         shards,
-        ["bucket", F.col("shard").alias("tree"), F.col("members").alias("values")],
+        ["bucket", "shard", "crowded", F.col("members").alias("values")],
         ["members"],
         "parents array<int>, edges array<tinyint>",
         bk_tree.build,
     )
+    trees = materialize(trees, "trees")
+    links = _search(shards, trees, ["bucket", "shard"], radius)
+    if shards.where("crowded").isEmpty():
+        return links
+    links = materialize(links, "links")
+    outsiders = _outsiders(shards.where("crowded"), links, shard_size)
+    return links.union(_search(outsiders, trees.where("crowded").drop("shard"), ["bucket"], radius))
+
+
+def _sharded(dealt: DataFrame, sizes: DataFrame, shard_size: int) -> DataFrame:
+    """The `members` of each `shard` of the buckets that have a `count` in `sizes`."""
+    shard = F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("count") / shard_size))
+    shards = (
+        join_details(dealt, sizes, ["bucket"], hashed_chunk("node"))
+        .groupBy("bucket", shard.alias("shard"), (F.col("count") > shard_size).alias("crowded"))
+        .agg(F.sort_array(F.collect_list("node")).alias("members"))
+    )
+    return materialize(shards, "shards")
+
+
+def _outsiders(shards: DataFrame, links: DataFrame, shard_size: int) -> DataFrame:
+    """Shards of the members that the links leave outside their bucket's largest component."""
+    members = shards.select("bucket", F.explode("members").alias("node"))
+    members = materialize(connected_components(members, links), "crowds")
+    largest = (
+        members.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "component"))["component"].alias("component"))
+    )
+    others = join_details(members, largest, ["bucket", "component"], hashed_chunk("node"), "anti")
+    return _sharded(others, others.groupBy("bucket").count(), shard_size)
+
+
+def _search(probes: DataFrame, trees: DataFrame, key: list[str], radius: int) -> DataFrame:
+    """The links from each shard of probes into the trees that have its key."""
     # A search is dear for the size of its row, so the planner's partitions would be too few.
-    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probes = shards.repartition(partitions, "bucket", "shard")
+    partitions = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    searches = join_written(probes.drop("crowded"), trees, key, F.col("shard"))
     links = map_rows(
-        join_details(probes, trees, ["bucket"], F.col("shard")).where("tree <= shard"),
+        searches.repartition(partitions, "bucket", "shard", F.col("values")[0]),
         [],
         ["values", "parents", "edges", "members"],
         "links array<struct<a long, b long>>",
@@ -164,11 +195,11 @@ def _spanning_links(
     """Search one tree, keeping only the hits that join two groups not yet joined."""
     links = []
     labels = np.arange(len(probes))
+    as_probe = {value: position for position, value in enumerate(probes)}
     for node, near in bk_tree.search(values, parents, edges, probes, radius):
-        joined = labels[near[0]]
-        while near.size:
+        own = as_probe.get(values[node])
+        joined = len(probes) + node if own is None else labels[own]
+        while (near := near[labels[near] != joined]).size:
+            links.append((values[node], probes[near[0]]))
             labels[labels == labels[near[0]]] = joined
-            if probes[near[0]] != values[node]:
-                links.append((values[node], probes[near[0]]))
-            near = near[labels[near] != joined]
     return (links,)

@@ -65,9 +65,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group: the one with the smallest id, and one of its repeats."""
     groups = _grouped(docs, shingle_words, max_distance, SHARD_SIZE)
-    dropped = groups.where(F.col("key") != F.col("keeper")).select("key").distinct()
-    kept = join_details(docs.select(document_key(), whole_row()), dropped, ["key"], None, "anti")
-    return kept.dropDuplicates(["key"]).select("row.*")
+    exceptions = (
+        groups.groupBy("key", (F.col("key") == F.col("keeper")).alias("stays"))
+        .count()
+        .where("count > 1 OR NOT stays")
+    )
+    exceptions = materialize(exceptions, "duplicates")
+    rows = docs.select(document_key(), whole_row())
+    kept = join_written(rows, exceptions, ["key"], None, "anti")
+    if not (repeated := exceptions.where("stays")).isEmpty():
+        repeats = join_written(rows, repeated, ["key"], None, "semi")
+        kept = kept.union(repeats.dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> DataFrame:

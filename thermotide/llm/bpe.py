@@ -62,7 +62,7 @@ class Encoder:
 
     def __call__(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        pieces = self._split(text)
+        pieces = self._split(text, concurrent=False)
         parts = (pieces[at : at + _PIECES_AT_ONCE] for at in range(0, len(pieces), _PIECES_AT_ONCE))
         return b"".join(b"".join(map(self._packed.__getitem__, part)) for part in parts)
 
@@ -77,6 +77,7 @@ class _PieceEncoder:
         for token in by_text:
             self._automaton.add_word(token, token)
         self._automaton.make_automaton()
+        self._shorter = _Memo(partial(_longest_prefix, self._automaton))
         self._compatible = _Memo(partial(_stay_apart, by_text.get))
 
     def pack(self, piece: str) -> bytes:
@@ -84,22 +85,31 @@ class _PieceEncoder:
         return self._ids.get(piece) or b"".join(map(self._ids.get, self._backtrack(piece)))
 
     def _backtrack(self, piece: str) -> list[str]:
-        # Matches come by their ends, so each position's untried tokens grow in length.
-        untried: list[list[str]] = [[] for _ in piece]
-        for last, token in self._automaton.iter(piece):
-            untried[last + 1 - len(token)].append(token)
+        # Matches come by their ends, so each position is left with its longest.
+        untried = {last + 1 - len(token): token for last, token in self._automaton.iter(piece)}
 
         # Only one sequence of compatible tokens leads to a position, so nothing is tried twice.
-        tokens, position = [""], 0
-        while position < len(piece):
-            if not untried[position]:
-                position -= len(tokens.pop())
-            elif self._compatible[tokens[-1], token := untried[position].pop()]:
+        compatible, shorter = self._compatible, self._shorter
+        tokens, position, end = [""], 0, len(piece)
+        while position < end:
+            previous, token = tokens[-1], untried[position]
+            while token and not compatible[previous, token]:
+                token = shorter[token]
+            if token:
                 tokens.append(token)
                 position += len(token)
+            else:
+                position -= len(tokens.pop())
+                untried[position] = shorter[previous]
         return tokens[1:]
 
 
+def _longest_prefix(automaton: ahocorasick.Automaton, token: str) -> str:
+    """The next shorter token that starts the same way; empty after a single byte."""
+    prefixes = (automaton.get(token[:length], "") for length in range(len(token) - 1, 0, -1))
+    return next(filter(None, prefixes), "")
+
+
 def _stay_apart(rank_of: Callable[[str, int], int], pair: tuple[str, str]) -> bool:
     """Whether merging two tokens' bytes, lowest rank first, ends in just these tokens.
 

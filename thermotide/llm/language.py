@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.llm import ppm
-from thermotide.llm.rows import Columns, map_slices, slices, text_of, whole_row
+from thermotide.llm.rows import (
+    Columns,
+    map_slices,
+    row_without_text,
+    slices,
+    text_of,
+    with_text_restored,
+)
 from thermotide.operators.joins import hashed_chunk, join_details
 from thermotide.scratch import materialize
 
@@ -68,7 +75,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     first by name. A text that is null or has no letter, or any text if nothing was learned, is
     `und` with score 0 and null bits.
     """
-    return _identified(docs, ["doc_id"], models)
+    return _identified(docs.select("doc_id", text_of("text").alias("text")), ["doc_id"], models)
 
 
 def keep_identified(
@@ -81,7 +88,8 @@ def keep_identified(
     if not models.languages:
         return docs.where(text_of("text").rlike(r"\p{L}"))
     accepted = (F.col("score") >= min_score) & (F.col("bits_per_byte") < 8)
-    return _identified(docs, [whole_row()], models).where(accepted).select("row.*")
+    rows = docs.select(row_without_text(), text_of("text").alias("text"))
+    return with_text_restored(_identified(rows, rows.columns, models).where(accepted))
 
 
 def normalized(text: str) -> bytes:
@@ -143,7 +151,7 @@ def _identified(docs: DataFrame, keep: Columns, models: LanguageModels) -> DataF
         return partial(_identify, trees)
 
     outputs = "lang_pred string, score double, bits_per_byte double"
-    return map_slices(docs, keep, [text_of("text")], outputs, start)
+    return map_slices(docs, keep, ["text"], outputs, start)
 
 
 def _identify(trees: dict[str, list[ppm.Level]], texts: pa.Array) -> Iterator[tuple]:

@@ -11,7 +11,7 @@ import numpy as np
 
 MAX_ORDER = 6
 
-_GRAMS_AT_ONCE = 1 << 21
+_GRAMS_AT_ONCE = 1 << 20
 
 
 class Level(NamedTuple):

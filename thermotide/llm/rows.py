@@ -65,27 +65,32 @@ def map_slices(
     """The columns `keep`, followed by `outputs` (in DDL) computed from `inputs`.
 
     Each task calls `start` once. That returns a function from one Arrow array per input to one
-    array or list per output.
+    array or list per output. An input that names a kept column is not sent a second time.
     """
     kept = rows.select(*keep).schema
     added = StructType.fromDDL(outputs)
     schema = StructType([*kept, *added])
     names, types, width = schema.names, to_arrow_schema(added).types, len(kept)
 
+    sent, positions = list(keep), []
+    for column in inputs:
+        if isinstance(column, str) and column in kept.names:
+            positions.append(kept.names.index(column))
+        else:
+            positions.append(width + len(sent) - len(keep))
+            column = F.col(column) if isinstance(column, str) else column
+            sent.append(column.alias(f"argument_{len(sent)}"))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = None
         for part in slices(batches):
             function = function or start()
-            results = map(pa.array, function(*part.columns[width:]), types)
+            results = map(pa.array, function(*map(part.column, positions)), types)
             yield pa.record_batch([*part.columns[:width], *results], names=names)
         # Workers are reused, and Arrow would hold on to this task's peak.
         pa.default_memory_pool().release_unused()
 
-    arguments = [
-        (F.col(column) if isinstance(column, str) else column).alias(f"argument_{number}")
-        for number, column in enumerate(inputs)
-    ]
-    return rows.select(*keep, *arguments).mapInArrow(run, schema)
+    return rows.select(*sent).mapInArrow(run, schema)
 
 
 def row_by_row(function: Callable[..., Sequence]) -> Callable[..., Iterable]:

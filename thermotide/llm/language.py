@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from thermotide.llm import ppm
 from thermotide.llm.rows import (
     Columns,
+    limit_batches,
     map_slices,
     row_without_text,
     slices,
@@ -53,6 +54,7 @@ def train_languages(
     """
     if not 0 <= order <= ppm.MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {ppm.MAX_ORDER}")
+    limit_batches(labelled.sparkSession)
     longest = (
         labelled.where(F.col("lang").isNotNull())
         .select(F.col("lang").cast("string").alias("lang"), text_of("text").alias("text"))

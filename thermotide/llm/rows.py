@@ -3,12 +3,13 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SPANS = "array<struct<start long, end long>>"
 
 Columns = Sequence[Column | str]
@@ -45,6 +46,16 @@ def with_text_restored(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python about two slices at a time, unless the session has its own limit.
+
+    The default of 64 MB is held several times over in every task, outside the JVM's heap. The
+    setting is read when a job runs, so it has to stay. No result depends on it.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 4)
+
+
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Halve batches until each part has at most `SLICE_BYTES` or a single row."""
     for batch in batches:
@@ -67,6 +78,7 @@ def map_slices(
     Each task calls `start` once. That returns a function from one Arrow array per input to one
     array or list per output. An input that names a kept column is not sent a second time.
     """
+    limit_batches(rows.sparkSession)
     kept = rows.select(*keep).schema
     added = StructType.fromDDL(outputs)
     schema = StructType([*kept, *added])

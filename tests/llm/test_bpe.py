@@ -4,8 +4,11 @@ import hashlib
 import os
 import random
 import struct
+import sys
+import unicodedata
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -50,6 +53,14 @@ def test_any_text_is_encoded_as_by_merging(encoders, text):
     assert ours(text) == packed(theirs(text))
 
 
+def test_recently_assigned_letters_and_numbers(encoders):
+    ours, theirs = encoders
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    recent = [it for it in known if unicodedata.category(it) == "Cn"]
+    # An apostrophe goes with the ending after a letter or number, but with anything else before it.
+    assert [it for it in recent if ours(f"{it}'s") != packed(theirs(f"{it}'s"))] == []
+
+
 @pytest.mark.parametrize("unit", ["a", "ab", "=", "-_", " ", "0", "theredone", "東京", "\x1c\x85 "])
 def test_very_long_pieces(encoders, unit):
     ours, theirs = encoders

@@ -6,6 +6,7 @@ suits the previous one, and steps back when none does. Each position is given up
 """
 
 import base64
+import re
 import struct
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -24,6 +25,24 @@ from thermotide.llm.rows import map_slices, text_of
 # The pattern that splits text into pieces for the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters, then the numbers, that came after Unicode 16.0. The `regex` package knows them, but
+# tiktoken splits by that version, in which they are unassigned.
+_NEWER_CHARACTERS = (
+    "՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝"
+    "꟢꟱꭬-꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011df1\U00016ea0-\U00016eb8"
+    "\U00016ebb-\U00016ed3\U00016ff2-\U00016ff3\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    "\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+    "\U00011de0-\U00011de9\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ff4-\U00016ff6"
+)
+# The single range in front spares most text the long list.
+_NEWER = re.compile(f"[^\0-՗](?<=[{_NEWER_CHARACTERS}])")
+_UNASSIGNED = "￿"
+
 MAX_VOCABULARY = 1 << 20
 # Just under a size at which a dictionary doubles.
 _REMEMBERED = 340_000
@@ -57,15 +76,21 @@ class Encoder:
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._packed = _Memo(_PieceEncoder(ranks).pack)
 
     def __call__(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        pieces = self._split(text, concurrent=False)
+        pieces = self._split(text)
         parts = (pieces[at : at + _PIECES_AT_ONCE] for at in range(0, len(pieces), _PIECES_AT_ONCE))
         return b"".join(b"".join(map(self._packed.__getitem__, part)) for part in parts)
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not _NEWER.search(text):
+            return self._pattern.findall(text, concurrent=False)
+        matches = self._pattern.finditer(_NEWER.sub(_UNASSIGNED, text), concurrent=False)
+        return [text[match.start() : match.end()] for match in matches]
+
 
 class _PieceEncoder:
     """Encodes one piece. Tokens are held as Latin-1 text, a character per byte."""

@@ -31,6 +31,10 @@ SINGLE_PAGES = {
     f"<form><div class=has-sidebar><h1>T</h1><p>{STORY}</p></div></form>": f"T\n{STORY}",
     f"<p>no<div><div><h1>T</h1><p>a</div><p>{STORY}</div><div><p>no</div>": f"T\na\n{STORY}",
     "<div class='shadow loaded'><h2 id=comments>On comments</h2></div>": "On comments",
+    f"<div><h1>T</h1><p>a</div><div><div><h3>2 Comments</h3></div><p>{STORY}</div>": "T\na",
+    "<article><p>a<h2>Kommentare (1)</h2><h3>no</h3><p>no<h2>U</h2><p>b</article>": "a\nU\nb",
+    "<p>a<h3>1 reply</h3><p>no<h3>Leave a Reply</h3><p>no": "a",
+    "<h1>T</h1><h4>3 comments</h4><p>a<h2>Comments</h2><p>b": "T\n3 comments\na\nComments\nb",
     "<div>" * 50_000 + "deep" + "</p></span>" * 50_000: "deep",
     "<p>a" * 100_000: "\n".join("a" * 100_000),
 }
@@ -70,6 +74,15 @@ def test_an_unlabelled_template_goes_on_its_own_host_only(spark, either_join):
     assert found == in_order([*expected, expected[0], (None, expected[1][1])])
 
 
+def test_comments_go_under_a_heading_that_the_host_repeats(spark):
+    def page(number: int) -> str:
+        comments = marked_up(paragraphs(number + 10, 9))
+        return f"{marked_up(paragraphs(number, 2))}<div><h3>Comments</h3>{comments}</div>"
+
+    rows = [(number, f"http://a.example/{number}", page(number)) for number in range(4)]
+    assert extracted(spark, rows) == [(n, "\n".join(paragraphs(n, 2))) for n in range(4)]
+
+
 def test_copies_and_quotations_are_no_template_but_a_standing_plea_is(spark):
     rows, expected = [], []
     for number in range(24):

@@ -1,6 +1,7 @@
 """The main text of web pages, found by removing each site's template (Gibson et al., 2005)."""
 
 import re
+from collections.abc import Container
 from itertools import accumulate
 
 import xxhash
@@ -28,6 +29,13 @@ _CHROME_WORDS = frozenset(
     sponsored subscribe toolbar widget""".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Headings above readers' comments, in English, French, German and Spanish.
+_COMMENTS = "(?:comments?|commentaires?|kommentare?|comentarios?)"
+_COMMENTS_HEADING = re.compile(
+    rf"(?:(?P<bare>{_COMMENTS})|\d+ {_COMMENTS}|{_COMMENTS} \(\d+\)|readers?['’]? comments"
+    r"|\d+ repl(?:y|ies)|\d+ (?:thoughts? on|responses? to) [\"“].*|leave a (?:comment|reply)):?",
+    re.IGNORECASE,
+)
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -41,9 +49,10 @@ def extract_main_text(
 
     The subtrees of `site_templates` are deleted; `n_template_blocks` counts their lines. What
     changes too often to recur, or is on a site too small to tell, goes by the page's own labels:
-    navigation, forms, adverts, notices, comments, lists of links, and whatever lies outside a
-    marked article or, failing that, outside the title's surroundings. The remaining blocks are
-    joined by newlines, each with its character references decoded and its white space collapsed.
+    navigation, forms, adverts, notices, lists of links, comments (also where only a heading
+    announces them), and whatever lies outside a marked article or, failing that, outside the
+    title's surroundings. The remaining blocks are joined by newlines, each with its character
+    references decoded and its white space collapsed.
 
     Null or empty HTML gives empty text. A page whose URL is null or names no host has no template.
     Repeated rows each get the same result.
@@ -123,6 +132,7 @@ def _main_text(page: str, templates: list[dict] | None) -> tuple[str, int]:
             fixtures = set()
         template = template.difference(content) | fixtures
     content = [block for block in content if block not in template]
+    content = _without_comments(outline, content, counts)
     if not marked:
         content = _around_title(outline, content)
     return "\n".join(outline.blocks[block].text for block in content), len(template)
@@ -138,6 +148,34 @@ def _is_fixture(tag: str, count: dict) -> bool:
     return count["share"] >= _FIXTURE_SHARE and (is_box or count["pages"] >= _FIXTURE_PAGES)
 
 
+def _without_comments(outline: Outline, content: list[int], templates: Container[int]) -> list[int]:
+    """The blocks other than those under a heading that announces readers' comments.
+
+    They reach to the end of the heading's box, or to the next heading of at least its rank. One
+    before any running text, or a link, only points to them. A bare "Comments" may be a chapter of
+    the article, unless it is part of the host's template.
+    """
+    titles = _blocks_inside(outline, [it for it in outline.elements if it.tag in _HEADINGS])
+    first_text = next((block for block in content if block not in titles), len(outline.blocks))
+
+    def announces(heading: Element) -> bool:
+        text, linked = outline.blocks[heading.start]
+        match = heading.start > first_text and not linked and _COMMENTS_HEADING.fullmatch(text)
+        return bool(match) and (not match["bare"] or heading.digest in templates)
+
+    comments: set[int] = set()
+    opened = None
+    for it in outline.elements:
+        if opened and it.start <= opened.start and opened.end < it.end:
+            comments.update(range(opened.start, it.end))
+            opened = None
+        elif it.tag in _HEADINGS and (not opened or it.tag <= opened.tag):
+            comments.update(range((opened or it).start, it.start))
+            opened = it if announces(it) else None
+    end = opened.start if opened else len(outline.blocks)
+    return [block for block in content if block < end and block not in comments]
+
+
 def _around_title(outline: Outline, content: list[int]) -> list[int]:
     """The blocks in the smallest element that holds the page's title and most of the content."""
     kept = set(content)

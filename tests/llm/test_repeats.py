@@ -55,6 +55,23 @@ def test_winnowing_chooses_each_windows_least_gram(monkeypatch):
     assert firsts.tolist() == [chosen.index(position) for position in positions]
 
 
+@pytest.mark.parametrize("sizes", [[], [0, 12], [5, 13, 0, 14, 12, 3000, 40_000, 13, 2]])
+def test_texts_winnowed_together_are_as_if_alone(sizes):
+    pick = random.Random(3)
+    texts = [bytes(pick.choices(range(2), k=size)) for size in sizes]
+    alone = [
+        (number, *gram)
+        for number, text in enumerate(texts)
+        for gram in zip(*hashing.winnow(np.frombuffer(text, np.uint8), 3, 11))
+    ]
+    assert list(zip(*hashing.winnow_texts(texts, 3, 11))) == alone
+
+
+def test_a_stretch_hashes_alike_wherever_it_lies():
+    grams = hashing.RollingHash(np.tile(np.arange(7, dtype=np.uint8), 1000)).grams(5)
+    assert (grams[7:] == grams[:-7]).all() and len(set(grams)) == 7
+
+
 def test_a_key_that_fills_several_ranges_gets_one_name(spark, scattered, configure):
     configure("spark.sql.shuffle.partitions", 8)
     keys = [1, 2, *[5] * 200, 7, 7, 9]

@@ -1,21 +1,34 @@
 """Rolling hashes and winnowing over NumPy arrays, in arithmetic modulo 2**64."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+_FIRST_POWERS = np.full(1024, _BASE, np.uint64).cumprod()
+_FIRST_INVERSES = np.full(1024, pow(_BASE, -1, 1 << 64), np.uint64).cumprod()
 _LOW_HALF = np.uint64(0xFFFFFFFF)
-_WINDOWS_AT_ONCE = 1 << 19
+# Few enough for the working arrays to stay in a core's cache.
+_WINDOWS_AT_ONCE = 1 << 15
+
+
+class Winnowed(NamedTuple):
+    """What `winnow` gives for several texts in turn, with the number of each gram's text."""
+
+    owners: np.ndarray
+    positions: np.ndarray
+    hashes: np.ndarray
+    firsts: np.ndarray
 
 
 class RollingHash:
     """Karp-Rabin hashes of any stretches of one sequence of integers, from its running sums."""
 
     def __init__(self, values: np.ndarray):
-        powers = np.full(len(values), _BASE, np.uint64).cumprod()
-        self._inverses = np.full(len(values), _INVERSE, np.uint64).cumprod()
+        self._inverses = _powers(_FIRST_INVERSES, len(values))
         self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * powers, out=self._sums[1:])
+        np.cumsum(values * _powers(_FIRST_POWERS, len(values)), out=self._sums[1:])
 
     def between(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         """The hash of each stretch from a start up to its end."""
@@ -31,6 +44,15 @@ class RollingHash:
         return self.between(slice(0, count), slice(length, length + count))
 
 
+def _powers(first: np.ndarray, count: int) -> np.ndarray:
+    """A number's powers from 1 to `count`, given the first ones."""
+    if count <= len(first):
+        return first[:count]
+    leaps = np.full(count // len(first) + 1, first[-1])
+    leaps[0] = 1
+    return np.multiply.outer(leaps.cumprod(), first).ravel()[:count]
+
+
 def winnow(values: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of every `window` consecutive grams choose the one with the least hash, the leftmost on ties.
 
@@ -54,3 +76,16 @@ def winnow(values: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.n
         parts.append((chosen[firsts] + start, hashes[chosen[firsts]], firsts + start))
         previous = chosen[-1] + start
     return tuple(map(np.concatenate, zip(*parts)))
+
+
+def winnow_texts(texts: Sequence[bytes], gram: int, window: int) -> Winnowed:
+    """Winnow many texts in one pass over their bytes, leaving out the windows that span two."""
+    positions, hashes, firsts = winnow(np.frombuffer(b"".join(texts), np.uint8), gram, window)
+    sizes = np.fromiter(map(len, texts), np.int64)
+    starts, windows = sizes.cumsum() - sizes, sizes - (gram + window - 2)
+    opening = np.searchsorted(firsts, starts, "right") - 1
+    counts = np.where(windows > 0, np.searchsorted(firsts, starts + windows) - opening, 0)
+    owners = np.repeat(np.arange(len(texts)), counts)
+    chosen = np.arange(len(owners)) + (opening - counts.cumsum() + counts)[owners]
+    firsts = np.maximum(firsts[chosen] - starts[owners], 0)
+    return Winnowed(owners, positions[chosen] - starts[owners], hashes[chosen], firsts)

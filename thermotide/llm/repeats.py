@@ -17,7 +17,7 @@ Neighbours in the suffix array are then compared on their cores, and where those
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,11 +25,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from thermotide.llm.hashing import winnow
-from thermotide.llm.rows import SPANS, bytes_of, map_rows, slices
+from thermotide.llm.hashing import Winnowed, winnow_texts
+from thermotide.llm.rows import SPANS, bytes_of, flat_map_slices, map_rows, map_slices
 from thermotide.llm.suffix_array import suffix_ranks
 from thermotide.operators.joins import hashed_chunk, join_details, never_broadcast
 from thermotide.scratch import materialize
@@ -38,16 +36,16 @@ MIN_LENGTH = 400
 SPACING = 96
 
 _ANCHOR_GRAM = 8
+_SUFFIXES_AT_ONCE = 4096
 
 Span = tuple[int, int]
 
 
 class _Suffix(NamedTuple):
-    """The bytes of one anchor's windows, from `start` in a passage; the anchor is at `lead`."""
+    """The bytes of one anchor's windows, from `start` in a passage."""
 
     sequence: int
     start: int
-    lead: int
     data: bytes
 
 
@@ -96,34 +94,52 @@ def remove_repeats(
 
 def _distinct_texts(texts: DataFrame, length: int) -> DataFrame:
     """Each long enough text once, with its `copies` and what `_seeds` finds in it."""
-    seeded = map_rows(
+    seeded = map_slices(
         texts.where(F.length("data") >= length),
         ["digest", F.length("data").alias("size")],
         ["data"],
         f"seed array<long>, start array<int>, end array<int>, loops {SPANS}",
-        partial(_seeds, length=length),
+        lambda: partial(_seeds, length=length),
     )
     alike = [F.first(column).alias(column) for column in seeded.columns[1:]]
     distinct = seeded.groupBy("digest").agg(F.count("*").alias("copies"), *alike)
     return materialize(distinct, "seeded-texts")
 
 
-def _seeds(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[Span]]:
-    """Each seed with the start and end of its windows' bytes, and where the text loops.
+def _seeds(data: pa.Array, length: int) -> tuple:
+    """Per text, each seed with the start and end of its windows' bytes, and where the text loops.
 
     Of equal stretches only the first is listed, so a line repeated a million times costs one.
     """
-    gram = (length + 1) // 2
-    _, hashes, starts = winnow(np.frombuffer(data, np.uint8), gram, length - gram + 1)
-    ends = np.append(starts[1:] + length - 1, len(data))
-    stretches = list(zip(starts.tolist(), ends.tolist()))
-    firsts: dict[bytes, int] = {}
-    loops = []
-    for number, (start, end) in enumerate(stretches):
-        if (first := firsts.setdefault(data[start:end], number)) != number:
-            loops += stretches[first], stretches[number]
-    listed = list(firsts.values())
-    return hashes.view(np.int64)[listed], starts[listed], ends[listed], _merged(loops)
+    texts, gram = _listed(data), (length + 1) // 2
+    seeds = winnow_texts(texts, gram, length - gram + 1)
+    stretches = np.column_stack([seeds.owners, seeds.firsts, _ends(texts, seeds, length)])
+
+    # Equal stretches have equal seeds, so only the seeds that a text repeats need a look.
+    own_seeds = seeds.hashes.view(np.int64) ^ seeds.owners
+    _, alike, counts = np.unique(own_seeds, return_inverse=True, return_counts=True)
+    repeated = np.flatnonzero(counts[alike] > 1)
+    firsts: dict[tuple[int, bytes], Span] = {}
+    loops: list[list[Span]] = [[] for _ in texts]
+    listed = np.ones(len(stretches), bool)
+    for number, (owner, start, end) in zip(repeated, map(np.ndarray.tolist, stretches[repeated])):
+        first = firsts.setdefault((owner, texts[owner][start:end]), (start, end))
+        if first != (start, end):
+            loops[owner] += first, (start, end)
+            listed[number] = False
+
+    owners, starts, ends = stretches[listed].T.astype(np.int32)
+    offsets = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
+    columns = seeds.hashes.view(np.int64)[listed], starts, ends
+    return *(pa.ListArray.from_arrays(offsets, it) for it in columns), list(map(_merged, loops))
+
+
+def _ends(texts: list[bytes], grams: Winnowed, length: int) -> np.ndarray:
+    """Where the last window of each chosen gram ends, or else its text."""
+    ends = np.fromiter(map(len, texts), np.int64)[grams.owners]
+    followed = np.flatnonzero(grams.owners[1:] == grams.owners[:-1])
+    ends[followed] = np.minimum(ends[followed], grams.firsts[followed + 1] + length - 1)
+    return ends
 
 
 def _passages(texts: DataFrame, seeded: DataFrame, length: int, spacing: int) -> DataFrame:
@@ -138,50 +154,50 @@ def _passages(texts: DataFrame, seeded: DataFrame, length: int, spacing: int) ->
     suspects = map_rows(
         suspects, ["digest"], ["spans"], f"spans {SPANS}", lambda spans: (_merged(_pairs(spans)),)
     )
-
-    def cut(data: bytes, spans: list[dict]) -> tuple[list[tuple]]:
-        pieces = [(start, data[start:end]) for start, end in _pairs(spans)]
-        return ([(start, piece, _depth(piece, length, spacing)) for start, piece in pieces],)
-
     located = join_details(texts, suspects, ["digest"], hashed_chunk("doc_id"))
-    passages = map_rows(
+    passages = map_slices(
         located.dropDuplicates(["digest"]),
         ["digest"],
         ["data", "spans"],
-        "passages array<struct<offset long, data binary, depth int>>",
-        cut,
-    ).select("digest", F.inline("passages"))
+        "passages array<struct<offset long, data binary>>, depth int",
+        lambda: partial(_cut, length=length, spacing=spacing),
+    ).select("digest", "depth", F.inline("passages"))
     return materialize(passages.withColumn("sequence", F.monotonically_increasing_id()), "passages")
 
 
+def _cut(data: pa.Array, spans: pa.Array, length: int, spacing: int) -> tuple[list, list[int]]:
+    """Each text's passages with their offsets, and a depth that suffices for all in the slice."""
+    passages = [
+        [(start, text[start:end]) for start, end in _pairs(own)]
+        for text, own in zip(_listed(data), spans.to_pylist())
+    ]
+    depth = _depth([piece for own in passages for _, piece in own], length, spacing)
+    return passages, [depth] * len(passages)
+
+
 def _unique_windows(passages: DataFrame, length: int, spacing: int) -> DataFrame:
     """Per `sequence`, the ranges of window starts that are `unique` after all."""
-    symbols = map_rows(
-        passages,
-        ["sequence"],
-        ["data"],
-        "symbols array<binary>",
+    symbols = flat_map_slices(
+        passages.select("sequence", "data"),
+        "sequence long, index int, symbol binary",
         partial(_symbols, length=length, spacing=spacing),
-    ).select("sequence", F.posexplode("symbols").alias("index", "symbol"))
+    )
     depth = passages.agg(F.max("depth")).first()[0] or 1
     ranks = (
         suffix_ranks(symbols, depth)
         .groupBy("sequence")
         .agg(F.sort_array(F.collect_list(F.struct("index", "rank")))["rank"].alias("ranks"))
     )
-    suffixes = map_rows(
-        passages.join(never_broadcast(ranks), "sequence"),
-        ["sequence"],
-        ["data", "ranks"],
-        "suffixes array<struct<rank long, start int, lead int, data binary>>",
+    suffixes = flat_map_slices(
+        passages.join(never_broadcast(ranks), "sequence").select("sequence", "data", "ranks"),
+        "rank long, sequence long, start int, lead int, data binary",
         partial(_suffixes, length=length, spacing=spacing),
-    ).select("sequence", F.inline("suffixes"))
-
-    schema = StructType.fromDDL("sequence long, start int, end int, window binary, count long")
-    compare = partial(
-        _compare_neighbours, length=length, spacing=spacing, schema=to_arrow_schema(schema)
     )
-    verdicts = suffixes.orderBy("rank", "sequence", "start").mapInArrow(compare, schema)
+    verdicts = flat_map_slices(
+        suffixes.orderBy("rank", "sequence", "start").drop("rank"),
+        "sequence long, start int, end int, window binary, count long",
+        partial(_compare_neighbours, length=length, spacing=spacing),
+    )
     verdicts = materialize(verdicts, "window-verdicts")
     place = ("sequence", "start", "end")
     confirmed = (
@@ -195,55 +211,74 @@ def _unique_windows(passages: DataFrame, length: int, spacing: int) -> DataFrame
     return never_broadcast(unique.groupBy("sequence").agg(ranges))
 
 
-def _anchors(data: bytes, length: int, spacing: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """A passage's anchors, the first window of each, and the width of their symbols.
+def _anchors(passages: list[bytes], length: int, spacing: int) -> tuple[Winnowed, int]:
+    """The passages' anchors, and the width of their symbols.
 
     A symbol is so wide that it determines the step to the next anchor. Sequences of symbols
     therefore sort exactly as the bytes that they spell.
     """
     gram = min(_ANCHOR_GRAM, length - spacing + 1)
-    anchors, _, firsts = winnow(np.frombuffer(data, np.uint8), gram, spacing)
-    return anchors, firsts, spacing + gram
-
-
-def _symbols(data: bytes, length: int, spacing: int) -> tuple[list[bytes]]:
-    anchors, _, width = _anchors(data, length, spacing)
-    return ([data[anchor : anchor + width] for anchor in anchors.tolist()],)
-
-
-def _depth(data: bytes, length: int, spacing: int) -> int:
-    """The most symbols that it takes to spell one of the passage's cores."""
-    anchors, _, width = _anchors(data, length, spacing)
-    lasts = np.searchsorted(anchors, anchors + max(length - spacing + 1 - width, 0))
-    return int((lasts - np.arange(len(anchors))).max()) + 1
-
-
-def _suffixes(data: bytes, ranks: list[int], length: int, spacing: int) -> tuple[list[tuple]]:
-    anchors, firsts, _ = _anchors(data, length, spacing)
-    starts = firsts[firsts <= len(data) - length].tolist()
-    ends = [start + length - 1 for start in starts[1:]] + [len(data)]
-    rows = zip(ranks, anchors.tolist(), starts, ends)
-    return ([(rank, start, anchor - start, data[start:end]) for rank, anchor, start, end in rows],)
-
-
-def _compare_neighbours(
-    batches: Iterator[pa.RecordBatch], length: int, spacing: int, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    """Walk the suffix array in slices, in runs of neighbours with equal cores.
-
-    A run inside a slice is complete, and its unique windows are final. A slice's first and last
-    runs may go on elsewhere, to any size, so their windows are counted by digest for Spark to sum.
+    return winnow_texts(passages, gram, spacing), spacing + gram
+
+
+def _depth(passages: list[bytes], length: int, spacing: int) -> int:
+    """The most symbols that it takes to spell one of the passages' cores."""
+    anchors, width = _anchors(passages, length, spacing)
+    places = anchors.owners << 32 | anchors.positions
+    lasts = np.searchsorted(places, places + max(length - spacing + 1 - width, 0))
+    return int((lasts - np.arange(len(places))).max()) + 1
+
+
+def _symbols(sequences: pa.Array, data: pa.Array, length: int, spacing: int) -> Iterator[tuple]:
+    """Each anchor's sequence, index and symbol."""
+    passages = _listed(data)
+    (owners, starts, _, _), width = _anchors(passages, length, spacing)
+    indexes = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    columns = sequences.to_numpy()[owners], indexes
+    return _with_bytes(columns, passages, np.stack([owners, starts, starts + width]))
+
+
+def _suffixes(
+    sequences: pa.Array, data: pa.Array, ranks: pa.Array, length: int, spacing: int
+) -> Iterator[tuple]:
+    """Each anchor that has windows: its rank and sequence, their start, its lead, their bytes."""
+    passages = _listed(data)
+    anchors, _ = _anchors(passages, length, spacing)
+    owners, starts, ends = anchors.owners, anchors.firsts, _ends(passages, anchors, length)
+    leads, whole = anchors.positions - starts, ends - starts >= length
+    columns = np.stack([ranks.flatten().to_numpy(), sequences.to_numpy()[owners], starts, leads])
+    return _with_bytes(columns[:, whole], passages, np.stack([owners, starts, ends])[:, whole])
+
+
+def _with_bytes(
+    columns: Iterable[np.ndarray], passages: list[bytes], stretches: np.ndarray
+) -> Iterator[tuple]:
+    """Batches of the columns and of each row's stretch: a passage's number, a start and an end."""
+    for at in range(0, stretches.shape[1], _SUFFIXES_AT_ONCE):
+        rows = slice(at, at + _SUFFIXES_AT_ONCE)
+        pieces = [passages[n][start:end] for n, start, end in zip(*stretches[:, rows].tolist())]
+        yield *(column[rows] for column in columns), pieces
+
+
+def _compare_neighbours(*columns: pa.Array, length: int, spacing: int) -> Iterator[Iterable]:
+    """Walk a slice of the suffix array, in runs of neighbours with equal cores.
+
+    A run inside the slice is complete, and its unique windows are final; it has none if each of its
+    suffixes has a copy. The first and last runs may go on elsewhere, to any size, so their windows
+    are counted by digest for Spark to sum.
     """
+    sequences, starts, leads, data = map(_listed, columns)
     core = length - spacing + 1
-    for part in slices(batches):
-        suffixes = map(_Suffix, *(part[field].to_pylist() for field in _Suffix._fields))
-        runs = [list(run) for _, run in groupby(suffixes, lambda it: it.data[it.lead :][:core])]
-        verdicts = []
-        for number, run in enumerate(runs):
-            judge = _unique_in if 0 < number < len(runs) - 1 else _counted
-            verdicts += judge(run, length)
-        if verdicts:
-            yield pa.record_batch(list(zip(*verdicts)), schema=schema)
+    cores = [suffix[lead : lead + core] for suffix, lead in zip(data, leads)]
+    cuts = [0, *(at for at in range(1, len(cores)) if cores[at] != cores[at - 1]), len(cores)]
+    alone = {suffix for suffix, copies in Counter(data).items() if copies == 1}
+    verdicts = []
+    for first, end in pairwise(cuts):
+        complete = 0 < first and end < len(data)
+        if not (complete and alone.isdisjoint(data[first:end])):
+            run = list(map(_Suffix, sequences[first:end], starts[first:end], data[first:end]))
+            verdicts += (_unique_in if complete else _counted)(run, length)
+    yield zip(*verdicts)
 
 
 def _tally(run: list[_Suffix], length: int) -> tuple[Counter, list[tuple[_Suffix, list[bytes]]]]:
@@ -260,9 +295,9 @@ def _tally(run: list[_Suffix], length: int) -> tuple[Counter, list[tuple[_Suffix
 
 def _unique_in(run: list[_Suffix], length: int) -> Iterator[tuple]:
     if len(run) == 1:
-        sequence, start, _, data = run[0]
+        sequence, start, data = run[0]
         yield sequence, start, start + len(data) - length + 1, None, 1
-    elif 1 in Counter(suffix.data for suffix in run).values():
+    else:
         tally, distinct = _tally(run, length)
         for suffix, windows in distinct:
             starts = [at for at, window in enumerate(windows, suffix.start) if tally[window] == 1]
@@ -294,6 +329,11 @@ def _without(data: bytes, removals: list[dict] | None) -> tuple[list[Span], byte
     return spans, b"".join(data[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
 
 
+def _listed(values: pa.Array) -> list:
+    """`to_pylist` for flat values without nulls, several times as fast."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _pairs(spans: list[dict] | None) -> list[Span]:
     return [(span["start"], span["end"]) for span in spans or ()]
 

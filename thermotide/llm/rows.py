@@ -105,6 +105,26 @@ def map_slices(
     return rows.select(*sent).mapInArrow(run, schema)
 
 
+def flat_map_slices(
+    rows: DataFrame, outputs: str, function: Callable[..., Iterable[Iterable]]
+) -> DataFrame:
+    """Any number of rows of `outputs` (in DDL) for each slice.
+
+    `function` takes an Arrow array per column, and yields batches of an array or list per output.
+    """
+    limit_batches(rows.sparkSession)
+    schema = StructType.fromDDL(outputs)
+    names, types = schema.names, to_arrow_schema(schema).types
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            for columns in function(*part.columns):
+                yield pa.record_batch(list(map(pa.array, columns, types)), names=names)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def row_by_row(function: Callable[..., Sequence]) -> Callable[..., Iterable]:
     """Turn a function from one row's inputs to its outputs into one for `map_slices`."""
     return lambda *arrays: zip(*map(function, *(array.to_pylist() for array in arrays)))

@@ -56,7 +56,8 @@ def test_tiles_equal_those_of_the_plain_algorithm(least):
         assert tiles == plain_tiles(pattern, text, least)
 
 
-def test_seeds_lose_no_pair(spark, either_join):
+@pytest.mark.parametrize("min_words", [1, 8])
+def test_seeds_lose_no_pair(spark, either_join, min_words):
     pick = random.Random(5)
 
     def babble(words: int) -> str:
@@ -66,14 +67,15 @@ def test_seeds_lose_no_pair(spark, either_join):
     rows = [(number, babble(pick.randint(0, 60))) for number in range(60)]
     expected = []
     for number, text in rows:
-        shares = [
-            (sum(tile[2] for tile in plain_tiles(words, text.split(), 4)) / len(words), -item)
-            for item, words in ((item, wording.split()) for item, wording in items)
-        ]
-        held = [share for share in shares if share[0] >= 0.5]
+        held = []
+        for item, words in ((item, wording.split()) for item, wording in items):
+            covered = sum(tile[2] for tile in plain_tiles(words, text.split(), 4))
+            if covered >= max(len(words) / 2, min_words):
+                held.append((covered / len(words), -item))
         best = (-max(held)[1], max(held)[0]) if held else (None, None)
         expected.append((number, bool(held), len(held), *best))
-    found = find_contamination(documents(spark, rows), documents(spark, items, "item_id"))
+    docs, benchmark = documents(spark, rows), documents(spark, items, "item_id")
+    found = find_contamination(docs, benchmark, min_words=min_words)
     assert in_order(found.drop("tiles").collect()) == in_order(expected)
     assert 10 < sum(row[1] for row in expected) < 50
 
@@ -98,6 +100,12 @@ def test_reordered_items_go_and_clean_rows_stay(spark):
     assert spelt == [third.upper(), first.replace(" ", ", "), second]
 
 
+def test_an_everyday_phrase_from_a_short_question_is_no_leak(spark):
+    benchmark = documents(spark, [(1, "What is the capital of Velor?")], "item_id")
+    rows = [(1, "So what is the capital of a bank for?"), (2, "Q: what is the capital of Velor")]
+    assert in_order(drop_contaminated(documents(spark, rows), benchmark).collect()) == rows[:1]
+
+
 def test_a_document_that_is_the_whole_benchmark(spark):
     items = [(number, prose(number, 25)) for number in range(5000)]
     dump = documents(spark, [(1, "\n".join(text for _, text in items))])

@@ -24,6 +24,7 @@ from thermotide.scratch import materialize
 
 MIN_TILE_WORDS = 4
 MIN_COVERAGE = 0.5
+MIN_WORDS = 8
 
 _ITEMS_PER_BATCH = 4096
 _SIEVE_BITS_PER_SEED = 512
@@ -35,6 +36,7 @@ def find_contamination(
     benchmark: DataFrame,
     min_tile_words: int = MIN_TILE_WORDS,
     min_coverage: float = MIN_COVERAGE,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """For each row its `doc_id`, whether it is `contaminated`, and by how many items (`n_items`).
 
@@ -44,10 +46,13 @@ def find_contamination(
     on ties), its `coverage` and the `tiles` as spans of the document's code points; all three are
     null for a clean document.
 
+    Half of a short question is an everyday phrase, so the tiles must also hold `min_words` words,
+    or all of an item that has fewer.
+
     Items with the same words count once, under their smallest id. Null and empty texts, and any
     others shorter than a tile, match nothing.
     """
-    leaks = _leaks(docs, benchmark, min_tile_words, min_coverage)
+    leaks = _leaks(docs, benchmark, min_tile_words, min_coverage, min_words)
     best = F.min(F.struct(-F.col("coverage"), F.isnull("item_id"), "item_id", "coverage", "tiles"))
     found = leaks.groupBy("key").agg(F.count("*").alias("n_items"), best.alias("best"))
     return join_details(docs.select(document_key()), found, ["key"], None, "left").selectExpr(
@@ -65,14 +70,17 @@ def drop_contaminated(
     benchmark: DataFrame,
     min_tile_words: int = MIN_TILE_WORDS,
     min_coverage: float = MIN_COVERAGE,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """The rows that `find_contamination` finds clean, with all their columns."""
-    leaks = _leaks(docs, benchmark, min_tile_words, min_coverage).select("key").distinct()
+    leaks = _leaks(docs, benchmark, min_tile_words, min_coverage, min_words)
     rows = docs.select(document_key(), whole_row())
-    return join_details(rows, leaks, ["key"], None, "anti").select("row.*")
+    return join_details(rows, leaks.select("key").distinct(), ["key"], None, "anti").select("row.*")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, tile: int, min_coverage: float) -> DataFrame:
+def _leaks(
+    docs: DataFrame, benchmark: DataFrame, tile: int, min_coverage: float, min_words: int
+) -> DataFrame:
     """A row for each document `key` and each item that it holds."""
     if tile < 1 or not 0 < min_coverage <= 1:
         raise ValueError("a tile needs a word, and the coverage must be above 0 and at most 1")
@@ -88,14 +96,16 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, tile: int, min_coverage: float
     )
     texts = docs.select(document_key(), text_of("text").alias("text"))
     id_type = items.schema["item_id"].dataType.simpleString()
+    fields = f"item long, item_id {id_type}, covered int, coverage double, tiles {SPANS}"
     tiled = map_slices(
         join_details(texts, batches, ["key"], None),
         ["key"],
         ["items", "text"],
-        f"tiled array<struct<item long, item_id {id_type}, coverage double, tiles {SPANS}>>",
+        f"tiled array<struct<{fields}>>",
         lambda: row_by_row(partial(_tile, split=WordSplitter(), tile=tile)),
     ).select("key", F.inline("tiled"))
-    return tiled.where(F.col("coverage") >= min_coverage).dropDuplicates(["key", "item"])
+    enough = (F.col("covered") >= min_words) | (F.col("coverage") == 1)
+    return tiled.where(enough & (F.col("coverage") >= min_coverage)).dropDuplicates(["key", "item"])
 
 
 def _distinct_items(benchmark: DataFrame, tile: int) -> DataFrame:
@@ -208,6 +218,7 @@ def _tile(items: list[dict], text: str, split: WordSplitter, tile: int) -> tuple
         foreign = np.setdiff1d(np.arange(len(pattern) + 1, dtype=np.uint64), pattern)[0]
         tiles = greedy_tiles(pattern, np.where(places < 0, foreign, words.hashes[places]), tile)
         spans = [(words.starts[places[at]], words.ends[places[at + n - 1]]) for _, at, n in tiles]
-        coverage = sum(it.length for it in tiles) / len(pattern)
-        results.append((item["item"], item["item_id"], coverage, sorted(spans)))
+        covered = sum(it.length for it in tiles)
+        coverage = covered / len(pattern)
+        results.append((item["item"], item["item_id"], covered, coverage, sorted(spans)))
     return (results,)

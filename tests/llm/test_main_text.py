@@ -74,6 +74,38 @@ def test_an_unlabelled_template_goes_on_its_own_host_only(spark, either_join):
     assert found == in_order([*expected, expected[0], (None, expected[1][1])])
 
 
+def test_every_section_of_a_hot_host_loses_its_unlabelled_template(spark, either_join):
+    rows, expected = [], []
+    for number in range(400):
+        notice, advert = prose(number % 40, 30), prose(100 + number % 47, 200)
+        title, lines = [f"Story {number}"] * (number % 3 > 0), paragraphs(number + 1, 2)
+        heading = "".join(f"<h1>{it}</h1>" for it in title)
+        page = f"<div>{heading}{marked_up([notice, *lines])}<div>{advert}</div></div>"
+        rows.append((number, f"http://hot.example/{number}", page))
+        expected.append((number, "\n".join(title + lines)))
+    assert extracted(spark, rows) == in_order(expected)
+
+
+def test_a_hot_host_keeps_its_near_copies_quotations_and_marked_articles(spark):
+    rows, expected = [], []
+    for number in range(300):
+        lines = paragraphs(number, 2) + ["A rare quotation."] * (number % 100 == 99)
+        page = marked_up(lines)
+        if number < 10:
+            lines = [*paragraphs(500, 5), f"Edition {number}"]
+            page = marked_up(lines)
+        elif number < 20:
+            lines = ["Reprint", *paragraphs(501, 5), f"Edition {number}"]
+            page = f"<h1>Reprint</h1><div>{marked_up(lines[1:-1])}</div><p>{lines[-1]}</p>"
+        elif number < 30:
+            page = f"<article>{marked_up(lines)}<h2>Comments</h2><div>A chapter.</div></article>"
+            lines = [*lines, "Comments", "A chapter."]
+        notice = f"<div>You are in section {number // 30}</div>"
+        rows.append((number, f"http://hot.example/{number}", page + notice))
+        expected.append((number, "\n".join(lines)))
+    assert extracted(spark, rows) == in_order(expected)
+
+
 def test_comments_go_under_a_heading_that_the_host_repeats(spark):
     def page(number: int) -> str:
         comments = marked_up(paragraphs(number + 10, 9))

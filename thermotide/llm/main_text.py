@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Container
+from functools import partial
 from itertools import accumulate
 
 import xxhash
@@ -15,9 +16,11 @@ from thermotide.scratch import materialize
 
 MIN_PAGES = 3
 MIN_SHARE = 0.2
+ENOUGH_PAGES = 8
 
 _FIXTURE_PAGES = 8
 _FIXTURE_SHARE = 0.8
+_COPIED_SHARE = 0.8
 _WHOLE_PAGE = -1
 
 # How pages label what is not their article: by element, and by words in a class, id or role.
@@ -28,6 +31,7 @@ _CHROME_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies share sidebar social sponsor
     sponsored subscribe toolbar widget""".split()
 )
+_BOXES = ("div", "section")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Headings above readers' comments, in English, French, German and Spanish.
 _COMMENTS = "(?:comments?|commentaires?|kommentare?|comentarios?)"
@@ -43,7 +47,10 @@ _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:
 
 
 def extract_main_text(
-    pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
+    pages: DataFrame,
+    min_pages: int = MIN_PAGES,
+    min_share: float = MIN_SHARE,
+    enough_pages: int = ENOUGH_PAGES,
 ) -> DataFrame:
     """For each row of `page_id`, `url` and `html`: the first two, its `text` and its `n_chars`.
 
@@ -57,95 +64,151 @@ def extract_main_text(
     Null or empty HTML gives empty text. A page whose URL is null or names no host has no template.
     Repeated rows each get the same result.
     """
-    pages = pages.select("page_id", "url", host_of("url"), text_of("html").alias("html"))
-    # A template is on a fixed share of the pages, so a host has only a few pages' worth of them.
-    templates = (
-        site_templates(pages, min_pages, min_share)
-        .groupBy("host")
-        .agg(F.collect_list(F.struct("subtree", "pages", "share")).alias("templates"))
+    key = F.struct("page_id", F.xxhash64("url", "html").alias("page_hash"))
+    pages = pages.select("page_id", "url", text_of("html").alias("html")).withColumn("key", key)
+    subtrees = _subtrees(pages, ["key"])
+    templates = _templates(subtrees, min_pages, min_share, enough_pages)
+    # A host may have any number of templates, so a page is told only of those that it holds.
+    held = (
+        join_details(subtrees, templates, ["host", "subtree"], hashed_chunk("key"))
+        .groupBy("key", "host_pages")
+        .agg(F.collect_set(F.struct("position", "pages")).alias("held"))
+        .selectExpr("key", "held.position AS positions", "held.pages AS counts", "host_pages")
     )
     texts = map_rows(
-        join_details(pages, templates, ["host"], hashed_chunk("page_id"), "left"),
+        join_details(pages, held, ["key"], None, "left"),
         ["page_id", "url"],
-        ["html", "templates"],
+        ["html", "positions", "counts", "host_pages"],
         "text string, n_template_blocks long",
-        _main_text,
+        partial(_main_text, min_share=min_share),
     )
     n_chars = F.length("text").cast("long").alias("n_chars")
     return texts.select("page_id", "url", "text", n_chars, "n_template_blocks")
 
 
 def site_templates(
-    pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
+    pages: DataFrame,
+    min_pages: int = MIN_PAGES,
+    min_share: float = MIN_SHARE,
+    enough_pages: int = ENOUGH_PAGES,
 ) -> DataFrame:
     """The hashes of the `subtree`s on at least `min_pages` and `min_share` of a `host`'s pages.
 
+    From `enough_pages` on the share plays no part, so each section of a large host has its own.
     Pages with the same article count once, so that copies of it do not make it a template.
     """
+    templates = _templates(_subtrees(pages, []), min_pages, min_share, enough_pages)
+    return templates.selectExpr("host", "subtree", "pages", "pages / host_pages AS share")
+
+
+def host_of(url: str) -> Column:
+    """A URL's `host` in lower case, or null."""
+    host = F.lower(F.regexp_extract(F.col(url).cast("string"), _HOST, 1))
+    return F.nullif(host, F.lit("")).alias("host")
+
+
+def _subtrees(pages: DataFrame, keep: list[str]) -> DataFrame:
+    """A row for each of a page's `_digests`, with its `position` among them."""
     hashed = map_rows(
-        pages.select(host_of("url"), "html").where("host IS NOT NULL"),
-        ["host"],
+        pages.select(*keep, host_of("url"), "html").where("host IS NOT NULL"),
+        [*keep, "host"],
         [text_of("html")],
         "article long, subtrees array<long>",
         _hashes,
     )
+    each = F.posexplode("subtrees").alias("position", "subtree")
+    return materialize(hashed, "subtrees").select(*keep, "host", "article", each)
+
+
+def _templates(
+    subtrees: DataFrame, min_pages: int, min_share: float, enough_pages: int
+) -> DataFrame:
     counts = (
-        hashed.select("host", "article", F.explode("subtrees").alias("subtree"))
-        .groupBy("host", "subtree")
+        subtrees.groupBy("host", "subtree")
         .agg(F.count_distinct("article").alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
     counts = materialize(counts, "subtree-counts")
     whole = F.col("subtree") == _WHOLE_PAGE
     sizes = counts.where(whole).selectExpr("host", "pages AS host_pages")
-    return (
-        join_details(counts.where(~whole), sizes, ["host"], hashed_chunk("subtree"))
-        .selectExpr("host", "subtree", "pages", "pages / host_pages AS share")
-        .where(F.col("share") >= min_share)
-    )
+    recurs = (F.col("pages") >= enough_pages) | (F.expr("pages / host_pages") >= min_share)
+    sized = join_details(counts.where(~whole), sizes, ["host"], hashed_chunk("subtree"))
+    return sized.where(recurs)
 
 
-def host_of(url: str) -> Column:
-    """A URL's `host` in lower case, or null."""
-    host = F.lower(F.regexp_extract(F.col(url).cast("string"), _HOST, 1))
-    return F.nullif(host, F.lit("")).alias("host")
+def _digests(outline: Outline) -> list[int]:
+    return [_WHOLE_PAGE, *dict.fromkeys(element.digest for element in outline.elements)]
 
 
 def _hashes(page: str) -> tuple[int, list[int]]:
     outline = Outline(page)
     text = "\n".join(outline.blocks[block].text for block in _labelled_content(outline)[0])
-    article = xxhash.xxh3_64_intdigest(text.encode()) >> 1
-    return article, [_WHOLE_PAGE, *{element.digest for element in outline.elements}]
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1, _digests(outline)
 
 
-def _main_text(page: str, templates: list[dict] | None) -> tuple[str, int]:
+def _main_text(
+    page: str,
+    positions: list[int] | None,
+    counts: list[int] | None,
+    host_pages: int | None,
+    min_share: float,
+) -> tuple[str, int]:
     outline = Outline(page)
     content, marked = _labelled_content(outline)
-    counts = {template["subtree"]: template for template in templates or ()}
-    recurring = [element for element in outline.elements if element.digest in counts]
+    digests = _digests(outline)
+    pages = {digests[position]: count for position, count in zip(positions or (), counts or ())}
+    host_wide = {digest for digest, count in pages.items() if count / host_pages >= min_share}
+    recurring = [element for element in outline.elements if element.digest in pages]
     template = _blocks_inside(outline, recurring)
     if marked:
-        fixtures = [it for it in recurring if _is_fixture(it.tag, counts[it.digest])]
+        fixtures = [it for it in recurring if _is_fixture(it.tag, pages[it.digest], host_pages)]
         fixtures = _blocks_inside(outline, fixtures)
         # If that is most of the article, the host has near copies of it rather than a template.
         if 2 * _size(outline, fixtures.intersection(content)) > _size(outline, content):
             fixtures = set()
         template = template.difference(content) | fixtures
+    elif len(host_wide) < len(pages):
+        frame = _blocks_inside(outline, [it for it in recurring if it.digest in host_wide])
+        template -= _copied_article(outline, set(content) - frame, pages)
     content = [block for block in content if block not in template]
-    content = _without_comments(outline, content, counts)
+    deleted = {it.digest for it in recurring if it.start in template}
+    content = _without_comments(outline, content, host_wide | deleted)
     if not marked:
         content = _around_title(outline, content)
     return "\n".join(outline.blocks[block].text for block in content), len(template)
 
 
-def _is_fixture(tag: str, count: dict) -> bool:
+def _is_fixture(tag: str, pages: int, host_pages: int) -> bool:
     """Whether a subtree recurs often enough to be a template even inside an article.
 
     Articles share passages and get copied, so it must be on nearly all of the host's pages, and if
     it is running text rather than a box, on more of them than chance would explain.
     """
-    is_box = tag in ("div", "section")
-    return count["share"] >= _FIXTURE_SHARE and (is_box or count["pages"] >= _FIXTURE_PAGES)
+    return pages / host_pages >= _FIXTURE_SHARE and (tag in _BOXES or pages >= _FIXTURE_PAGES)
+
+
+def _copied_article(outline: Outline, content: set[int], pages: dict[int, int]) -> set[int]:
+    """The blocks of an unmarked page that recur only because the host has near copies of it.
+
+    A near copy shares its title and most of its text, or else nearly all of its text outside
+    recurring boxes. What is on over twice as many pages as the bulk of that text is still template.
+    """
+    recurring = [it for it in outline.elements if it.digest in pages]
+    headings = [it for it in outline.elements if it.tag in _HEADINGS and it.start in content]
+    same_title = bool(headings) and min(headings, key=lambda it: it.tag).digest in pages
+    if not same_title:
+        content = content - _blocks_inside(outline, [it for it in recurring if it.tag in _BOXES])
+
+    def on_more_than(count: int) -> set[int]:
+        commoner = [it for it in recurring if pages[it.digest] > count]
+        return content & _blocks_inside(outline, commoner)
+
+    shared, size = on_more_than(0), _size(outline, content)
+    if _size(outline, shared) <= (0.5 if same_title else _COPIED_SHARE) * size:
+        return set()
+    counts = sorted(set(pages.values()))
+    copies = next(it for it in counts if 2 * _size(outline, on_more_than(it)) <= size)
+    return shared - on_more_than(2 * copies)
 
 
 def _without_comments(outline: Outline, content: list[int], templates: Container[int]) -> list[int]:

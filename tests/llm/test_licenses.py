@@ -19,6 +19,45 @@ NOTICES = {
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
 }
 
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event
+will the authors be held liable for any damages arising from the use of this software. Permission is
+granted to anyone to use this software for any purpose, including commercial applications, and to
+alter it and redistribute it freely, subject to the following restrictions: 1. The origin of this
+software must not be misrepresented; you must not claim that you wrote the original software. If you
+use this software in a product, an acknowledgment in the product documentation would be appreciated
+but is not required. 2. Altered source versions must be plainly marked as such, and must not be
+misrepresented as being the original software. 3. This notice may not be removed or altered from any
+source distribution."""
+
+BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a
+copy of the software and accompanying documentation covered by this license (the "Software") to use,
+reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works
+of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject
+to the following: The copyright notices in the Software and this entire statement, including the
+above license grant, this restriction and the following disclaimer, must be included in all copies
+of the Software, in whole or in part, and all derivative works of the Software, unless such copies
+or derivative works are solely in the form of machine-executable object code generated by a source
+language processor. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+PURPOSE, TITLE AND NON-INFRINGEMENT. IN NO EVENT SHALL THE COPYRIGHT HOLDERS OR ANYONE DISTRIBUTING
+THE SOFTWARE BE LIABLE FOR ANY DAMAGES OR OTHER LIABILITY, WHETHER IN CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+
+UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is
+free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
+code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the
+benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to
+this software under copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND,
+EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM,
+DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more
+information, please refer to <https://unlicense.org/>"""
+
 
 @pytest.fixture(scope="module")
 def index() -> TemplateIndex:
@@ -52,6 +91,22 @@ def test_every_template_is_told_from_all_others(index):
         assert [(it.license, it.coverage) for it in matches] == [(template.license, 1.0)]
 
 
+@pytest.mark.parametrize(
+    "license, body",
+    [("Zlib", ZLIB), ("BSL-1.0", BOOST), ("Unlicense", UNLICENSE)],
+    ids=["zlib", "boost", "unlicense"],
+)
+def test_a_short_license_is_found_whole_without_a_notice(index, license, body):
+    text = f"{prose(1, 30)}\n{body}\n{prose(2, 30)}"
+    (match,) = index.matches(text)
+    assert (match.license, match.coverage) == (license, 1.0)
+    assert text[match.start : match.end] == body.rstrip("./>")
+
+
+def test_the_first_sentence_of_the_unlicense_is_a_notice(index):
+    assert [it.license for it in index.matches(UNLICENSE.partition(".")[0])] == ["Unlicense"]
+
+
 def test_a_reworded_license_in_comments_is_found_with_its_span(index):
     words = standard_templates()[0].text.split()
     words[20:24], words[60:60], words[100] = [], prose(3, 12).split(), "changed"

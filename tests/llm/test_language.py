@@ -81,6 +81,29 @@ def test_probabilities_add_up_to_one_pruned_or_not(spark, max_grams):
         assert np.exp2(-ppm.code_lengths(tree, grams)).sum() == pytest.approx(1)
 
 
+def test_pruning_gives_the_dropped_counts_to_the_escape(spark):
+    training = labelled(spark, [("aa", "a" * 20 + "b" * 10 + "ccd")])
+    models = train_languages(training, order=0, max_grams=2)
+    # Of 34 bytes and 5 distinct ones, "ccd" and the closing space are left to the escape.
+    bits = -math.log2(20 / 39 * 10 / 39 * (4 + 5) / 39 / 254)
+    found = identify_languages(documents(spark, [(1, "ab")]), models).first()
+    assert found.bits_per_byte == pytest.approx(bits / 3)
+
+
+def test_a_gram_that_survives_pruning_costs_what_it_did(spark):
+    def tree(max_grams: int) -> list[ppm.Level]:
+        counts = train_languages(labelled(spark, TRAINING[:2]), max_grams=max_grams).counts
+        return ppm.context_tree(*(it.to_numpy() for it in counts.drop_columns("lang").columns))
+
+    whole, pruned = tree(10**6), tree(600)
+    kept = pruned[4].grams
+    assert 0 < len(kept) < len(whole[4].grams)
+    assert ppm.code_lengths(pruned, kept) == pytest.approx(ppm.code_lengths(whole, kept))
+    for context in whole[4].contexts:
+        grams = (context << 8) + np.arange(256)
+        assert np.exp2(-ppm.code_lengths(pruned, grams)).sum() == pytest.approx(1)
+
+
 def test_ties_go_to_the_first_language_by_name(spark):
     twins = train_languages(labelled(spark, [("zz", "same text"), ("yy", "same text")]))
     assert identify_languages(documents(spark, [(1, "text")]), twins).first()[1:3] == ("yy", 0.5)

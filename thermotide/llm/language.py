@@ -7,7 +7,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotide.llm import ppm
@@ -34,7 +34,10 @@ _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """Frozen statistics: a table of `lang`, `order`, `gram` and `count`, fit to keep as Parquet."""
+    """Frozen statistics: a table of `lang`, `order`, `gram` and `count`, fit to keep as Parquet.
+
+    If grams were left out, it also has the weight `pruned` from each remaining gram's context.
+    """
 
     counts: pa.Table
 
@@ -50,7 +53,8 @@ def train_languages(
 
     Texts are put in lower case, with a space for each run of ASCII characters other than letters.
     Repeated rows count each time. The models must fit into every task, so if there are more than
-    `max_grams` grams, those rarest within their language are pruned and escapes stand in for them.
+    `max_grams` grams, those rarest within their language are pruned and escapes stand in for them:
+    every context keeps its counted total and number of distinct bytes.
     """
     if not 0 <= order <= ppm.MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {ppm.MAX_ORDER}")
@@ -137,18 +141,23 @@ def _pruned(counts: DataFrame, max_grams: int) -> DataFrame:
     # Sixteen grades per doubling of a 64-bit count are about a thousand rows at most.
     grades, grams = np.array(sorted(graded.groupBy("rarity").count().collect())).T
     too_rare = int(grades[grams.cumsum() > max_grams][0])
-    return graded.where(F.col("rarity") < too_rare).select(*counts.columns)
+    kept = F.col("rarity") < too_rare
+    # A context has at most 256 grams, however common it is.
+    context = Window.partitionBy("lang", "order", F.shiftright("gram", 8))
+    pruned = F.sum(F.when(kept, 0).otherwise(F.col("count") + 1)).over(context)
+    return graded.withColumn("pruned", pruned).where(kept).select(*counts.columns, "pruned")
 
 
 def _identified(docs: DataFrame, keep: Columns, models: LanguageModels) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(models.counts)
     languages = models.languages
+    names = [it for it in ("order", "gram", "count", "pruned") if it in models.counts.column_names]
 
     def start() -> Callable:
         trees = {}
         for lang in languages:
             own = shared.value.filter(pc.equal(shared.value["lang"], lang))
-            columns = own.select(["order", "gram", "count"]).columns
+            columns = own.select(names).columns
             trees[lang] = ppm.context_tree(*(column.to_numpy() for column in columns))
         return partial(_identify, trees)
 

@@ -21,9 +21,9 @@ class Level(NamedTuple):
     counts: np.ndarray
     contexts: np.ndarray
     totals: np.ndarray
-    # The number of distinct bytes seen after each context, which is also its escape count.
+    # The number of distinct bytes seen after each context, plus the counts of the pruned ones.
     escapes: np.ndarray
-    # What those bytes count in the parent, where an escape has ruled them out.
+    # What the kept bytes count in the parent, where an escape has ruled them out.
     excluded: np.ndarray
 
 
@@ -43,8 +43,14 @@ def gram_blocks(texts: Sequence[bytes], order: int) -> Iterator[np.ndarray]:
         yield grams[wanted]
 
 
-def context_tree(orders: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """The levels from the root down, for counted grams whose suffixes are all among them."""
+def context_tree(
+    orders: np.ndarray, grams: np.ndarray, counts: np.ndarray, pruned: np.ndarray | None = None
+) -> list[Level]:
+    """The levels from the root down, for counted grams whose suffixes are all among them.
+
+    `pruned` has, for each gram, what its context lost: the counts of the grams left out, and one
+    more for each. That goes to the escape, so the context weighs as much as when it was counted.
+    """
     tree: list[Level] = []
     for order in np.unique(orders).tolist():
         own = np.flatnonzero(orders == order)
@@ -52,6 +58,8 @@ def context_tree(orders: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> l
         contexts, starts, escapes = np.unique(
             grams[own] >> 8, return_index=True, return_counts=True
         )
+        if pruned is not None:
+            escapes = escapes + pruned[own[starts]]
         if tree:
             above = tree[-1].counts[np.searchsorted(tree[-1].grams, _last(grams[own], order))]
         else:

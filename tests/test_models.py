@@ -273,6 +273,26 @@ def test_an_outage_is_charged_to_its_own_days(spark):
     )
 
 
+def test_a_long_outage_is_scored_but_a_wrong_clock_is_none(spark):
+    def days(device: str, start: str, steps: range) -> list:
+        return [reading(device, 60 + step % 2, at(start, 900 * step)) for step in steps]
+
+    rows, expected = [], []
+    for length in (31, 32, 400):
+        device, back = f"silent_{length}", (10 + length) * 96
+        rows += days(device, "2018-05-27", range(9 * 96 + 24))
+        rows += days(device, "2018-05-27", range(back + 48, back + 2 * 96))
+        rows += days(device, "1970-01-01", range(2 * 96)) + days(device, "2035-11-01", range(3))
+        silent = [(n + 1, 1) for n in range(length)] if length == 31 else [(1, length)]
+        expected += [(device, DAY + timedelta(n), 0, count, "gaps") for n, count in silent]
+        expected.append((device, DAY, 24, 0, "gaps"))
+        expected.append((device, DAY + timedelta(length + 1), 48, 0, "gaps"))
+    scored = unusual_days.score_unusual_days(frame(spark, rows, READING))
+    odd = scored.where("score > 1 OR readings = 0")
+    assert_rows(odd.select("device_id", "day", "readings", "silent_days", "reason"), expected)
+    assert_rows(scored.where("fleet_rank = 1").select("silent_days"), [(400,)])
+
+
 def test_clustering_goes_on_until_centres_are_means(spark, medium_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(clusters, "_ITERATIONS_BEFORE_CHECK", 1)
     readings = load_readings(spark, medium_dir)

@@ -22,6 +22,11 @@ ASPECTS = {
 # Turns a median absolute deviation into a normal distribution's standard deviation.
 _MAD_TO_SIGMA = 1.4826
 
+# Signs of a wrong clock: the year from which an unset one counts, and the share of a usual day's
+# readings that a few stray ones stay within.
+_UNSET_YEAR = 1970
+_STRAY_SHARE = 0.1
+
 
 def score_unusual_days(readings: DataFrame, longest_outage: int = 31) -> DataFrame:
     """One row per device and UTC day, with a `score`, its main `reason` and two ranks.
@@ -34,8 +39,12 @@ def score_unusual_days(readings: DataFrame, longest_outage: int = 31) -> DataFra
     to go by, so `days_observed` is given too.
 
     A pause is split at midnight and each day is charged its own share, so a wholly silent day gets
-    a row as well. More than `longest_outage` silent days in a row are taken for a wrong clock or a
-    retirement rather than an outage, like the time before the first reading and after the last.
+    a row as well. An outage of more than `longest_outage` days gets one row, on its first day and
+    scored by its whole length; `silent_days` says how many days a row stands for.
+
+    Such a long silence is an outage if the device reports regularly both before and after it.
+    Readings that lie as far from all others are put down to a wrong clock if they begin by 1970,
+    or are a single one, or at most a tenth of a usual day's. Their own days are still scored.
     """
     device = Window.partitionBy("device_id")
     usual = F.median("mean").over(Window.partitionBy("device_id", F.pmod("hour", 24)))
@@ -79,24 +88,44 @@ def score_unusual_days(readings: DataFrame, longest_outage: int = 31) -> DataFra
 
 def _with_outages(days: DataFrame, longest_outage: int) -> DataFrame:
     """Add the silent days, and make `gaps` the log of a day's longest share of any pause."""
-    by_day = Window.partitionBy("device_id").orderBy("day")
-    before = F.date_diff("day", F.lag("day").over(by_day)) - 1
-    after = F.date_diff(F.lead("day").over(by_day), "day") - 1
+    day, before, after = F.col("day"), F.col("before"), F.col("after")
+    resumed = (day > F.col("since")) & (day <= F.col("until"))
+    resumes = (day >= F.col("since")) & (day < F.col("until"))
     longest = F.greatest(
         "gaps",
-        F.when(before <= longest_outage, F.col("first")),
-        F.when(after <= longest_outage, DAY - F.col("last")),
+        F.when((before <= longest_outage) | resumed, F.col("first")),
+        F.when((after <= longest_outage) | resumes, DAY - F.col("last")),
     )
-    silent_days = F.when(after <= longest_outage, after).otherwise(0)
+    silent_rows = F.when(after <= longest_outage, after).when(resumes, 1).otherwise(0)
     heard = F.col("step") == 0
+    silent_days = F.when(heard, 0).when(after <= longest_outage, 1).otherwise(after).cast("long")
     measures = {name: F.when(heard, F.col(name)) for name in ASPECTS}
-    measures["gaps"] = F.log(measures["gaps"].otherwise(DAY))
+    measures["gaps"] = F.log(measures["gaps"].otherwise(DAY * silent_days))
     measures["readings"] = F.when(heard, F.col("readings")).otherwise(0)
     return (
-        days.withColumns({"gaps": longest, "silent_days": silent_days})
-        .withColumn("step", F.explode(F.sequence(F.lit(0), "silent_days")))
-        .withColumns({**measures, "day": F.date_add("day", "step")})
-        .drop("first", "last", "silent_days", "step")
+        _with_silences(days, longest_outage)
+        .withColumn("gaps", longest)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), silent_rows)))
+        .withColumns({**measures, "day": F.date_add("day", "step"), "silent_days": silent_days})
+        .drop("first", "last", "before", "after", "since", "until", "step")
+    )
+
+
+def _with_silences(days: DataFrame, longest_outage: int) -> DataFrame:
+    """Add the silent days `before` and `after`, and the regular reports' `since` and `until`."""
+    device = Window.partitionBy("device_id")
+    by_day, spell = device.orderBy("day"), Window.partitionBy("device_id", "spell")
+    strays = F.greatest(_STRAY_SHARE * F.median("readings").over(device), F.lit(1))
+    is_set = F.year(F.min("day").over(spell)) > _UNSET_YEAR
+    regular = F.when(is_set & (F.sum("readings").over(spell) > strays), F.col("day"))
+    span = {"since": F.min("regular").over(device), "until": F.max("regular").over(device)}
+    return (
+        days.withColumn("before", F.date_diff("day", F.lag("day").over(by_day)) - 1)
+        .withColumn("after", F.date_diff(F.lead("day").over(by_day), "day") - 1)
+        .withColumn("spell", F.count_if(F.col("before") > longest_outage).over(by_day))
+        .withColumn("regular", regular)
+        .withColumns(span)
+        .drop("spell", "regular")
     )
 
 

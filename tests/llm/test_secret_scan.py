@@ -26,7 +26,7 @@ def by_pattern(text: str) -> list[tuple[int, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     rules = [(assign, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]
     return sorted(
-        (match.start(group), kind, match.end(group))
+        (match.start(), kind, match.end())
         for kind, (pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -104,3 +104,13 @@ def test_the_query_lists_and_digests_the_spans(spark, tmp_path, supplied):
         digest = hashlib.sha256(listed.encode()).hexdigest()
         expected.append((number, *counts, digest, listed + extra[0], extra[1]))
     assert in_order(queries.secret_spans(spark, str(tmp_path)).collect()) == in_order(expected)
+
+
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    rows = [(1, f'é🙂 Token = "{"0f" * 12}"'), (2, f"AKIA{'Q' * 16}SECRET=abcdef")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = ["assign:3:36,hex:12:36", "access:0:26,assign:20:33"]
+    assert [row.base_sha256 for row in found] == [
+        hashlib.sha256(spans.encode()).hexdigest() for spans in expected
+    ]

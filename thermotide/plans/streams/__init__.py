@@ -13,6 +13,7 @@ from thermotide.jobs.upserts import merge_writes
 from thermotide.plans.defaults import MAIN_TOPIC, PRODUCTION_TOPICS, REPORT_DAY
 from thermotide.schemas import MESSAGE, READING
 from thermotide.scratch import scratch_folder
+from thermotide.session import working_session
 from thermotide.sources.brokers import (
     EARLIEST,
     LATEST,
@@ -67,7 +68,7 @@ def _new_ingest(spark: SparkSession, source: FileBroker, topics: Topics) -> Inge
     folder = scratch_folder(spark, "ingest")
     table = file_store(spark, f"{folder}/readings")
     quarantine = quarantine_table(spark, f"{folder}/quarantine")
-    return Ingest(spark, source, topics, table, quarantine, f"{folder}/progress")
+    return Ingest(working_session(spark), source, topics, table, quarantine, f"{folder}/progress")
 
 
 def _replayed(job: StreamJob, data_dir: str, topics: Topics = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructType
 
 from thermotide.functions.time import utc_day
 from thermotide.schemas import struct_of
+from thermotide.session import in_session, working_session
 from thermotide.sources.files import Files, no_rows, write_once
 
 DAY_COLUMN = "utc_day"
@@ -65,10 +66,11 @@ class FolderTable:
         if not present:
             return no_rows(self.spark, schema)
         layered = struct_of(schema, **{LAYER_COLUMN: StringType()})
-        rows = self.spark.read.load(
+        rows = working_session(self.spark).read.load(
             present, self.format, layered, basePath=self.path, **self.options
         )
-        return (rows.where(F.col(LAYER_COLUMN) == layer) if layer else rows).select(*schema.names)
+        rows = rows.where(F.col(LAYER_COLUMN) == layer) if layer else rows
+        return in_session(rows.select(*schema.names), self.spark)
 
     def read(self, names: Iterable[Name] | None = None) -> DataFrame:
         """All rows, or those of some folders."""
@@ -114,6 +116,7 @@ class FolderTable:
     def _write(self, rows: DataFrame, path: str, layer: str | None) -> None:
         folders = {self.column: self.folder_of, **({LAYER_COLUMN: F.lit(layer)} if layer else {})}
         placed = rows.select(*self.schema.names).withColumns(folders)
+        placed = in_session(placed, working_session(rows.sparkSession))
         # Rebalancing gathers a thin folder into one file, but only adaptive execution splits a
         # heavy one over many tasks, and stateful streams run without it.
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":

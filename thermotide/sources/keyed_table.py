@@ -84,7 +84,8 @@ class KeyedFolderTable:
         contenders = recent = table.scan(changed, RECENT)
         rows = rows.where(~F.col(table.column).isin(changed))
         if contested := [name for name in changed if files.exists(table.folder(name, BASE))]:
-            base, keys = table.scan(contested, BASE), recent.select(*key).distinct()
+            base = table.scan(contested, BASE)
+            keys = recent.where(F.col(table.column).isin(contested)).select(*key).distinct()
             rows = rows.unionByName(base.join(keys, key, "anti"))
             contenders = recent.unionByName(base.join(keys, key, "semi"))
         return rows.unionByName(latest_per_key(contenders, key, self.version))

@@ -12,7 +12,16 @@ from pyspark.sql.types import DataType, LongType, StringType, StructType, Timest
 
 from thermotide.functions.time import on_days, parse_instant, utc_day
 from thermotide.operators.keys import conform, latest_per_key
-from thermotide.schemas import ARRIVAL, MESSAGE, PLACE, READING, READING_KEY, RECEIPT, struct_of
+from thermotide.schemas import (
+    ARRIVAL,
+    DEVICE_FIRST,
+    MESSAGE,
+    PLACE,
+    READING,
+    READING_KEY,
+    RECEIPT,
+    struct_of,
+)
 from thermotide.sources.files import Files, no_rows
 from thermotide.sources.folder_table import DAY_COLUMN, LAYER_COLUMN, Name, day_table
 from thermotide.sources.keyed_table import KeyedFolderTable
@@ -90,8 +99,8 @@ def file_store(
     if files.is_file(path) or any(map(files.is_file, files.matching(f"{some_day}/[!_.]*"))):
         raise ValueError(f"{path} holds a table in another layout; copy it into a store first")
     storage = {"format": format, "options": {**_FILE_FORMATS[format], **(options or {})}}
-    versions = day_table(spark, path, _RANKED_READING, "reading_time", **storage)
-    return FileStore(KeyedFolderTable(versions, READING_KEY, RANK), precedence)
+    versions = day_table(spark, path, _RANKED_READING, "reading_time", order=DEVICE_FIRST, **storage)
+    return FileStore(KeyedFolderTable(versions, DEVICE_FIRST, RANK), precedence)
 
 
 def quarantine_table(spark: SparkSession, path: str) -> KeyedFolderTable:

@@ -1,5 +1,6 @@
 """Jobs write compact files, shuffle their rows few times and keep their tasks small."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,8 +12,11 @@ from tests.test_plans import plan_of
 from thermotide.plans import streams
 from thermotide.schemas import MESSAGE, READING
 from thermotide.session import working_session
+from thermotide.sources.brokers import FileBroker
 from thermotide.sources.store import file_store
-from thermotide.streaming.replay import sliced_feed
+from thermotide.streaming import forwarding
+from thermotide.streaming.replay import replay, sliced_feed
+from thermotide.streaming.runtime import AVAILABLE_NOW
 
 
 def some_messages() -> list[tuple]:
@@ -64,3 +68,36 @@ def test_a_working_session_keeps_a_chosen_codec_and_smaller_limits(spark, config
 def test_a_replayed_ingest_writes_only_compact_files(spark, recorded, tmp_path):
     assert streams.stream_ingest(spark, recorded).count() == 12
     assert codecs(tmp_path / "thermotide") == {"ZSTD"}
+
+
+def in_two_batches(spark, job, messages: list[tuple]):
+    is_late = (F.col("msg_offset") >= len(messages) // 2).cast("int")
+    feed = sliced_feed(frame(spark, messages, MESSAGE), is_late, 2)
+    replay(lambda: job.start(feed.stream(), AVAILABLE_NOW), feed)
+    return job.result()
+
+
+def plans_given_to(monkeypatch, owner: type, method: str) -> list[str]:
+    plans, original = [], getattr(owner, method)
+
+    def recording(self, rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        return original(self, rows, *arguments, **options)
+
+    monkeypatch.setattr(owner, method, recording)
+    return plans
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_the_clean_topic_shuffles_payloads_once_unless_crowded(
+    spark, tmp_path, monkeypatch, crowded
+):
+    if crowded:
+        monkeypatch.setattr(forwarding, "_MESSAGES_PER_SPAN", 0)
+    plans = plans_given_to(monkeypatch, FileBroker, "publish")
+    values = [(1, 0.0), (1, -0.0), (None, 0.0), (None, -0.0), (2, 0.0), (1, 0.0)]
+    bodies = [envelope("a", value, at(), (latitude, None)) for value, latitude in values]
+    job = forwarding.CleanTopic(spark, str(tmp_path), "out")
+    sent = in_two_batches(spark, job, [message(n, body) for n, body in enumerate(bodies)])
+    assert sorted(row.msg_offset for row in sent.collect()) == [0, 2, 4]
+    assert len(set(re.findall(r"Exchange hashpartitioning\(.*?\)", plans[1]))) == 1 + crowded

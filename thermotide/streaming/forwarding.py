@@ -1,18 +1,22 @@
 """Streams that pass messages on: to a clean topic, or to a lasting archive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
-from thermotide.functions.time import period_index, utc_day
+from thermotide.functions.time import HOUR, period_index, utc_day
 from thermotide.operators.messages import WIRE_FIELDS, decode_payloads, valid_messages
-from thermotide.schemas import ARRIVAL, MESSAGE, PARTITION, PLACE, READING_KEY, RECEIPT, struct_of
+from thermotide.schemas import ARRIVAL, MESSAGE, PARTITION, PLACE, READING_VALUES, RECEIPT, struct_of
 from thermotide.sources.brokers import Broker, FileBroker
 from thermotide.sources.files import Files
 from thermotide.streaming.runtime import DEFAULT_INTERVAL, StreamJob, cached, start_query
 from thermotide.streaming.state import DEFAULT_BUCKET, History, by_time
 
+_SPAN = 6 * HOUR
+_CROWDED_SPAN = 60
+_MESSAGES_PER_SPAN = 1_000_000
+
 
 class OutOfOrder(RuntimeError):
     """A message came after one for the same reading that the broker had received later."""
@@ -73,44 +77,76 @@ class CleanTopic(StreamJob):
         return sent.select(*places, "message_key", "payload")
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = (
+        with cached(batch):
+            seen = self._forwarded.near(batch, batch_id)
+            if self._is_crowded(batch):
+                unseen = self._news(self._first_copies(batch), seen, _CROWDED_SPAN)
+            else:
+                unseen = self._news(batch, seen, _CROWDED_SPAN if self._is_crowded(seen) else _SPAN)
+            with cached(unseen) as news:
+                if not self._allow_disorder:
+                    self._check_order(news)
+                self.sink.publish(self._outgoing(news), label=f"batch-{batch_id}")
+                self._forwarded.append(news, batch_id)
+
+    @staticmethod
+    def _is_crowded(messages: DataFrame) -> bool:
+        """Whether a device's span may be too much for one task, going by counts per hash."""
+        span = F.xxhash64("device_id", period_index("reading_time", _SPAN))
+        sizes = messages.groupBy(F.pmod(span, 1024)).count()
+        excess = sizes.agg(F.max("count") - F.sum("count") / 1024).first()[0]
+        return (excess or 0) > _MESSAGES_PER_SPAN
+
+    @staticmethod
+    def _first_copies(batch: DataFrame) -> DataFrame:
+        """An aggregate, so that a flood of copies shrinks before it is shuffled."""
+        return (
             batch.groupBy("reading_time", *WIRE_FIELDS)
             .agg(F.min(F.struct(*ARRIVAL, "msg_value")).alias("first"))
             .select("reading_time", *WIRE_FIELDS, "first.*")
         )
-        with cached(firsts):
-            seen = self._forwarded.lookup(firsts, READING_KEY, batch_id)
-            values = F.struct(*WIRE_FIELDS).alias("values")
-            unseen = firsts.select("*", values).join(seen.select(values), "values", "anti")
-            with cached(unseen.drop("values")) as news:
-                if not self._allow_disorder:
-                    self._check_order(news, seen)
-                self.sink.publish(self._outgoing(news), label=f"batch-{batch_id}")
-                self._forwarded.append(news, batch_id)
 
     @staticmethod
-    def _check_order(news: DataFrame, seen: DataFrame) -> None:
-        last_sent = seen.groupBy(*READING_KEY).agg(F.max(F.struct(*ARRIVAL)).alias("last_sent"))
-        beside = news.join(last_sent, list(READING_KEY))
-        if late := beside.where(F.struct(*ARRIVAL) < F.col("last_sent")).select(*PLACE).first():
+    def _news(batch: DataFrame, seen: DataFrame, span: int) -> DataFrame:
+        """The first copies not yet `seen`, each with the arrival `last_sent` for its reading.
+
+        One shuffle, by device and `span` seconds, serves to find them and to send them in order. A
+        busy device still has many tasks.
+        """
+        reading = ["device_id", "span", "reading_time"]
+        copies = Window.partitionBy(*reading, "time_ms", *READING_VALUES)
+        is_first = F.lag("sent").over(copies.orderBy(F.desc("sent"), *ARRIVAL)).isNull()
+        last_sent = F.max(F.when(F.col("sent"), F.struct(*ARRIVAL)))
+        return (
+            batch.withColumn("sent", F.lit(False))
+            .unionByName(seen.withColumn("sent", F.lit(True)), allowMissingColumns=True)
+            .withColumn("span", period_index("reading_time", span))
+            # A device's payloads are much alike, so side by side they compress in the shuffle.
+            .sortWithinPartitions("device_id")
+            .repartition("device_id", "span")
+            .withColumn("is_first", is_first)
+            .withColumn("last_sent", last_sent.over(Window.partitionBy(*reading)))
+            .where("is_first AND NOT sent")
+            .drop("span", "is_first", "sent")
+        )
+
+    @staticmethod
+    def _check_order(news: DataFrame) -> None:
+        if late := news.where(F.struct(*ARRIVAL) < F.col("last_sent")).select(*PLACE).first():
             raise OutOfOrder(f"{tuple(late)} arrived before a message that was forwarded already")
 
     def _outgoing(self, messages: DataFrame) -> DataFrame:
-        """One task sends a device's minute, in order; a busy device still has many tasks."""
+        """Each task sends the messages that it has of a device in order."""
         sources = {**{name: name for name in PLACE}, "time_ms": "unix_millis(msg_time)"}
         headers = [
             F.expr(f"('source_{name}' AS key, binary(string({value})) AS value)")
             for name, value in sources.items()
         ]
-        return (
-            messages.repartition("device_id", period_index("reading_time", 60))
-            .sortWithinPartitions(*ARRIVAL)
-            .select(
-                F.col("device_id").cast("binary").alias("msg_key"),
-                "msg_value",
-                F.array(*headers).alias("headers"),
-                F.lit(self._topic).alias("topic"),
-            )
+        return messages.sortWithinPartitions("device_id", *ARRIVAL).select(
+            F.col("device_id").cast("binary").alias("msg_key"),
+            "msg_value",
+            F.array(*headers).alias("headers"),
+            F.lit(self._topic).alias("topic"),
         )
 
 

@@ -14,7 +14,7 @@ from thermotide.schemas import MESSAGE, READING
 from thermotide.session import working_session
 from thermotide.sources.brokers import FileBroker
 from thermotide.sources.store import file_store
-from thermotide.streaming import forwarding
+from thermotide.streaming import dashboards, forwarding
 from thermotide.streaming.replay import replay, sliced_feed
 from thermotide.streaming.runtime import AVAILABLE_NOW
 
@@ -101,3 +101,19 @@ def test_the_clean_topic_shuffles_payloads_once_unless_crowded(
     sent = in_two_batches(spark, job, [message(n, body) for n, body in enumerate(bodies)])
     assert sorted(row.msg_offset for row in sent.collect()) == [0, 2, 4]
     assert len(set(re.findall(r"Exchange hashpartitioning\(.*?\)", plans[1]))) == 1 + crowded
+
+
+def test_windows_of_any_length_are_combined_by_one_shuffle(spark, tmp_path):
+    seconds = [-1000, -400.001, -400, -0.001, 0, 199.999, 200, 600, 999.999, 1000]
+    times = [at("1970-01-01", second) for second in seconds]
+    messages = [message(n, envelope("a", n, time), time) for n, time in enumerate(times)]
+    job = dashboards.SlidingExtremes(spark, str(tmp_path), length=1000, slide=400)
+    windows = in_two_batches(spark, job, messages)
+    assert plan_of(windows).count("Exchange") == 1
+    expected = [
+        ("a", start, len(held), max(held), min(held))
+        for start in range(-2000, 2000, 400)
+        if (held := [n for n, second in enumerate(seconds) if start <= second < start + 1000])
+    ]
+    found = windows.withColumn("window_start", F.unix_seconds("window_start")).collect()
+    assert sorted(map(tuple, found)) == expected

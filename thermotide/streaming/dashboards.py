@@ -1,5 +1,6 @@
 """Tables that follow the topics: reports, latest values, windows, sessions and reject rates."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -21,6 +22,7 @@ from thermotide.functions.time import (
 from thermotide.operators.intervals import join_close
 from thermotide.operators.messages import REJECT_REASONS, delay_ms, valid_messages, validate
 from thermotide.schemas import ARRIVAL, PLACE, READING, READING_KEY, RECEIPT, struct_of
+from thermotide.sources.folder_table import DAY_COLUMN
 from thermotide.streaming.runtime import DEFAULT_INTERVAL, ResultTable, StreamJob, cached
 from thermotide.streaming.state import DEFAULT_BUCKET, DeviceState, History, by_time
 
@@ -176,15 +178,22 @@ class SlidingExtremes(StreamJob):
         max_lead: int = 300,
     ):
         super().__init__(spark, folder)
-        event_time = F.timestamp_millis("time_ms")
-        self._window = F.window(event_time, f"{length} seconds", f"{slide} seconds")
+        if not 0 < slide <= length:
+            raise ValueError("windows must slide by a positive time of at most their length")
+        # No window starts or ends within a pane, so its messages all fall into the same windows.
+        self._pane = F.expr(f"time_ms - pmod(time_ms, {1000 * math.gcd(length, slide)})")
+        # Unlike `window`, `explode` keeps the rows' partitioning.
+        latest = F.expr(f"pane - pmod(pane, {1000 * slide})")
+        starts = F.sequence(latest, latest - 1000 * length, F.lit(-1000 * slide))
+        holding = F.filter(starts, lambda start: F.col("pane") < start + 1000 * length)
+        self._window_starts = F.explode(holding)
         self._is_timely = delay_ms().between(-1000 * max_lead, 1000 * max_delay)
         self.parts = ResultTable(
             spark,
             f"{folder}/windows",
             "device_id string, window_start timestamp, part bigint, messages bigint,"
             " max_temperature int, min_temperature int",
-            ["window_start", "device_id", "part"],
+            ["device_id", "window_start", "part"],
             "window_start",
         )
         columns = struct_of(READING, RECEIPT).toDDL()
@@ -198,8 +207,9 @@ class SlidingExtremes(StreamJob):
 
     def result(self, days: Sequence[date] | None = None) -> DataFrame:
         """All windows, or those that start on some UTC days."""
-        windows = self.parts.read(days).groupBy("device_id", "window_start")
-        return windows.agg(F.sum("messages").alias("messages"), *merged_extremes())
+        parts = self.parts.read_together("device_id", days)
+        windows = parts.groupBy("device_id", "window_start", DAY_COLUMN)
+        return windows.agg(F.sum("messages").alias("messages"), *merged_extremes()).drop(DAY_COLUMN)
 
     def untimely(self) -> DataFrame:
         """The readings that were set aside, with their messages' places and arrival times."""
@@ -209,8 +219,12 @@ class SlidingExtremes(StreamJob):
         with cached(batch):
             parts = (
                 batch.where(self._is_timely)
-                .groupBy("device_id", self._window["start"].alias("window_start"))
+                .groupBy("device_id", self._pane.alias("pane"))
                 .agg(F.count("*").alias("messages"), *extremes())
+                .repartition("device_id")
+                .withColumn("start_ms", self._window_starts)
+                .groupBy("device_id", F.timestamp_millis("start_ms").alias("window_start"))
+                .agg(F.sum("messages").alias("messages"), *merged_extremes())
             )
             self.parts.upsert(parts.withColumn("part", F.lit(batch_id).cast("long")), batch_id)
             self._untimely.upsert(batch.where(~self._is_timely), batch_id)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from thermotide.sources.folder_table import day_table
+from thermotide.operators.keys import latest_per_key
+from thermotide.operators.layout import in_small_sorts
+from thermotide.sources.folder_table import DAY_COLUMN, day_table
 from thermotide.sources.keyed_table import KeyedFolderTable
 
 DEFAULT_INTERVAL = "5 seconds"
@@ -68,7 +70,7 @@ class ResultTable:
         self, spark: SparkSession, path: str, columns: str, key: Sequence[str], time_column: str
     ):
         schema = StructType.fromDDL(f"{columns}, batch_id bigint, present boolean")
-        versions = day_table(spark, path, schema, time_column)
+        versions = day_table(spark, path, schema, time_column, order=key)
         self._table = KeyedFolderTable(versions, key, ["batch_id", "present"])
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -80,6 +82,16 @@ class ResultTable:
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         return self._table.read(days).where("present").drop("batch_id", "present")
 
+    def read_together(self, by: str, days: Sequence[date] | None = None) -> DataFrame:
+        """The rows and their `utc_day`, ready to be grouped by that and `by` without a shuffle.
+
+        `by` is a column of the key whose values each have a bounded number of rows in a day.
+        """
+        table = self._table
+        versions = in_small_sorts(table.versions.scan(days and set(days)), by, DAY_COLUMN)
+        newest = latest_per_key(versions, [*table.key, DAY_COLUMN], table.version)
+        return newest.where("present").drop("batch_id", "present")
+
     def compact(self, days: Sequence[date]) -> None:
         """Drop those days' outdated rows and small files. Stop the stream first."""
         self._table.compact(days)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.rows import at, envelope, frame, message, reading, write_data_folder
 from tests.test_plans import plan_of
 from thermotide.plans import streams
+from thermotide.plans.store import upsert_readings
 from thermotide.schemas import MESSAGE, READING
 from thermotide.session import working_session
 from thermotide.sources.brokers import FileBroker
@@ -117,3 +118,15 @@ def test_windows_of_any_length_are_combined_by_one_shuffle(spark, tmp_path):
     ]
     found = windows.withColumn("window_start", F.unix_seconds("window_start")).collect()
     assert sorted(map(tuple, found)) == expected
+
+
+def test_a_merge_writes_days_by_device_and_broadcasts_no_outcomes(spark, recorded, tmp_path):
+    writes = [(*reading("b", 99, at(seconds=2)), 1), (*reading("a", 7, at(seconds=50)), 2)]
+    write_data_folder(tmp_path, sensor_readings=some_readings(), reading_writes=writes)
+    merged = upsert_readings(spark, recorded)
+    assert "Broadcast" not in plan_of(merged)
+    outcomes = dict(merged.groupBy("outcome").count().collect())
+    assert outcomes == {"inserted": 1, "updated": 1, "untouched": 11}
+    (file,) = tmp_path.glob("thermotide/store-*/utc_day=*/*/*.parquet")
+    assert pq.ParquetFile(file).read()["device_id"].to_pylist() == list("aaaaabbbbcccc")
+    assert codecs(tmp_path / "thermotide") == {"ZSTD"}

@@ -8,8 +8,9 @@ from thermotide.analytics.reports import daily_summary
 from thermotide.functions.time import day_start, utc_day
 from thermotide.operators.keys import conform
 from thermotide.operators.series import RANGE, Series
-from thermotide.schemas import READING, READING_KEY, READING_VALUES, WRITE, struct_of
+from thermotide.schemas import DEVICE_FIRST, READING, READING_KEY, READING_VALUES, WRITE, struct_of
 from thermotide.scratch import materialize, write_table
+from thermotide.session import in_session, working_session
 from thermotide.sources.folder_table import day_table
 from thermotide.sources.keyed_table import KeyedFolderTable
 from thermotide.sources.store import RANK, FileStore
@@ -30,7 +31,8 @@ def winning_writes(writes: DataFrame, *extra: Column) -> DataFrame:
 
 
 def _overlaid(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    return stored.join(winners, _KEY, "anti").unionByName(winners.select(*stored.columns))
+    others = stored.join(winners, list(DEVICE_FIRST), "anti")
+    return others.unionByName(winners.select(*stored.columns))
 
 
 def compact_writes(writes: DataFrame, path: str) -> DataFrame:
@@ -57,7 +59,9 @@ def merge_writes(store: FileStore, writes: DataFrame) -> DataFrame:
     That is 'inserted', 'updated' or 'unchanged'. Only days with writes are read, and only days
     that really change are rewritten, so repeating a merge writes nothing.
     """
-    winners = materialize(winning_writes(writes), "winners")
+    spark = writes.sparkSession
+    winners = in_session(winning_writes(writes), working_session(spark))
+    winners = materialize(winners.sortWithinPartitions(*DEVICE_FIRST), "winners")
     keyless = winners.where("device_id IS NULL OR reading_time IS NULL OR write_seq IS NULL")
     if not keyless.isEmpty():
         raise ValueError("every write needs a device_id, a reading_time and a write_seq")
@@ -68,13 +72,14 @@ def merge_writes(store: FileStore, writes: DataFrame) -> DataFrame:
         .when(F.col("stored") == F.struct(*READING_VALUES), "unchanged")
         .otherwise("updated")
     )
-    outcomes = winners.join(stored, _KEY, "left").withColumn("outcome", outcome)
+    outcomes = winners.join(stored, list(DEVICE_FIRST), "left").withColumn("outcome", outcome)
     outcomes = materialize(outcomes.select(*READING.names, *RANK, "outcome"), "outcomes")
 
     changes = outcomes.where("outcome != 'unchanged'")
     revised = changes.withColumn("revision", F.expr("coalesce(revision, 0) + 1"))
-    store.table.replace(_overlaid(store.ranked_days_of(changes), revised))
-    return outcomes.select(*_KEY, "outcome")
+    # Their files are too compact to tell the planner whether the changes fit a broadcast.
+    store.table.replace(_overlaid(store.ranked_days_of(changes), revised.hint("merge")))
+    return in_session(outcomes.select(*_KEY, "outcome"), spark)
 
 
 def change_feed(readings: DataFrame, writes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from thermotide.jobs import erasure, lifecycle, migration, upserts
 from thermotide.operators.keys import conform
 from thermotide.operators.messages import valid_messages
 from thermotide.plans.defaults import REPORT_DAY
-from thermotide.schemas import READING, READING_KEY
+from thermotide.schemas import DEVICE_FIRST, READING
 from thermotide.scratch import scratch_folder, write_table
 from thermotide.sources.datasets import (
     load,
@@ -65,7 +65,7 @@ def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after merging the write log, with what the merge did to each row."""
     store = _copy_of_store(spark, data_dir)
     outcomes = upserts.merge_writes(store, _as_written(spark, data_dir, "reading_writes"))
-    merged = store.read().join(outcomes, list(READING_KEY), "left")
+    merged = store.read().join(outcomes.hint("merge"), list(DEVICE_FIRST), "left")
     return merged.select(*READING.names, "outcome").fillna({"outcome": "untouched"})
 
 

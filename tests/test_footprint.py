@@ -130,3 +130,8 @@ def test_a_merge_writes_days_by_device_and_broadcasts_no_outcomes(spark, recorde
     (file,) = tmp_path.glob("thermotide/store-*/utc_day=*/*/*.parquet")
     assert pq.ParquetFile(file).read()["device_id"].to_pylist() == list("aaaaabbbbcccc")
     assert codecs(tmp_path / "thermotide") == {"ZSTD"}
+
+
+def test_a_rebuild_writes_only_compact_copies_of_the_messages(spark, recorded, tmp_path):
+    assert streams.rebuild_from_archive(spark, recorded).count() == 12
+    assert codecs(tmp_path / "thermotide") == {"ZSTD"}

@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType
 from thermotide.functions.time import HOUR, period_index, utc_day
 from thermotide.operators.messages import WIRE_FIELDS, decode_payloads, valid_messages
 from thermotide.schemas import ARRIVAL, MESSAGE, PARTITION, PLACE, READING_VALUES, RECEIPT, struct_of
+from thermotide.session import in_session, working_session
 from thermotide.sources.brokers import Broker, FileBroker
 from thermotide.sources.files import Files
 from thermotide.streaming.runtime import DEFAULT_INTERVAL, StreamJob, cached, start_query
@@ -170,7 +171,8 @@ class TopicArchive(StreamJob):
 
     def messages(self) -> DataFrame:
         """The archived messages, with their `day`."""
-        archived = self.spark.read.schema(struct_of(MESSAGE, day=DateType())).parquet(self.path)
+        reader = working_session(self.spark).read.schema(struct_of(MESSAGE, day=DateType()))
+        archived = in_session(reader.parquet(self.path), self.spark)
         # A folder's name cannot tell empty text from null, and a topic is never null.
         return archived.fillna({"topic": ""})
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.rows import at, envelope, frame, message, reading, write_data_folder
 from tests.test_plans import plan_of
+from thermotide.analytics.incidents import stuck_sensor_runs
+from thermotide.operators import layout
 from thermotide.plans import streams
 from thermotide.plans.store import upsert_readings
 from thermotide.schemas import MESSAGE, READING
@@ -135,3 +137,12 @@ def test_a_merge_writes_days_by_device_and_broadcasts_no_outcomes(spark, recorde
 def test_a_rebuild_writes_only_compact_copies_of_the_messages(spark, recorded, tmp_path):
     assert streams.rebuild_from_archive(spark, recorded).count() == 12
     assert codecs(tmp_path / "thermotide") == {"ZSTD"}
+
+
+@pytest.mark.parametrize("size", [40, 400])
+def test_stuck_runs_take_more_tasks_for_more_readings(spark, monkeypatch, size):
+    monkeypatch.setattr(layout, "ROWS_PER_SORT", 10)
+    rows = [reading("a", 1, at(seconds=3600 * n)) for n in range(size)]
+    runs = stuck_sensor_runs(frame(spark, rows, READING))
+    assert re.search(rf"hashpartitioning\(device_id#\d+, day#\d+, {size // 10}\)", plan_of(runs))
+    assert [run.readings for run in runs.collect()] == [size]

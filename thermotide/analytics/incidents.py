@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from thermotide.functions.time import HOUR, seconds_between, utc_day
 from thermotide.operators.joins import join_details, latest_match
+from thermotide.operators.layout import in_small_sorts
 from thermotide.operators.medians import middle_values
 from thermotide.operators.readings import device_series, measured, temperature_histogram
 from thermotide.scratch import materialize
@@ -78,9 +79,9 @@ def stuck_sensor_runs(
     )
     day = Window.partitionBy("device_id", "day")
     by_time = day.orderBy("reading_time")
+    dated = measured(readings).withColumn("day", utc_day("reading_time"))
     daily_runs = (
-        measured(readings)
-        .withColumn("day", utc_day("reading_time"))
+        in_small_sorts(dated, "device_id", "day")
         .withColumn("changed", F.col("temperature") != F.lag("temperature").over(by_time))
         .withColumn("run", F.count_if("changed").over(by_time))
         .groupBy("device_id", "day", "run", "temperature")

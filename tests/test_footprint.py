@@ -11,6 +11,7 @@ from tests.rows import at, envelope, frame, message, reading, write_data_folder
 from tests.test_plans import plan_of
 from thermotide.analytics.incidents import stuck_sensor_runs
 from thermotide.operators import layout
+from thermotide.operators.messages import valid_messages
 from thermotide.plans import streams
 from thermotide.plans.store import upsert_readings
 from thermotide.schemas import MESSAGE, READING
@@ -146,3 +147,14 @@ def test_stuck_runs_take_more_tasks_for_more_readings(spark, monkeypatch, size):
     runs = stuck_sensor_runs(frame(spark, rows, READING))
     assert re.search(rf"hashpartitioning\(device_id#\d+, day#\d+, {size // 10}\)", plan_of(runs))
     assert [run.readings for run in runs.collect()] == [size]
+
+
+def test_the_live_report_meets_its_history_in_one_shuffle(spark, tmp_path):
+    job = dashboards.LiveDeviceReport(spark, str(tmp_path))
+    bodies = [envelope("a", 1, at()), envelope("b", 2, at()), envelope("a", 3, at())]
+    valid = valid_messages(frame(spark, [message(*it) for it in enumerate(bodies)], MESSAGE))
+    job._readings.append(valid.where("msg_offset < 2"), 0)
+    moves = job._moves(valid.where("msg_offset = 2"), 1)
+    assert plan_of(moves).count("Exchange") == 1
+    found = moves.select("device_id", "temperature", "change").collect()
+    assert sorted(map(tuple, found)) == [("a", 1, -1), ("a", 3, 1)]

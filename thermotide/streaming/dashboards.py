@@ -21,7 +21,15 @@ from thermotide.functions.time import (
 )
 from thermotide.operators.intervals import join_close
 from thermotide.operators.messages import REJECT_REASONS, delay_ms, valid_messages, validate
-from thermotide.schemas import ARRIVAL, PLACE, READING, READING_KEY, RECEIPT, struct_of
+from thermotide.schemas import (
+    ARRIVAL,
+    DEVICE_FIRST,
+    PLACE,
+    READING,
+    READING_KEY,
+    RECEIPT,
+    struct_of,
+)
 from thermotide.sources.folder_table import DAY_COLUMN
 from thermotide.streaming.runtime import DEFAULT_INTERVAL, ResultTable, StreamJob, cached
 from thermotide.streaming.state import DEFAULT_BUCKET, DeviceState, History, by_time
@@ -88,13 +96,14 @@ class LiveDeviceReport(StreamJob):
 
     def _moves(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """For each second that the batch writes, -1 for its old temperature and 1 for its new."""
-        earlier = self._readings.lookup(batch, READING_KEY, batch_id)
+        earlier = self._readings.near(batch, batch_id)
         ranked = F.struct(*ARRIVAL, "temperature")
         moves = "stack(2, new.temperature, 1, old.temperature, -int(old IS NOT NULL))"
         return (
             batch.unionByName(earlier.withColumn("earlier", F.lit(True)), allowMissingColumns=True)
-            .groupBy(*READING_KEY)
+            .groupBy(*DEVICE_FIRST)
             .agg(F.max(ranked).alias("new"), F.max(F.when(F.col("earlier"), ranked)).alias("old"))
+            .where("NOT new <=> old")
             .selectExpr(*READING_KEY, f"{moves} AS (temperature, change)")
             .where("change != 0")
         )

@@ -17,8 +17,9 @@ from thermotide.plans.store import upsert_readings
 from thermotide.schemas import MESSAGE, READING
 from thermotide.session import working_session
 from thermotide.sources.brokers import FileBroker
-from thermotide.sources.store import file_store
+from thermotide.sources.store import file_store, quarantine_table
 from thermotide.streaming import dashboards, forwarding
+from thermotide.streaming.ingest import ingest_ledger
 from thermotide.streaming.replay import replay, sliced_feed
 from thermotide.streaming.runtime import AVAILABLE_NOW
 
@@ -158,3 +159,11 @@ def test_the_live_report_meets_its_history_in_one_shuffle(spark, tmp_path):
     assert plan_of(moves).count("Exchange") == 1
     found = moves.select("device_id", "temperature", "change").collect()
     assert sorted(map(tuple, found)) == [("a", 1, -1), ("a", 3, 1)]
+
+
+def test_the_ledger_carries_no_values_of_readings(spark, tmp_path):
+    store = file_store(spark, f"{tmp_path}/store")
+    store.upsert(valid_messages(frame(spark, some_messages(), MESSAGE)))
+    ledger = ingest_ledger(store, quarantine_table(spark, f"{tmp_path}/quarantine"))
+    assert "latitude" not in plan_of(ledger)
+    assert list(map(tuple, ledger.collect())) == [("readings-main", 0, 12, 0, 0, 12)]

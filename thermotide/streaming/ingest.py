@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from thermotide.operators.keys import latest_per_key
 from thermotide.operators.layout import use_all_cores
 from thermotide.operators.messages import accepted, rejected, validate, without_accepted_bytes
-from thermotide.schemas import PARTITION, PLACE
+from thermotide.schemas import ARRIVAL, DEVICE_FIRST, PARTITION, PLACE
 from thermotide.sources.brokers import EARLIEST, LATEST, Broker, Subscription, Topics, end_offsets
 from thermotide.sources.files import Files
 from thermotide.sources.keyed_table import KeyedFolderTable
@@ -133,9 +134,11 @@ def ingest_ledger(store: FileStore, quarantine: KeyedFolderTable) -> DataFrame:
             F.count("*").alias(name), F.max("msg_offset").alias("last_offset")
         )
 
+    arrivals = store.table.versions.read().select(*DEVICE_FIRST, *ARRIVAL)
+    winners = latest_per_key(arrivals, DEVICE_FIRST, ARRIVAL)
     tallies = (
-        tally(store.table.versions.read().select(*PLACE).distinct(), "valid")
-        .unionByName(tally(store.table.read(), "stored"), allowMissingColumns=True)
+        tally(arrivals.select(*PLACE).distinct(), "valid")
+        .unionByName(tally(winners, "stored"), allowMissingColumns=True)
         .unionByName(tally(quarantine.read(), "rejected"), allowMissingColumns=True)
         .fillna(0, ["valid", "stored", "rejected"])
     )

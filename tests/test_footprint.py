@@ -14,14 +14,15 @@ from thermotide.operators import layout
 from thermotide.operators.messages import valid_messages
 from thermotide.plans import streams
 from thermotide.plans.store import upsert_readings
-from thermotide.schemas import MESSAGE, READING
+from thermotide.schemas import MESSAGE, READING, SAMPLE
 from thermotide.session import working_session
 from thermotide.sources.brokers import FileBroker
+from thermotide.sources.files import file_stream
 from thermotide.sources.store import file_store, quarantine_table
-from thermotide.streaming import dashboards, forwarding
+from thermotide.streaming import alerts, dashboards, forwarding
 from thermotide.streaming.ingest import ingest_ledger
 from thermotide.streaming.replay import replay, sliced_feed
-from thermotide.streaming.runtime import AVAILABLE_NOW
+from thermotide.streaming.runtime import AVAILABLE_NOW, ResultTable
 
 
 def some_messages() -> list[tuple]:
@@ -167,3 +168,13 @@ def test_the_ledger_carries_no_values_of_readings(spark, tmp_path):
     ledger = ingest_ledger(store, quarantine_table(spark, f"{tmp_path}/quarantine"))
     assert "latitude" not in plan_of(ledger)
     assert list(map(tuple, ledger.collect())) == [("readings-main", 0, 12, 0, 0, 12)]
+
+
+def test_sightings_meet_their_history_without_a_join(spark, tmp_path, monkeypatch):
+    plans = plans_given_to(monkeypatch, ResultTable, "upsert")
+    frame(spark, [("lost", 5, None, 1000)], SAMPLE).write.parquet(f"{tmp_path}/samples")
+    samples = file_stream(spark, f"{tmp_path}/samples", SAMPLE)
+    job = alerts.UndeliveredSamples(spark, f"{tmp_path}/job", samples)
+    lost = in_two_batches(spark, job, some_messages()).collect()
+    assert list(map(tuple, lost)) == [("lost", 1000, 5)]
+    assert "Join" not in plans[1]

@@ -243,8 +243,9 @@ class UndeliveredSamples(StreamJob):
         return merged.withColumn("event_time", F.timestamp_millis("time_ms"))
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._merged(batch)) as fresh:
-            earlier = self._sightings.lookup(fresh, self._SAMPLE, batch_id)
+        # Side by side, a device's sightings compress in the shuffles that follow.
+        with cached(self._merged(batch).sortWithinPartitions("device_id", "time_ms")) as fresh:
+            earlier = self._sightings.near(fresh, batch_id)
             both = fresh.selectExpr("*", "false AS earlier").unionByName(
                 earlier.selectExpr("*", "true AS earlier")
             )

@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.rows import at, envelope, frame, message, reading, write_data_folder
 from tests.test_plans import plan_of
 from thermotide.analytics.incidents import stuck_sensor_runs
+from thermotide.jobs.quarantine import split_messages
 from thermotide.operators import layout
 from thermotide.operators.messages import valid_messages
 from thermotide.plans import streams
@@ -178,3 +180,17 @@ def test_sightings_meet_their_history_without_a_join(spark, tmp_path, monkeypatc
     lost = in_two_batches(spark, job, some_messages()).collect()
     assert list(map(tuple, lost)) == [("lost", 1000, 5)]
     assert "Join" not in plans[1]
+
+
+def test_a_split_keeps_both_files_open_and_so_needs_no_sort(spark, tmp_path, monkeypatch):
+    open_files, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        open_files.append(int(writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    messages = frame(spark, [*some_messages(), message(12, None)], MESSAGE)
+    split = split_messages(messages, f"{tmp_path}/split")
+    assert (split.readings.count(), split.quarantine.count()) == (12, 1)
+    assert len(open_files) == 1 and open_files[0] > 2

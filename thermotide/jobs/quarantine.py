@@ -17,7 +17,7 @@ from thermotide.operators.messages import (
 )
 from thermotide.schemas import ARRIVAL, MESSAGE, PLACE, READING
 from thermotide.scratch import write_table
-from thermotide.sources.files import write_once
+from thermotide.sources.files import write_apart, write_once
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ def split_messages(messages: DataFrame, folder: str) -> Sorted:
     verdict = F.expr("IF(reason IS NULL, 'accepted', 'rejected')")
     digested = messages.withColumn("digest", F.xxhash64(*MESSAGE.names))
     checked = without_accepted_bytes(validate(digested)).withColumn("verdict", verdict)
-    write_once(spark, folder, checked.write.partitionBy("verdict").parquet)
+    write_once(spark, folder, lambda draft: write_apart(checked, draft, "verdict"))
 
     written = spark.read.schema(checked.schema).parquet(folder)
     found, expected = (
@@ -46,7 +46,10 @@ def split_messages(messages: DataFrame, folder: str) -> Sorted:
         for rows in (written, digested)
     )
     if found != expected:
-        raise RuntimeError(f"{folder} holds {found[0]} messages that are not these {expected[0]}")
+        raise RuntimeError(
+            f"{folder} holds {found[0]} messages that are not these {expected[0]}"
+            f" (written: {found[0]} of {expected[0]})"
+        )
     return Sorted(
         readings=written.where("verdict = 'accepted'").select(*READING.names, *ARRIVAL),
         quarantine=rejected(written.where("verdict = 'rejected'")),

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.rows import at, envelope, frame, message, reading, write_data_folder
 from tests.test_plans import plan_of
+from thermotide.analytics import clocks
 from thermotide.analytics.incidents import stuck_sensor_runs
 from thermotide.jobs.quarantine import split_messages
 from thermotide.operators import layout
 from thermotide.operators.messages import valid_messages
 from thermotide.plans import streams
+from thermotide.plans.audits import clock_offset_correction
 from thermotide.plans.store import upsert_readings
 from thermotide.schemas import MESSAGE, READING, SAMPLE
 from thermotide.session import working_session
@@ -194,3 +196,18 @@ def test_a_split_keeps_both_files_open_and_so_needs_no_sort(spark, tmp_path, mon
     split = split_messages(messages, f"{tmp_path}/split")
     assert (split.readings.count(), split.quarantine.count()) == (12, 1)
     assert len(open_files) == 1 and open_files[0] > 2
+
+
+def test_clock_delays_are_derived_once_and_kept_compact(spark, recorded, tmp_path, monkeypatch):
+    plans, median = [], clocks.middle_values
+
+    def recording(delays, *arguments):
+        plans.append(plan_of(delays))
+        return median(delays, *arguments)
+
+    monkeypatch.setattr(clocks, "middle_values", recording)
+    punctual = [message(n, envelope("a", n, at(seconds=n))) for n in range(12)]
+    write_data_folder(tmp_path, sensor_messages=punctual)
+    assert [row.offset_ms for row in clock_offset_correction(spark, recorded).collect()] == [0] * 12
+    assert "Exchange" not in plans[0]
+    assert codecs(tmp_path / "thermotide") == {"ZSTD"}

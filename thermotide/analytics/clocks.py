@@ -28,7 +28,7 @@ def correct_clocks(
     """
     last = F.max(F.struct(*ARRIVAL, *READING_VALUES)).alias("last")
     readings = (
-        valid.groupBy("time_ms", "device_id")
+        valid.groupBy("device_id", "time_ms")
         .agg(last, F.min(F.unix_millis("msg_time")).alias("arrival_ms"))
         .select("device_id", "time_ms", "arrival_ms", *(f"last.{it}" for it in READING_VALUES))
     )
@@ -42,6 +42,8 @@ def correct_clocks(
         .groupBy("device_id", "delay")
         .agg(F.count("*").alias("weight"))
     )
+    # The median reads them twice.
+    delays = materialize(delays.sortWithinPartitions("device_id", "delay"), "delays")
     offsets = middle_values(delays, ["device_id"], "delay").select(
         "device_id",
         F.col("total").alias("arrivals"),

@@ -8,6 +8,7 @@ from thermotide.analytics import broker, clocks, delivery, firmware, traffic
 from thermotide.operators.messages import valid_messages
 from thermotide.plans.defaults import REPORT_DAY
 from thermotide.scratch import scratch_folder, write_table
+from thermotide.session import in_session, working_session
 from thermotide.sources.datasets import (
     load,
     load_messages,
@@ -90,7 +91,8 @@ def approx_chatty_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clock_offset_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading, re-dated where its device's clock is unset or minutes to hours off."""
-    return clocks.correct_clocks(_valid(spark, data_dir), scratch_folder(spark, "clocks"))
+    valid = _valid(working_session(spark), data_dir)
+    return in_session(clocks.correct_clocks(valid, scratch_folder(spark, "clocks")), spark)
 
 
 def firmware_history(spark: SparkSession, data_dir: str) -> DataFrame:

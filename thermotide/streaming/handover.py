@@ -10,6 +10,7 @@ from thermotide.functions.time import instant
 from thermotide.operators.joins import join_written
 from thermotide.schemas import MESSAGE, PARTITION
 from thermotide.scratch import materialize
+from thermotide.session import working_session
 from thermotide.sources.brokers import LATEST
 from thermotide.sources.keyed_table import KeyedTable
 from thermotide.sources.store import file_store, quarantine_table
@@ -72,7 +73,8 @@ def _run(
     broker = Backlog(feed.path, commits=commits, known_ends=ends)
     store = file_store(spark, f"{folder}/readings")
     quarantine = quarantine_table(spark, f"{folder}/quarantine")
-    ingest = Ingest(spark, broker, None, store, quarantine, f"{folder}/progress-to-{until}")
+    progress = f"{folder}/progress-to-{until}"
+    ingest = Ingest(working_session(spark), broker, None, store, quarantine, progress)
     schema = StructType.fromDDL(_BATCH_COUNTS)
     counts = KeyedTable(spark, f"{folder}/counts-to-{until}", schema, [*key, "batch_id"], [])
 

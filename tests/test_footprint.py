@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.compare import assert_rows
 from tests.rows import at, envelope, frame, message, reading, write_data_folder
 from tests.test_plans import plan_of
 from thermotide.analytics import clocks
 from thermotide.analytics.incidents import stuck_sensor_runs
+from thermotide.functions.time import DAY
 from thermotide.jobs.quarantine import split_messages
 from thermotide.operators import layout
 from thermotide.operators.messages import valid_messages
@@ -20,6 +22,7 @@ from thermotide.plans.audits import clock_offset_correction
 from thermotide.plans.store import upsert_readings
 from thermotide.schemas import MESSAGE, READING, SAMPLE
 from thermotide.session import working_session
+from thermotide.sources import keyed_table
 from thermotide.sources.brokers import FileBroker
 from thermotide.sources.files import file_stream
 from thermotide.sources.store import file_store, quarantine_table
@@ -211,3 +214,30 @@ def test_clock_delays_are_derived_once_and_kept_compact(spark, recorded, tmp_pat
     assert [row.offset_ms for row in clock_offset_correction(spark, recorded).collect()] == [0] * 12
     assert "Exchange" not in plans[0]
     assert codecs(tmp_path / "thermotide") == {"ZSTD"}
+
+
+@pytest.mark.parametrize(("keys", "shuffles"), [(0, 1), (1, 2), (100, 1)])
+def test_stored_days_meet_their_upserts_in_one_shuffle_at_most(
+    spark, tmp_path, monkeypatch, configure, keys, shuffles
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(keyed_table, "_BROADCAST_KEYS", keys, raising=False)
+    store = file_store(spark, f"{tmp_path}/store")
+
+    def upsert(*sent: tuple[int, str, int, int]) -> None:
+        messages = [
+            message(offset, envelope(device, value, at(seconds=second)))
+            for offset, device, value, second in sent
+        ]
+        store.upsert(valid_messages(frame(spark, messages, MESSAGE)))
+
+    stored = [reading(device, 1, at()) for device in ("a", "twice", "twice", None)]
+    store.create(frame(spark, [*stored, reading("a", 1, at(seconds=DAY))], READING))
+    upsert((9, "ahead", 9, 0))
+    store.table.compact()
+    upsert((1, "a", 3, 0), (2, "a", 2, 0), (3, "ahead", 30, 0), (4, "new", 4, 0), (5, "a", 5, DAY))
+
+    current = store.read()
+    assert plan_of(current).count("Exchange hashpartitioning") == shuffles
+    expected = [("a", 2), ("a", 5), ("ahead", 9), ("new", 4), ("twice", 1), ("twice", 1), (None, 1)]
+    assert_rows(current.select("device_id", "temperature"), expected)

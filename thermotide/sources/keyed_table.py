@@ -4,8 +4,10 @@ An upsert costs only as much as its own rows, and repeating one, in whole or in
 nothing. That is what lets a stream replay a batch after a crash.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from thermotide.sources.folder_table import FolderTable, Name
 
 BASE, RECENT = "base", "recent"
 
+_BROADCAST_KEYS = 250_000
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -43,7 +47,8 @@ class KeyedFolderTable:
     """A keyed table in folders, usually by day, for keys that determine their folder.
 
     Each folder has two layers. The base has one row per key and is read by a plain scan. Upserts
-    go to the recent layer, and only their keys are resolved against the base.
+    go to the recent layer, and only their keys are resolved against the base. A base stays where it
+    is if those keys are few enough to broadcast, and is shuffled once otherwise.
     """
 
     versions: FolderTable
@@ -81,13 +86,17 @@ class KeyedFolderTable:
             return rows
 
         key = [*self.key, table.column]
-        contenders = recent = table.scan(changed, RECENT)
+        contested = [name for name in changed if files.exists(table.folder(name, BASE))]
+        quiet, busy = self._quiet_and_busy(contested)
+        contenders = recent = table.scan(sorted(set(changed) - set(busy)), RECENT)
         rows = rows.where(~F.col(table.column).isin(changed))
-        if contested := [name for name in changed if files.exists(table.folder(name, BASE))]:
-            base = table.scan(contested, BASE)
-            keys = recent.where(F.col(table.column).isin(contested)).select(*key).distinct()
+        if quiet:
+            base = table.scan(quiet, BASE)
+            keys = F.broadcast(recent.where(F.col(table.column).isin(quiet)).select(*key))
             rows = rows.unionByName(base.join(keys, key, "anti"))
             contenders = recent.unionByName(base.join(keys, key, "semi"))
+        if busy:
+            rows = rows.unionByName(self._merged(busy, key))
         return rows.unionByName(latest_per_key(contenders, key, self.version))
 
     def compact(self, names: Iterable[Name] | None = None) -> None:
@@ -99,6 +108,30 @@ class KeyedFolderTable:
         if changed:
             self.replace(self.read(changed))
 
+    def _quiet_and_busy(self, names: Sequence[str]) -> tuple[list[str], list[str]]:
+        """As many of the folders as one broadcast holds the recent keys of, and the others."""
+        if not names:
+            return [], []
+        table = self.versions
+        counts = Counter(dict(table.scan(names, RECENT).groupBy(table.column).count().collect()))
+        names = sorted(names, key=lambda name: counts[name])
+        fit = sum(total <= _BROADCAST_KEYS for total in accumulate(counts[name] for name in names))
+        return names[:fit], names[fit:]
+
+    def _merged(self, names: Sequence[str], key: Sequence[str]) -> DataFrame:
+        """The current rows of some folders, by one shuffle of both layers."""
+        base, recent = (self.versions.scan(names, layer) for layer in (BASE, RECENT))
+        values = [name for name in base.columns if name not in (*key, *self.version)]
+        row = F.struct(*self.version, *values)
+        layers = base.select(*key, row.alias("stored")).unionByName(
+            recent.select(*key, row.alias("upserted")), allowMissingColumns=True
+        )
+        met = layers.groupBy(*key).agg(
+            F.collect_list("stored").alias("stored"), F.max("upserted").alias("upserted")
+        )
+        current = "IF(upserted IS NULL, stored, array(greatest(upserted, array_max(stored))))"
+        return met.select(*key, F.inline(F.expr(current))).select(*base.columns)
+
     def _filled(self, rows: DataFrame) -> DataFrame:
         """Rows that state no version have the oldest."""
         schema = self.versions.schema

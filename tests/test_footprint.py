@@ -23,13 +23,13 @@ from thermotide.plans.store import upsert_readings
 from thermotide.schemas import MESSAGE, READING, SAMPLE
 from thermotide.session import working_session
 from thermotide.sources import keyed_table
-from thermotide.sources.brokers import FileBroker
+from thermotide.sources.brokers import EARLIEST, FileBroker
 from thermotide.sources.files import file_stream
 from thermotide.sources.store import file_store, quarantine_table
 from thermotide.streaming import alerts, dashboards, forwarding
-from thermotide.streaming.ingest import ingest_ledger
+from thermotide.streaming.ingest import Ingest, ingest_ledger
 from thermotide.streaming.replay import replay, sliced_feed
-from thermotide.streaming.runtime import AVAILABLE_NOW, ResultTable
+from thermotide.streaming.runtime import AVAILABLE_NOW, ResultTable, wait_for
 
 
 def some_messages() -> list[tuple]:
@@ -241,3 +241,25 @@ def test_stored_days_meet_their_upserts_in_one_shuffle_at_most(
     assert plan_of(current).count("Exchange hashpartitioning") == shuffles
     expected = [("a", 2), ("a", 5), ("ahead", 9), ("new", 4), ("twice", 1), ("twice", 1), (None, 1)]
     assert_rows(current.select("device_id", "temperature"), expected)
+
+
+@pytest.mark.parametrize(("largest_task", "files"), [(100, 3), (5, 1)])
+def test_an_ingest_shuffles_only_thin_days_and_overfull_tasks(
+    spark, tmp_path, monkeypatch, largest_task, files
+):
+    monkeypatch.setattr(layout, "MIN_ROWS_PER_FILE", 5, raising=False)
+    monkeypatch.setattr(layout, "MAX_ROWS_PER_WRITER", largest_task, raising=False)
+    times = [at(seconds=n if n % 10 else DAY + n) for n in range(30)]
+    messages = [message(n, envelope("a", n, time)) for n, time in enumerate(times)]
+    for first in (0, 10, 20):
+        part = frame(spark, messages[first : first + 10], MESSAGE)
+        part.coalesce(1).write.parquet(f"{tmp_path}/topics", "append")
+    store = file_store(spark, f"{tmp_path}/store")
+    quarantine = quarantine_table(spark, f"{tmp_path}/quarantine")
+    source = FileBroker(f"{tmp_path}/topics")
+    ingest = Ingest(spark, source, None, store, quarantine, f"{tmp_path}/progress")
+    wait_for([ingest.start(EARLIEST, AVAILABLE_NOW)])
+
+    days = sorted(tmp_path.glob("store/utc_day=*"))
+    assert [len(list(day.glob("*/*.parquet"))) for day in days] == [files, 1]
+    assert_rows(store.read().select("temperature"), [(n,) for n in range(30)])

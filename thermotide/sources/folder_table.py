@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from thermotide.functions.time import utc_day
+from thermotide.operators.layout import gather_scattered
 from thermotide.schemas import struct_of
 from thermotide.session import in_session, working_session
 from thermotide.sources.files import Files, no_rows, write_once
@@ -76,10 +77,10 @@ class FolderTable:
         """All rows, or those of some folders."""
         return self.scan(names).drop(self.column)
 
-    def append(self, rows: DataFrame, layer: str | None = None) -> None:
-        """Add rows. No rows add no files."""
+    def append(self, rows: DataFrame, layer: str | None = None, is_cached: bool = False) -> None:
+        """Add rows. No rows add no files. Cached rows are counted first, to shuffle fewer."""
         self.finish_replacing()
-        self._write(rows, self.path, layer)
+        self._write(rows, self.path, layer, is_cached)
 
     def create(self, rows: DataFrame, layer: str | None = None) -> None:
         """Write the table in one step, unless it exists already."""
@@ -113,14 +114,19 @@ class FolderTable:
                 files.move(ready, f"{self.path}/{name}")
             files.move(change, f"{self.path}/_replaced/{posixpath.basename(change)}")
 
-    def _write(self, rows: DataFrame, path: str, layer: str | None) -> None:
+    def _write(
+        self, rows: DataFrame, path: str, layer: str | None, is_cached: bool = False
+    ) -> None:
         folders = {self.column: self.folder_of, **({LAYER_COLUMN: F.lit(layer)} if layer else {})}
         placed = rows.select(*self.schema.names).withColumns(folders)
         placed = in_session(placed, working_session(rows.sparkSession))
         # Rebalancing gathers a thin folder into one file, but only adaptive execution splits a
         # heavy one over many tasks, and stateful streams run without it.
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-            placed = placed.hint("rebalance", self.column)
+            if is_cached:
+                placed = gather_scattered(placed, self.column)
+            else:
+                placed = placed.hint("rebalance", self.column)
         if self.order:
             placed = placed.sortWithinPartitions(*folders, *self.order)
         placed.write.save(path, self.format, "append", list(folders), **self.options)

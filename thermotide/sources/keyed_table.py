@@ -59,8 +59,8 @@ class KeyedFolderTable:
         """Begin with rows of distinct keys, unless the table exists already."""
         self.versions.create(self._filled(rows), BASE)
 
-    def upsert(self, rows: DataFrame) -> None:
-        self.versions.append(self._filled(rows), RECENT)
+    def upsert(self, rows: DataFrame, is_cached: bool = False) -> None:
+        self.versions.append(self._filled(rows), RECENT, is_cached)
 
     def replace(self, rows: DataFrame, also: Iterable[Name] = ()) -> None:
         """Put rows of distinct keys in place of their folders, and of the folders `also`."""

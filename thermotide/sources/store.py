@@ -69,8 +69,8 @@ class FileStore:
         """Begin with readings that any message will outrank, unless the store exists already."""
         self.table.create(conform(readings, READING))
 
-    def upsert(self, rows: DataFrame) -> None:
-        self.table.upsert(rows.select(*READING.names, *self.precedence))
+    def upsert(self, rows: DataFrame, is_cached: bool = False) -> None:
+        self.table.upsert(rows.select(*READING.names, *self.precedence), is_cached)
 
     def read(self, days: Iterable[Name] | None = None) -> DataFrame:
         return self.table.read(days).select(*READING.names)

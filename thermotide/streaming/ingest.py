@@ -51,7 +51,10 @@ class Ingest:
         def write(arrivals: DataFrame, batch_id: int) -> None:
             validated = validate(use_all_cores(arrivals, "msg_offset"))
             with cached(without_accepted_bytes(validated)) as batch:
-                self.table.upsert(accepted(batch))
+                if isinstance(self.table, FileStore):
+                    self.table.upsert(accepted(batch), is_cached=True)
+                else:
+                    self.table.upsert(accepted(batch))
                 self.quarantine.upsert(rejected(batch))
                 if after_write is not None:
                     after_write(batch, batch_id)

@@ -263,3 +263,16 @@ def test_an_ingest_shuffles_only_thin_days_and_overfull_tasks(
     days = sorted(tmp_path.glob("store/utc_day=*"))
     assert [len(list(day.glob("*/*.parquet"))) for day in days] == [files, 1]
     assert_rows(store.read().select("temperature"), [(n,) for n in range(30)])
+
+
+def test_a_subscription_keeps_its_files_open_and_so_needs_no_sort(spark, recorded, monkeypatch):
+    open_files, start = [], forwarding.start_query
+
+    def recording(writer, *arguments):
+        open_files.append(int(writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return start(writer, *arguments)
+
+    monkeypatch.setattr(forwarding, "start_query", recording)
+    delivered = streams.message_stream_source(spark, recorded)
+    assert_rows(delivered.select("msg_value"), [(sent[1],) for sent in some_messages()])
+    assert len(open_files) == 3 and min(open_files) > 2

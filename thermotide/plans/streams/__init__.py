@@ -73,7 +73,7 @@ def _new_ingest(spark: SparkSession, source: FileBroker, topics: Topics) -> Inge
 
 def _replayed(job: StreamJob, data_dir: str, topics: Topics = None) -> DataFrame:
     feed = _messages(job.spark, data_dir)
-    session = working_session(replay_session(job.spark))
+    session = working_session(replay_session(job.spark), job.settings)
     messages = feed.broker().stream(session, Subscription(topics), job.progress)
     replay(lambda: job.start(messages, AVAILABLE_NOW), feed)
     return job.result()

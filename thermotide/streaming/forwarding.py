@@ -10,7 +10,7 @@ from thermotide.operators.messages import WIRE_FIELDS, decode_payloads, valid_me
 from thermotide.schemas import ARRIVAL, MESSAGE, PARTITION, PLACE, READING_VALUES, RECEIPT, struct_of
 from thermotide.session import in_session, working_session
 from thermotide.sources.brokers import Broker, FileBroker
-from thermotide.sources.files import Files
+from thermotide.sources.files import OPEN_FILES, Files
 from thermotide.streaming.runtime import DEFAULT_INTERVAL, StreamJob, cached, start_query
 from thermotide.streaming.state import DEFAULT_BUCKET, History, by_time
 
@@ -158,6 +158,9 @@ class TopicArchive(StreamJob):
     `FileBroker` on `path` serves the messages again.
     """
 
+    # With a file open for each folder, a task need not sort its raw messages.
+    settings = OPEN_FILES
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.path = f"{folder}/archive"

@@ -1,9 +1,10 @@
 """What all streaming jobs share: how they are started, and how they keep their tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +105,9 @@ class StreamJob(ABC):
     same folder continues it; a new folder begins afresh.
     """
 
+    # For the session that opens the job's stream. No result depends on them.
+    settings: ClassVar[Mapping[str, str]] = {}
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

@@ -13,7 +13,7 @@ from thermotide.jobs.upserts import merge_writes
 from thermotide.plans.defaults import MAIN_TOPIC, PRODUCTION_TOPICS, REPORT_DAY
 from thermotide.schemas import MESSAGE, READING
 from thermotide.scratch import scratch_folder
-from thermotide.session import working_session
+from thermotide.session import in_small_splits, working_session
 from thermotide.sources.brokers import (
     EARLIEST,
     LATEST,
@@ -50,11 +50,11 @@ def _in_order(messages: DataFrame) -> Feed:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> Feed:
-    return _in_order(load_messages(spark, data_dir))
+    return _in_order(in_small_splits(spark, load_messages, data_dir))
 
 
 def _samples(spark: SparkSession, data_dir: str) -> Feed:
-    samples = load_samples(spark, data_dir)
+    samples = in_small_splits(spark, load_samples, data_dir)
     return sample_feed(samples, batches_for(samples))
 
 
@@ -116,7 +116,7 @@ def stream_resume(
     spark: SparkSession, data_dir: str, group: str = "store-writer", starting: str = LATEST
 ) -> DataFrame:
     """Bring the store up to date from a consumer group's positions, marking each row's origin."""
-    messages = load_messages(spark, data_dir)
+    messages = in_small_splits(spark, load_messages, data_dir)
     feed = backlog_feed(messages, batches_for(messages))
     commits = _copy_of_commits(spark, data_dir)
     backlog = Backlog(feed.path, commits=commits, known_ends=end_offsets(messages))
@@ -159,7 +159,7 @@ def store_maintenance_cycle(
     rebuilt_day: date = date(2018, 6, 6),
 ) -> DataFrame:
     """One store through ingest, merge, backfill and compaction, and then a replay of everything."""
-    early = load_messages(spark, data_dir).where(F.col("msg_time") < instant(at))
+    early = in_small_splits(spark, load_messages, data_dir).where(F.col("msg_time") < instant(at))
     feed = _in_order(early)
     ingest = _new_ingest(spark, feed.broker(), topics=None)
     store = ingest.table

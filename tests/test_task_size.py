@@ -17,6 +17,7 @@ ROWS = 12_000
 
 QUERIES = [
     "stream_reject_rate",
+    "stream_topic_archive",
 ]
 
 
@@ -81,6 +82,10 @@ def rows_read(task: dict) -> int:
     return task["Input Metrics"]["Records Read"] + shuffled
 
 
+def rows_written(task: dict) -> int:
+    return task["Output Metrics"]["Records Written"]
+
+
 def assert_small(tasks: list[dict]) -> None:
     assert sum(map(rows_read, tasks)) >= ROWS
     assert max(map(rows_read, tasks)) <= ROWS // 2
@@ -88,3 +93,9 @@ def assert_small(tasks: list[dict]) -> None:
 
 def test_a_replay_copies_its_table_in_small_tasks(tasks):
     assert_small(tasks["stream_reject_rate"])
+
+
+def test_an_archive_is_written_without_holding_its_messages(tasks):
+    writers = [it for it in tasks["stream_topic_archive"] if rows_written(it)]
+    assert sum(map(rows_written, writers)) == 2 * ROWS
+    assert {task["Peak Execution Memory"] for task in writers} == {0}

@@ -14,7 +14,7 @@ from thermotide.models.clusters import cluster_devices
 from thermotide.models.forecast import run_forecast
 from thermotide.plans.catalog import all_queries
 from thermotide.schemas import SAMPLE
-from thermotide.session import build_session
+from thermotide.session import build_session, working_session
 from thermotide.sources.brokers import EARLIEST, LATEST, Bound, Broker, Delivery, Subscription
 from thermotide.sources.files import file_stream
 from thermotide.sources.kafka import open_broker
@@ -260,7 +260,8 @@ def predict_faults(spark: SparkSession, args: Arguments) -> None:
 def follow(spark: SparkSession, args: Arguments) -> None:
     """Run one of the live jobs on some topics."""
     job: StreamJob = args.make_job(spark, args)
-    messages = _broker(args).stream(spark, Subscription(args.topics, args.start), job.progress)
+    session = working_session(spark, job.settings) if job.settings else spark
+    messages = _broker(args).stream(session, Subscription(args.topics, args.start), job.progress)
     wait_for(job.start(messages, args.interval))
     _deliver(args, result=job.result())
 

@@ -18,6 +18,7 @@ ROWS = 12_000
 QUERIES = [
     "stream_reject_rate",
     "stream_topic_archive",
+    "stream_last_state",
 ]
 
 
@@ -99,3 +100,7 @@ def test_an_archive_is_written_without_holding_its_messages(tasks):
     writers = [it for it in tasks["stream_topic_archive"] if rows_written(it)]
     assert sum(map(rows_written, writers)) == 2 * ROWS
     assert {task["Peak Execution Memory"] for task in writers} == {0}
+
+
+def test_the_last_state_is_found_in_small_tasks(tasks):
+    assert_small(tasks["stream_last_state"])

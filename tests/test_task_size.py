@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import at, envelope, message, write_data_folder
+from tests.rows import at, envelope, message, reading, write_data_folder
 from thermotide import session
 from thermotide.plans.catalog import all_queries
 
@@ -19,6 +19,7 @@ QUERIES = [
     "stream_reject_rate",
     "stream_topic_archive",
     "stream_last_state",
+    "readings_on_day",
 ]
 
 
@@ -29,6 +30,7 @@ def write_tables(folder: Path) -> str:
         "sensor_messages": [
             message(n, envelope(f"d{n % 50}", n, time), time) for n, time in enumerate(times)
         ],
+        "sensor_readings": [reading(f"d{n}", n, at("2018-06-01", n)) for n in range(ROWS)],
     }
     data_dir = write_data_folder(folder, **tables)
     for name in tables:
@@ -104,3 +106,7 @@ def test_an_archive_is_written_without_holding_its_messages(tasks):
 
 def test_the_last_state_is_found_in_small_tasks(tasks):
     assert_small(tasks["stream_last_state"])
+
+
+def test_a_day_that_fills_a_file_is_laid_out_in_small_tasks(tasks):
+    assert_small(tasks["readings_on_day"])

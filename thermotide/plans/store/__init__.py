@@ -12,6 +12,7 @@ from thermotide.operators.messages import valid_messages
 from thermotide.plans.defaults import REPORT_DAY
 from thermotide.schemas import DEVICE_FIRST, READING
 from thermotide.scratch import scratch_folder, write_table
+from thermotide.session import in_small_splits
 from thermotide.sources.datasets import (
     load,
     load_payloads,
@@ -24,7 +25,7 @@ from thermotide.sources.store import FileStore, ReadingsTable, file_store
 
 def _copy_of_store(spark: SparkSession, data_dir: str) -> FileStore:
     store = file_store(spark, scratch_folder(spark, "store"))
-    store.create(load_readings(spark, data_dir))
+    store.create(in_small_splits(spark, load_readings, data_dir))
     return store
 
 

@@ -121,7 +121,7 @@ def stream_resume(
     commits = _copy_of_commits(spark, data_dir)
     backlog = Backlog(feed.path, commits=commits, known_ends=end_offsets(messages))
     ingest = _new_ingest(spark, backlog, topics=None)
-    ingest.table.create(load_readings(spark, data_dir))
+    ingest.table.create(in_small_splits(spark, load_readings, data_dir))
     replay(lambda: [ingest.resume(group, starting, AVAILABLE_NOW)], feed)
     origin = "IF(msg_offset IS NULL, 'store', 'stream') AS origin"
     return ingest.table.table.read().selectExpr(*READING.names, origin)
@@ -163,7 +163,7 @@ def store_maintenance_cycle(
     feed = _in_order(early)
     ingest = _new_ingest(spark, feed.broker(), topics=None)
     store = ingest.table
-    store.create(load_readings(spark, data_dir))
+    store.create(in_small_splits(spark, load_readings, data_dir))
     replay(lambda: [ingest.start(EARLIEST, AVAILABLE_NOW)], feed)
 
     merge_writes(store, load(spark, data_dir, "reading_writes"))

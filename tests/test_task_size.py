@@ -11,6 +11,7 @@ import pytest
 
 from tests.rows import at, envelope, message, reading, write_data_folder
 from thermotide import session
+from thermotide.operators import layout
 from thermotide.plans.catalog import all_queries
 
 ROWS = 12_000
@@ -20,6 +21,7 @@ QUERIES = [
     "stream_topic_archive",
     "stream_last_state",
     "readings_on_day",
+    "backfill_day",
 ]
 
 
@@ -42,6 +44,7 @@ def write_tables(folder: Path) -> str:
 def run_queries(folder: Path) -> None:
     """Run the queries on one core, with the library's limits scaled down to these tables."""
     session._TASK_BYTES.update(dict.fromkeys(session._TASK_BYTES, 32 << 10))
+    layout.ROWS_PER_SORT = 1000
     settings = {
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -110,3 +113,7 @@ def test_the_last_state_is_found_in_small_tasks(tasks):
 
 def test_a_day_that_fills_a_file_is_laid_out_in_small_tasks(tasks):
     assert_small(tasks["readings_on_day"])
+
+
+def test_a_day_that_fills_a_file_is_rebuilt_in_small_tasks(tasks):
+    assert_small([task for task in tasks["backfill_day"] if task["Peak Execution Memory"]])

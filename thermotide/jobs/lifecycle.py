@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from thermotide.analytics.reports import readings_on_day
 from thermotide.functions.time import HOUR, epoch_millis, instant, period_start
 from thermotide.operators.keys import latest_per_key
+from thermotide.operators.layout import with_enough_partitions
 from thermotide.operators.messages import valid_messages
-from thermotide.schemas import READING, READING_KEY
+from thermotide.schemas import DEVICE_FIRST, READING
 from thermotide.sources.files import Files, write_once
 from thermotide.sources.store import FileStore, ReadingsTable
 
@@ -31,8 +32,9 @@ _HOUR_TOTALS = (
 def backfill_day(store: FileStore, messages: DataFrame, day: date) -> None:
     """Replace one UTC day of the store by what the retained messages say, whenever they arrived."""
     valid = readings_on_day(valid_messages(messages), day).select(*READING.names, *store.precedence)
+    valid = with_enough_partitions(valid, messages.count())
     store.table.versions.finish_replacing()
-    store.table.replace(latest_per_key(valid, READING_KEY, store.precedence), also=[day])
+    store.table.replace(latest_per_key(valid, DEVICE_FIRST, store.precedence), also=[day])
 
 
 def expire_readings(source: ReadingsTable, cutoff: datetime, archive: str, kept: FileStore) -> None:

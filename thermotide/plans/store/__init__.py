@@ -89,7 +89,7 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_day(spark: SparkSession, data_dir: str, day: date = date(2018, 6, 6)) -> DataFrame:
     """The store with one day rebuilt from the retained messages."""
     store = _copy_of_store(spark, data_dir)
-    lifecycle.backfill_day(store, load_payloads(spark, data_dir), day)
+    lifecycle.backfill_day(store, in_small_splits(spark, load_payloads, data_dir), day)
     return store.read()
 
 

@@ -22,6 +22,7 @@ QUERIES = [
     "stream_last_state",
     "readings_on_day",
     "backfill_day",
+    "expire_and_downsample",
 ]
 
 
@@ -117,3 +118,7 @@ def test_a_day_that_fills_a_file_is_laid_out_in_small_tasks(tasks):
 
 def test_a_day_that_fills_a_file_is_rebuilt_in_small_tasks(tasks):
     assert_small([task for task in tasks["backfill_day"] if task["Peak Execution Memory"]])
+
+
+def test_hours_are_summarized_and_read_back_in_small_tasks(tasks):
+    assert_small([task for task in tasks["expire_and_downsample"] if task["Peak Execution Memory"]])

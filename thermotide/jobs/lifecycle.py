@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from thermotide.analytics.reports import readings_on_day
 from thermotide.functions.time import HOUR, epoch_millis, instant, period_start
 from thermotide.operators.keys import latest_per_key
-from thermotide.operators.layout import with_enough_partitions
+from thermotide.operators.layout import in_small_sorts, with_enough_partitions
 from thermotide.operators.messages import valid_messages
 from thermotide.schemas import DEVICE_FIRST, READING
+from thermotide.session import in_small_splits
 from thermotide.sources.files import Files, write_once
 from thermotide.sources.store import FileStore, ReadingsTable
 
@@ -48,7 +49,8 @@ def expire_readings(source: ReadingsTable, cutoff: datetime, archive: str, kept:
     spark = kept.table.versions.spark
     if source.identity() == kept.path.rstrip("/"):
         raise ValueError("the kept readings need a store of their own")
-    readings = source.read(spark)
+    readings = in_small_splits(spark, source.read)
+    expected = readings.count()
     has_expired = F.col("reading_time") < instant(cutoff)
     parts = f"{archive}/part-{hashlib.sha256(source.identity().encode()).hexdigest()[:16]}-until"
     earlier = Files(spark, archive).matching(f"{parts}*")
@@ -56,14 +58,16 @@ def expire_readings(source: ReadingsTable, cutoff: datetime, archive: str, kept:
     if done and max(done) > epoch_millis(cutoff):
         raise ValueError("this source has been archived beyond the cutoff already")
     is_new = F.unix_millis("reading_time") >= max(done) if done else F.lit(True)
-    summaries = hourly_summaries(readings.where(has_expired & is_new))
+    summaries = hourly_summaries(
+        with_enough_partitions(readings.where(has_expired & is_new), expected)
+    )
     write_once(spark, f"{parts}{epoch_millis(cutoff)}", summaries.write.parquet)
 
     exists = kept.table.versions.files.exists(kept.path)
     kept.table.versions.finish_replacing()
     archived = spark.read.parquet(f"{parts}*").agg(F.sum("readings")).first()[0] or 0
     remaining = (kept.read() if exists else readings).where(~has_expired).count()
-    if archived + remaining != (expected := readings.count()):
+    if archived + remaining != expected:
         raise RuntimeError(f"{archived} archived and {remaining} kept of {expected} readings")
     if not exists:
         kept.create(readings.where(~has_expired))
@@ -91,7 +95,7 @@ def hourly_summaries(readings: DataFrame) -> DataFrame:
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The hourly summaries of everything that has expired so far."""
     parts = spark.read.parquet(archive, recursiveFileLookup=True)
-    return _combined(parts).drop("first_at", "last_at")
+    return _combined(in_small_sorts(parts, "device_id")).drop("first_at", "last_at")
 
 
 def _combined(parts: DataFrame) -> DataFrame:

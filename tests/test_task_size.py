@@ -24,14 +24,15 @@ QUERIES = [
     "backfill_day",
     "expire_and_downsample",
 ]
+LARGE_FLEET = "stream_last_state with a device per message"
 
 
-def write_tables(folder: Path) -> str:
+def write_tables(folder: Path, senders: int = 50) -> str:
     """Tables of one file each, in the order of time and in many row groups."""
     times = [at("2018-06-06", n) for n in range(ROWS)]
     tables = {
         "sensor_messages": [
-            message(n, envelope(f"d{n % 50}", n, time), time) for n, time in enumerate(times)
+            message(n, envelope(f"d{n % senders}", n, time), time) for n, time in enumerate(times)
         ],
         "sensor_readings": [reading(f"d{n}", n, at("2018-06-01", n)) for n in range(ROWS)],
     }
@@ -64,6 +65,11 @@ def run_queries(folder: Path) -> None:
     for name in QUERIES:
         spark.sparkContext.setLocalProperty("query", name)
         all_queries()[name](spark, data_dir).write.save(format="noop", mode="append")
+
+    (folder / "fleet").mkdir()
+    fleet_dir = write_tables(folder / "fleet", senders=ROWS)
+    spark.sparkContext.setLocalProperty("query", LARGE_FLEET)
+    all_queries()["stream_last_state"](spark, fleet_dir).write.save(format="noop", mode="append")
     spark.stop()
 
 
@@ -112,6 +118,18 @@ def test_the_last_state_is_found_in_small_tasks(tasks):
     assert_small(tasks["stream_last_state"])
 
 
+def test_a_large_fleets_state_is_kept_in_small_tasks(tasks):
+    writers = [it for it in tasks[LARGE_FLEET] if rows_written(it) and it["Peak Execution Memory"]]
+    assert sum(map(rows_written, writers)) >= ROWS
+    assert max(map(rows_read, writers)) <= ROWS // 10
+
+
+def test_a_large_fleets_state_is_read_back_in_small_tasks(tasks):
+    shuffled = [it["Shuffle Read Metrics"]["Total Records Read"] for it in tasks[LARGE_FLEET]]
+    assert sum(shuffled) >= 2 * ROWS
+    assert max(shuffled) <= ROWS // 10
+
+
 def test_a_day_that_fills_a_file_is_laid_out_in_small_tasks(tasks):
     assert_small(tasks["readings_on_day"])
 

@@ -10,6 +10,7 @@ from thermotide.functions.time import DAY, instant
 from thermotide.jobs.lifecycle import backfill_day
 from thermotide.jobs.reports import run_device_reports
 from thermotide.jobs.upserts import merge_writes
+from thermotide.operators.layout import session_for_rows
 from thermotide.plans.defaults import MAIN_TOPIC, PRODUCTION_TOPICS, REPORT_DAY
 from thermotide.schemas import MESSAGE, READING
 from thermotide.scratch import scratch_folder
@@ -74,6 +75,9 @@ def _new_ingest(spark: SparkSession, source: FileBroker, topics: Topics) -> Inge
 def _replayed(job: StreamJob, data_dir: str, topics: Topics = None) -> DataFrame:
     feed = _messages(job.spark, data_dir)
     session = working_session(replay_session(job.spark), job.settings)
+    if job.has_state_per_device:
+        # The first batch fixes the state's partitions for good, and Spark never splits them.
+        session = session_for_rows(session, feed.largest_batch())
     messages = feed.broker().stream(session, Subscription(topics), job.progress)
     replay(lambda: job.start(messages, AVAILABLE_NOW), feed)
     return job.result()

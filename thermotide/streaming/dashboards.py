@@ -130,6 +130,8 @@ class LastState(StreamJob):
     would pin the state for years. The state is one row per device.
     """
 
+    has_state_per_device = True
+
     def __init__(self, spark: SparkSession, folder: str, max_lead: int = DAY):
         super().__init__(spark, folder)
         self._max_lead = max_lead

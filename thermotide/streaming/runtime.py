@@ -107,6 +107,8 @@ class StreamJob(ABC):
 
     # For the session that opens the job's stream. No result depends on them.
     settings: ClassVar[Mapping[str, str]] = {}
+    # Whether Spark's state is keyed by device, so that each message of a batch may reach it.
+    has_state_per_device: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
